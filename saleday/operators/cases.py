@@ -1,0 +1,25 @@
+"""Serving several parameter sets from one scan."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def fan_out(rows: DataFrame, conditions: Sequence[Column], index: str) -> DataFrame:
+    """One copy of each row per condition it meets, with the condition's position in `index`."""
+    if len(conditions) == 1:
+        return rows.where(conditions[0]).withColumn(index, F.lit(0))
+    outcomes = F.posexplode(F.array(*conditions).cast("array<boolean>"))
+    return rows.select("*", outcomes.alias(index, "_is_met")).where("_is_met").drop("_is_met")
+
+
+def pick(index: str, values: Sequence[Column]) -> Column:
+    """The value that belongs to a row's case, after `fan_out`."""
+    return values[0] if len(values) == 1 else F.get(F.array(*values), index)
+
+
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Emit each row `times` times; 0 drops it."""
+    copy = F.explode(F.array_repeat(F.lit(True), times))
+    return rows.select("*", copy.alias("_copy")).drop("_copy")
