@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from saleday.functions.logic import holds
 from saleday.functions.measures import MONEY
-from saleday.functions.text import exact_date
 
 # The values of flash_sale_type_id that mark a flash sale.
 FLASH_SALE_TYPES = (0, 1, 3, 4)
@@ -44,6 +43,6 @@ def net_price() -> Column:
     return F.col("item_price_pp") + share
 
 
-def written_day() -> Column:
-    """The date written in create_datetime, which need not be the business day."""
-    return exact_date(F.substring_index("create_datetime", " ", 1))
+def written_day_text() -> Column:
+    """The date part of create_datetime, which need not be the business day, nor a date at all."""
+    return F.substring_index("create_datetime", " ", 1)

@@ -32,7 +32,7 @@ def category_from_item_name(
 ) -> DataFrame:
     """Each item's main category as naive Bayes predicts it from the words of its name."""
     variants = variant_categories(Tables(spark, data_dir), catalogue_day, "item_name")
-    first_variant = F.min_by(F.expr("struct(item_name, main_category AS known_category)"), "model_id")
+    first_variant = F.expr("min_by(struct(item_name, main_category AS known_category), model_id)")
     usage = first_label(
         {"unlabelled": F.isnull("known_category"), "test": F.col("item_id") % HOLD_OUT_EVERY == 0},
         otherwise="train",

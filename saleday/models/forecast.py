@@ -33,7 +33,9 @@ _PRIOR_UNITS = 20
 _MEDIAN_SHIFT = 0.5
 
 
-def _platform_uplift(daily_units: dict[date, int], ddays: list[date], ordinary: list[date]) -> float:
+def _platform_uplift(
+    daily_units: dict[date, int], ddays: list[date], ordinary: list[date]
+) -> float:
     """The mean of D-day units over those of the ordinary days around it; 1 if none is known."""
     multiples = []
     for dday in ddays:
@@ -54,7 +56,8 @@ def dday_demand_forecast(
     is_history = F.col("create_timestamp") < day_start(dday)
     units = units_sold()
 
-    daily_units = dict(collect_small(lines.where(is_history).groupBy(business_day()).agg(F.sum(units))))
+    platform_days = lines.where(is_history).groupBy(business_day()).agg(F.sum(units))
+    daily_units = dict(collect_small(platform_days))
     earlier_ddays = [day for day in calendar.ddays() if day in daily_units]
     ordinary = sorted(set(daily_units) - set(calendar.sale_days()))
     recent = [day for day in ordinary if day >= dday - RECENT]

@@ -22,7 +22,7 @@ from saleday.functions.clock import business_day, is_one_of
 from saleday.functions.logic import holds
 from saleday.functions.measures import multiple_of, total
 from saleday.functions.orders import is_flash_sale
-from saleday.operators.joins import lookup, mark_members
+from saleday.operators.joins import mark_members
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.catalogue import with_main_category
 from saleday.plans.report.shops import special_days
@@ -114,6 +114,7 @@ def campaign_incremental_sales(
         return F.sum(sales * weight)
 
     deals, regular = F.col("deal_usd"), F.col("regular_usd")
+    all_effects = F.expr("deal_lift_usd + regular_shift_usd + nearby_shift_usd")
     above_baseline = F.col("on_dday") - F.col("in_baseline")
     return (
         _category_days(shop_days, tables, days, calendar)
@@ -126,6 +127,6 @@ def campaign_incremental_sales(
             weighted(regular, above_baseline).alias("regular_shift_usd"),
             weighted(deals + regular, F.col("in_nearby_shift")).alias("nearby_shift_usd"),
         )
-        .withColumn("incremental_usd", F.expr("deal_lift_usd + regular_shift_usd + nearby_shift_usd"))
+        .withColumn("incremental_usd", all_effects)
         .withColumn("incremental_share", multiple_of("incremental_usd", "dday_usd"))
     )

@@ -98,7 +98,8 @@ def deal_price_recommendation(
     tables = Tables(spark, data_dir)
     campaign = Calendar(tables).campaign(campaign_date)
     listing = ["shop_id", "model_price", "model_stock"]
-    variants = variant_categories(tables, catalogue_day, *listing, "model_status").where(is_active())
+    variants = variant_categories(tables, catalogue_day, *listing, "model_status")
+    variants = variants.where(is_active())
     lines = campaign_lines(tables["order_item_fact"], tables, [campaign])
     history = materialize(_sales_history(with_special_flag(lines, tables), variants))
     (dday_share,) = history.agg(ratio(F.sum("dday_units"), F.sum("units"))).first()

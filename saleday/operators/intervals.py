@@ -95,4 +95,4 @@ class DayRanges:
             spread_by=spread_by,
             how="inner",
         )
-        return nearby.where(F.col(day).between(F.col("first_day"), F.col("last_day"))).drop("_block")
+        return nearby.where(f"{day} BETWEEN first_day AND last_day").drop("_block")

@@ -70,26 +70,22 @@ def _extended(parents: DataFrame, seen_in_small: DataFrame, min_baskets: int) ->
     spared = materialize(top_per_group(parents, ["items"], largest_first, min_baskets - 1))
     paired = parents.join(spared, ["basket", "items"], "left_anti")
 
-    def sibling(name: str) -> DataFrame:
+    def side(name: str) -> DataFrame:
         return paired.selectExpr("basket", "size", f"{_PREFIX} AS prefix", f"{_LAST} AS {name}")
 
     family = ["basket", "size", "prefix"]
     found = materialize(
-        lookup(sibling("a"), sibling("b"), family, spread_by=["a"], how="inner")
+        lookup(side("a"), side("b"), family, spread_by=["a"], how="inner")
         .where("a < b")
         .selectExpr("basket", "size", "concat(prefix, array(a, b)) AS items")
     )
     one, other = _PARENTS
-    probes = (
-        seen_in_small.union(found.select("items"))
-        .distinct()
-        .selectExpr("items AS candidate", f"stack(2, {one}, {other}, {other}, {one}) AS (own, items)")
-    )
+    either_way = f"stack(2, {one}, {other}, {other}, {one}) AS (items, sibling)"
+    candidates = seen_in_small.union(found.select("items")).distinct()
+    probes = candidates.selectExpr("items AS candidate", either_way)
     confirmed = (
-        lookup(
-            probes, spared.withColumnRenamed("items", "own"), ["own"], spread_by=["items"], how="inner"
-        )
-        .join(parents, ["basket", "items"], "left_semi")
+        lookup(probes, spared, ["items"], spread_by=["sibling"], how="inner")
+        .join(parents.withColumnRenamed("items", "sibling"), ["basket", "sibling"], "semi")
         .selectExpr("basket", "size", "candidate AS items")
     )
     return found.union(confirmed.distinct())

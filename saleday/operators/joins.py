@@ -89,9 +89,11 @@ def not_listed(rows: DataFrame, listed: DataFrame, *, spread_by: Sequence[str])
     As with SQL's NOT IN, an unknown value passes only if the list is empty. Spark's NOT IN
     would broadcast the list whatever its size.
     """
+    if listed.isEmpty():
+        return rows
     (column,) = listed.columns
-    decidable = rows.where(F.col(column).isNotNull() | ~listed.exists())
-    return lookup(decidable, listed, [column], spread_by=spread_by, how="left_anti")
+    known = rows.where(F.isnotnull(column))
+    return lookup(known, listed, [column], spread_by=spread_by, how="left_anti")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -1,6 +1,7 @@
-"""Serving several parameter sets from one scan."""
+"""Multiplying and stacking rows, as when one scan serves several parameter sets."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def pick(index: str, values: Sequence[Column]) -> Column:
     return values[0] if len(values) == 1 else F.get(F.array(*values), index)
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Emit each row `times` times; 0 drops it."""
     copy = F.explode(F.array_repeat(F.lit(True), times))

@@ -10,11 +10,6 @@ from saleday.functions.clock import is_one_of
 from saleday.sources.small import small_frame
 
 
-def latest_load(rows: DataFrame, stamp: str = "ingestion_timestamp") -> DataFrame:
-    """The rows with the table's greatest stamp. Spark pushes the subquery's value to the scan."""
-    return rows.where(F.col(stamp) == rows.select(F.max(stamp)).scalar())
-
-
 def snapshot_of(rows: DataFrame, *days: date) -> DataFrame:
     """The rows of the given snapshot days."""
     return rows.where(is_one_of("grass_date", days))

@@ -3,7 +3,9 @@ WITH exact AS (
     SELECT COLUMNS(lambda name: NOT regexp_matches(name, '^avg_|_orders$|^item_daily_'))
     FROM run_report
 ), counted AS (
-    SELECT * EXCLUDE (run), count(*) FILTER (run = 'old') AS was, count(*) FILTER (run = 'new') AS now
+    SELECT * EXCLUDE (run),
+           count(*) FILTER (run = 'old') AS was,
+           count(*) FILTER (run = 'new') AS now
     FROM exact
     GROUP BY ALL
 )

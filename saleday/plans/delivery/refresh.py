@@ -39,7 +39,11 @@ def _differing_variants(old: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy(*exact_columns)
         .agg(*counts, F.bool_or(is_unbalanced).alias("differs"))
         .groupBy(*VARIANT)
-        .agg(*counts, F.bool_or("differs").alias("differs"), F.bool_or(is_unbalanced).alias("is_notable"))
+        .agg(
+            *counts,
+            F.bool_or("differs").alias("differs"),
+            F.bool_or(is_unbalanced).alias("is_notable"),
+        )
         .where("differs")
     )
 

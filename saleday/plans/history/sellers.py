@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from saleday.functions.clock import business_day, first_second_from, timestamp_literal
 from saleday.functions.logic import first_label
 from saleday.functions.measures import lines_and_value, summed_lines_and_value
-from saleday.operators.snapshots import latest_load, transitions
+from saleday.operators.snapshots import transitions
 from saleday.plans.report.shops import managed_pairs
 from saleday.plans.report.tiers import or_default_type
 from saleday.sources.small import distinct_values
@@ -72,7 +72,7 @@ def sales_by_tier_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = tables["seller_tier"]
     run = _run_in_force([None, *distinct_values(ratings, "exec_ts")])
     then = _single_types(ratings).withColumnRenamed("seller_type", "type_then")
-    now = _single_types(latest_load(ratings, "exec_ts"))
+    now = _single_types(tables.latest_load("seller_tier"))
     return (
         tables["order_item_fact"]
         .groupBy("shop_id", business_day().alias("business_day"), run.alias("exec_ts"))

@@ -17,6 +17,8 @@ from saleday.sources.tables import Tables
 
 INDEX_ITERATIONS = 10
 
+_DAY_EFFECT_SCHEMA = "business_day date, variants bigint, day_effect double"
+
 
 def daily_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A like-for-like price index per day, 100 on the first.
@@ -44,7 +46,7 @@ def daily_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
                 .agg(F.count("*"), F.avg("residual"))
             )
             days = sorted(collect_small(effects))
-            effects = small_frame(spark, days, "business_day date, variants long, day_effect double")
+            effects = small_frame(spark, days, _DAY_EFFECT_SCHEMA)
             adjusted = cells.join(F.broadcast(effects), "business_day")
     first_effect = days[0][-1] if days else 0.0
     price_index = 100 * F.exp(day_effect - first_effect)

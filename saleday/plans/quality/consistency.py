@@ -7,7 +7,8 @@ from saleday.functions.catalogue import is_active
 from saleday.functions.clock import business_day, placed_on
 from saleday.functions.logic import holds
 from saleday.functions.measures import total
-from saleday.functions.orders import written_day
+from saleday.functions.orders import written_day_text
+from saleday.functions.text import exact_date
 from saleday.operators.joins import lookup, mark_members
 from saleday.plans.report.shops import special_days
 from saleday.sources.schemas import VARIANT
@@ -32,8 +33,9 @@ def variant_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*VARIANT)
         .agg(F.bool_or("sold").alias("has_sales"), (~F.bool_and("sold")).alias("in_catalogue"))
         .withColumn("text_key", text_key)
-        .select(*VARIANT, "text_key", sharing.alias("sharing_variants"), "has_sales", "in_catalogue")
+        .withColumn("sharing_variants", sharing)
         .where("sharing_variants > 1")
+        .select(*VARIANT, "text_key", "sharing_variants", "has_sales", "in_catalogue")
     )
 
 
@@ -45,12 +47,13 @@ def business_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     day, written = F.col("business_day"), F.col("written_day")
     # The shop only matters where the dates disagree, so most of a day's lines become one row.
-    shop = F.when(~day.eqNullSafe(written), F.col("shop_id"))
+    shop = F.when(~day.cast("string").eqNullSafe(written), F.col("shop_id"))
     counts = (
         tables["order_item_fact"]
-        .withColumns({"business_day": business_day(), "written_day": written_day()})
+        .withColumns({"business_day": business_day(), "written_day": written_day_text()})
         .groupBy(day, written, shop.alias("shop_id"))
         .agg(F.count("*").alias("lines"))
+        .withColumn("written_day", exact_date(written))
     )
     special = special_days(tables)
     for column in ("business_day", "written_day"):

@@ -16,7 +16,9 @@ SELECT source, column_name, raw_value, count(*) AS cells
 FROM (SELECT *, trim(raw_value, ' ') AS cell FROM checked)
 WHERE CASE kind
       WHEN 'id' THEN regexp_full_match(cell, '[+-]?\d+') AND TRY_CAST(cell AS BIGINT) IS NOT NULL
-      WHEN 'date' THEN regexp_full_match(cell, '\d{4}-\d\d-\d\d') AND TRY_CAST(cell AS DATE) IS NOT NULL
-      ELSE regexp_full_match(cell, '[0-9eE.+-]+') AND TRY_CAST(TRY_CAST(cell AS DOUBLE) AS BIGINT) IS NOT NULL
+      WHEN 'date' THEN regexp_full_match(cell, '\d{4}-\d\d-\d\d')
+                       AND TRY_CAST(cell AS DATE) IS NOT NULL
+      ELSE regexp_full_match(cell, '[0-9eE.+-]+')
+           AND TRY_CAST(TRY_CAST(cell AS DOUBLE) AS BIGINT) IS NOT NULL
       END IS NOT true
 GROUP BY ALL

@@ -48,7 +48,7 @@ def order_line_exclusion_funnel(
     by_promotion = first_label(
         {
             "exclusive_promotion": F.col("is_exclusive") == 1,
-            "unknown_promotion": promotion.isNull() & exclusive.exists(),
+            "unknown_promotion": promotion.isNull() & F.lit(not exclusive.isEmpty()),
         },
         otherwise="kept",
     )

@@ -1,7 +1,6 @@
 """Are all loads and snapshots there, and whole? A cut-off upload silently changes the report."""
 
 from datetime import date, datetime, time
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,20 +9,11 @@ from saleday import defaults
 from saleday.functions.logic import first_label
 from saleday.functions.measures import or_zero, total
 from saleday.operators.concurrent import for_each
-from saleday.sources.schemas import VARIANT
+from saleday.operators.rows import stack
+from saleday.sources.schemas import LOAD_STAMPS, VARIANT
 from saleday.sources.small import collect_small, small_frame
 from saleday.sources.tables import Tables
 
-# The lists, of which the report reads the latest load, with the column that stamps a load.
-_LISTS = {
-    "campaign_calendar": "ingestion_timestamp",
-    "exclusive_promo": "ingestion_timestamp",
-    "managed_seller": "ingestion_timestamp",
-    "seller_tier": "exec_ts",
-    "special_day_list": "ingestion_timestamp",
-    "staff_access": "ingestion_timestamp",
-}
-
 # The daily snapshots, with the lag of the day that the report reads and the key of a row.
 _SNAPSHOTS = {
     "model_dim": (defaults.CATALOGUE_LAG, VARIANT),
@@ -65,16 +55,16 @@ def source_freshness_check(
 
     def sizes_of(name: str) -> DataFrame:
         tables.verify(name)
-        if name in _LISTS:
-            sizes = _load_sizes(tables[name], _LISTS[name])
+        if name in LOAD_STAMPS:
+            sizes = _load_sizes(tables[name], LOAD_STAMPS[name])
         else:
             lag, key = _SNAPSHOTS[name]
             sizes = _snapshot_sizes(tables[name], key, today - lag)
         return sizes.withColumn("source", F.lit(name))
 
-    sources = for_each(spark, sizes_of, [*_SNAPSHOTS, *_LISTS])
+    sources = for_each(spark, sizes_of, [*_SNAPSHOTS, *LOAD_STAMPS])
     loads = (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
+        stack(*sources)
         .groupBy("source", "loaded_at")
         .agg(
             F.bool_or("is_wanted").alias("is_wanted"),

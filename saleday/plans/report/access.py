@@ -1,33 +1,34 @@
 """Row-level access: a grant names a main category, a seller bucket or the whole platform."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleday import defaults
-from saleday.functions.measures import money_total, total
+from saleday.functions.measures import money_total, or_zero, total
 from saleday.operators.joins import lookup
-from saleday.operators.snapshots import latest_load
 from saleday.plans.report.catalogue import variant_categories
-from saleday.plans.report.tiers import access_bucket, with_tiers
+from saleday.plans.report.tiers import access_bucket, shop_tiers, with_tiers
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import materialize
-from saleday.sources.small import collect_small
+from saleday.sources.small import collect_latest_load
 from saleday.sources.tables import Tables
 
 # The grant that covers every variant.
 PLATFORM_GRANT = "Overall Platform"
 
 
-def grants_by_user(tables: Tables, emails: Collection[str]) -> dict[str, Column]:
+def grants_of(tables: Tables, emails: Sequence[str]) -> list[Column]:
     """Each user's distinct current grants, as a constant array."""
-    rows = latest_load(tables["staff_access"]).where(F.col("email").isin(list(emails)))
-    grants = {email: set() for email in emails}
-    for email, grant in collect_small(rows.select("email", "category").dropna()):
-        grants[email].add(grant)
-    return {email: F.lit(sorted(held)).cast("array<string>") for email, held in grants.items()}
+    rows = tables["staff_access"].select("email", "category", "ingestion_timestamp")
+    grants = {email: [] for email in emails}
+    for email, grant in collect_latest_load(rows):
+        if email in grants and grant is not None:
+            grants[email].append(grant)
+    arrays = {email: F.lit(sorted(held)).cast("array<string>") for email, held in grants.items()}
+    return [arrays[email] for email in emails]
 
 
 def _category_keys() -> Column:
@@ -38,21 +39,26 @@ def _bucket_keys() -> Column:
     return F.transform("tiers", access_bucket)
 
 
+def shop_access(grants: Column) -> list[Column]:
+    """From a rated shop's `tiers`: their tier_count, and the bucket_grants that match one."""
+    granted = F.filter(_bucket_keys(), lambda bucket: F.array_contains(grants, bucket))
+    return [F.size("tiers").alias("tier_count"), F.size(granted).alias("bucket_grants")]
+
+
 def with_copies(rows: DataFrame, grants: Column) -> DataFrame:
-    """Add how often the holder of `grants` is shown each row, from its main_category and tiers.
+    """Add how often the holder of `grants` is shown each row, given its shop's `shop_access`.
 
     A row shows once per matching category grant and tier of its shop. Without a category
     grant it shows once per tier whose bucket is granted.
     """
-    granted_buckets = F.filter(_bucket_keys(), lambda bucket: F.array_contains(grants, bucket))
     counted = rows.withColumns(
         {
             "category_grants": F.size(F.array_intersect(grants, _category_keys())),
-            "bucket_grants": F.size(granted_buckets),
+            "bucket_grants": or_zero("bucket_grants"),
         }
     )
-    by_category = F.col("category_grants") * F.size("tiers")
-    return counted.withColumn("copies", F.greatest(by_category, "bucket_grants"))
+    copies = "if(category_grants > 0, category_grants * coalesce(tier_count, 1), bucket_grants)"
+    return counted.withColumn("copies", F.expr(copies))
 
 
 def entitled_variants(
@@ -64,9 +70,10 @@ def entitled_variants(
     """The variants that one user may see, with the grants that show them."""
     tables = Tables(spark, data_dir)
     variants = variant_categories(tables, catalogue_day, "shop_id")
-    grants = grants_by_user(tables, [user_email])[user_email]
+    (grants,) = grants_of(tables, [user_email])
+    shops = shop_tiers(tables).select("shop_id", *shop_access(grants))
     return (
-        with_copies(with_tiers(variants, tables, spread_by=VARIANT), grants)
+        with_copies(lookup(variants, shops, ["shop_id"], spread_by=VARIANT), grants)
         .where("copies > 0")
         .select(*VARIANT, "shop_id", "main_category", "category_grants", "bucket_grants", "copies")
     )
@@ -105,7 +112,7 @@ def staff_portfolio_totals(
     audiences = shelves.unionByName(shops, allowMissingColumns=True).groupBy("audience")
     by_grant = audiences.agg(*figures).withColumn("category", F.explode("audience"))
 
-    staff = latest_load(tables["staff_access"]).where("email IS NOT NULL")
+    staff = tables.latest_load("staff_access").where("email IS NOT NULL")
     grants = staff.select("email", "category")
     seen = lookup(by_grant, grants, ["category"], spread_by=["audience"], how="inner")
     return (

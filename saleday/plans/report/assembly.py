@@ -16,27 +16,22 @@ from saleday.functions.catalogue import is_active
 from saleday.functions.clock import date_literal
 from saleday.functions.logic import any_of
 from saleday.functions.measures import or_zero
-from saleday.operators.cases import fan_out, pick, repeat_rows
 from saleday.operators.joins import lookup
-from saleday.plans.report.access import grants_by_user, with_copies
+from saleday.operators.rows import fan_out, pick, repeat_rows
+from saleday.plans.report.access import grants_of, with_copies
 from saleday.plans.report.campaigns import Calendar, Campaign
 from saleday.plans.report.catalogue import described_variants, new_variant_mark
 from saleday.plans.report.figures import (
     DAY_TYPE_SUMS,
-    FIGURE_TYPES,
     FIGURES_SCHEMA,
+    FIGURE_TYPES,
     PRICE_TYPES,
     TOTAL_SUMS,
 )
 from saleday.plans.report.lines import campaign_lines, with_special_flag
 from saleday.plans.report.params import ReportParams
-from saleday.plans.report.sales import (
-    item_figures,
-    retail_offers,
-    roll_up,
-    shop_sums_and_prices,
-)
-from saleday.plans.report.shops import with_shop_flags
+from saleday.plans.report.sales import item_figures, retail_offers, roll_up, shop_sums_and_prices
+from saleday.plans.report.shops import with_shop_standing
 from saleday.plans.report.tiers import or_default_type, with_tiers
 from saleday.sources.schemas import VARIANT, conform
 from saleday.sources.scratch import materialize
@@ -66,7 +61,6 @@ MANAGED_SELLER_REPORT = ReportParams(
 )
 
 _ALL_SUMS = [*DAY_TYPE_SUMS, *TOTAL_SUMS]
-_RUN_VARIANT = ["run", *VARIANT]
 
 
 def build_reports(tables: Tables, calendar: Calendar, runs: Sequence[ReportParams]) -> DataFrame:
@@ -79,9 +73,8 @@ def build_reports(tables: Tables, calendar: Calendar, runs: Sequence[ReportParam
     sales = _selected_sales(tables, runs, campaigns)
     rows = _listed_rows(_selected_catalogue(tables, runs, campaigns), sales, runs)
 
-    grants = grants_by_user(tables, {run.user_email for run in runs})
-    rows = with_copies(rows, pick("run", [grants[run.user_email] for run in runs]))
-    rows = with_shop_flags(rows.where("copies > 0"), tables, runs)
+    grants = pick("run", grants_of(tables, [run.user_email for run in runs]))
+    rows = with_copies(with_shop_standing(rows, tables, runs, grants), grants).where("copies > 0")
     wanted = pick("run", [F.lit(list(run.managed_flags)).cast("array<int>") for run in runs])
     rows = rows.where(F.array_contains(wanted, F.col("is_official_or_managed")))
 
@@ -145,11 +138,12 @@ def _listed_rows(catalogue: DataFrame, sales: DataFrame, runs: Sequence[ReportPa
     A sold variant is listed under each shop that sold it, whatever its status. An unsold one is
     listed under its catalogue shop, if it is active, with zeros for all but its totals.
     """
-    offers = retail_offers(sales).select(
-        *_RUN_VARIANT, *PRICE_TYPES, F.struct("shop_id", "tiers", "seller_type").alias("seller")
-    )
-    sums = roll_up(sales, _RUN_VARIANT, _ALL_SUMS)
-    rows = catalogue.join(sums, _RUN_VARIANT, "left").join(offers, _RUN_VARIANT, "left")
+    # Spark drops a constant from join keys but not from grouping keys, and would shuffle again.
+    key = ["run", *VARIANT] if len(runs) > 1 else VARIANT
+    seller = F.struct("shop_id", "seller_type").alias("seller")
+    offers = retail_offers(sales).select(*key, *PRICE_TYPES, seller)
+    sums = roll_up(sales, key, _ALL_SUMS)
+    rows = catalogue.join(sums, key, "left").join(offers, key, "left")
 
     is_sold = F.col("seller").isNotNull()
     wants_unsold = pick("run", [F.lit(not run.exclude_unsold) for run in runs])
@@ -157,7 +151,6 @@ def _listed_rows(catalogue: DataFrame, sales: DataFrame, runs: Sequence[ReportPa
     return rows.where(is_sold | (is_active() & wants_unsold)).withColumns(
         {
             "shop_id": F.coalesce("seller.shop_id", "shop_id"),
-            "tiers": F.coalesce("seller.tiers", "tiers"),
             "seller_type": F.explode(types),
             **{name: or_zero(F.when(is_sold, F.col(name))) for name in FIGURE_TYPES},
             **{figure.name: or_zero(figure.name) for figure in TOTAL_SUMS},

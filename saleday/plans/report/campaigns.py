@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,9 +12,8 @@ from saleday.functions.clock import business_day, date_literal, is_one_of, place
 from saleday.functions.logic import any_of
 from saleday.functions.measures import lines_and_value
 from saleday.functions.text import readable_date
-from saleday.operators.cases import fan_out, pick
-from saleday.operators.snapshots import latest_load
-from saleday.sources.small import collect_small
+from saleday.operators.rows import fan_out, pick
+from saleday.sources.small import collect_latest_load
 from saleday.sources.tables import Tables
 
 
@@ -70,20 +69,18 @@ class Campaign:
         return self.in_window(day) & ~self.excludes(day)
 
 
-def control_rows(calendar: DataFrame) -> DataFrame:
-    """The distinct typed rows of the latest calendar that have a readable campaign date."""
-    typed = latest_load(calendar).select(
+def _typed(calendar: DataFrame) -> DataFrame:
+    """The calendar's rows with the fields of `Campaign`, followed by their load's stamp."""
+    start, end = readable_date("deals_start_date"), readable_date("deals_end_date")
+    return calendar.select(
         readable_date("grass_date").alias("campaign_date"),
-        readable_date("deals_start_date").alias("window_start"),
-        readable_date("deals_end_date").alias("window_end"),
+        start.alias("window_start"),
+        end.alias("window_end"),
         "exclude_date",
         readable_date("is_dday").alias("dday"),
         readable_date("is_midmonth").alias("midmonth"),
-    )
-    return (
-        typed.where("campaign_date IS NOT NULL")
-        .distinct()
-        .withColumn("window_days", F.datediff("window_end", "window_start") + 1)
+        (F.datediff(end, start) + 1).alias("window_days"),
+        "ingestion_timestamp",
     )
 
 
@@ -91,8 +88,8 @@ class Calendar:
     """The control rows as Python values, so that their dates can prune scans as constants."""
 
     def __init__(self, tables: Tables):
-        rows = control_rows(tables["campaign_calendar"]).select([f.name for f in fields(Campaign)])
-        campaigns = [Campaign(*row) for row in collect_small(rows)]
+        rows = collect_latest_load(_typed(tables["campaign_calendar"]))
+        campaigns = [Campaign(*row) for row in rows if row[0] is not None]
         self._campaigns = sorted(campaigns, key=lambda campaign: campaign.campaign_date)
         counts = Counter(campaign.campaign_date for campaign in self._campaigns)
         self.ambiguous_dates = [day for day, count in counts.items() if count > 1]
@@ -144,9 +141,13 @@ def per_campaign(
 
 def campaign_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest calendar as typed control rows; conflicting rows are marked ambiguous."""
-    rows = control_rows(Tables(spark, data_dir)["campaign_calendar"])
-    rows_of_date = F.count("*").over(Window.partitionBy("campaign_date"))
-    return rows.withColumn("is_ambiguous", rows_of_date > 1)
+    return (
+        _typed(Tables(spark, data_dir).latest_load("campaign_calendar"))
+        .drop("ingestion_timestamp")
+        .where("campaign_date IS NOT NULL")
+        .distinct()
+        .withColumn("is_ambiguous", F.count("*").over(Window.partitionBy("campaign_date")) > 1)
+    )
 
 
 def campaign_window_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from saleday import defaults
 from saleday.functions.clock import business_day
 from saleday.functions.logic import any_of, flag
-from saleday.functions.orders import is_flash_sale, written_day
+from saleday.functions.orders import is_flash_sale, written_day_text
 from saleday.operators.joins import mark_members, not_listed
 from saleday.plans.report.campaigns import Calendar, Campaign, per_campaign
 from saleday.plans.report.promotions import exclusive_entries
@@ -57,9 +57,10 @@ def campaign_lines(orders: DataFrame, tables: Tables, campaigns: Sequence[Campai
 
 def with_special_flag(lines: DataFrame, tables: Tables) -> DataFrame:
     """Add is_special: whether the line's written date is one of its shop's own sale days."""
-    dated = lines.withColumn("special_day", written_day())
-    marked = mark_members(dated, special_days(tables), "is_special", spread_by=ORDER_LINE)
-    return marked.drop("special_day")
+    # Comparing as text formats each listed day once instead of parsing the date of every line.
+    listed = special_days(tables).selectExpr("shop_id", "string(special_day) AS written_day")
+    dated = lines.withColumn("written_day", written_day_text())
+    return mark_members(dated, listed, "is_special", spread_by=ORDER_LINE).drop("written_day")
 
 
 def lines_of_campaign(tables: Tables, campaign_date: date) -> DataFrame:

@@ -10,7 +10,7 @@ from saleday import defaults
 from saleday.functions.clock import date_literal
 from saleday.functions.logic import holds
 from saleday.functions.text import readable_date
-from saleday.operators.cases import fan_out, pick
+from saleday.operators.rows import fan_out, pick
 from saleday.sources.tables import Tables
 
 # From half an hour before noon to half an hour before midnight, the single-day penalties that

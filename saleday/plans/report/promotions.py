@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from saleday.functions.measures import lines_and_value
 from saleday.functions.text import readable_id
-from saleday.operators.snapshots import latest_load
 from saleday.sources.tables import Tables
 
 
 def exclusive_entries(tables: Tables) -> DataFrame:
     """The readable entries of the latest list as item_promotion_id, repeats included."""
-    listed = latest_load(tables["exclusive_promo"])
+    listed = tables.latest_load("exclusive_promo")
     return listed.select(readable_id("promotionid").alias("item_promotion_id")).dropna()
 
 

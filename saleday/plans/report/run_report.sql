@@ -17,7 +17,8 @@ WITH figures AS (
            (SELECT count(*) FROM current_grants
             WHERE email = user_email AND category IN ('Overall Platform', c.main_category))
                AS category_grants,
-           (SELECT count(*) FROM seller_tier_current t JOIN current_grants ON category = access_bucket
+           (SELECT count(*) FROM seller_tier_current t
+            JOIN current_grants ON category = access_bucket
             WHERE email = user_email AND t.shop_id = f.shop_id) AS bucket_grants,
            (SELECT count(*) FROM seller_tier_current t WHERE t.shop_id = f.shop_id) AS tiers
     FROM figures f

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleday import defaults
@@ -11,18 +11,20 @@ from saleday.functions.catalogue import main_category
 from saleday.functions.clock import date_literal
 from saleday.functions.logic import flag
 from saleday.functions.text import readable_date, readable_id, spreadsheet_id
-from saleday.operators.cases import fan_out
 from saleday.operators.joins import lookup, mark_members
-from saleday.operators.snapshots import latest_load, snapshot_of
+from saleday.operators.rows import fan_out, stack
+from saleday.operators.snapshots import snapshot_of
+from saleday.plans.report.access import shop_access
 from saleday.plans.report.params import ReportParams
 from saleday.plans.report.penalties import penalised_at
+from saleday.plans.report.tiers import shop_tiers
 from saleday.sources.schemas import VARIANT
 from saleday.sources.tables import Tables
 
 
 def special_days(tables: Tables) -> DataFrame:
     """The distinct readable (shop_id, special_day) of the latest list of shops' own sale days."""
-    typed = latest_load(tables["special_day_list"]).select(
+    typed = tables.latest_load("special_day_list").select(
         spreadsheet_id("shopid").alias("shop_id"), readable_date("sbd_date").alias("special_day")
     )
     return typed.dropna().distinct()
@@ -39,31 +41,34 @@ def _official_shops(tables: Tables, *days: date) -> DataFrame:
     return shops.where("is_official_shop = 1 AND status = 1").select("shop_id", "grass_date")
 
 
-def with_shop_flags(rows: DataFrame, tables: Tables, runs: Sequence[ReportParams]) -> DataFrame:
-    """Add is_official_or_managed and is_penalised to rows with a run, shop and main category.
+def with_shop_standing(
+    rows: DataFrame, tables: Tables, runs: Sequence[ReportParams], grants: Column
+) -> DataFrame:
+    """Add is_official_or_managed, is_penalised and the `shop_access` under the run's `grants`.
 
-    The three lists are first folded into one row per shop, so that the wide report rows go
-    through one join instead of three.
+    The four sources are first folded into one row per run and shop, so that the wide report rows
+    go through one join instead of four.
     """
-    official = fan_out(
-        _official_shops(tables, *[run.shop_day for run in runs]),
-        [F.col("grass_date") == date_literal(run.shop_day) for run in runs],
-        "run",
-    ).selectExpr("run", "shop_id", "true AS official")
-    managed = fan_out(
-        managed_pairs(latest_load(tables["managed_seller"])), [F.lit(True)] * len(runs), "run"
-    )
-    penalised = penalised_at(tables["shop_penalty"], [run.now for run in runs]).selectExpr(
-        "run", "shop_id", "true AS penalised"
-    )
+    every_run = [F.lit(True)] * len(runs)
+    sources = [
+        fan_out(
+            _official_shops(tables, *[run.shop_day for run in runs]),
+            [F.col("grass_date") == date_literal(run.shop_day) for run in runs],
+            "run",
+        ).selectExpr("run", "shop_id", "true AS official"),
+        fan_out(managed_pairs(tables.latest_load("managed_seller")), every_run, "run"),
+        penalised_at(tables["shop_penalty"], [run.now for run in runs]).selectExpr(
+            "run", "shop_id", "true AS penalised"
+        ),
+        fan_out(shop_tiers(tables), every_run, "run").select("*", *shop_access(grants)),
+    ]
+    single_facts = ["official", "penalised", "tier_count", "bucket_grants"]
     standing = (
-        official.unionByName(managed, allowMissingColumns=True)
-        .unionByName(penalised, allowMissingColumns=True)
+        stack(*sources)
         .groupBy("run", "shop_id")
         .agg(
-            F.bool_or("official").alias("official"),
             F.collect_set("main_category").alias("managed_in"),
-            F.bool_or("penalised").alias("penalised"),
+            *[F.max(fact).alias(fact) for fact in single_facts],
         )
     )
     is_managed = F.array_contains("managed_in", F.col("main_category"))
@@ -82,7 +87,7 @@ def special_shop_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def managed_shop_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current set of managed shops, each with a main category that it is managed in."""
-    return managed_pairs(latest_load(Tables(spark, data_dir)["managed_seller"]))
+    return managed_pairs(Tables(spark, data_dir).latest_load("managed_seller"))
 
 
 def official_or_managed_variants(
@@ -93,7 +98,7 @@ def official_or_managed_variants(
     variants = snapshot_of(tables["model_dim"], today - defaults.CATALOGUE_LAG).select(
         *VARIANT, "shop_id", main_category().alias("main_category")
     )
-    managed = managed_pairs(latest_load(tables["managed_seller"]))
+    managed = managed_pairs(tables.latest_load("managed_seller"))
     official = _official_shops(tables, today - defaults.SHOP_LAG).select("shop_id")
     flagged = mark_members(variants, managed, "is_managed", spread_by=VARIANT)
     flagged = mark_members(flagged, official, "is_official", spread_by=VARIANT)

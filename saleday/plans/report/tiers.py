@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from saleday.functions.logic import first_label
 from saleday.operators.joins import lookup
-from saleday.operators.snapshots import latest_load
 from saleday.sources.tables import Tables
 
 # The seller type under which the sales of an unrated shop are reported.
@@ -31,7 +30,7 @@ def access_bucket(seller_type: Column) -> Column:
 
 
 def _latest_ratings(tables: Tables) -> DataFrame:
-    return latest_load(tables["seller_tier"], "exec_ts").selectExpr(
+    return tables.latest_load("seller_tier").selectExpr(
         "shopid AS shop_id", "seller_tier_lv2 AS seller_type"
     )
 

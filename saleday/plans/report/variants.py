@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from saleday import defaults
 from saleday.functions.catalogue import is_active
 from saleday.operators.snapshots import snapshot_of
-from saleday.plans.report.figures import DAY_TYPE_SUMS, FIGURE_TYPES, FIGURES_SCHEMA, PRICE_TYPES
+from saleday.plans.report.figures import DAY_TYPE_SUMS, FIGURES_SCHEMA, FIGURE_TYPES, PRICE_TYPES
 from saleday.plans.report.lines import lines_of_campaign, with_special_flag
 from saleday.plans.report.sales import (
     retail_offers,

@@ -5,7 +5,8 @@ WITH sold AS (
     JOIN ddays ON dday = business_day
     LEFT JOIN current_models USING (item_id, model_id)
 ), all_hours AS (
-    SELECT *, unnest(range(24)) AS business_hour FROM (SELECT DISTINCT dday, main_category FROM sold)
+    SELECT *, unnest(range(24)) AS business_hour
+    FROM (SELECT DISTINCT dday, main_category FROM sold)
 ), hourly AS (
     SELECT dday, main_category, business_hour::INT AS business_hour, count(order_id) AS lines,
            coalesce(sum(gmv_usd), 0)::DECIMAL(28, 4) AS gmv_usd

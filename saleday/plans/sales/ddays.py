@@ -116,7 +116,7 @@ def shop_campaign_trend(
 def special_day_uplift(
     spark: SparkSession, data_dir: str, today: date = defaults.TODAY
 ) -> DataFrame:
-    """Each shop's sales on its own past sale days, against its normal days in the fortnight before."""
+    """Each shop's sales on its own past sale days, against its normal days just before."""
     tables = Tables(spark, data_dir)
     sales = tables["order_item_fact"].select("shop_id", business_day().alias("day"), "gmv_usd")
     marks = special_days(tables).selectExpr("shop_id", "special_day AS day", "true AS mark")

@@ -8,7 +8,8 @@ WITH items AS (
     GROUP BY ALL
 )
 SELECT dday, main_category,
-       (rank() OVER (PARTITION BY dday, main_category ORDER BY gmv_usd DESC, item_id))::INT AS place,
+       (rank() OVER (PARTITION BY dday, main_category ORDER BY gmv_usd DESC, item_id))::INT
+           AS place,
        item_id, gmv_usd, quantity
 FROM items
 QUALIFY place <= 20

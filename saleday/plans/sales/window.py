@@ -64,9 +64,10 @@ def campaign_uplift(
     is_base = ~is_dday & ~is_midmonth
     parts = {"dday_usd": is_dday, "midmonth_usd": is_midmonth, "base_usd": is_base}
     # One pass gives both the items' sums and the days that had any normal sale.
+    by_item, by_day = ["shop_id", "item_id"], ["business_day"]
     subtotals = materialize(
         lines_of_campaign(tables, campaign_date)
-        .groupingSets([["shop_id", "item_id"], ["business_day"]], "shop_id", "item_id", "business_day")
+        .groupingSets([by_item, by_day], *by_item, *by_day)
         .agg(
             F.bool_or(is_base).alias("is_base"),
             *[money_total("gmv_usd", lines).alias(name) for name, lines in parts.items()],

@@ -62,7 +62,8 @@ def order_lines_upsert(
 ) -> DataFrame:
     """Merge all deliveries into a stored table, batch by batch, and return each line's latest."""
     table = current_lines_table(spark, job_folder(spark, "current-order-lines", out_dir))
-    for batch, deliveries in arrival_batches(Tables(spark, data_dir)["order_item_fact"], cuts, table):
+    orders = Tables(spark, data_dir)["order_item_fact"]
+    for batch, deliveries in arrival_batches(orders, cuts, table):
         merge_deliveries(table, deliveries, batch)
     return table.read().select(
         *ORDER_LINE,

@@ -6,14 +6,16 @@ from pyspark.sql.types import StructType
 VARIANT = ["item_id", "model_id"]
 ORDER_LINE = ["order_id", "line_no"]
 
+# What a delivery of an order line says, as opposed to when it arrived.
+DELIVERY_SCHEMA = """
+    order_id bigint, line_no int, shop_id bigint, item_id bigint, model_id bigint,
+    item_price_pp decimal(18,4), rebate_amt decimal(18,4), item_amount int,
+    flash_sale_type_id int, create_timestamp bigint, create_datetime string,
+    order_fraction double, gmv decimal(18,4), gmv_usd decimal(18,4), item_offer_id bigint,
+    is_wholesale int, bundle_deal_id bigint, is_add_on_sub_item int, item_promotion_id bigint"""
+
 SCHEMAS = {
-    "order_item_fact": """
-        order_id bigint, line_no int, shop_id bigint, item_id bigint, model_id bigint,
-        item_price_pp decimal(18,4), rebate_amt decimal(18,4), item_amount int,
-        flash_sale_type_id int, create_timestamp bigint, create_datetime string,
-        order_fraction double, gmv decimal(18,4), gmv_usd decimal(18,4), item_offer_id bigint,
-        is_wholesale int, bundle_deal_id bigint, is_add_on_sub_item int,
-        item_promotion_id bigint, arrived_at timestamp_ntz""",
+    "order_item_fact": f"{DELIVERY_SCHEMA}, arrived_at timestamp_ntz",
     "model_dim": """
         shop_id bigint, item_id bigint, model_id bigint, model_price decimal(18,4),
         model_price_before_discount decimal(18,4), model_rebate_amt decimal(18,4),
@@ -39,6 +41,16 @@ SCHEMAS = {
         managed_flags array<int>""",
 }
 
+# The lists that are uploaded again and again in full, with the column that stamps a load.
+LOAD_STAMPS = {
+    "campaign_calendar": "ingestion_timestamp",
+    "exclusive_promo": "ingestion_timestamp",
+    "managed_seller": "ingestion_timestamp",
+    "seller_tier": "exec_ts",
+    "special_day_list": "ingestion_timestamp",
+    "staff_access": "ingestion_timestamp",
+}
+
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Select the columns of a DDL schema, in its order and with its types."""

@@ -21,6 +21,18 @@ def collect_small(rows: DataFrame, limit: int = MAX_CONTROL_ROWS) -> list[Row]:
     return collected
 
 
+def collect_latest_load(rows: DataFrame) -> set[tuple]:
+    """The distinct rows of a short list's latest load. Its last column, the stamp, is dropped.
+
+    This takes one Spark job, where filtering on the greatest stamp would take two.
+    """
+    newest_first = rows.orderBy(rows.columns[-1], ascending=False).take(MAX_CONTROL_ROWS + 1)
+    latest = [row[:-1] for row in newest_first if row[-1] == newest_first[0][-1]]
+    if len(latest) > MAX_CONTROL_ROWS:
+        raise ValueError(f"expected at most {MAX_CONTROL_ROWS} rows in a load of {rows.columns}")
+    return set(latest)
+
+
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The distinct non-null values of a column of days or load stamps, in order."""
     values = collect_small(rows.select(column).distinct())

@@ -1,9 +1,11 @@
 """The input tables of one marketplace."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saleday.sources.schemas import SCHEMAS
+from saleday.functions.clock import timestamp_literal
+from saleday.sources.schemas import LOAD_STAMPS, SCHEMAS
 
 
 class SchemaMismatchError(ValueError):
@@ -24,12 +26,25 @@ class Tables:
         self.spark = spark
         self._data_dir = data_dir
         self._frames = frames
+        self._latest_loads: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         return self._frames[name]
 
+    def latest_load(self, name: str) -> DataFrame:
+        """The rows of a list that have its greatest stamp.
+
+        The stamp is looked up once. So all steps of a job see the same load, and the filter is a
+        constant that prunes partitions and row groups.
+        """
+        if name not in self._latest_loads:
+            stamp = LOAD_STAMPS[name]
+            (newest,) = self[name].select(stamp).orderBy(F.desc(stamp)).first() or [None]
+            self._latest_loads[name] = self[name].where(F.col(stamp) == timestamp_literal(newest))
+        return self._latest_loads[name]
+
     def verify(self, name: str) -> None:
         """Raise unless the stored table has every declared column with its declared type.
 

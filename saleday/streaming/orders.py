@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from saleday.functions.clock import business_day
 from saleday.functions.measures import total
@@ -10,7 +9,7 @@ from saleday.operators.intervals import DayRanges, coverage
 from saleday.operators.joins import lookup
 from saleday.operators.snapshots import latest_per_key
 from saleday.plans.history.penalties import penalty_ranges
-from saleday.sources.schemas import ORDER_LINE, SCHEMAS
+from saleday.sources.schemas import DELIVERY_SCHEMA, ORDER_LINE
 from saleday.sources.scratch import materialize
 from saleday.sources.small import distinct_values
 from saleday.sources.stored import Batch, DatedTable, KeyedTable, PlainTable
@@ -37,8 +36,7 @@ class DistinctDeliveries(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(out_dir)
-        fields = [f for f in StructType.fromDDL(SCHEMAS["order_item_fact"]) if f.name != "arrived_at"]
-        schema = f"{StructType(fields).toDDL()}, business_day date"
+        schema = f"{DELIVERY_SCHEMA}, business_day date"
         self._deliveries = DatedTable(spark, f"{out_dir}/deliveries", schema, "business_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

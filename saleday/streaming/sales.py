@@ -57,7 +57,8 @@ class CategorySlidingSales(StreamJob):
     def __init__(self, tables: Tables, out_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY):
         super().__init__(out_dir)
         self._categories = materialize(variant_categories(tables, catalogue_day))
-        self._windows = KeyedTable(tables.spark, f"{out_dir}/windows", self.SCHEMA, ["window_start"])
+        key = ["window_start"]
+        self._windows = KeyedTable(tables.spark, f"{out_dir}/windows", self.SCHEMA, key)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         slide_start = business_seconds() - F.pmod(business_seconds(), self.SLIDE_SECONDS)
@@ -116,7 +117,8 @@ class FlashBursts(StreamJob):
                 *lines_and_value(),
             )
         )
-        stored = self._bursts.read().join(slots.select("item_id").distinct(), "item_id", "left_semi")
+        items = slots.select("item_id").distinct()
+        stored = self._bursts.read().join(items, "item_id", "left_semi")
         bursts = merge_intervals(
             stored.unionByName(slots, allowMissingColumns=True),
             ["item_id"],

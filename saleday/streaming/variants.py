@@ -12,7 +12,7 @@ from saleday.streaming.job import StreamJob, accumulate
 
 
 class LowestOffer(StreamJob):
-    """Each variant's lowest net retail price, when it was first reached, and its distinct prices."""
+    """Each variant's lowest net retail price, since when, and its distinct prices."""
 
     SCHEMA = """
         item_id bigint, model_id bigint, lowest_price decimal(19,4), lowest_since bigint,
