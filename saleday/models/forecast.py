@@ -1,10 +1,12 @@
 """Forecasting each item's units on a D-day.
 
-The forecast is a product of three things, all learned from earlier days:
+The forecast is a product of four things, all learned from earlier days:
 
-- the item's units on an ordinary day, with the last four weeks counting most;
+- the item's order lines on an ordinary day, recent days counting most;
 - how many ordinary days' worth the whole platform sold on its earlier D-days;
-- how much better or worse than that the item itself did on them, trusted more the more it sold.
+- how much better or worse than the platform the item does on sale days, trusted more the more it
+  sold (a gamma prior on a Poisson rate);
+- its units per line.
 """
 
 from datetime import date, timedelta
@@ -14,71 +16,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleday import defaults
-from saleday.functions.clock import business_day, day_end, day_start, placed_between, placed_on
+from saleday.functions.clock import business_day, date_literal, day_end, is_one_of
 from saleday.functions.measures import total
 from saleday.functions.orders import units_sold
 from saleday.plans.report.campaigns import Calendar
 from saleday.sources.small import collect_small
 from saleday.sources.tables import Tables
 
-RECENT = timedelta(days=28)
+BASELINE_DAYS = 28
+HALF_LIFE_DAYS = 14
 
-# The weight of an older ordinary day, a recent one having 1.
-_OLDER_DAY_WEIGHT = 0.5
+# An item's own record on sale days counts as much as the platform's once it is this many lines.
+_PRIOR_LINES = 5
 
-# An item's own D-day record counts as much as the platform's once this many units were expected.
-_PRIOR_UNITS = 20
+# A Poisson count's median, which has the least absolute error, lies about this far below its mean.
+_MEDIAN_SHIFT = 1 / 3
 
-# Sales are skewed, so their median, which has the least absolute error, lies below their mean.
-_MEDIAN_SHIFT = 0.5
 
-
-def _platform_uplift(
-    daily_units: dict[date, int], ddays: list[date], ordinary: list[date]
-) -> float:
-    """The mean of D-day units over those of the ordinary days around it; 1 if none is known."""
+def _platform_uplift(lines_on: dict[date, int], ddays: list[date], ordinary: list[date]) -> float:
+    """The mean of D-day lines over those of the ordinary days around it; 1 if none is known."""
+    span = timedelta(days=BASELINE_DAYS)
     multiples = []
     for dday in ddays:
-        around = [daily_units[day] for day in ordinary if abs(day - dday) <= RECENT]
-        if any(around):
-            multiples.append(daily_units[dday] / fmean(around))
-    # Campaigns grow from month to month, so a later D-day says more.
+        around = [lines_on[day] for day in ordinary if abs(day - dday) <= span]
+        if around and dday in lines_on:
+            multiples.append(lines_on[dday] / fmean(around))
+    # Campaigns change from month to month, so a later D-day says more.
     return fmean(multiples, range(1, len(multiples) + 1)) if multiples else 1.0
 
 
 def dday_demand_forecast(
     spark: SparkSession, data_dir: str, dday: date = defaults.PREVIOUS_CAMPAIGN_DATE
 ) -> DataFrame:
-    """Each item's predicted units on `dday`, beside the outcome and a four-week daily mean."""
+    """Each item's predicted units on a D-day, beside the outcome and a four-week daily mean."""
     tables = Tables(spark, data_dir)
     calendar = Calendar(tables)
-    lines = tables["order_item_fact"].where(F.col("create_timestamp") <= day_end(dday))
-    is_history = F.col("create_timestamp") < day_start(dday)
-    units = units_sold()
-
-    platform_days = lines.where(is_history).groupBy(business_day()).agg(F.sum(units))
-    daily_units = dict(collect_small(platform_days))
-    earlier_ddays = [day for day in calendar.ddays() if day in daily_units]
-    ordinary = sorted(set(daily_units) - set(calendar.sale_days()))
-    recent = [day for day in ordinary if day >= dday - RECENT]
-    uplift = _platform_uplift(daily_units, earlier_ddays, ordinary)
+    lines = (
+        tables["order_item_fact"]
+        .where(F.col("create_timestamp") <= day_end(dday))
+        .select("item_id", units_sold().alias("units"), business_day().alias("day"))
+        .withColumn("age", F.datediff(date_literal(dday), "day"))
+    )
+    age = F.col("age")
+    lines_on = dict(collect_small(lines.where(age > 0).groupBy("day").count()))
+    sale_days = sorted(set(lines_on) & set(calendar.sale_days()))
+    ordinary = sorted(set(lines_on) - set(sale_days))
 
-    is_recent = placed_between(dday - RECENT, dday - timedelta(days=1))
-    is_ordinary = is_history & ~placed_on(calendar.sale_days())
+    is_sale_day = is_one_of("day", sale_days)
+    is_ordinary = (age > 0) & ~is_sale_day
     items = lines.groupBy("item_id").agg(
-        F.bool_or(is_history).alias("has_history"),
-        total(units, ~is_history).alias("actual_units"),
-        (total(units, is_recent) / RECENT.days).alias("baseline_units"),
-        total(units, is_ordinary & is_recent).alias("recent_units"),
-        total(units, is_ordinary & ~is_recent).alias("older_units"),
-        total(units, placed_on(earlier_ddays)).alias("dday_units"),
+        total("units", age == 0).alias("actual_units"),
+        (total("units", age.between(1, BASELINE_DAYS)) / BASELINE_DAYS).alias("baseline_units"),
+        F.avg(F.when(age > 0, F.col("units"))).alias("units_per_line"),
+        total(F.pow(0.5, age / HALF_LIFE_DAYS), is_ordinary).alias("weighted_lines"),
+        F.count_if(is_ordinary).alias("ordinary_lines"),
+        F.count_if(is_sale_day).alias("sale_lines"),
     )
 
-    weighted_days = len(recent) + _OLDER_DAY_WEIGHT * (len(ordinary) - len(recent))
-    weighted_units = F.col("recent_units") + _OLDER_DAY_WEIGHT * F.col("older_units")
-    typical = weighted_units * (uplift / max(weighted_days, 1))
-    affinity = (F.col("dday_units") + _PRIOR_UNITS) / (typical * len(earlier_ddays) + _PRIOR_UNITS)
-    median = F.greatest(F.round(typical * affinity - _MEDIAN_SHIFT), F.lit(0.0))
-    return items.where("has_history").select(
-        "item_id", "actual_units", "baseline_units", median.alias("predicted_units")
+    weighted_days = sum(0.5 ** ((dday - day).days / HALF_LIFE_DAYS) for day in ordinary) or 1
+    uplift = _platform_uplift(lines_on, calendar.ddays(), ordinary)
+    sale_share = sum(map(lines_on.get, sale_days)) / max(sum(map(lines_on.get, ordinary)), 1)
+    expected_sale_lines = F.col("ordinary_lines") * sale_share
+    affinity = (F.col("sale_lines") + _PRIOR_LINES) / (expected_sale_lines + _PRIOR_LINES)
+    mean_lines = F.col("weighted_lines") * (uplift / weighted_days) * affinity
+    units = F.greatest(mean_lines - _MEDIAN_SHIFT, F.lit(0.0)) * F.col("units_per_line")
+    return items.where("units_per_line IS NOT NULL").select(
+        "item_id", "actual_units", "baseline_units", F.round(units).alias("predicted_units")
     )

@@ -135,6 +135,8 @@ def deal_price_recommendation(
             *listing,
             "main_category",
             "accepted_price",
+            "mean_price",
+            "dday_demand",
             "elasticity",
             F.coalesce(obstacle, outcome).alias("advice"),
             F.col("best.price").alias("deal_price"),

@@ -44,7 +44,8 @@ def shop_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> Data
     if shops.isEmpty():
         return shops.withColumn("segment", F.lit(0))
     points = shops.withColumn("features", _standardised(shops))
-    model = KMeans(k=segments, seed=1, maxIter=100, tol=1e-2).fit(points)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=segments, seed=1, maxIter=100, tol=1e-2, solver="row").fit(points)
 
     centres = model.clusterCenters()
     by_size = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))

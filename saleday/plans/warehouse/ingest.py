@@ -1,6 +1,6 @@
 """Loading order lines from JSON-lines files into a table by business day, with a quarantine."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleday.functions.clock import business_day
@@ -8,10 +8,11 @@ from saleday.functions.logic import any_of, first_label, holds
 from saleday.functions.measures import lines_and_value
 from saleday.functions.orders import has_price
 from saleday.functions.text import is_exact_datetime
-from saleday.sources.files import UNPARSED_COLUMN, landing_stream
+from saleday.sources.files import UNPARSED_COLUMN
 from saleday.sources.schemas import ORDER_LINE, SCHEMAS, VARIANT
-from saleday.sources.scratch import cached, job_folder
+from saleday.sources.scratch import cached
 from saleday.sources.stored import Batch, DatedTable, PlainTable
+from saleday.sources.tables import Tables
 from saleday.streaming.job import StreamJob
 
 _REQUIRED = [*ORDER_LINE, "shop_id", *VARIANT, "create_timestamp", "arrived_at"]
@@ -42,10 +43,14 @@ class OrderLineLoader(StreamJob):
     The stream's checkpoint remembers the files it has read, so a rerun takes only new ones.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        super().__init__(out_dir)
-        self.accepted = DatedTable(spark, f"{out_dir}/accepted", _ACCEPTED_SCHEMA, "business_day")
-        self.quarantine = PlainTable(spark, f"{out_dir}/quarantine", _QUARANTINE_SCHEMA)
+    source_format = "json"
+
+    def __init__(self, tables: Tables, out_dir: str):
+        super().__init__(tables, out_dir)
+        self.accepted = DatedTable(
+            self.spark, f"{out_dir}/accepted", _ACCEPTED_SCHEMA, "business_day"
+        )
+        self.quarantine = PlainTable(self.spark, f"{out_dir}/quarantine", _QUARANTINE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumns({"business_day": business_day(), "outcome": line_outcome()})
@@ -60,11 +65,3 @@ class OrderLineLoader(StreamJob):
         accepted = self.accepted.read().withColumn("outcome", F.lit("accepted"))
         stored = accepted.unionByName(self.quarantine.read(), allowMissingColumns=True)
         return stored.groupBy("business_day", "outcome").agg(*lines_and_value())
-
-
-def ingest_order_lines(
-    spark: SparkSession, landing_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Load the new JSON-lines files of a folder, and account for all lines stored so far."""
-    loader = OrderLineLoader(spark, job_folder(spark, "order-lines-ingest", out_dir))
-    return loader.catch_up(landing_stream(spark, "order_item_fact", landing_dir, "json"))

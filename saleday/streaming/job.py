@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleday.sources.scratch import materialize, scratch_scope
 from saleday.sources.stored import Batch, KeyedTable
+from saleday.sources.tables import Tables
 
 
 class StreamJob(ABC):
@@ -17,10 +18,16 @@ class StreamJob(ABC):
     a number that it already holds. So a new job on the same folder loses and doubles nothing.
     """
 
+    # The input table whose rows the stream carries, and the format that they arrive in.
+    source_table = "order_item_fact"
+    source_format = "parquet"
+
     # Whether `prepare` aggregates. `apply` then gets the groups that a batch changed.
     is_stateful = False
 
-    def __init__(self, out_dir: str):
+    def __init__(self, tables: Tables, out_dir: str):
+        self.tables = tables
+        self.spark = tables.spark
         self._checkpoint = f"{out_dir}/checkpoint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checks on order lines as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleday.functions.clock import business_day
@@ -34,10 +34,10 @@ class DistinctDeliveries(StreamJob):
     batch is compared only with those days.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        super().__init__(out_dir)
+    def __init__(self, tables: Tables, out_dir: str):
+        super().__init__(tables, out_dir)
         schema = f"{DELIVERY_SCHEMA}, business_day date"
-        self._deliveries = DatedTable(spark, f"{out_dir}/deliveries", schema, "business_day")
+        self._deliveries = DatedTable(self.spark, f"{out_dir}/deliveries", schema, "business_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("arrived_at").withColumn("business_day", business_day())
@@ -64,10 +64,10 @@ class IncompleteOrders(StreamJob):
     LINE_SCHEMA = "order_id bigint, line_no int, order_fraction double, arrived_at timestamp_ntz"
     TOLERANCE = 1e-6
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        super().__init__(out_dir)
-        self._lines = KeyedTable(spark, f"{out_dir}/lines", self.LINE_SCHEMA, ORDER_LINE)
-        self._incomplete = KeyedTable(spark, f"{out_dir}/incomplete", self.SCHEMA, ["order_id"])
+    def __init__(self, tables: Tables, out_dir: str):
+        super().__init__(tables, out_dir)
+        self._lines = KeyedTable(self.spark, f"{out_dir}/lines", self.LINE_SCHEMA, ORDER_LINE)
+        self._incomplete = KeyedTable(self.spark, f"{out_dir}/orders", self.SCHEMA, ["order_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*ORDER_LINE, "order_fraction", "arrived_at")
@@ -102,10 +102,10 @@ class PenalisedShopSales(StreamJob):
         gmv_usd decimal(18,4), penalties bigint, penalty_until date"""
 
     def __init__(self, tables: Tables, out_dir: str):
-        super().__init__(out_dir)
+        super().__init__(tables, out_dir)
         stretches = coverage(penalty_ranges(tables["shop_penalty"]), ["shop_id"], ["penalties"])
         self._penalised = DayRanges(stretches, ["shop_id"])
-        self._alerts = PlainTable(tables.spark, f"{out_dir}/alerts", self.SCHEMA)
+        self._alerts = PlainTable(self.spark, f"{out_dir}/alerts", self.SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = business_day().alias("business_day")

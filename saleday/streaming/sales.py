@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleday import defaults
@@ -30,15 +30,14 @@ class DayTypePerformance(StreamJob):
     """
 
     def __init__(self, tables: Tables, out_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE):
-        super().__init__(out_dir)
-        self._tables = tables
+        super().__init__(tables, out_dir)
         self._campaign = Calendar(tables).campaign(campaign_date)
         sums = ", ".join(f"{figure.name} {figure.type}" for figure in DAY_TYPE_SUMS)
         schema = f"item_id bigint, model_id bigint, {sums}"
-        self._variants = KeyedTable(tables.spark, f"{out_dir}/variants", schema, VARIANT)
+        self._variants = KeyedTable(self.spark, f"{out_dir}/variants", schema, VARIANT)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        sums = day_type_sums(campaign_lines(rows, self._tables, [self._campaign]), self._tables)
+        sums = day_type_sums(campaign_lines(rows, self.tables, [self._campaign]), self.tables)
         accumulate(self._variants, sums, VARIANT, [s.over_parts() for s in DAY_TYPE_SUMS], batch)
 
     def result(self) -> DataFrame:
@@ -55,10 +54,10 @@ class CategorySlidingSales(StreamJob):
     SLIDE_SECONDS = 900
 
     def __init__(self, tables: Tables, out_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY):
-        super().__init__(out_dir)
+        super().__init__(tables, out_dir)
         self._categories = materialize(variant_categories(tables, catalogue_day))
         key = ["window_start"]
-        self._windows = KeyedTable(tables.spark, f"{out_dir}/windows", self.SCHEMA, key)
+        self._windows = KeyedTable(self.spark, f"{out_dir}/windows", self.SCHEMA, key)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         slide_start = business_seconds() - F.pmod(business_seconds(), self.SLIDE_SECONDS)
@@ -95,10 +94,10 @@ class FlashBursts(StreamJob):
         quantity bigint, gmv_usd decimal(28,4)"""
     MAX_PAUSE_SECONDS = 1800
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        super().__init__(out_dir)
+    def __init__(self, tables: Tables, out_dir: str):
+        super().__init__(tables, out_dir)
         key = ["item_id", "first_timestamp"]
-        self._bursts = KeyedTable(spark, f"{out_dir}/bursts", self.SCHEMA, key)
+        self._bursts = KeyedTable(self.spark, f"{out_dir}/bursts", self.SCHEMA, key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_flash_sale()).select(

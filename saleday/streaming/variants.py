@@ -1,6 +1,6 @@
 """The current state of each variant, from streaming aggregations in Spark's state store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleday.functions.catalogue import offer_price
@@ -8,6 +8,7 @@ from saleday.functions.measures import ratio
 from saleday.functions.orders import is_retail, net_price
 from saleday.sources.schemas import VARIANT
 from saleday.sources.stored import Batch, KeyedTable
+from saleday.sources.tables import Tables
 from saleday.streaming.job import StreamJob, accumulate
 
 
@@ -20,9 +21,9 @@ class LowestOffer(StreamJob):
 
     is_stateful = True
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        super().__init__(out_dir)
-        self._variants = KeyedTable(spark, f"{out_dir}/variants", self.SCHEMA, VARIANT)
+    def __init__(self, tables: Tables, out_dir: str):
+        super().__init__(tables, out_dir)
+        self._variants = KeyedTable(self.spark, f"{out_dir}/variants", self.SCHEMA, VARIANT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # In a stream, current_timestamp is the batch's own time and stays so on a replay. A
@@ -68,11 +69,12 @@ class CatalogueState(StreamJob):
         item_id bigint, model_id bigint, first_seen date, last_seen date, shop_id bigint,
         item_name string, model_status int, model_stock bigint, current_offer_price decimal(19,4)"""
 
+    source_table = "model_dim"
     is_stateful = True
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        super().__init__(out_dir)
-        self._variants = KeyedTable(spark, f"{out_dir}/variants", self.SCHEMA, VARIANT)
+    def __init__(self, tables: Tables, out_dir: str):
+        super().__init__(tables, out_dir)
+        self._variants = KeyedTable(self.spark, f"{out_dir}/variants", self.SCHEMA, VARIANT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         price = offer_price().alias("current_offer_price")

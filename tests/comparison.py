@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from saleday.definitions import with_relations
 from saleday.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -21,6 +22,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement over the input tables and the definitions that it uses."""
+    with database(data_dir) as connection:
+        return connection.sql(with_relations(statement)).fetchall()
+
+
 def _spark_type(kind: str) -> str:
     if kind.endswith("[]"):
         return f"array<{_spark_type(kind[:-2])}>"
@@ -59,7 +66,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     with database(data_dir) as connection:
         expected = connection.sql(statement)
         kinds = [_spark_type(str(kind).lower().replace(" ", "")) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, kinds))
+        columns = list(zip(expected.columns, kinds, strict=True))
+        assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
         rows = expected.fetchall()
     assert_same_rows(result, rows)
     return len(rows)

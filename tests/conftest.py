@@ -1,14 +1,14 @@
 import os
 from contextlib import contextmanager
 from functools import partial
+from itertools import count
 
 import pytest
 
 from saleday.session import build_session
+from saleday.sources.folders import Folder
 from tests.marketplace import awkward_tables, write_tables
 
-pytest.register_assert_rewrite("tests.comparison")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -62,3 +62,23 @@ def no_broadcast(setting):
     """Every table counts as too large to broadcast, as most would on a cluster."""
     with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """Within a block, a job dies just before its n-th publication of a commit or a folder."""
+
+    @contextmanager
+    def stopped(nth: int):
+        publish, attempts = Folder.publish, count(1)
+
+        def publish_or_die(folder, draft, name):
+            if next(attempts) >= nth:
+                raise RuntimeError("power cut")
+            publish(folder, draft, name)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            patch.setattr(Folder, "publish", publish_or_die)
+            yield
+
+    return stopped

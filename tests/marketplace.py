@@ -3,7 +3,7 @@
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,7 +37,8 @@ _order_ids = count(1)
 
 def epoch(business_time: str) -> int:
     """The epoch value of a business date, or date and time."""
-    return int((datetime.fromisoformat(business_time) - datetime(1970, 1, 1)).total_seconds()) + 3600
+    elapsed = datetime.fromisoformat(business_time) - datetime(1970, 1, 1)
+    return int(elapsed.total_seconds()) + 3600
 
 
 def line(at: str = ORDINARY_DAY, **changes) -> dict:
@@ -135,7 +136,7 @@ def write_tables(folder: Path, **tables: list) -> str:
 
 
 _SHOPS = range(1, 9)
-_VARIANTS = [(1, 23), (12, 3), (-1, 23), *[(item, model) for item in range(2, 9) for model in (0, 7)]]
+_VARIANTS = [(1, 23), (12, 3), (-1, 23), *product(range(2, 9), (0, 7))]
 _TIERS = ["CB-1", "MT-A", "MT-CB", "mt-a", "KEY", "LT", None]
 _CATEGORIES = ["Toys", "Pantry", "toys", " Toys", "Overall Platform", None]
 _PATHS = [
@@ -230,7 +231,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
     """A marketplace full of nulls, repeats, ties, boundary times and unreadable cells."""
     rng = random.Random(seed)
     pick = rng.choice
-    loads = [datetime(2024, 9, 9, 1, 30), datetime(2024, 10, 10, 2, 0, 0, 1), LOADED_JUST_BEFORE, LOADED]
+    loads = [datetime(2024, 9, 9, 1, 30), datetime(2024, 10, 10, 2, 0, 0, 1)]
+    loads += [LOADED_JUST_BEFORE, LOADED]
     dates = [f"2024-10-{day:02d}" for day in (3, 9, 10, 11, 15, 29, 30, 30, 31, 31)]
     dates += [" 2024-10-16 ", "2024-11-01", "2024-11-05", "2031-01-01"]
     shop_texts = [*map(str, _SHOPS), " 2 ", "+3", "004", *_BROKEN_IDS]
@@ -269,8 +271,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
             *[(pick(_SHOPS[:3]), *rng.sample([pick(dates), text], 2)) for text in _BROKEN_DATES],
         ],
         "staff_access": [
-            (defaults.PLATFORM_USER, "Overall Platform", LOADED),
-            *[(defaults.CATEGORY_USER, grant, LOADED) for grant in ("Toys", "CB", "MT", "LT", None)],
+            (users[0], "Overall Platform", LOADED),
+            *[(users[1], grant, LOADED) for grant in ("Toys", "CB", "MT", "LT", None)],
             *[(pick(users[2:]), pick(_CATEGORIES + _TIERS), pick(loads[2:])) for _ in range(16)],
             ("nobody@staff.example", None, LOADED),
         ],
