@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from saleday.jobs import STREAM_JOBS, batch_jobs
 from saleday.plans.report.params import ReportParams
 from saleday.session import build_session
-from saleday.sources.files import landing_stream, write_csv
+from saleday.sources.files import landing_stream, write_csv, write_json
 from saleday.sources.tables import Tables
 
 _READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_WRITERS = {
+    "parquet": lambda rows, path: rows.write.parquet(path),
+    "csv": write_csv,
+    "json": write_json,
+}
 
 
 def _optional_parameters(target: Callable) -> list[inspect.Parameter]:
@@ -58,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--save", help="new folder for the result; without it, show 20 rows")
-        command.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
+        command.add_argument("--format", choices=_WRITERS, default="parquet")
         if name in STREAM_JOBS:
             command.add_argument("--landing", required=True, help="folder in which files arrive")
             command.add_argument("--out-dir", required=True, help="folder of tables and checkpoint")
@@ -80,9 +85,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     result = _run(SparkSession.getActiveSession() or build_session(), arguments)
-    if not arguments.save:
-        result.show()
-    elif arguments.format == "csv":
-        write_csv(result, arguments.save)
+    if arguments.save:
+        _WRITERS[arguments.format](result, arguments.save)
     else:
-        result.write.save(arguments.save, arguments.format)
+        result.show()

@@ -26,7 +26,6 @@ from saleday.operators.joins import mark_members
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.catalogue import with_main_category
 from saleday.plans.report.shops import special_days
-from saleday.sources.schemas import ORDER_LINE
 from saleday.sources.scratch import materialize
 from saleday.sources.small import distinct_values, small_frame
 from saleday.sources.tables import Tables
@@ -103,7 +102,7 @@ def campaign_incremental_sales(
     is_deal = is_flash_sale() | holds(F.col("item_promotion_id") != 0)
     value = F.col("gmv_usd").cast("double")
     shop_days = materialize(
-        with_main_category(tables["order_item_fact"], tables, catalogue_day, spread_by=ORDER_LINE)
+        with_main_category(tables["order_item_fact"], tables, catalogue_day)
         .groupBy("shop_id", "main_category", business_day().alias("day"))
         .agg(total(value, is_deal).alias("deal_usd"), total(value, ~is_deal).alias("regular_usd"))
     )

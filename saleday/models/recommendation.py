@@ -26,7 +26,7 @@ from saleday.operators.joins import lookup
 from saleday.plans.pricing.response import category_price_response
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.catalogue import variant_categories
-from saleday.plans.report.lines import campaign_lines, with_special_flag
+from saleday.plans.report.lines import campaign_lines
 from saleday.sources.schemas import ORDER_LINE, VARIANT
 from saleday.sources.scratch import materialize
 from saleday.sources.tables import Tables
@@ -100,8 +100,8 @@ def deal_price_recommendation(
     listing = ["shop_id", "model_price", "model_stock"]
     variants = variant_categories(tables, catalogue_day, *listing, "model_status")
     variants = variants.where(is_active())
-    lines = campaign_lines(tables["order_item_fact"], tables, [campaign])
-    history = materialize(_sales_history(with_special_flag(lines, tables), variants))
+    lines = campaign_lines(tables["order_item_fact"], tables, [campaign], flag_special=True)
+    history = materialize(_sales_history(lines, variants))
     (dday_share,) = history.agg(ratio(F.sum("dday_units"), F.sum("units"))).first()
     dday_share = dday_share or 1 / max(campaign.window_days or 1, 1)
 

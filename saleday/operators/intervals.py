@@ -6,11 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleday.functions.logic import flag
-from saleday.operators.joins import lookup
-from saleday.sources.scratch import materialize
-
-# Intervals are looked up by key and block of this many days.
-_DAYS_PER_BLOCK = 64
 
 
 def merge_intervals(
@@ -66,33 +61,12 @@ def coverage(intervals: DataFrame, key: Sequence[str], weights: Sequence[str]) -
     return stretches.where(step > 0).drop("_step")
 
 
-def _block(day: str) -> Column:
-    return F.floor(F.unix_date(day) / _DAYS_PER_BLOCK)
-
+def covered_days(ranges: DataFrame, days: DataFrame, key: str, day: str, how: str) -> DataFrame:
+    """Join disjoint ranges (first_day, last_day) to the rows of their key whose `day` they cover.
 
-class DayRanges:
-    """Disjoint day ranges (first_day, last_day) per key, laid out for equi-joins.
-
-    Each range is listed under every block of days it touches. A row then meets only the few
-    ranges of its own key and block, however many the key has in all.
+    `days` has one row per key and day. The calendar then bounds both sides of every key, and
+    a range of decades costs no more than one of a week.
     """
-
-    def __init__(self, ranges: DataFrame, key: Sequence[str]):
-        self._key = key
-        blocks = F.explode(F.sequence(_block("first_day"), _block("last_day")))
-        self._by_block = materialize(ranges.withColumn("_block", blocks))
-
-    def ranges(self) -> DataFrame:
-        """The ranges themselves, without computing them again."""
-        return self._by_block.where(F.col("_block") == _block("first_day")).drop("_block")
-
-    def covering(self, rows: DataFrame, day: str, *, spread_by: Sequence[str]) -> DataFrame:
-        """The rows whose `day` lies in a range of their key, with that range's columns."""
-        nearby = lookup(
-            rows.withColumn("_block", _block(day)),
-            self._by_block,
-            [*self._key, "_block"],
-            spread_by=spread_by,
-            how="inner",
-        )
-        return nearby.where(f"{day} BETWEEN first_day AND last_day").drop("_block")
+    days = days.withColumnRenamed(key, "_key")
+    is_covered = F.expr(f"{key} = _key AND {day} BETWEEN first_day AND last_day")
+    return ranges.join(days, is_covered, how).drop("_key")

@@ -6,25 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleday.sources.scratch import materialize
+from saleday.sources.sizes import estimated_bytes, fits_broadcast, largest_input_bytes
 
-# The copies of a salted dimension may weigh this much, relative to the rows' input files.
-_REPLICATION_BUDGET = 0.25
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the largest input; after a join, Spark's own estimate is a product of sizes."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return max(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are known to be within spark.sql.autoBroadcastJoinThreshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+# A salted dimension is copied until the copies weigh this share of the rows' input, within limits.
+_REPLICATION_BUDGET = 0.1
+_MIN_SALTS, _MAX_SALTS = 4, 32
 
 
 def lookup(
@@ -46,8 +32,8 @@ def lookup(
         dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(on), how)
-    affordable = int(_REPLICATION_BUDGET * _input_bytes(rows) / max(_estimated_bytes(dimension), 1))
-    salts = max(min(affordable, _shuffle_partitions(rows)), 2)
+    budget = _REPLICATION_BUDGET * largest_input_bytes(rows)
+    salts = min(max(int(budget / max(estimated_bytes(dimension), 1)), _MIN_SALTS), _MAX_SALTS)
     return salted_join(rows, dimension, on, spread_by=spread_by, salts=salts, how=how)
 
 
@@ -63,11 +49,11 @@ def salted_join(
     """A shuffle join that deals each key's rows out to `salts` copies of its dimension rows.
 
     The salt is a hash of the row's own values, so a retried task sends it to the same place.
+    No other step shares the salted partitioning, so adaptive execution is always free to split
+    a partition that is still too large.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
-    # Spread the dimension first, or its few tasks would each write all the copies.
-    spread = dimension.repartition(_shuffle_partitions(rows), *on)
-    copies = spread.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     # Spark's size estimate ignores the copies; the hint keeps it from broadcasting them.
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
@@ -94,7 +80,3 @@ def not_listed(rows: DataFrame, listed: DataFrame, *, spread_by: Sequence[str])
     (column,) = listed.columns
     known = rows.where(F.isnotnull(column))
     return lookup(known, listed, [column], spread_by=spread_by, how="left_anti")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

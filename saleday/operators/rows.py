@@ -23,9 +23,3 @@ def pick(index: str, values: Sequence[Column]) -> Column:
 def stack(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Emit each row `times` times; 0 drops it."""
-    copy = F.explode(F.array_repeat(F.lit(True), times))
-    return rows.select("*", copy.alias("_copy")).drop("_copy")

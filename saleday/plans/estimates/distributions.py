@@ -10,7 +10,7 @@ from saleday.functions.clock import business_day
 from saleday.functions.logic import flag
 from saleday.functions.orders import has_price, is_flash_sale
 from saleday.plans.report.catalogue import with_main_category
-from saleday.sources.schemas import ORDER_LINE, VARIANT
+from saleday.sources.schemas import VARIANT
 from saleday.sources.tables import Tables
 
 PERCENTILES = (10, 50, 90, 99)
@@ -33,7 +33,7 @@ def approx_price_quantiles(
     lines = tables["order_item_fact"].where(has_price())
     shares = [percentile / 100 for percentile in PERCENTILES]
     return (
-        with_main_category(lines, tables, catalogue_day, spread_by=ORDER_LINE)
+        with_main_category(lines, tables, catalogue_day)
         .groupBy("main_category", flag(is_flash_sale()).alias("is_flash"))
         .agg(
             F.count("*").alias("lines"),

@@ -9,7 +9,7 @@ from saleday import defaults
 from saleday.functions.clock import business_day, date_literal
 from saleday.functions.logic import flag
 from saleday.functions.measures import lines_and_value, summed_lines_and_value
-from saleday.operators.intervals import DayRanges, coverage, merge_intervals
+from saleday.operators.intervals import coverage, covered_days, merge_intervals
 from saleday.operators.joins import mark_members
 from saleday.plans.report.penalties import typed_penalties
 from saleday.sources.tables import Tables
@@ -30,16 +30,14 @@ def penalty_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("shop_id", "first_day")
         .agg(F.max("last_day").alias("last_day"), count)
     )
-    merged = merge_intervals(by_start, ["shop_id"], "first_day", "last_day", 1, [count])
-    periods = DayRanges(merged, ["shop_id"])
+    periods = merge_intervals(by_start, ["shop_id"], "first_day", "last_day", 1, [count])
     daily_sales = (
         tables["order_item_fact"]
         .groupBy("shop_id", business_day().alias("business_day"))
         .agg(*lines_and_value())
     )
     return (
-        periods.covering(daily_sales, "business_day", spread_by=["business_day"])
-        .unionByName(periods.ranges(), allowMissingColumns=True)
+        covered_days(periods, daily_sales, "shop_id", "business_day", how="left")
         .withColumnsRenamed({"first_day": "period_start", "last_day": "period_end"})
         .groupBy("shop_id", "period_start", "period_end", "penalties")
         .agg(*summed_lines_and_value())

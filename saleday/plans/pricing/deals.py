@@ -13,7 +13,7 @@ from saleday.functions.measures import PRICE, at_least_zero, only_where, ratio,
 from saleday.functions.orders import is_retail, units_sold
 from saleday.operators.snapshots import snapshot_of
 from saleday.plans.report.campaigns import Calendar
-from saleday.plans.report.lines import lines_of_campaign, with_special_flag
+from saleday.plans.report.lines import lines_of_campaign
 from saleday.plans.report.sales import comparable_price
 from saleday.sources.schemas import VARIANT
 from saleday.sources.tables import Tables
@@ -21,10 +21,10 @@ from saleday.sources.tables import Tables
 RECENT_DAYS = 28
 
 
-def lowest_prices(lines: DataFrame, tables: Tables) -> DataFrame:
+def _lowest_prices(lines: DataFrame) -> DataFrame:
     """Each variant's lowest net prices among a campaign's lines, under any shop."""
     return (
-        with_special_flag(lines.where(is_retail()), tables)
+        lines.where(is_retail())
         .withColumn("price", comparable_price())
         .groupBy(*VARIANT)
         .agg(
@@ -42,7 +42,7 @@ def deal_price_check(
 ) -> DataFrame:
     """Judge each active variant's offer price against the lowest it sold at in the window."""
     tables = Tables(spark, data_dir)
-    history = lowest_prices(lines_of_campaign(tables, campaign_date), tables)
+    history = _lowest_prices(lines_of_campaign(tables, campaign_date, flag_special=True))
     current, lowest = offer_price(), F.col("lowest_price_incl_flash")
     verdict = first_label(
         {

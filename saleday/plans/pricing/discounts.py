@@ -58,13 +58,14 @@ def price_raised_before_dday(spark: SparkSession, data_dir: str) -> DataFrame:
         for days_before in offsets
         if days_before < dday.toordinal()
     ]
+    # 29 rows per D-day in the calendar.
     day_roles = small_frame(spark, roles, "business_day date, dday date, period string")
     lines = (
         tables["order_item_fact"]
         .where(has_price() & placed_on([day for day, _, _ in roles]))
         .withColumn("business_day", business_day())
+        .join(F.broadcast(day_roles), "business_day")
     )
-    lines = lookup(lines, day_roles, ["business_day"], spread_by=ORDER_LINE, how="inner")
     usual, runup, on_dday = (F.col(period) for period in PRICE_PERIODS)
     return (
         lower_median(lines, ["dday", *VARIANT, "period"], "item_price_pp")

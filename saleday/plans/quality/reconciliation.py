@@ -11,7 +11,7 @@ from saleday.functions.logic import first_label
 from saleday.functions.measures import MONEY_SUM, lines_and_value, or_zero
 from saleday.operators.snapshots import snapshot_of
 from saleday.plans.report.figures import Sum, named_sum
-from saleday.plans.report.lines import lines_of_campaign, with_special_flag
+from saleday.plans.report.lines import lines_of_campaign
 from saleday.plans.report.sales import shop_sums, with_seller_types
 from saleday.plans.report.tiers import shop_tiers
 from saleday.sources.schemas import VARIANT
@@ -30,7 +30,7 @@ def report_sales_reconciliation(
     """
     tables = Tables(spark, data_dir)
     sums = [Sum("gmv_usd", "gmv_usd", MONEY_SUM), named_sum("midmonth_ordinary_usd")]
-    lines = with_special_flag(lines_of_campaign(tables, campaign_date), tables)
+    lines = lines_of_campaign(tables, campaign_date, flag_special=True)
     sales = (
         with_seller_types(shop_sums(lines, sums), tables)
         .groupBy(*VARIANT)

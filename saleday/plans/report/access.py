@@ -1,6 +1,7 @@
 """Row-level access: a grant names a main category, a seller bucket or the whole platform."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,26 +10,35 @@ from pyspark.sql import functions as F
 from saleday import defaults
 from saleday.functions.measures import money_total, or_zero, total
 from saleday.operators.joins import lookup
+from saleday.operators.rows import stack
 from saleday.plans.report.catalogue import variant_categories
 from saleday.plans.report.tiers import access_bucket, shop_tiers, with_tiers
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import materialize
-from saleday.sources.small import collect_latest_load
+from saleday.sources.small import collect_latest_load, small_frame
 from saleday.sources.tables import Tables
 
 # The grant that covers every variant.
 PLATFORM_GRANT = "Overall Platform"
 
 
-def grants_of(tables: Tables, emails: Sequence[str]) -> list[Column]:
-    """Each user's distinct current grants, as a constant array."""
+def current_grants(tables: Tables) -> dict[str, list[str]]:
+    """The distinct grants of everyone in the latest staff list."""
     rows = tables["staff_access"].select("email", "category", "ingestion_timestamp")
-    grants = {email: [] for email in emails}
+    grants = defaultdict(set)
     for email, grant in collect_latest_load(rows):
-        if email in grants and grant is not None:
-            grants[email].append(grant)
-    arrays = {email: F.lit(sorted(held)).cast("array<string>") for email, held in grants.items()}
-    return [arrays[email] for email in emails]
+        grants[email].add(grant)
+    return {email: sorted(held - {None}) for email, held in grants.items() if email is not None}
+
+
+def _as_array(grants: Collection[str]) -> Column:
+    return F.lit(sorted(grants)).cast("array<string>")
+
+
+def grants_of(tables: Tables, emails: Sequence[str]) -> list[Column]:
+    """Each user's grants as a constant array."""
+    grants = current_grants(tables)
+    return [_as_array(grants.get(email, [])) for email in emails]
 
 
 def _category_keys() -> Column:
@@ -39,26 +49,24 @@ def _bucket_keys() -> Column:
     return F.transform("tiers", access_bucket)
 
 
-def shop_access(grants: Column) -> list[Column]:
-    """From a rated shop's `tiers`: their tier_count, and the bucket_grants that match one."""
-    granted = F.filter(_bucket_keys(), lambda bucket: F.array_contains(grants, bucket))
-    return [F.size("tiers").alias("tier_count"), F.size(granted).alias("bucket_grants")]
+def category_grants(grants: Column) -> Column:
+    """How many of the grants cover a row's main_category."""
+    return F.size(F.array_intersect(grants, _category_keys()))
+
+
+def bucket_grants(grants: Column) -> Column:
+    """How many of a shop's `tiers` lie in a granted bucket."""
+    return F.size(F.filter(_bucket_keys(), lambda bucket: F.array_contains(grants, bucket)))
 
 
-def with_copies(rows: DataFrame, grants: Column) -> DataFrame:
-    """Add how often the holder of `grants` is shown each row, given its shop's `shop_access`.
+def copies_shown(by_category: Column, by_bucket: Column, tiers: Column | str) -> Column:
+    """How often the report shows a row.
 
-    A row shows once per matching category grant and tier of its shop. Without a category
-    grant it shows once per tier whose bucket is granted.
+    It shows once per matching category grant and tier of its shop, an unrated shop counting as
+    one tier. Without a category grant it shows once per tier in a granted bucket.
     """
-    counted = rows.withColumns(
-        {
-            "category_grants": F.size(F.array_intersect(grants, _category_keys())),
-            "bucket_grants": or_zero("bucket_grants"),
-        }
-    )
-    copies = "if(category_grants > 0, category_grants * coalesce(tier_count, 1), bucket_grants)"
-    return counted.withColumn("copies", F.expr(copies))
+    tier_count = F.coalesce(F.array_size(tiers), F.lit(1))
+    return F.greatest(by_category * tier_count, by_bucket)
 
 
 def entitled_variants(
@@ -71,11 +79,19 @@ def entitled_variants(
     tables = Tables(spark, data_dir)
     variants = variant_categories(tables, catalogue_day, "shop_id")
     (grants,) = grants_of(tables, [user_email])
-    shops = shop_tiers(tables).select("shop_id", *shop_access(grants))
+    shops = shop_tiers(tables).withColumn("bucket_grants", bucket_grants(grants))
+    by_category, by_bucket = category_grants(grants), or_zero("bucket_grants")
     return (
-        with_copies(lookup(variants, shops, ["shop_id"], spread_by=VARIANT), grants)
+        lookup(variants, shops, ["shop_id"], spread_by=VARIANT)
+        .select(
+            *VARIANT,
+            "shop_id",
+            "main_category",
+            by_category.alias("category_grants"),
+            by_bucket.alias("bucket_grants"),
+            copies_shown(by_category, by_bucket, "tiers").alias("copies"),
+        )
         .where("copies > 0")
-        .select(*VARIANT, "shop_id", "main_category", "category_grants", "bucket_grants", "copies")
     )
 
 
@@ -88,6 +104,9 @@ def staff_portfolio_totals(
     the set of grants that would reveal them, and each user adds up the audiences they belong to.
     """
     tables = Tables(spark, data_dir)
+    staff = current_grants(tables)
+    in_use = _as_array({grant for held in staff.values() for grant in held})
+
     sales = tables["order_item_fact"].groupBy(*VARIANT).agg(F.sum("gmv_usd").alias("gmv_usd"))
     shelves = (
         variant_categories(tables, catalogue_day, "shop_id")
@@ -95,30 +114,30 @@ def staff_portfolio_totals(
         .groupBy("shop_id", "main_category")
         .agg(F.count("*").alias("variants"), money_total("gmv_usd").alias("gmv_usd"))
     )
-    audience = F.array_sort(F.array_compact(F.array_union(_category_keys(), _bucket_keys())))
+    # Only grants that someone holds enter an audience, so the staff list bounds its length.
+    audience = F.array_intersect(in_use, F.concat(_category_keys(), _bucket_keys()))
     shelves = with_tiers(shelves, tables, spread_by=["main_category"])
     shelves = materialize(shelves.withColumn("audience", audience))
-
     shops = (
         shelves.select("shop_id", F.explode("audience").alias("grant"))
         .groupBy("shop_id")
         .agg(F.sort_array(F.collect_set("grant")).alias("audience"), F.lit(1).alias("shops"))
     )
+
     figures = [
         total("variants").alias("variants"),
         total("shops").alias("shops"),
         money_total("gmv_usd").alias("gmv_usd"),
     ]
-    audiences = shelves.unionByName(shops, allowMissingColumns=True).groupBy("audience")
-    by_grant = audiences.agg(*figures).withColumn("category", F.explode("audience"))
-
-    staff = tables.latest_load("staff_access").where("email IS NOT NULL")
-    grants = staff.select("email", "category")
-    seen = lookup(by_grant, grants, ["category"], spread_by=["audience"], how="inner")
-    return (
-        seen.drop("category")
-        .distinct()
-        .unionByName(staff.select("email"), allowMissingColumns=True)
-        .groupBy("email")
+    holdings = [(email, grant) for email, held in staff.items() for grant in held or [None]]
+    holders = small_frame(spark, holdings, "email string, grant string")
+    seen = (
+        stack(shelves, shops)
+        .groupBy("audience")
         .agg(*figures)
+        .withColumn("grant", F.explode("audience"))
+        .join(F.broadcast(holders), "grant")
+        .drop("grant")
+        .distinct()
     )
+    return stack(seen, holders).groupBy("email").agg(*figures)

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from saleday import defaults
 from saleday.functions.catalogue import is_active
 from saleday.functions.clock import date_literal
-from saleday.functions.logic import any_of
-from saleday.functions.measures import or_zero
+from saleday.functions.logic import any_of, flag
+from saleday.functions.measures import only_where, or_zero
 from saleday.operators.joins import lookup
-from saleday.operators.rows import fan_out, pick, repeat_rows
-from saleday.plans.report.access import grants_of, with_copies
+from saleday.operators.rows import fan_out, pick
+from saleday.plans.report.access import category_grants, copies_shown, grants_of
 from saleday.plans.report.campaigns import Calendar, Campaign
 from saleday.plans.report.catalogue import described_variants, new_variant_mark
 from saleday.plans.report.figures import (
@@ -28,11 +28,10 @@ from saleday.plans.report.figures import (
     PRICE_TYPES,
     TOTAL_SUMS,
 )
-from saleday.plans.report.lines import campaign_lines, with_special_flag
+from saleday.plans.report.lines import campaign_lines
 from saleday.plans.report.params import ReportParams
 from saleday.plans.report.sales import item_figures, retail_offers, roll_up, shop_sums_and_prices
-from saleday.plans.report.shops import with_shop_standing
-from saleday.plans.report.tiers import or_default_type, with_tiers
+from saleday.plans.report.standing import ShopStanding
 from saleday.sources.schemas import VARIANT, conform
 from saleday.sources.scratch import materialize
 from saleday.sources.tables import Tables
@@ -70,94 +69,92 @@ def build_reports(tables: Tables, calendar: Calendar, runs: Sequence[ReportParam
     Raises AmbiguousCampaignError if the calendar's rows for a run's campaign conflict.
     """
     campaigns = [calendar.campaign(run.campaign_date) for run in runs]
-    sales = _selected_sales(tables, runs, campaigns)
-    rows = _listed_rows(_selected_catalogue(tables, runs, campaigns), sales, runs)
-
     grants = pick("run", grants_of(tables, [run.user_email for run in runs]))
-    rows = with_copies(with_shop_standing(rows, tables, runs, grants), grants).where("copies > 0")
-    wanted = pick("run", [F.lit(list(run.managed_flags)).cast("array<int>") for run in runs])
-    rows = rows.where(F.array_contains(wanted, F.col("is_official_or_managed")))
+    shops = ShopStanding(tables, runs, grants)
+    sales = materialize(shops.attach(_shop_sales(tables, runs, campaigns)))
 
+    # The joins by shop and by item come first, so the full-width rows are never shuffled.
     window_days = pick("run", [F.lit(campaign.window_days) for campaign in campaigns])
     items = item_figures(sales, ["run", "item_id"], window_days)
-    rows = lookup(rows, items, ["run", "item_id"], spread_by=["model_id", "shop_id"])
-
-    # Repeats are only counted until here, so no join or shuffle carries them.
-    rows = repeat_rows(rows, F.col("copies") * F.size("catalogue_types"))
+    catalogue = shops.attach(_catalogue(tables, runs, campaigns))
+    catalogue = lookup(catalogue, items, ["run", "item_id"], spread_by=["model_id"])
+    rows = _shown_rows(_listed_rows(catalogue, sales, runs), runs, grants)
     return conform(rows, f"run int, {REPORT_SCHEMA}")
 
 
-def _selected_types(runs: Sequence[ReportParams]) -> Column:
-    """The `tiers` of a row's shop that its run asks for."""
-
-    def of_run(run: ReportParams) -> Column:
-        if run.seller_types is None:
-            return F.col("tiers")
-        return F.filter("tiers", lambda tier: or_default_type(tier).isin(list(run.seller_types)))
-
-    return pick("run", [of_run(run) for run in runs])
-
-
-def _for_runs(rows: DataFrame, runs: Sequence[ReportParams], belongs: list[Column]) -> DataFrame:
-    """One copy of each row per run that it `belongs` to and whose lists it passes."""
-    selected = [test & run.selects_ids() for run, test in zip(runs, belongs, strict=True)]
-    typed = fan_out(rows, selected, "run").withColumn("seller_types", _selected_types(runs))
-    return typed.where("size(seller_types) > 0")
-
-
-def _selected_sales(
+def _shop_sales(
     tables: Tables, runs: Sequence[ReportParams], campaigns: list[Campaign]
 ) -> DataFrame:
     """Prices and sums per run, shop and variant."""
-    orders = tables["order_item_fact"].where(any_of([run.selects_ids() for run in runs]))
-    lines = campaign_lines(orders, tables, list(dict.fromkeys(campaigns)))
-    sales = shop_sums_and_prices(with_special_flag(lines, tables), _ALL_SUMS)
-    sales = materialize(with_tiers(sales, tables, spread_by=VARIANT))
-    campaign_date = F.col("campaign_date")
-    return _for_runs(sales, runs, [campaign_date == date_literal(r.campaign_date) for r in runs])
+    is_selected = [run.selects_ids() for run in runs]
+    orders = tables["order_item_fact"].where(any_of(is_selected))
+    lines = campaign_lines(orders, tables, list(dict.fromkeys(campaigns)), flag_special=True)
+    belongs = [
+        selected & (F.col("campaign_date") == date_literal(run.campaign_date))
+        for run, selected in zip(runs, is_selected, strict=True)
+    ]
+    return fan_out(shop_sums_and_prices(lines, _ALL_SUMS), belongs, "run")
 
 
-def _selected_catalogue(
+def _catalogue(
     tables: Tables, runs: Sequence[ReportParams], campaigns: list[Campaign]
 ) -> DataFrame:
     """One catalogue row per run and variant."""
-    days = [run.catalogue_day for run in runs]
-    snapshot_day = F.col("grass_date")
-    variants = described_variants(tables, *days)
-    return (
-        _for_runs(variants, runs, [snapshot_day == date_literal(day) for day in days])
-        .withColumn("is_new_sku", pick("run", [new_variant_mark(c) for c in campaigns]))
-        .withColumn("campaign_date", pick("run", [date_literal(r.campaign_date) for r in runs]))
-        .withColumnRenamed("seller_types", "catalogue_types")
+    variants = described_variants(tables, *[run.catalogue_day for run in runs])
+    belongs = [
+        run.selects_ids() & (F.col("grass_date") == date_literal(run.catalogue_day)) for run in runs
+    ]
+    return fan_out(variants, belongs, "run").withColumns(
+        {
+            "is_new_sku": pick("run", [new_variant_mark(campaign) for campaign in campaigns]),
+            "campaign_date": pick("run", [date_literal(run.campaign_date) for run in runs]),
+        }
     )
 
 
 def _listed_rows(catalogue: DataFrame, sales: DataFrame, runs: Sequence[ReportParams]) -> DataFrame:
-    """Catalogue variants with their figures, once per shop and seller type.
+    """Catalogue variants with their figures, the `shop` to list them under, and its `row_types`.
 
     A sold variant is listed under each shop that sold it, whatever its status. An unsold one is
     listed under its catalogue shop, if it is active, with zeros for all but its totals.
     """
     # Spark drops a constant from join keys but not from grouping keys, and would shuffle again.
     key = ["run", *VARIANT] if len(runs) > 1 else VARIANT
-    seller = F.struct("shop_id", "seller_type").alias("seller")
-    offers = retail_offers(sales).select(*key, *PRICE_TYPES, seller)
+    offers = retail_offers(sales).selectExpr(*key, *PRICE_TYPES, "shop AS seller", "seller_type")
     sums = roll_up(sales, key, _ALL_SUMS)
     rows = catalogue.join(sums, key, "left").join(offers, key, "left")
 
-    is_sold = F.col("seller").isNotNull()
+    is_sold = F.isnotnull("seller_type")
     wants_unsold = pick("run", [F.lit(not run.exclude_unsold) for run in runs])
-    types = F.when(is_sold, F.array("seller.seller_type")).otherwise(F.col("catalogue_types"))
     return rows.where(is_sold | (is_active() & wants_unsold)).withColumns(
         {
-            "shop_id": F.coalesce("seller.shop_id", "shop_id"),
-            "seller_type": F.explode(types),
-            **{name: or_zero(F.when(is_sold, F.col(name))) for name in FIGURE_TYPES},
+            "shop": F.coalesce("seller", "shop"),
+            "row_types": F.when(is_sold, F.array("seller_type")).otherwise(F.col("seller_types")),
+            **{name: or_zero(only_where(name, is_sold)) for name in FIGURE_TYPES},
             **{figure.name: or_zero(figure.name) for figure in TOTAL_SUMS},
         }
     )
 
 
+def _shown_rows(rows: DataFrame, runs: Sequence[ReportParams], grants: Column) -> DataFrame:
+    """Flag the rows, and emit each as often as its tiers and the user's grants call for."""
+    is_managed = F.array_contains("shop.managed_in", F.col("main_category"))
+    flagged = rows.withColumns(
+        {
+            "shop_id": F.col("shop.shop_id"),
+            "is_official_or_managed": flag(F.col("shop.is_official") | is_managed),
+            "is_penalised": flag(F.col("shop.is_penalised")),
+        }
+    )
+    wanted = pick("run", [F.lit(list(run.managed_flags)).cast("array<int>") for run in runs])
+    by_access = copies_shown(category_grants(grants), F.col("shop.bucket_grants"), "shop.tiers")
+    # A row is also paired with its catalogue row once per tier of the catalogue's shop.
+    repeats = F.array_repeat("row_types", by_access * F.size("seller_types"))
+    return flagged.where(F.array_contains(wanted, F.col("is_official_or_managed"))).withColumn(
+        "seller_type", F.explode(F.flatten(repeats))
+    )
+
+
 def build_report(tables: Tables, params: ReportParams) -> DataFrame:
     """The report of one run, with the columns of `REPORT_SCHEMA`."""
     return build_reports(tables, Calendar(tables), [params]).drop("run")

@@ -18,7 +18,7 @@ from saleday.operators.joins import lookup
 from saleday.operators.snapshots import snapshot_of
 from saleday.plans.report.campaigns import Calendar, Campaign
 from saleday.plans.report.tiers import with_tiers
-from saleday.sources.schemas import VARIANT, conform
+from saleday.sources.schemas import ORDER_LINE, VARIANT, conform
 from saleday.sources.tables import Tables
 
 CATALOGUE_SCHEMA = """
@@ -36,16 +36,14 @@ def variant_categories(tables: Tables, day: date, *more: Column | str) -> DataFr
     return snapshot.select(*VARIANT, main_category().alias("main_category"), *more)
 
 
-def with_main_category(
-    rows: DataFrame, tables: Tables, day: date, *, spread_by: list[str]
-) -> DataFrame:
-    """Add the main_category of each row's variant, null if the snapshot lacks it."""
-    return lookup(rows, variant_categories(tables, day), VARIANT, spread_by=spread_by)
+def with_main_category(lines: DataFrame, tables: Tables, day: date) -> DataFrame:
+    """Add the main_category of each order line's variant, null if the snapshot lacks it."""
+    return lookup(lines, variant_categories(tables, day), VARIANT, spread_by=ORDER_LINE)
 
 
 def described_variants(tables: Tables, *days: date) -> DataFrame:
-    """The snapshots of `days` with offer price, status label, category levels and shop tiers."""
-    described = snapshot_of(tables["model_dim"], *days).withColumns(
+    """The snapshots of `days` with offer price, status label and category levels."""
+    return snapshot_of(tables["model_dim"], *days).withColumns(
         {
             "current_offer_price": offer_price(),
             "item_status": item_status_label(),
@@ -56,7 +54,6 @@ def described_variants(tables: Tables, *days: date) -> DataFrame:
             "display_level3": category_level("fe_display_categories", 3),
         }
     )
-    return with_tiers(described, tables, spread_by=VARIANT)
 
 
 def new_variant_mark(campaign: Campaign) -> Column:
@@ -76,7 +73,8 @@ def catalogue_snapshot(
     """One row per variant and seller type, with offer price, status and category levels."""
     tables = Tables(spark, data_dir)
     campaign = Calendar(tables).campaign(campaign_date)
-    rows = described_variants(tables, catalogue_day).withColumns(
+    variants = with_tiers(described_variants(tables, catalogue_day), tables, spread_by=VARIANT)
+    rows = variants.withColumns(
         {"seller_type": F.explode("tiers"), "is_new_sku": new_variant_mark(campaign)}
     )
     return conform(rows, CATALOGUE_SCHEMA)

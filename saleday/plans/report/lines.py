@@ -35,16 +35,20 @@ def is_main_purchase() -> Column:
     return F.col("is_add_on_sub_item") == 0
 
 
-def campaign_lines(orders: DataFrame, tables: Tables, campaigns: Sequence[Campaign]) -> DataFrame:
+def campaign_lines(
+    orders: DataFrame, tables: Tables, campaigns: Sequence[Campaign], *, flag_special: bool = False
+) -> DataFrame:
     """Each order line once for every campaign that it counts for, before seller tiers apply.
 
     A line counts if it was sold on a kept day of the window at a price of its own: not in a
     bundle, as an add-on or under an exclusive promotion. Adds campaign_date, business_day and
-    the flags is_flash, is_dday and is_midmonth.
+    the flags is_flash, is_dday and is_midmonth; is_special costs a join, so only on request.
     """
     in_a_window = any_of([campaign.order_in_window() for campaign in campaigns])
     lines = orders.where(in_a_window & is_outside_bundle() & is_main_purchase())
     lines = not_listed(lines, exclusive_entries(tables), spread_by=ORDER_LINE)
+    if flag_special:
+        lines = _with_special_flag(lines, tables)
     day = F.col("business_day")
     return per_campaign(lines.withColumn("business_day", business_day()), campaigns).withColumns(
         {
@@ -55,7 +59,7 @@ def campaign_lines(orders: DataFrame, tables: Tables, campaigns: Sequence[Campai
     )
 
 
-def with_special_flag(lines: DataFrame, tables: Tables) -> DataFrame:
+def _with_special_flag(lines: DataFrame, tables: Tables) -> DataFrame:
     """Add is_special: whether the line's written date is one of its shop's own sale days."""
     # Comparing as text formats each listed day once instead of parsing the date of every line.
     listed = special_days(tables).selectExpr("shop_id", "string(special_day) AS written_day")
@@ -63,10 +67,12 @@ def with_special_flag(lines: DataFrame, tables: Tables) -> DataFrame:
     return mark_members(dated, listed, "is_special", spread_by=ORDER_LINE).drop("written_day")
 
 
-def lines_of_campaign(tables: Tables, campaign_date: date) -> DataFrame:
+def lines_of_campaign(
+    tables: Tables, campaign_date: date, *, flag_special: bool = False
+) -> DataFrame:
     """The `campaign_lines` of one campaign; raises if its calendar rows conflict."""
     campaign = Calendar(tables).campaign(campaign_date)
-    return campaign_lines(tables["order_item_fact"], tables, [campaign])
+    return campaign_lines(tables["order_item_fact"], tables, [campaign], flag_special=flag_special)
 
 
 def qualified_order_lines(
@@ -74,5 +80,5 @@ def qualified_order_lines(
 ) -> DataFrame:
     """The order lines that count for a campaign, once per seller type, with their day flags."""
     tables = Tables(spark, data_dir)
-    lines = with_special_flag(lines_of_campaign(tables, campaign_date), tables)
+    lines = lines_of_campaign(tables, campaign_date, flag_special=True)
     return conform(once_per_tier(lines, tables, spread_by=ORDER_LINE), QUALIFIED_LINE_SCHEMA)

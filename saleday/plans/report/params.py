@@ -46,6 +46,9 @@ class ReportParams:
     def shop_day(self) -> date:
         return self.now.date() - defaults.SHOP_LAG
 
+    def wants_type(self, seller_type: str) -> bool:
+        return self.seller_types is None or seller_type in self.seller_types
+
     def selects_ids(self) -> Column:
         """Whether a row passes the item list and the shop list."""
         return optional_in("item_id", self.item_ids) & optional_in("shop_id", self.shop_ids)

@@ -14,9 +14,9 @@ from saleday import defaults
 from saleday.functions.logic import holds
 from saleday.functions.measures import only_where, ratio
 from saleday.functions.orders import is_retail, net_price
-from saleday.plans.report.campaigns import Calendar
+from saleday.plans.report.campaigns import Calendar, Campaign
 from saleday.plans.report.figures import DAY_TYPE_SUMS, PRICE_TYPES, TOTAL_SUMS, Sum
-from saleday.plans.report.lines import campaign_lines, lines_of_campaign, with_special_flag
+from saleday.plans.report.lines import campaign_lines, lines_of_campaign
 from saleday.plans.report.tiers import or_default_type, with_tiers
 from saleday.sources.schemas import VARIANT
 from saleday.sources.tables import Tables
@@ -87,9 +87,10 @@ def item_figures(shop_sales: DataFrame, key: Sequence[str], window_days: Column)
     )
 
 
-def day_type_sums(lines: DataFrame, tables: Tables) -> DataFrame:
-    """The eighteen day-type sums per variant, over one campaign's `campaign_lines`."""
-    by_shop = shop_sums(with_special_flag(lines, tables), DAY_TYPE_SUMS)
+def day_type_sums(orders: DataFrame, tables: Tables, campaign: Campaign) -> DataFrame:
+    """The eighteen day-type sums per variant, over the order lines that count for a campaign."""
+    lines = campaign_lines(orders, tables, [campaign], flag_special=True)
+    by_shop = shop_sums(lines, DAY_TYPE_SUMS)
     return roll_up(with_seller_types(by_shop, tables), VARIANT, DAY_TYPE_SUMS)
 
 
@@ -98,8 +99,8 @@ def offer_price_stats(
 ) -> DataFrame:
     """Lowest and average net price per shop and variant, with and without flash sales."""
     tables = Tables(spark, data_dir)
-    lines = lines_of_campaign(tables, campaign_date).where(is_retail())
-    prices = shop_sums_and_prices(with_special_flag(lines, tables), sums=[])
+    lines = lines_of_campaign(tables, campaign_date, flag_special=True).where(is_retail())
+    prices = shop_sums_and_prices(lines, sums=[])
     offers = retail_offers(with_seller_types(prices, tables))
     return offers.select("shop_id", "seller_type", *VARIANT, *PRICE_TYPES)
 
@@ -109,7 +110,8 @@ def day_type_performance(
 ) -> DataFrame:
     """Orders, value and quantity per variant, split by kind of day and by flash sale."""
     tables = Tables(spark, data_dir)
-    return day_type_sums(lines_of_campaign(tables, campaign_date), tables)
+    campaign = Calendar(tables).campaign(campaign_date)
+    return day_type_sums(tables["order_item_fact"], tables, campaign)
 
 
 def variant_totals(

@@ -1,23 +1,15 @@
 """What the lists and snapshots say about shops: their sale days, and who is official or managed."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleday import defaults
 from saleday.functions.catalogue import main_category
-from saleday.functions.clock import date_literal
-from saleday.functions.logic import flag
 from saleday.functions.text import readable_date, readable_id, spreadsheet_id
-from saleday.operators.joins import lookup, mark_members
-from saleday.operators.rows import fan_out, stack
+from saleday.operators.joins import mark_members
 from saleday.operators.snapshots import snapshot_of
-from saleday.plans.report.access import shop_access
-from saleday.plans.report.params import ReportParams
-from saleday.plans.report.penalties import penalised_at
-from saleday.plans.report.tiers import shop_tiers
 from saleday.sources.schemas import VARIANT
 from saleday.sources.tables import Tables
 
@@ -36,50 +28,12 @@ def managed_pairs(managed_sellers: DataFrame, *kept: str) -> DataFrame:
     return typed.dropna().distinct()
 
 
-def _official_shops(tables: Tables, *days: date) -> DataFrame:
+def official_shops(tables: Tables, *days: date) -> DataFrame:
+    """The shops that are official and active, on each of the days."""
     shops = snapshot_of(tables["shop_dim"], *days)
     return shops.where("is_official_shop = 1 AND status = 1").select("shop_id", "grass_date")
 
 
-def with_shop_standing(
-    rows: DataFrame, tables: Tables, runs: Sequence[ReportParams], grants: Column
-) -> DataFrame:
-    """Add is_official_or_managed, is_penalised and the `shop_access` under the run's `grants`.
-
-    The four sources are first folded into one row per run and shop, so that the wide report rows
-    go through one join instead of four.
-    """
-    every_run = [F.lit(True)] * len(runs)
-    sources = [
-        fan_out(
-            _official_shops(tables, *[run.shop_day for run in runs]),
-            [F.col("grass_date") == date_literal(run.shop_day) for run in runs],
-            "run",
-        ).selectExpr("run", "shop_id", "true AS official"),
-        fan_out(managed_pairs(tables.latest_load("managed_seller")), every_run, "run"),
-        penalised_at(tables["shop_penalty"], [run.now for run in runs]).selectExpr(
-            "run", "shop_id", "true AS penalised"
-        ),
-        fan_out(shop_tiers(tables), every_run, "run").select("*", *shop_access(grants)),
-    ]
-    single_facts = ["official", "penalised", "tier_count", "bucket_grants"]
-    standing = (
-        stack(*sources)
-        .groupBy("run", "shop_id")
-        .agg(
-            F.collect_set("main_category").alias("managed_in"),
-            *[F.max(fact).alias(fact) for fact in single_facts],
-        )
-    )
-    is_managed = F.array_contains("managed_in", F.col("main_category"))
-    flags = {
-        "is_official_or_managed": flag(F.col("official") | is_managed),
-        "is_penalised": flag(F.col("penalised")),
-    }
-    joined = lookup(rows, standing, ["run", "shop_id"], spread_by=VARIANT)
-    return joined.withColumns(flags).drop("official", "managed_in", "penalised")
-
-
 def special_shop_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current set of shops' own sale days, typed from spreadsheet text."""
     return special_days(Tables(spark, data_dir))
@@ -99,7 +53,7 @@ def official_or_managed_variants(
         *VARIANT, "shop_id", main_category().alias("main_category")
     )
     managed = managed_pairs(tables.latest_load("managed_seller"))
-    official = _official_shops(tables, today - defaults.SHOP_LAG).select("shop_id")
+    official = official_shops(tables, today - defaults.SHOP_LAG).select("shop_id")
     flagged = mark_members(variants, managed, "is_managed", spread_by=VARIANT)
     flagged = mark_members(flagged, official, "is_official", spread_by=VARIANT)
     return flagged.select(

@@ -23,6 +23,11 @@ def or_default_type(seller_type: Column | str) -> Column:
     return F.coalesce(seller_type, F.lit(DEFAULT_SELLER_TYPE))
 
 
+def or_unrated(tiers: str) -> Column:
+    """A shop's array of tiers; an unrated shop has the one tier null."""
+    return F.coalesce(tiers, F.array(F.lit(None)))
+
+
 def access_bucket(seller_type: Column) -> Column:
     """The name under which staff are granted access to shops of a seller type."""
     marked = {bucket: seller_type.contains(mark) for bucket, mark in ACCESS_BUCKET_MARKS.items()}
@@ -37,16 +42,16 @@ def _latest_ratings(tables: Tables) -> DataFrame:
 
 def shop_tiers(tables: Tables) -> DataFrame:
     """Per rated shop, the array `tiers` of its distinct seller types, of which one may be null."""
-    # The struct keeps collect_set from dropping a null type.
+    # At most one entry per seller type; the struct keeps collect_set from dropping a null.
     tiers = F.collect_set(F.struct("seller_type"))["seller_type"]
     rated = _latest_ratings(tables).where("shop_id IS NOT NULL")
     return rated.groupBy("shop_id").agg(tiers.alias("tiers"))
 
 
 def with_tiers(rows: DataFrame, tables: Tables, *, spread_by: list[str]) -> DataFrame:
-    """Add the `tiers` of each row's shop; an unrated shop has the one tier null."""
+    """Add the `tiers` of each row's shop."""
     rated = lookup(rows, shop_tiers(tables), ["shop_id"], spread_by=spread_by)
-    return rated.withColumn("tiers", F.coalesce("tiers", F.array(F.lit(None))))
+    return rated.withColumn("tiers", or_unrated("tiers"))
 
 
 def once_per_tier(sales: DataFrame, tables: Tables, *, spread_by: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from saleday import defaults
 from saleday.functions.catalogue import is_active
 from saleday.operators.snapshots import snapshot_of
 from saleday.plans.report.figures import DAY_TYPE_SUMS, FIGURES_SCHEMA, FIGURE_TYPES, PRICE_TYPES
-from saleday.plans.report.lines import lines_of_campaign, with_special_flag
+from saleday.plans.report.lines import lines_of_campaign
 from saleday.plans.report.sales import (
     retail_offers,
     roll_up,
@@ -32,7 +32,7 @@ VARIANT_FIGURES_SCHEMA = (
 
 
 def _shop_sales(tables: Tables, campaign_date: date) -> DataFrame:
-    lines = with_special_flag(lines_of_campaign(tables, campaign_date), tables)
+    lines = lines_of_campaign(tables, campaign_date, flag_special=True)
     return materialize(with_seller_types(shop_sums_and_prices(lines, DAY_TYPE_SUMS), tables))
 
 

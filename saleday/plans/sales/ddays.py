@@ -22,7 +22,7 @@ from saleday.functions.measures import (
 from saleday.operators.ordered import top_per_group
 from saleday.operators.snapshots import transitions
 from saleday.plans.report.campaigns import Calendar
-from saleday.plans.report.catalogue import with_main_category
+from saleday.plans.report.catalogue import variant_categories
 from saleday.plans.report.shops import special_days
 from saleday.sources.schemas import VARIANT
 from saleday.sources.tables import Tables
@@ -48,7 +48,7 @@ def top_items_per_category(
         .agg(F.sum("gmv_usd").alias("gmv_usd"), F.sum("item_amount").alias("quantity"))
     )
     items = (
-        with_main_category(variants, tables, catalogue_day, spread_by=["dday"])
+        variants.join(variant_categories(tables, catalogue_day), VARIANT, "left")
         .groupBy("dday", "main_category", "item_id")
         .agg(money_total("gmv_usd").alias("gmv_usd"), total("quantity").alias("quantity"))
     )
@@ -69,7 +69,7 @@ def dday_hourly_pace(
         .agg(*lines_and_value())
     )
     selling_hours = (
-        with_main_category(variants, tables, catalogue_day, spread_by=["dday", "hour"])
+        variants.join(variant_categories(tables, catalogue_day), VARIANT, "left")
         .groupBy("dday", "main_category", "hour")
         .agg(*summed_lines_and_value())
     )

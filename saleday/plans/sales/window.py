@@ -11,7 +11,7 @@ from saleday.functions.logic import first_label
 from saleday.functions.measures import money_total, multiple_of, only_where, ratio, total
 from saleday.operators.joins import lookup
 from saleday.plans.report.catalogue import variant_categories
-from saleday.plans.report.lines import lines_of_campaign, with_special_flag
+from saleday.plans.report.lines import lines_of_campaign
 from saleday.plans.report.tiers import once_per_tier
 from saleday.sources.schemas import ORDER_LINE, VARIANT
 from saleday.sources.scratch import materialize
@@ -30,7 +30,7 @@ def rebate_spend_cube(
         {kind: F.col(f"is_{kind}") == 1 for kind in ("special", "dday", "midmonth")}, "ordinary"
     )
     by_shop = (
-        with_special_flag(lines_of_campaign(tables, campaign_date), tables)
+        lines_of_campaign(tables, campaign_date, flag_special=True)
         .groupBy("shop_id", day_type.alias("day_type"), "is_flash")
         .agg(
             F.count("*").alias("lines"),

@@ -40,18 +40,17 @@ def merge_deliveries(table: DatedTable, deliveries: DataFrame, batch: Batch | No
 
     # Order ids rise with time, so this range lets the scan skip most of a long history.
     lowest, highest = deliveries.agg(F.min("order_id"), F.max("order_id")).first()
-    known = (
+    arrivals = deliveries.groupBy(*ORDER_LINE).agg(F.max("arrived_at").alias("new_arrival"))
+    known = materialize(
         table.read()
         .where(F.col("order_id").between(lowest, highest))
-        .selectExpr(*ORDER_LINE, "arrived_at AS stored_arrival", "business_day AS stored_day")
+        .join(arrivals, ORDER_LINE)
+        .selectExpr(*ORDER_LINE, "business_day", "new_arrival > arrived_at AS is_replaced")
     )
-    is_news = "stored_arrival IS NULL OR stored_arrival < arrived_at"
-    news = materialize(latest.join(known, ORDER_LINE, "left").where(is_news))
-
-    replacements = news.where("stored_day IS NOT NULL")
-    stale_days = distinct_values(replacements, "stored_day")
-    kept = table.read(stale_days).join(replacements, ORDER_LINE, "left_anti")
-    table.replace_days(stale_days, kept.union(news.select(kept.columns)), batch)
+    stale_days = distinct_values(known.where("is_replaced"), "business_day")
+    kept = table.read(stale_days).join(known.where("is_replaced"), ORDER_LINE, "left_anti")
+    added = latest.join(known.where("NOT is_replaced"), ORDER_LINE, "left_anti")
+    table.replace_days(stale_days, kept.unionByName(added), batch)
 
 
 def order_lines_upsert(

@@ -1,5 +1,7 @@
 """Text files exchanged with people and other systems, and folders in which files keep landing."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from saleday.sources.schemas import SCHEMAS
@@ -13,9 +15,6 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark's default JSON format would cut timestamps to milliseconds.
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
-
 # Holds the text of a line that does not fit the schema.
 UNPARSED_COLUMN = "unparsed_line"
 
@@ -31,11 +30,16 @@ def read_csv(
 ) -> DataFrame:
     """Read back what `write_csv` wrote; `base_path` is the root of partitioned `paths`."""
     # Spark reads "" as null too, unless null is given a spelling that no text has.
-    options = {"multiLine": True, "mode": "FAILFAST", "nullValue": "￿￾"}
+    options = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
     reader = spark.read.schema(schema).options(**_CSV_OPTIONS, **options)
     return (reader.option("basePath", base_path) if base_path else reader).csv(paths)
 
 
+def write_json(rows: DataFrame, path: str) -> None:
+    """Write JSON lines to a new folder, keeping the microseconds that Spark would cut off."""
+    rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
+
+
 def landing_stream(
     spark: SparkSession,
     table: str,
@@ -51,6 +55,6 @@ def landing_stream(
     schema = SCHEMAS[table]
     if file_format == "json":
         schema += f", {UNPARSED_COLUMN} string"
-        reader = reader.options(**JSON_OPTIONS, columnNameOfCorruptRecord=UNPARSED_COLUMN)
+        reader = reader.option("columnNameOfCorruptRecord", UNPARSED_COLUMN)
     # By default Spark skips files stamped a week before the newest one; here none is too late.
     return reader.schema(schema).option("maxFileAge", "36500d").load(str(folder))

@@ -5,13 +5,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saleday.sources.folders import TemporaryFolder
+from saleday.sources.sizes import is_plain_scan
 
-_materialized: WeakSet[DataFrame] = WeakSet()
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
@@ -37,20 +36,18 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a temporary Parquet table.
+    """Compute the rows once, into a temporary Parquet table, unless they are a table already.
 
     This cuts the lineage as a checkpoint does. Readers also get column pruning, and Spark
     learns the true size before it picks a join strategy.
     """
-    if rows in _materialized:
+    if is_plain_scan(rows):
         return rows
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_root(spark))
     _scoped_folders.get([]).append(folder)
     rows.write.mode("append").parquet(folder.path)
-    stored = spark.read.schema(rows.schema).parquet(folder.path)
-    _materialized.add(stored)
-    return stored
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -31,7 +31,7 @@ class StreamJob(ABC):
         self._checkpoint = f"{out_dir}/checkpoint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the plan."""
+        """The streaming part of the plan. Only filters and projections here reach the source."""
         return stream
 
     @abstractmethod

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from saleday.functions.clock import business_day
 from saleday.functions.measures import total
-from saleday.operators.intervals import DayRanges, coverage
+from saleday.operators.intervals import coverage, covered_days
 from saleday.operators.joins import lookup
 from saleday.operators.snapshots import latest_per_key
 from saleday.plans.history.penalties import penalty_ranges
@@ -104,7 +104,7 @@ class PenalisedShopSales(StreamJob):
     def __init__(self, tables: Tables, out_dir: str):
         super().__init__(tables, out_dir)
         stretches = coverage(penalty_ranges(tables["shop_penalty"]), ["shop_id"], ["penalties"])
-        self._penalised = DayRanges(stretches, ["shop_id"])
+        self._stretches = materialize(stretches)
         self._alerts = PlainTable(self.spark, f"{out_dir}/alerts", self.SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -112,7 +112,9 @@ class PenalisedShopSales(StreamJob):
         return stream.select(*ORDER_LINE, "shop_id", "item_id", day, "gmv_usd")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        alerts = self._penalised.covering(rows, "business_day", spread_by=ORDER_LINE)
+        key = ["shop_id", "business_day"]
+        penalised = covered_days(self._stretches, rows.select(key).distinct(), *key, how="inner")
+        alerts = lookup(rows, penalised, key, spread_by=ORDER_LINE, how="inner")
         self._alerts.append(alerts.withColumnRenamed("covered_until", "penalty_until"), batch)
 
     def result(self) -> DataFrame:

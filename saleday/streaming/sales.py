@@ -14,9 +14,8 @@ from saleday.operators.joins import lookup
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.catalogue import variant_categories
 from saleday.plans.report.figures import DAY_TYPE_SUMS
-from saleday.plans.report.lines import campaign_lines
 from saleday.plans.report.sales import day_type_sums
-from saleday.sources.schemas import VARIANT
+from saleday.sources.schemas import ORDER_LINE, VARIANT
 from saleday.sources.scratch import materialize
 from saleday.sources.stored import Batch, KeyedTable
 from saleday.sources.tables import Tables
@@ -36,8 +35,12 @@ class DayTypePerformance(StreamJob):
         schema = f"item_id bigint, model_id bigint, {sums}"
         self._variants = KeyedTable(self.spark, f"{out_dir}/variants", schema, VARIANT)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        unused = ["item_price_pp", "rebate_amt", "gmv", "arrived_at"]
+        return stream.where(self._campaign.order_in_window()).drop(*unused)
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        sums = day_type_sums(campaign_lines(rows, self.tables, [self._campaign]), self.tables)
+        sums = day_type_sums(rows, self.tables, self._campaign)
         accumulate(self._variants, sums, VARIANT, [s.over_parts() for s in DAY_TYPE_SUMS], batch)
 
     def result(self) -> DataFrame:
@@ -59,10 +62,17 @@ class CategorySlidingSales(StreamJob):
         key = ["window_start"]
         self._windows = KeyedTable(self.spark, f"{out_dir}/windows", self.SCHEMA, key)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(
+            *ORDER_LINE, *VARIANT, "create_timestamp", "flash_sale_type_id", "gmv_usd"
+        )
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         slide_start = business_seconds() - F.pmod(business_seconds(), self.SLIDE_SECONDS)
-        slides = rows.groupBy(*VARIANT, slide_start.alias("slide")).agg(
-            *lines_and_value(), F.count_if(is_flash_sale()).alias("flash_lines")
+        slides = (
+            lookup(rows, self._categories, VARIANT, spread_by=ORDER_LINE)
+            .groupBy("main_category", slide_start.alias("slide"))
+            .agg(*lines_and_value(), F.count_if(is_flash_sale()).alias("flash_lines"))
         )
         window = F.window(
             timestamp_of_seconds(F.col("slide")),
@@ -70,14 +80,8 @@ class CategorySlidingSales(StreamJob):
             f"{self.SLIDE_SECONDS} seconds",
         )
         sums = [*summed_lines_and_value(), total("flash_lines").alias("flash_lines")]
-        group = ["window_start", "main_category"]
-        windows = (
-            lookup(slides, self._categories, VARIANT, spread_by=["slide"])
-            .withColumn("window_start", window["start"])
-            .groupBy(*group)
-            .agg(*sums)
-        )
-        accumulate(self._windows, windows, group, sums, batch)
+        windows = slides.withColumn("window_start", window["start"]).drop("slide")
+        accumulate(self._windows, windows, ["window_start", "main_category"], sums, batch)
 
     def result(self) -> DataFrame:
         return self._windows.read()

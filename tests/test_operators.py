@@ -10,7 +10,7 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from saleday.operators.intervals import DayRanges, coverage, merge_intervals
+from saleday.operators.intervals import coverage, covered_days, merge_intervals
 from saleday.operators.joins import lookup, not_listed, salted_join
 from saleday.operators.ordered import last_value_before, lower_median, running_total
 from saleday.operators.snapshots import transitions
@@ -107,9 +107,8 @@ def test_each_day_finds_the_ranges_that_cover_it(spark, rng):
     frame = small_frame(spark, ranges, "key int, first_day date, last_day date, n int")
     probes = [(key, day) for key in range(1, 5) for day in days]
 
-    found = DayRanges(coverage(frame, ["key"], ["n"]), ["key"]).covering(
-        small_frame(spark, probes, "key int, day date"), "day", spread_by=["day"]
-    )
+    asked = small_frame(spark, probes, "key int, day date")
+    found = covered_days(coverage(frame, ["key"], ["n"]), asked, "key", "day", how="inner")
 
     ends = {}
     for key, day in probes:
