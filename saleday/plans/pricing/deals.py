@@ -1,5 +1,6 @@
-"""Checks of a variant's readiness for a campaign: its price and its stock."""
+"""Which variants are ready for a campaign, by price, stock and sales."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,12 @@ from saleday.functions.clock import placed_between, placed_on
 from saleday.functions.logic import first_label
 from saleday.functions.measures import PRICE, at_least_zero, only_where, ratio, total
 from saleday.functions.orders import is_retail, units_sold
+from saleday.operators.ordered import top_per_group
 from saleday.operators.snapshots import snapshot_of
+from saleday.plans.report.assembly import FULL_REPORT, campaign_report
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.lines import lines_of_campaign
+from saleday.plans.report.params import ReportParams
 from saleday.plans.report.sales import comparable_price
 from saleday.sources.schemas import VARIANT
 from saleday.sources.tables import Tables
@@ -91,3 +95,29 @@ def stock_cover(
         .withColumn("cover_days", ratio(stock * float(RECENT_DAYS), "recent_units"))
         .withColumn("shortfall", at_least_zero(F.col("dday_units") - stock))
     )
+
+
+def deal_shortlist(
+    spark: SparkSession, data_dir: str, params: ReportParams = FULL_REPORT, places: int = 50
+) -> DataFrame:
+    """Per main category, the variants whose sellers a user should call first for a deal.
+
+    These are the report's best sellers that are on sale, in stock and not sold by a penalised
+    shop. The price to ask is the lowest that the variant has sold at, or its current one.
+    """
+    sold_once = replace(params, exclude_unsold=True, single_rows=True)
+    report = campaign_report(spark, data_dir, sold_once)
+    lowest = F.col("lowest_price_incl_flash")
+    is_on_sale = is_active() & (F.col("item_status") == "normal") & (F.col("model_stock") > 0)
+    candidates = report.where(is_on_sale & (F.col("is_penalised") == 0) & (lowest > 0)).select(
+        "main_category",
+        "shop_id",
+        *VARIANT,
+        "total_gmv_usd",
+        "dday_qty",
+        "model_stock",
+        "current_offer_price",
+        F.least(lowest, "current_offer_price").alias("price_to_ask"),
+    )
+    best_first = [F.desc("total_gmv_usd"), *map(F.asc, [*VARIANT, "shop_id"])]
+    return top_per_group(candidates, ["main_category"], best_first, places)

@@ -12,7 +12,7 @@ from saleday.functions.measures import MONEY_SUM, lines_and_value, or_zero
 from saleday.operators.snapshots import snapshot_of
 from saleday.plans.report.figures import Sum, named_sum
 from saleday.plans.report.lines import lines_of_campaign
-from saleday.plans.report.sales import shop_sums, with_seller_types
+from saleday.plans.report.sales import roll_up, shop_sums, with_seller_types
 from saleday.plans.report.tiers import shop_tiers
 from saleday.sources.schemas import VARIANT
 from saleday.sources.tables import Tables
@@ -31,11 +31,7 @@ def report_sales_reconciliation(
     tables = Tables(spark, data_dir)
     sums = [Sum("gmv_usd", "gmv_usd", MONEY_SUM), named_sum("midmonth_ordinary_usd")]
     lines = lines_of_campaign(tables, campaign_date, flag_special=True)
-    sales = (
-        with_seller_types(shop_sums(lines, sums), tables)
-        .groupBy(*VARIANT)
-        .agg(F.bool_or("has_retail").alias("has_retail"), *[s.over_shops() for s in sums])
-    )
+    sales = roll_up(with_seller_types(shop_sums(lines, sums), tables), VARIANT, sums)
     fate = first_label(
         {
             "not_in_catalogue": F.col("grass_date").isNull(),

@@ -49,6 +49,11 @@ def _bucket_keys() -> Column:
     return F.transform("tiers", access_bucket)
 
 
+def revealing_grants() -> Column:
+    """The distinct grants that would each reveal a row, from its main_category and `tiers`."""
+    return F.array_compact(F.array_union(_category_keys(), _bucket_keys()))
+
+
 def category_grants(grants: Column) -> Column:
     """How many of the grants cover a row's main_category."""
     return F.size(F.array_intersect(grants, _category_keys()))
@@ -115,7 +120,7 @@ def staff_portfolio_totals(
         .agg(F.count("*").alias("variants"), money_total("gmv_usd").alias("gmv_usd"))
     )
     # Only grants that someone holds enter an audience, so the staff list bounds its length.
-    audience = F.array_intersect(in_use, F.concat(_category_keys(), _bucket_keys()))
+    audience = F.array_intersect(in_use, revealing_grants())
     shelves = with_tiers(shelves, tables, spread_by=["main_category"])
     shelves = materialize(shelves.withColumn("audience", audience))
     shops = (
@@ -131,13 +136,7 @@ def staff_portfolio_totals(
     ]
     holdings = [(email, grant) for email, held in staff.items() for grant in held or [None]]
     holders = small_frame(spark, holdings, "email string, grant string")
-    seen = (
-        stack(shelves, shops)
-        .groupBy("audience")
-        .agg(*figures)
-        .withColumn("grant", F.explode("audience"))
-        .join(F.broadcast(holders), "grant")
-        .drop("grant")
-        .distinct()
-    )
-    return stack(seen, holders).groupBy("email").agg(*figures)
+    audiences = stack(shelves, shops).groupBy("audience").agg(*figures)
+    by_grant = audiences.withColumn("grant", F.explode("audience"))
+    seen = lookup(by_grant, holders, ["grant"], spread_by=["audience"], how="inner")
+    return stack(seen.drop("grant").distinct(), holders).groupBy("email").agg(*figures)

@@ -6,6 +6,7 @@ window, its current price and stock, and the standing of its shop.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,23 +16,17 @@ from saleday import defaults
 from saleday.functions.catalogue import is_active
 from saleday.functions.clock import date_literal
 from saleday.functions.logic import any_of, flag
-from saleday.functions.measures import only_where, or_zero
 from saleday.operators.joins import lookup
 from saleday.operators.rows import fan_out, pick
 from saleday.plans.report.access import category_grants, copies_shown, grants_of
 from saleday.plans.report.campaigns import Calendar, Campaign
 from saleday.plans.report.catalogue import described_variants, new_variant_mark
-from saleday.plans.report.figures import (
-    DAY_TYPE_SUMS,
-    FIGURES_SCHEMA,
-    FIGURE_TYPES,
-    PRICE_TYPES,
-    TOTAL_SUMS,
-)
+from saleday.plans.report.figures import DAY_TYPE_SUMS, FIGURES_SCHEMA, PRICE_TYPES, TOTAL_SUMS
 from saleday.plans.report.lines import campaign_lines
 from saleday.plans.report.params import ReportParams
 from saleday.plans.report.sales import item_figures, retail_offers, roll_up, shop_sums_and_prices
 from saleday.plans.report.standing import ShopStanding
+from saleday.plans.warehouse.current_lines import current_lines
 from saleday.sources.schemas import VARIANT, conform
 from saleday.sources.scratch import materialize
 from saleday.sources.tables import Tables
@@ -121,17 +116,19 @@ def _listed_rows(catalogue: DataFrame, sales: DataFrame, runs: Sequence[ReportPa
     # Spark drops a constant from join keys but not from grouping keys, and would shuffle again.
     key = ["run", *VARIANT] if len(runs) > 1 else VARIANT
     offers = retail_offers(sales).selectExpr(*key, *PRICE_TYPES, "shop AS seller", "seller_type")
-    sums = roll_up(sales, key, _ALL_SUMS)
+    sums = roll_up(sales, key, _ALL_SUMS).withColumns(
+        {s.name: F.expr(f"if(has_retail, {s.name}, NULL)") for s in DAY_TYPE_SUMS}
+    )
     rows = catalogue.join(sums, key, "left").join(offers, key, "left")
 
     is_sold = F.isnotnull("seller_type")
+    zero_filled = [*PRICE_TYPES, *[figure.name for figure in _ALL_SUMS]]
     wants_unsold = pick("run", [F.lit(not run.exclude_unsold) for run in runs])
     return rows.where(is_sold | (is_active() & wants_unsold)).withColumns(
         {
             "shop": F.coalesce("seller", "shop"),
             "row_types": F.when(is_sold, F.array("seller_type")).otherwise(F.col("seller_types")),
-            **{name: or_zero(only_where(name, is_sold)) for name in FIGURE_TYPES},
-            **{figure.name: or_zero(figure.name) for figure in TOTAL_SUMS},
+            **{name: F.expr(f"if({name} IS NULL, 0, {name})") for name in zero_filled},
         }
     )
 
@@ -148,8 +145,9 @@ def _shown_rows(rows: DataFrame, runs: Sequence[ReportParams], grants: Column) -
     )
     wanted = pick("run", [F.lit(list(run.managed_flags)).cast("array<int>") for run in runs])
     by_access = copies_shown(category_grants(grants), F.col("shop.bucket_grants"), "shop.tiers")
+    at_most = pick("run", [F.lit(1 if run.single_rows else None) for run in runs])
     # A row is also paired with its catalogue row once per tier of the catalogue's shop.
-    repeats = F.array_repeat("row_types", by_access * F.size("seller_types"))
+    repeats = F.array_repeat("row_types", F.least(by_access, at_most) * F.size("seller_types"))
     return flagged.where(F.array_contains(wanted, F.col("is_official_or_managed"))).withColumn(
         "seller_type", F.explode(F.flatten(repeats))
     )
@@ -175,3 +173,16 @@ def campaign_report_sold_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_report_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous campaign's report for official or managed shops of three seller types."""
     return campaign_report(spark, data_dir, MANAGED_SELLER_REPORT)
+
+
+def campaign_report_counted_once(
+    spark: SparkSession, data_dir: str, params: ReportParams = FULL_REPORT
+) -> DataFrame:
+    """The report with one row per shop and variant, and every order line counted once.
+
+    The standard report counts resent and corrected lines again, and multiplies sums and rows for
+    shops with several tiers. Here only a line's latest delivery counts, under one seller type.
+    """
+    deliveries = Tables(spark, data_dir)["order_item_fact"]
+    tables = Tables(spark, data_dir, order_item_fact=current_lines(deliveries))
+    return build_report(tables, replace(params, single_rows=True))

@@ -1,3 +1,4 @@
+-- uses: counted_deliveries
 -- The order lines with what their columns mean. The rebate share is rounded in integers.
 SELECT *,
        make_timestamp((create_timestamp - 3600) * 1000000) AS business_time,
@@ -10,4 +11,4 @@ SELECT *,
        (2 * abs(rebate_amt::DECIMAL(28, 4) * 10000)::HUGEINT + pieces) // (2 * pieces)
            * sign(rebate_amt)::INT * sign(item_amount) AS rebate_ticks,
        (item_price_pp + rebate_ticks::DECIMAL(24, 0) * 0.0001)::DECIMAL(19, 4) AS net_price
-FROM order_item_fact
+FROM counted_deliveries

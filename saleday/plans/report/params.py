@@ -16,7 +16,8 @@ class ReportParams:
 
     A list left at None does not filter; an empty list matches nothing. `now` picks the
     snapshots and penalties to use. `managed_flags` are the wanted values of the
-    official-or-managed flag. Values reach Spark as literals, never as SQL text.
+    official-or-managed flag. With `single_rows`, a shop counts only under the first of its seller
+    types, and overlapping grants repeat no row. Values reach Spark as literals, never as SQL text.
     """
 
     user_email: str = defaults.PLATFORM_USER
@@ -27,6 +28,7 @@ class ReportParams:
     seller_types: Collection[str] | None = None
     exclude_unsold: bool = False
     managed_flags: Collection[int] = (0, 1)
+    single_rows: bool = False
 
     def __post_init__(self):
         if not isinstance(self.user_email, str):

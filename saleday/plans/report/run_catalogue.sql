@@ -1,4 +1,4 @@
--- uses: report_runs, campaign_control, categorised_models, seller_tier_current
+-- uses: report_runs, campaign_control, categorised_models, reported_tiers=seller_tier_current
 SELECT run, item_id, model_id, shop_id, seller_type, shop_name, item_name, model_name,
        model_price, model_price_before_discount, model_rebate_amt, current_offer_price,
        CASE WHEN model_create_timestamp >= epoch(window_end + 1) + 3600
@@ -13,7 +13,7 @@ SELECT run, item_id, model_id, shop_id, seller_type, shop_name, item_name, model
 FROM report_runs
 LEFT JOIN campaign_control USING (campaign_date)
 JOIN categorised_models ON grass_date = moment::DATE - 2
-LEFT JOIN seller_tier_current USING (shop_id)
+LEFT JOIN reported_tiers USING (shop_id)
 WHERE list_contains(item_ids, item_id) IS NOT false
   AND list_contains(shop_ids, shop_id) IS NOT false
   AND list_contains(seller_types, coalesce(seller_type, 'LT')) IS NOT false

@@ -1,5 +1,5 @@
 -- uses: run_variants, run_catalogue, run_item_averages, run_totals, run_penalised
--- uses: managed_shop_categories, current_grants
+-- uses: managed_shop_categories, current_grants, seller_tier_current
 WITH figures AS (
     SELECT run, shop_id, seller_type, item_id, model_id,
            coalesce(COLUMNS('.*_(?:flash|orders|usd|qty)$'), 0) AS '\0'

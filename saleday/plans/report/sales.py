@@ -65,8 +65,9 @@ def with_seller_types(shop_sales: DataFrame, tables: Tables) -> DataFrame:
 
 
 def roll_up(shop_sales: DataFrame, key: Sequence[str], sums: Sequence[Sum]) -> DataFrame:
-    """Add up shop sales that have their seller_types."""
-    return shop_sales.groupBy(*key).agg(*[s.over_shops() for s in sums])
+    """Add up shop sales that have their seller_types, keeping has_retail."""
+    has_retail = F.bool_or("has_retail").alias("has_retail")
+    return shop_sales.groupBy(*key).agg(has_retail, *[s.over_shops() for s in sums])
 
 
 def retail_offers(shop_sales: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def day_type_sums(orders: DataFrame, tables: Tables, campaign: Campaign) -> Data
     """The eighteen day-type sums per variant, over the order lines that count for a campaign."""
     lines = campaign_lines(orders, tables, [campaign], flag_special=True)
     by_shop = shop_sums(lines, DAY_TYPE_SUMS)
-    return roll_up(with_seller_types(by_shop, tables), VARIANT, DAY_TYPE_SUMS)
+    return roll_up(with_seller_types(by_shop, tables), VARIANT, DAY_TYPE_SUMS).drop("has_retail")
 
 
 def offer_price_stats(
@@ -120,7 +121,7 @@ def variant_totals(
     """Orders and value per variant over the campaign window, whatever the kind of day."""
     tables = Tables(spark, data_dir)
     by_shop = shop_sums(lines_of_campaign(tables, campaign_date), TOTAL_SUMS)
-    return roll_up(with_seller_types(by_shop, tables), VARIANT, TOTAL_SUMS)
+    return roll_up(with_seller_types(by_shop, tables), VARIANT, TOTAL_SUMS).drop("has_retail")
 
 
 def item_daily_averages(

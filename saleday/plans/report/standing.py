@@ -20,6 +20,14 @@ from saleday.sources.tables import Tables
 _FACTS = ["tiers", "bucket_grants", "is_official", "is_penalised"]
 
 
+def _wanted_types(run: ReportParams) -> Column:
+    """The tiers of a shop under which a run reports it."""
+    types = or_unrated("tiers")
+    if run.seller_types is not None:
+        types = F.filter(types, lambda tier: or_default_type(tier).isin(list(run.seller_types)))
+    return F.slice(F.array_sort(types), 1, 1) if run.single_rows else types
+
+
 class ShopStanding:
     """Folds tiers, shop snapshots, managed sellers and penalties into one row per run and shop.
 
@@ -48,7 +56,7 @@ class ShopStanding:
                 F.collect_set("main_category").alias("managed_in"),
                 *[F.first(fact, ignorenulls=True).alias(fact) for fact in _FACTS],
             )
-            .withColumn("seller_types", self._wanted(or_unrated("tiers")))
+            .withColumn("seller_types", pick("run", [_wanted_types(run) for run in runs]))
         )
 
     def attach(self, rows: DataFrame) -> DataFrame:
@@ -66,11 +74,3 @@ class ShopStanding:
             .drop("managed_in", *_FACTS)
             .where("size(seller_types) > 0")
         )
-
-    def _wanted(self, tiers: Column) -> Column:
-        def of_run(run: ReportParams) -> Column:
-            if run.seller_types is None:
-                return tiers
-            return F.filter(tiers, lambda tier: or_default_type(tier).isin(list(run.seller_types)))
-
-        return pick("run", [of_run(run) for run in self._runs])

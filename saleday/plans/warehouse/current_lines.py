@@ -19,6 +19,11 @@ from saleday.sources.tables import Tables
 BATCH_CUTS = (datetime(2024, 8, 9), datetime(2024, 9, 10), datetime(2024, 10, 11))
 
 
+def current_lines(deliveries: DataFrame) -> DataFrame:
+    """The delivery of each order line that arrived last."""
+    return latest_per_key(deliveries, ORDER_LINE, "arrived_at")
+
+
 def current_lines_table(spark: SparkSession, path: str) -> DatedTable:
     schema = f"{SCHEMAS['order_item_fact']}, business_day date"
     return DatedTable(spark, path, schema, "business_day")
@@ -32,8 +37,7 @@ def merge_deliveries(table: DatedTable, deliveries: DataFrame, batch: Batch | No
     """
     if table.holds(batch):
         return
-    latest = latest_per_key(deliveries, ORDER_LINE, "arrived_at")
-    latest = latest.withColumn("business_day", business_day())
+    latest = current_lines(deliveries).withColumn("business_day", business_day())
     if not table.exists():
         table.append(latest, batch)
         return

@@ -24,9 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="saleday-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="saleday-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

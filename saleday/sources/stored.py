@@ -113,13 +113,13 @@ class DatedTable(_Table):
 
     def days(self) -> list[date]:
         """The days that have rows, in order."""
-        return sorted({self._day_of(folder) for folder in self._latest().folders})
+        return sorted(map(date.fromisoformat, set(map(self._day_of, self._latest().folders))))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all."""
         folders = self._latest().folders
         if days is not None:
-            wanted = set(days)
+            wanted = set(map(str, days))
             folders = [folder for folder in folders if self._day_of(folder) in wanted]
         return conform(self._scan(folders, self.schema), self.schema)
 
@@ -137,13 +137,13 @@ class DatedTable(_Table):
         balanced = conform(rows, self.schema).hint("rebalance", self.day_column)
         written = self._write(base, balanced, self.day_column)
         added = [f"{written}/{name}" for name in self._data.names(f"{written}/*=*")]
-        dropped = set(days)
+        dropped = set(map(str, days))
         kept = [folder for folder in base.folders if self._day_of(folder) not in dropped]
         self._publish(base, kept + added, batch)
 
     @staticmethod
-    def _day_of(folder: str) -> date:
-        return date.fromisoformat(folder.rpartition("=")[2])
+    def _day_of(folder: str) -> str:
+        return folder.rpartition("=")[2]
 
 
 class KeyedTable(_Table):

@@ -7,8 +7,8 @@ from saleday.functions.clock import business_day
 from saleday.functions.measures import total
 from saleday.operators.intervals import coverage, covered_days
 from saleday.operators.joins import lookup
-from saleday.operators.snapshots import latest_per_key
 from saleday.plans.history.penalties import penalty_ranges
+from saleday.plans.warehouse.current_lines import current_lines
 from saleday.sources.schemas import DELIVERY_SCHEMA, ORDER_LINE
 from saleday.sources.scratch import materialize
 from saleday.sources.small import distinct_values
@@ -77,7 +77,7 @@ class IncompleteOrders(StreamJob):
         if self._lines.exists():
             earlier = _of_same_orders(self._lines.read(), rows)
             lines = earlier.unionByName(lines, allowMissingColumns=True)
-        lines = materialize(latest_per_key(lines, ORDER_LINE, "arrived_at"))
+        lines = materialize(current_lines(lines))
         self._lines.merge(lines.where("is_new"), batch=batch)
 
         orders = lines.groupBy("order_id").agg(

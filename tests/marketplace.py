@@ -239,8 +239,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
     users = [defaults.PLATFORM_USER, defaults.CATEGORY_USER, "o'neil@staff.example", None]
     moments = [datetime(2024, 11, 1, *clock) for clock in [(11, 29), (11, 30), (23, 29), (23, 30)]]
     return {
-        "order_item_fact": _awkward_lines(rng),
-        "model_dim": _awkward_catalogue(rng),
+        # Item 20 is the one that nothing is wrong with.
+        "order_item_fact": [*_awkward_lines(rng), line(order_id=0, shop_id=12, item_id=20)],
+        "model_dim": [*_awkward_catalogue(rng), variant(20, shop_id=12)],
         "shop_dim": [
             (shop, pick([None, 0, 1, 1]), pick([None, 0, 1, 1]), date(2024, 10, day))
             for shop in _SHOPS
