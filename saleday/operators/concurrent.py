@@ -1,18 +1,18 @@
 """Running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def for_each(spark: SparkSession, action: Callable, items: Iterable, threads: int = 8) -> list:
-    """Apply `action` to every item and return the results in order.
+def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+    """Run the actions at the same time and return their results in order.
 
     Jobs on small tables cannot fill a cluster one at a time. The threads inherit the
     caller's job group, so cancelling it cancels them too.
     """
-    with ThreadPoolExecutor(threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [outcome.result() for outcome in running]

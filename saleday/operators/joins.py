@@ -29,6 +29,9 @@ def lookup(
     columns that vary among the rows of a hot key.
     """
     if not fits_broadcast(dimension):
+        if largest_input_bytes(dimension) > largest_input_bytes(rows):
+            # As in a stream's batch, which needs only a sliver of the dimension.
+            dimension = needed_by(dimension, rows, on)
         dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(on), how)
@@ -37,6 +40,11 @@ def lookup(
     return salted_join(rows, dimension, on, spread_by=spread_by, salts=salts, how=how)
 
 
+def needed_by(dimension: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The dimension rows whose key occurs among the rows."""
+    return dimension.join(rows.select(*on).distinct(), list(on), "left_semi")
+
+
 def salted_join(
     rows: DataFrame,
     dimension: DataFrame,
@@ -48,11 +56,13 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals each key's rows out to `salts` copies of its dimension rows.
 
-    The salt is a hash of the row's own values, so a retried task sends it to the same place.
-    No other step shares the salted partitioning, so adaptive execution is always free to split
-    a partition that is still too large.
+    The salt hashes a row's values and, to part exact copies too, its input partition. Neither
+    depends on the order of rows, so a retried task sends each row to the same place. No other
+    step shares the salted partitioning, which leaves adaptive execution free to split a
+    partition that is still too large.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts)
+    salted = rows.withColumn("_salt", salt.cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     # Spark's size estimate ignores the copies; the hint keeps it from broadcasting them.
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -3,12 +3,13 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleday.functions.clock import timestamp_literal
 from saleday.functions.logic import first_label
-from saleday.plans.report.assembly import FULL_REPORT, REPORT_SCHEMA, build_report
+from saleday.operators.concurrent import side_by_side
+from saleday.plans.report.assembly import FULL_REPORT, REPORT_SCHEMA, build_report, campaign_report
 from saleday.plans.report.params import ReportParams
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import job_folder, materialize
@@ -20,23 +21,32 @@ def stored_report(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, REPORT_SCHEMA, VARIANT)
 
 
+def _digests(report: DataFrame) -> DataFrame:
+    """Each row as its variant and two SHA-256 digests: of its doubles, and of all the rest."""
+
+    def digest(of_doubles: bool) -> Column:
+        columns = [name for name, kind in report.dtypes if (kind == "double") == of_doubles]
+        return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+    return report.select(*VARIANT, digest(False).alias("exact"), digest(True).alias("doubles"))
+
+
 def _differing_variants(old: DataFrame, new: DataFrame) -> DataFrame:
     """The variants whose rows differ as multisets, with old_rows, new_rows and is_notable.
 
     A difference is not notable if it lies only in doubles, which vary with the order of addition.
     """
-    exact_columns = [name for name, kind in new.dtypes if kind != "double"]
-    sides = old.selectExpr("*", "1 AS old_rows", "0 AS new_rows").union(
-        new.selectExpr("*", "0 AS old_rows", "1 AS new_rows")
-    )
+    was = _digests(old).selectExpr("*", "1 AS old_rows", "0 AS new_rows")
+    now = _digests(new).selectExpr("*", "0 AS old_rows", "1 AS new_rows")
     counts = [F.sum("old_rows").alias("old_rows"), F.sum("new_rows").alias("new_rows")]
     is_unbalanced = F.col("old_rows") != F.col("new_rows")
     return (
         # One shuffle serves all three groupings; a variant has only a row or so per seller.
-        sides.repartition(*VARIANT)
-        .groupBy(*new.columns)
+        was.union(now)
+        .repartition(*VARIANT)
+        .groupBy(*VARIANT, "exact", "doubles")
         .agg(*counts)
-        .groupBy(*exact_columns)
+        .groupBy(*VARIANT, "exact")
         .agg(*counts, F.bool_or(is_unbalanced).alias("differs"))
         .groupBy(*VARIANT)
         .agg(
@@ -79,7 +89,13 @@ def campaign_report_refresh(
     A new table is first filled with yesterday's report, so even the first list covers one day.
     """
     table = stored_report(spark, job_folder(spark, "current-report", out_dir))
-    if not table.exists():
-        yesterday = replace(params, now=params.now - timedelta(days=1))
-        table.merge(report_as_it_was(spark, data_dir, yesterday))
-    return merge_report(table, build_report(Tables(spark, data_dir), params))
+
+    def fill_if_new() -> None:
+        if not table.exists():
+            yesterday = replace(params, now=params.now - timedelta(days=1))
+            table.merge(report_as_it_was(spark, data_dir, yesterday))
+
+    _, report = side_by_side(
+        spark, fill_if_new, lambda: materialize(campaign_report(spark, data_dir, params))
+    )
+    return merge_report(table, report)

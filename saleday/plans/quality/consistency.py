@@ -9,9 +9,10 @@ from saleday.functions.logic import holds
 from saleday.functions.measures import total
 from saleday.functions.orders import written_day_text
 from saleday.functions.text import exact_date
-from saleday.operators.joins import lookup, mark_members
+from saleday.operators.joins import lookup, mark_members, needed_by
 from saleday.plans.report.shops import special_days
 from saleday.sources.schemas import VARIANT
+from saleday.sources.sizes import fits_broadcast
 from saleday.sources.small import distinct_values
 from saleday.sources.tables import Tables
 
@@ -90,8 +91,12 @@ def order_catalogue_check(spark: SparkSession, data_dir: str) -> DataFrame:
         holds(is_active()).alias("is_active"),
         F.col("model_price_before_discount").alias("list_price"),
     )
+    key = ["business_day", *VARIANT]
+    if not fits_broadcast(listings):
+        # On any one day, most listed variants do not sell.
+        listings = needed_by(listings, sold, key)
     return (
-        lookup(sold, listings, ["business_day", *VARIANT], spread_by=["shop_id", "item_price_pp"])
+        lookup(sold, listings, key, spread_by=["shop_id", "item_price_pp"])
         .groupBy("shop_id", "business_day")
         .agg(
             total("lines").alias("lines"),

@@ -1,6 +1,7 @@
 """Are all loads and snapshots there, and whole? A cut-off upload silently changes the report."""
 
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from saleday import defaults
 from saleday.functions.logic import first_label
 from saleday.functions.measures import or_zero, total
-from saleday.operators.concurrent import for_each
+from saleday.operators.concurrent import side_by_side
 from saleday.operators.rows import stack
 from saleday.sources.schemas import LOAD_STAMPS, VARIANT
 from saleday.sources.small import collect_small, small_frame
@@ -62,7 +63,7 @@ def source_freshness_check(
             sizes = _snapshot_sizes(tables[name], key, today - lag)
         return sizes.withColumn("source", F.lit(name))
 
-    sources = for_each(spark, sizes_of, [*_SNAPSHOTS, *LOAD_STAMPS])
+    sources = side_by_side(spark, *[partial(sizes_of, name) for name in _SNAPSHOTS | LOAD_STAMPS])
     loads = (
         stack(*sources)
         .groupBy("source", "loaded_at")

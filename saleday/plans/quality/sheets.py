@@ -1,14 +1,15 @@
 """Typing the hand-kept lists, and telling their keepers which cells to mend."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleday.functions.logic import all_labels
 from saleday.functions.text import readable_date, readable_id, spreadsheet_id
-from saleday.operators.concurrent import for_each
+from saleday.operators.concurrent import side_by_side
+from saleday.operators.rows import stack
 from saleday.sources.scratch import job_folder
 from saleday.sources.stored import PlainTable
 from saleday.sources.tables import Tables
@@ -59,5 +60,5 @@ def control_sheet_validation(
             .withColumn("source", F.lit(name))
         )
 
-    cells = reduce(DataFrame.union, for_each(spark, failing_cells, CELL_READERS))
+    cells = stack(*side_by_side(spark, *[partial(failing_cells, name) for name in CELL_READERS]))
     return cells.groupBy("source", "column_name", "raw_value").agg(F.count("*").alias("cells"))

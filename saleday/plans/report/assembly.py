@@ -16,6 +16,7 @@ from saleday import defaults
 from saleday.functions.catalogue import is_active
 from saleday.functions.clock import date_literal
 from saleday.functions.logic import any_of, flag
+from saleday.operators.concurrent import side_by_side
 from saleday.operators.joins import lookup
 from saleday.operators.rows import fan_out, pick
 from saleday.plans.report.access import category_grants, copies_shown, grants_of
@@ -65,8 +66,12 @@ def build_reports(tables: Tables, calendar: Calendar, runs: Sequence[ReportParam
     """
     campaigns = [calendar.campaign(run.campaign_date) for run in runs]
     grants = pick("run", grants_of(tables, [run.user_email for run in runs]))
-    shops = ShopStanding(tables, runs, grants)
-    sales = materialize(shops.attach(_shop_sales(tables, runs, campaigns)))
+    shops, shop_sales = side_by_side(
+        tables.spark,
+        lambda: ShopStanding(tables, runs, grants),
+        lambda: _shop_sales(tables, runs, campaigns),
+    )
+    sales = materialize(shops.attach(shop_sales))
 
     # The joins by shop and by item come first, so the full-width rows are never shuffled.
     window_days = pick("run", [F.lit(campaign.window_days) for campaign in campaigns])

@@ -39,12 +39,17 @@ class _Commit:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
 
+def _commit_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.schema = schema
         self._data = Folder(spark, f"{path}/data")
         self._commits = Folder(spark, f"{path}/commits")
+        self._seen = _Commit()
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -63,10 +68,12 @@ class _Table:
         return [f"{self._data.path}/{name}" for name in self._data.names("*") if name not in used]
 
     def _latest(self) -> _Commit:
-        version = self._commits.count("*.json")
-        if not version:
-            return _Commit()
-        return _Commit(**json.loads(self._commits.read_text(f"{version:010d}.json")))
+        version = self._seen.version or self._commits.count("*.json")
+        while self._commits.has(_commit_file(version + 1)):
+            version += 1
+        if version != self._seen.version:
+            self._seen = _Commit(**json.loads(self._commits.read_text(_commit_file(version))))
+        return self._seen
 
     def _write(self, base: _Commit, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"write={base.version + 1:010d}-{uuid.uuid4().hex}"
@@ -76,7 +83,7 @@ class _Table:
     def _publish(self, base: _Commit, folders: list[str], batch: Batch | None) -> None:
         batches = base.batches | (dict([batch]) if batch else {})
         commit = _Commit(base.version + 1, folders, batches)
-        self._commits.publish_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
+        self._commits.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
     def _scan(self, folders: list[str], schema: str) -> DataFrame:
         """The rows in the folders, with a column `write` that sorts in commit order."""
@@ -105,7 +112,10 @@ class PlainTable(_Table):
 
 
 class DatedTable(_Table):
-    """A table partitioned by a date column that is never null; a write touches only its days."""
+    """A table partitioned by a date column that is never null; a write touches only its days.
+
+    After many small appends, `replace_days(days, read(days))` compacts those days.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str):
         super().__init__(spark, path, schema)

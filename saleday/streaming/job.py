@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from saleday.operators.joins import needed_by
 from saleday.sources.scratch import materialize, scratch_scope
 from saleday.sources.stored import Batch, KeyedTable
 from saleday.sources.tables import Tables
@@ -78,6 +79,6 @@ def accumulate(
         return
     if table.exists():
         subtotals = materialize(subtotals)
-        stored = table.read().join(subtotals, table.key, "left_semi")
+        stored = needed_by(table.read(), subtotals, table.key)
         subtotals = stored.select(subtotals.columns).union(subtotals)
     table.merge(subtotals.groupBy(*group).agg(*aggregates), batch=batch)

@@ -10,7 +10,7 @@ from saleday.functions.clock import business_seconds, timestamp_of_seconds
 from saleday.functions.measures import lines_and_value, summed_lines_and_value, total
 from saleday.functions.orders import is_flash_sale
 from saleday.operators.intervals import merge_intervals
-from saleday.operators.joins import lookup
+from saleday.operators.joins import lookup, needed_by
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.catalogue import variant_categories
 from saleday.plans.report.figures import DAY_TYPE_SUMS
@@ -120,8 +120,7 @@ class FlashBursts(StreamJob):
                 *lines_and_value(),
             )
         )
-        items = slots.select("item_id").distinct()
-        stored = self._bursts.read().join(items, "item_id", "left_semi")
+        stored = needed_by(self._bursts.read(), slots, ["item_id"])
         bursts = merge_intervals(
             stored.unionByName(slots, allowMissingColumns=True),
             ["item_id"],

@@ -32,8 +32,18 @@ def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcast, rng, how):
     assert_same_rows(joined, rows.join(dimension, "key", how))
 
 
-def test_salting_spreads_a_hot_key_over_the_tasks(spark, no_broadcast, setting):
-    rows = spark.range(8000).withColumn("key", (F.col("id") < 0).cast("int"))
+def test_few_rows_can_look_up_in_a_large_dimension(spark, setting):
+    rows = small_frame(spark, [(3, 1), (3, 2), (-1, 3), (None, 4)], "key bigint, n int")
+    dimension = spark.range(100_000).selectExpr("id AS key", "id * 2 AS twice")
+    with setting("spark.sql.autoBroadcastJoinThreshold", "50k"):
+        joined = lookup(rows, dimension, ["key"], spread_by=["n"])
+        assert_same_rows(joined, [(3, 1, 6), (3, 2, 6), (-1, 3, None), (None, 4, None)])
+
+
+@pytest.mark.parametrize("distinct_rows", [8000, 1])
+def test_salting_spreads_a_hot_key_over_the_tasks(spark, no_broadcast, setting, distinct_rows):
+    rows = spark.range(0, 8000, numPartitions=64)
+    rows = rows.selectExpr("int(id < 0) AS key", f"id % {distinct_rows} AS id")
     dimension = small_frame(spark, [(0, "hot"), (1, "cold")], "key int, v string")
     with setting("spark.sql.adaptive.enabled", "false"):
         joined = salted_join(rows, dimension, ["key"], spread_by=["id"], salts=64)

@@ -24,8 +24,10 @@ def scans_of(table: str, plan: str) -> list[str]:
     return [step for step in plan.split("\n\n") if f"/{table}.parquet" in step]
 
 
-def test_the_campaign_window_and_line_rules_reach_the_scan(plan_of):
-    (scan,) = scans_of("order_item_fact", plan_of("variant_totals"))
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_campaign_window_and_line_rules_reach_the_scan(plan_of, setting, broadcast_limit):
+    with setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        (scan,) = scans_of("order_item_fact", plan_of("variant_totals"))
     assert "GreaterThanOrEqual(create_timestamp" in scan
     assert "LessThanOrEqual(create_timestamp" in scan
     assert "IsNull(bundle_deal_id)" in scan
