@@ -14,7 +14,7 @@ from saleday.sources.scratch import materialize
 
 class CooccurrenceGraph:
     def __init__(self, baskets: Baskets):
-        self._hubs = baskets.large and baskets.large.where("size > 1")
+        self._hubs = None if baskets.large is None else baskets.large.where("size > 1")
         self._edges = materialize(
             baskets.small.where("size(items) > 1")
             .select(F.explode("items").alias("item"), "items")

@@ -24,7 +24,9 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     """Every ascending array of `items`, single ones included, that `min_baskets` baskets hold."""
     in_small = baskets.small.selectExpr("basket", "explode(items) AS item")
     in_small = in_small.selectExpr("basket", "array(item) AS items")
-    in_large = baskets.large and baskets.large.selectExpr("basket", "size", "array(item) AS items")
+    in_large = None
+    if baskets.large is not None:
+        in_large = baskets.large.selectExpr("basket", "size", "array(item) AS items")
     levels = [_counted(in_small, in_large, min_baskets)]
 
     while len(levels) < max_size:

@@ -10,7 +10,9 @@ from saleday.functions.logic import all_labels
 from saleday.functions.text import readable_date, readable_id, spreadsheet_id
 from saleday.operators.concurrent import side_by_side
 from saleday.operators.rows import stack
+from saleday.sources.schemas import SCHEMAS
 from saleday.sources.scratch import job_folder
+from saleday.sources.small import small_frame
 from saleday.sources.stored import PlainTable
 from saleday.sources.tables import Tables
 
@@ -37,10 +39,13 @@ def split_sheet(rows: DataFrame, readers: Readers) -> tuple[DataFrame, DataFrame
     return typed, rows.withColumn("failing_columns", failing).where("size(failing_columns) > 0")
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    table = PlainTable(rows.sparkSession, path, ", ".join(" ".join(c) for c in rows.dtypes))
-    table.replace(rows)
-    return table.read()
+def stored_sheet(spark: SparkSession, out_dir: str, name: str) -> list[PlainTable]:
+    """A list's typed table and its quarantine."""
+    shapes = split_sheet(small_frame(spark, [], SCHEMAS[name]), CELL_READERS[name])
+    return [
+        PlainTable(spark, f"{out_dir}/{part}/{name}", ", ".join(map(" ".join, shape.dtypes)))
+        for part, shape in zip(["typed", "quarantine"], shapes, strict=True)
+    ]
 
 
 def control_sheet_validation(
@@ -51,10 +56,12 @@ def control_sheet_validation(
     folder = job_folder(spark, "control-sheets", out_dir)
 
     def failing_cells(name: str) -> DataFrame:
-        typed, rejected = split_sheet(tables[name], CELL_READERS[name])
-        _store(typed, f"{folder}/typed/{name}")
+        sound, rejected = split_sheet(tables[name], CELL_READERS[name])
+        typed, quarantine = stored_sheet(spark, folder, name)
+        typed.replace(sound)
+        quarantine.replace(rejected)
         return (
-            _store(rejected, f"{folder}/quarantine/{name}")
+            quarantine.read()
             .unpivot("failing_columns", list(CELL_READERS[name]), "column_name", "raw_value")
             .where("array_contains(failing_columns, column_name)")
             .withColumn("source", F.lit(name))

@@ -14,7 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column doubles the time to build a wide plan.
+    # One report has more generated classes than the default of 100, and would evict its own.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -63,7 +63,7 @@ class _Table:
         return self._latest().batches.get(source)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and unfinished writes, which no new reader opens."""
+        """The folders of replaced and unfinished writes; ask only while no job is writing."""
         used = {folder.split("/")[0] for folder in self._latest().folders}
         return [f"{self._data.path}/{name}" for name in self._data.names("*") if name not in used]
 

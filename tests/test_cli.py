@@ -1,4 +1,5 @@
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,11 @@ def test_help_lists_every_job(capsys):
     assert {*batch_jobs(), *STREAM_JOBS} <= set(capsys.readouterr().out.split())
 
 
+def test_the_documentation_lists_every_job():
+    listed = (Path(__file__).parent.parent / "JOBS.md").read_text().split("`")
+    assert {*batch_jobs(), *STREAM_JOBS} <= set(listed)
+
+
 def test_the_report_takes_its_parameters_as_options(make_tables, tmp_path):
     lines = [line(item_id=1), line(item_id=2)]
     folder = make_tables(order_item_fact=lines, model_dim=[variant(n) for n in (1, 2, 3)])

@@ -52,6 +52,21 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, no_broadcast, setting,
     assert max(per_task.values()) < 8000 / 3
 
 
+def test_spark_can_split_a_salted_partition_further(spark, no_broadcast, setting, capsys):
+    rows = spark.range(0, 200_000, numPartitions=16).selectExpr("int(id < 0) AS key", "id")
+    dimension = small_frame(spark, [(0, "hot"), (1, "cold")], "key int, v string")
+    with (
+        setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+        setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k"),
+        setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k"),
+    ):
+        joined = salted_join(rows, dimension, ["key"], spread_by=["id"], salts=2)
+        by_key = joined.groupBy("key").agg(F.count("v"), F.max("id"))
+        assert by_key.collect() == [(0, 200_000, 199_999)]
+    by_key.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(("listed", "kept"), [([], [1, 2, 2, None]), ([1, 1], [2, 2])])
 def test_an_unknown_value_passes_only_an_empty_list(spark, listed, kept):
     def frame(values):

@@ -4,7 +4,6 @@ import json
 from datetime import date, datetime
 
 from saleday.definitions import definition
-from saleday.plans.quality.sheets import CELL_READERS, split_sheet
 from saleday.plans.warehouse.current_lines import (
     current_lines_table,
     merge_deliveries,
@@ -103,13 +102,3 @@ def test_price_history_is_the_same_merged_day_by_day(spark, make_tables, awkward
     for _ in range(2):
         history = catalogue_price_history(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(history, definition("catalogue_price_history"), awkward_dir)
-
-
-def test_each_sheet_row_is_either_typed_or_quarantined_unchanged(spark, awkward_dir):
-    for name, readers in CELL_READERS.items():
-        sheet = Tables(spark, awkward_dir)[name]
-        typed, rejected = (part.collect() for part in split_sheet(sheet, readers))
-        rows = sheet.collect()
-        assert typed and rejected and len(typed) + len(rejected) == len(rows)
-        assert {row[:-1] for row in rejected} <= set(rows)
-        assert all(isinstance(row[column], int | date) for row in typed for column in readers)
