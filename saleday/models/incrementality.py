@@ -64,7 +64,9 @@ def day_weights(days: list[date], ddays: list[date], sale_days: list[date]) -> l
     return rows
 
 
-def _category_days(shop_days: DataFrame, tables: Tables, days: list[date], calendar: Calendar):
+def _category_days(
+    shop_days: DataFrame, tables: Tables, days: list[date], calendar: Calendar
+) -> DataFrame:
     """Deal and regular sales per category and day, with shops' own sale days smoothed out."""
     ordinary = sorted(set(days) - set(calendar.sale_days()))
     special = special_days(tables).withColumnRenamed("special_day", "day")

@@ -5,7 +5,7 @@ graph by a constant factor whatever its shape, so a chain of n nodes needs about
 the number of edges never grows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleday.operators.joins import lookup
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _nearest_names(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     first = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))

@@ -28,12 +28,13 @@ def lookup(
     is often far too high. If it really is large, the join is salted: `spread_by` names
     columns that vary among the rows of a hot key.
     """
-    if not fits_broadcast(dimension):
+    fits = fits_broadcast(dimension)
+    if not fits:
         if largest_input_bytes(dimension) > largest_input_bytes(rows):
             # As in a stream's batch, which needs only a sliver of the dimension.
             dimension = needed_by(dimension, rows, on)
         dimension = materialize(dimension)
-    if fits_broadcast(dimension):
+    if fits or fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(on), how)
     budget = _REPLICATION_BUDGET * largest_input_bytes(rows)
     salts = min(max(int(budget / max(estimated_bytes(dimension), 1)), _MIN_SALTS), _MAX_SALTS)

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleday.functions.measures import or_zero
 from saleday.sources.scratch import materialize
 from saleday.sources.small import collect_small, small_frame
 
@@ -18,7 +17,7 @@ _BANDS_PER_LOG_UNIT = 256
 
 
 def lower_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Per non-null key, the exact `median` of a non-null number and the `row_count`.
+    """Per non-null key, a non-null number's exact `median`, `lowest`, `highest` and `row_count`.
 
     The lower median is the smallest value that at least half of the rows do not exceed. It is
     found in two steps: first the narrow band of values that holds it, then its place there.
@@ -33,9 +32,15 @@ def lower_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     holds_middle = "2 * _below < row_count AND 2 * (_below + _rows) >= row_count"
     middle_bands = (
         counts.groupBy(*key, "_band")
-        .agg(F.sum("_rows").alias("_rows"))
-        .withColumn("row_count", F.sum("_rows").over(whole))
-        .withColumn("_below", F.sum("_rows").over(by_band) - F.col("_rows"))
+        .agg(F.sum("_rows").alias("_rows"), F.min(value).alias("_min"), F.max(value).alias("_max"))
+        .withColumns(
+            {
+                "lowest": F.min("_min").over(whole),
+                "highest": F.max("_max").over(whole),
+                "row_count": F.sum("_rows").over(whole),
+                "_below": F.sum("_rows").over(by_band) - F.col("_rows"),
+            }
+        )
         .where(holds_middle)
         .drop("_rows")
     )
@@ -44,7 +49,7 @@ def lower_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
         counts.join(middle_bands, [*key, "_band"])
         .withColumn("_below", F.col("_below") + F.sum("_rows").over(by_value) - F.col("_rows"))
         .where(holds_middle)
-        .select(*key, F.col(value).alias("median"), "row_count")
+        .select(*key, F.col(value).alias("median"), "lowest", "highest", "row_count")
     )
 
 
@@ -105,7 +110,7 @@ def running_total(rows: DataFrame, order: Sequence[Column], value: str) -> DataF
     return blocks.join(F.broadcast(starts), "_block").select(
         *rows.columns,
         (F.col("_rows_before") + F.row_number().over(in_block)).alias("place"),
-        (F.col("_sum_before") + or_zero(F.sum(value).over(so_far))).alias("running_total"),
+        (F.col("_sum_before") + F.sum(value).over(so_far)).alias("running_total"),
         "grand_total",
     )
 

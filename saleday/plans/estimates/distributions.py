@@ -1,6 +1,7 @@
 """Price bands and best sellers, each from one pass with a fixed amount of memory per group."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from saleday import defaults
 from saleday.functions.clock import business_day
 from saleday.functions.logic import flag
+from saleday.functions.measures import MONEY
 from saleday.functions.orders import has_price, is_flash_sale
 from saleday.plans.report.catalogue import with_main_category
 from saleday.sources.schemas import VARIANT
@@ -15,8 +17,14 @@ from saleday.sources.tables import Tables
 
 PERCENTILES = (10, 50, 90, 99)
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size takes about 100 KB, and its ranks are off by less than 0.1%.
+_QUANTILE_SKETCH_SIZE = 4000
+
+# There are few categories, so each one's sketches are first merged in this many separate tasks.
+_MERGE_SLICES = 64
+
+# The smallest step of money. Counting in these keeps every price exact inside a sketch.
+_TICK = Decimal("0.0001")
 
 # With this many counters, a frequent-items sketch is off by at most 0.043% of a day's lines. So
 # cutting at 0.15% lists every variant above 0.2% and none below 0.1%, which is under 1000.
@@ -28,19 +36,30 @@ _MOST_BEST_SELLERS = 1000
 def approx_price_quantiles(
     spark: SparkSession, data_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY
 ) -> DataFrame:
-    """Price bands per main category, for flash and other sales, within 0.1% in rank."""
+    """Price bands per main category, for flash and other sales, within about 0.1% in rank."""
     tables = Tables(spark, data_dir)
     lines = tables["order_item_fact"].where(has_price())
-    shares = [percentile / 100 for percentile in PERCENTILES]
+    ticks = (F.col("item_price_pp") * int(1 / _TICK)).cast("bigint")
+    shares = F.lit([percentile / 100 for percentile in PERCENTILES])
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), shares)
+    prices = {
+        f"p{percentile}": (F.get("quantiles", place) * F.lit(_TICK)).cast(MONEY)
+        for place, percentile in enumerate(PERCENTILES)
+    }
     return (
         with_main_category(lines, tables, catalogue_day)
-        .groupBy("main_category", flag(is_flash_sale()).alias("is_flash"))
+        .withColumns(
+            {"is_flash": flag(is_flash_sale()), "slice": F.spark_partition_id() % _MERGE_SLICES}
+        )
+        .groupBy("main_category", "is_flash", "slice")
         .agg(
             F.count("*").alias("lines"),
-            F.percentile_approx("item_price_pp", shares, _QUANTILE_ACCURACY).alias("prices"),
+            F.kll_sketch_agg_bigint(ticks, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        .withColumns({f"p{p}": F.get("prices", place) for place, p in enumerate(PERCENTILES)})
-        .drop("prices")
+        .groupBy("main_category", "is_flash")
+        .agg(F.sum("lines").alias("lines"), quantiles.alias("quantiles"))
+        .withColumns(prices)
+        .drop("quantiles")
     )
 
 

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleday.functions.clock import SECONDS_PER_DAY, business_day, placed_on
@@ -106,17 +106,23 @@ def flash_discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines priced over ten times or under a tenth of their variant's median."""
     lines = Tables(spark, data_dir)["order_item_fact"].where("item_price_pp IS NOT NULL")
-    medians = (
+    median = F.col("median_price")
+
+    def direction(price: str) -> Column:
+        is_high = F.col(price) > median * OUTLIER_FACTOR
+        return first_label({"high": is_high, "low": F.col(price) * OUTLIER_FACTOR < median})
+
+    # Few variants have any outlier, and only those need to be looked up for every line.
+    suspects = (
         lower_median(lines, VARIANT, "item_price_pp")
-        .where((F.col("row_count") >= OUTLIER_MIN_LINES) & (F.col("median") > 0))
-        .selectExpr(*VARIANT, "median AS median_price")
-    )
-    price, median = F.col("item_price_pp"), F.col("median_price")
-    direction = first_label(
-        {"high": price > median * OUTLIER_FACTOR, "low": price * OUTLIER_FACTOR < median}
+        .withColumnRenamed("median", "median_price")
+        .where((F.col("row_count") >= OUTLIER_MIN_LINES) & (median > 0))
+        .where(direction("lowest").isNotNull() | direction("highest").isNotNull())
+        .select(*VARIANT, median)
     )
     return (
-        lookup(lines, medians, VARIANT, spread_by=ORDER_LINE, how="inner")
-        .select(*ORDER_LINE, *VARIANT, price, median, direction.alias("direction"))
+        lookup(lines, suspects, VARIANT, spread_by=ORDER_LINE, how="inner")
+        .select(*ORDER_LINE, *VARIANT, "item_price_pp", median)
+        .withColumn("direction", direction("item_price_pp"))
         .where("direction IS NOT NULL")
     )

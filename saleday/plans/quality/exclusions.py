@@ -15,6 +15,7 @@ from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.lines import is_main_purchase, is_outside_bundle
 from saleday.plans.report.promotions import exclusive_entries, promotion_sales
 from saleday.sources.schemas import conform
+from saleday.sources.scratch import materialize
 from saleday.sources.tables import Tables
 
 _STRICT_SCHEMA = """
@@ -68,7 +69,7 @@ def promo_exclusion_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     promotions' sales, so the order lines are not tested once per upload.
     """
     tables = Tables(spark, data_dir)
-    sales = promotion_sales(tables)
+    sales = materialize(promotion_sales(tables))
     is_known = F.col("item_promotion_id").isNotNull()
     overall = sales.select(
         F.struct(

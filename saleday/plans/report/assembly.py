@@ -7,7 +7,7 @@ window, its current price and stock, and the standing of its shop.
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from saleday.plans.report.params import ReportParams
 from saleday.plans.report.sales import item_figures, retail_offers, roll_up, shop_sums_and_prices
 from saleday.plans.report.standing import ShopStanding
 from saleday.plans.warehouse.current_lines import current_lines
-from saleday.sources.schemas import VARIANT, conform
+from saleday.sources.schemas import SCHEMAS, VARIANT, conform
 from saleday.sources.scratch import materialize
 from saleday.sources.tables import Tables
 
@@ -44,17 +44,9 @@ REPORT_SCHEMA = f"""
     display_level1 string, display_level2 string, display_level3 string, campaign_date date"""
 
 FULL_REPORT = ReportParams()
-SOLD_ONLY_REPORT = ReportParams(
-    user_email=defaults.CATEGORY_USER,
-    now=datetime.combine(defaults.TODAY, time(11, 30)),
-    exclude_unsold=True,
-)
-MANAGED_SELLER_REPORT = ReportParams(
-    campaign_date=defaults.PREVIOUS_CAMPAIGN_DATE,
-    seller_types=("LT", "MT-A", "CB-1"),
-    managed_flags=(1,),
-)
+MIDDAY = datetime.combine(defaults.TODAY, time(11, 30))
 
+_INPUTS = [name for name in SCHEMAS if name != "report_request"]
 _ALL_SUMS = [*DAY_TYPE_SUMS, *TOTAL_SUMS]
 
 
@@ -62,12 +54,14 @@ def build_reports(tables: Tables, calendar: Calendar, runs: Sequence[ReportParam
     """The reports of one or more runs, with each run's position in an extra column `run`.
 
     However many runs there are, the order lines are read once and summed once per campaign.
-    Raises AmbiguousCampaignError if the calendar's rows for a run's campaign conflict.
+    Raises AmbiguousCampaignError if the calendar's rows for a run's campaign conflict, and
+    SchemaMismatchError if an input table's columns are not the declared ones.
     """
     campaigns = [calendar.campaign(run.campaign_date) for run in runs]
     grants = pick("run", grants_of(tables, [run.user_email for run in runs]))
-    shops, shop_sales = side_by_side(
+    _, shops, shop_sales = side_by_side(
         tables.spark,
+        lambda: tables.verify(*_INPUTS),
         lambda: ShopStanding(tables, runs, grants),
         lambda: _shop_sales(tables, runs, campaigns),
     )
@@ -124,7 +118,8 @@ def _listed_rows(catalogue: DataFrame, sales: DataFrame, runs: Sequence[ReportPa
     sums = roll_up(sales, key, _ALL_SUMS).withColumns(
         {s.name: F.expr(f"if(has_retail, {s.name}, NULL)") for s in DAY_TYPE_SUMS}
     )
-    rows = catalogue.join(sums, key, "left").join(offers, key, "left")
+    # All three grow with the catalogue, however well the stored sales happen to compress.
+    rows = catalogue.join(sums.hint("merge"), key, "left").join(offers.hint("merge"), key, "left")
 
     is_sold = F.isnotnull("seller_type")
     zero_filled = [*PRICE_TYPES, *[figure.name for figure in _ALL_SUMS]]
@@ -170,14 +165,35 @@ def campaign_report(
     return build_report(Tables(spark, data_dir), params)
 
 
-def campaign_report_sold_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The midday report of a user with some categories and seller buckets, sold variants only."""
-    return campaign_report(spark, data_dir, SOLD_ONLY_REPORT)
-
-
-def campaign_report_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The previous campaign's report for official or managed shops of three seller types."""
-    return campaign_report(spark, data_dir, MANAGED_SELLER_REPORT)
+def campaign_report_sold_only(
+    spark: SparkSession,
+    data_dir: str,
+    user_email: str = defaults.CATEGORY_USER,
+    campaign_date: date = defaults.CAMPAIGN_DATE,
+    now: datetime = MIDDAY,
+) -> DataFrame:
+    """The report without unsold variants, by default for a user with some categories, at midday."""
+    params = ReportParams(user_email, campaign_date, now, exclude_unsold=True)
+    return campaign_report(spark, data_dir, params)
+
+
+def campaign_report_filtered(
+    spark: SparkSession,
+    data_dir: str,
+    campaign_date: date = defaults.PREVIOUS_CAMPAIGN_DATE,
+    item_ids: Sequence[int] | None = None,
+    shop_ids: Sequence[int] | None = None,
+    seller_types: Sequence[str] | None = ("LT", "MT-A", "CB-1"),
+) -> DataFrame:
+    """The report for official or managed shops, narrowed by item, shop and seller-type lists."""
+    params = ReportParams(
+        campaign_date=campaign_date,
+        item_ids=item_ids,
+        shop_ids=shop_ids,
+        seller_types=seller_types,
+        managed_flags=(1,),
+    )
+    return campaign_report(spark, data_dir, params)
 
 
 def campaign_report_counted_once(

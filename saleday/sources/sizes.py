@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# How many times the broadcast threshold a table may fill once it is unpacked.
+_MAX_EXPANSION = 16
+
 
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
@@ -18,9 +21,17 @@ def largest_input_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's spark.sql.autoBroadcastJoinThreshold."""
+    """Whether the rows are within the session's spark.sql.autoBroadcastJoinThreshold.
+
+    That bounds their compressed size, and repetitive rows compress to almost nothing. So unless
+    they are far below it, they are also counted, which bounds their size in memory.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    compressed = estimated_bytes(rows)
+    if compressed * _MAX_EXPANSION <= limit:
+        return True
+    row_bytes = rows._jdf.schema().defaultSize()
+    return compressed <= limit and rows.count() * row_bytes <= limit * _MAX_EXPANSION
 
 
 def is_plain_scan(rows: DataFrame) -> bool:

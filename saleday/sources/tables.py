@@ -26,6 +26,7 @@ class Tables:
         self.spark = spark
         self._data_dir = data_dir
         self._frames = frames
+        self._given = set(frames)
         self._latest_loads: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -45,20 +46,21 @@ class Tables:
             self._latest_loads[name] = self[name].where(F.col(stamp) == timestamp_literal(newest))
         return self._latest_loads[name]
 
-    def verify(self, name: str) -> None:
-        """Raise unless the stored table has every declared column with its declared type.
+    def verify(self, *names: str) -> None:
+        """Raise unless the tables have every declared column with its declared type.
 
         Reading with a declared schema would show a missing column as all null.
         """
-        stored = dict(self.spark.read.parquet(self._path(name)).dtypes)
-        declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
-        faults = [
-            f"{column} is {stored.get(column, 'missing')}, expected {expected}"
-            for column, expected in declared.items()
-            if stored.get(column) != expected
-        ]
+        faults = []
+        for name in names:
+            rows = self[name] if name in self._given else self.spark.read.parquet(self._path(name))
+            found = dict(rows.dtypes)
+            for column in StructType.fromDDL(SCHEMAS[name]):
+                kind, declared = found.get(column.name, "missing"), column.dataType.simpleString()
+                if kind != declared:
+                    faults.append(f"{name}.{column.name} is {kind}, expected {declared}")
         if faults:
-            raise SchemaMismatchError(f"{name}: {'; '.join(faults)}")
+            raise SchemaMismatchError("; ".join(faults))
 
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"

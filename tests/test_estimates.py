@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -65,6 +66,12 @@ def test_price_quantiles(spark, folder):
             assert below / lines <= share + 0.005 and up_to / lines >= share - 0.005
 
 
+def test_a_quantile_keeps_all_the_digits_of_its_price(spark, make_tables):
+    price = Decimal("99999999999999.9997")
+    bands = approx_price_quantiles(spark, make_tables(order_item_fact=[line(item_price_pp=price)]))
+    assert bands.collect() == [(None, 0, 1, price, price, price, price)]
+
+
 def assert_best_sellers(spark, folder):
     rows = query(
         folder,

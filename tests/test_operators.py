@@ -86,7 +86,8 @@ def test_lower_median_is_exact(spark, rng):
     }
     rows = [(key, value) for key, values in groups.items() for value in values]
     medians = lower_median(small_frame(spark, rows, "key int, x decimal(18,4)"), ["key"], "x")
-    assert_same_rows(medians, [(key, median_low(v), len(v)) for key, v in groups.items()])
+    expected = [(key, median_low(v), min(v), max(v), len(v)) for key, v in groups.items()]
+    assert_same_rows(medians, expected)
 
 
 def test_as_of_join_reaches_across_empty_blocks(spark, rng):

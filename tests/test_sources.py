@@ -8,6 +8,7 @@ import pytest
 
 from saleday.sources.files import read_csv, write_csv
 from saleday.sources.scratch import materialize, scratch_scope, shared_root
+from saleday.sources.sizes import estimated_bytes, fits_broadcast
 from saleday.sources.small import collect_small, small_frame
 from saleday.sources.stored import Batch, DatedTable, KeyedTable, PlainTable
 from saleday.sources.tables import SchemaMismatchError, Tables
@@ -36,6 +37,13 @@ def test_control_data_that_outgrows_its_bound_is_refused(spark):
         collect_small(spark.range(4), limit=3)
 
 
+def test_a_small_file_of_very_many_rows_is_not_broadcast(spark, setting):
+    few, many = (materialize(spark.range(0, n, 1, 8).selectExpr("0 AS x")) for n in (8, 10**6))
+    with setting("spark.sql.autoBroadcastJoinThreshold", "20k"):
+        assert estimated_bytes(many) < 20_000
+        assert fits_broadcast(few) and not fits_broadcast(many)
+
+
 def test_csv_keeps_every_text(spark, tmp_path):
     texts = [*AWKWARD_NAMES, "a", "\n", "\r", "\t", "nul\0", '""', ","]
     rows, schema = [(text, n, text) for n, text in enumerate(texts)], "a string, n int, b string"
