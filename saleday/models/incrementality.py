@@ -4,23 +4,25 @@ A day's baseline is the category's mean on the same weekday in the weeks around
 all sale days and the days next to D-days. Against that baseline a D-day has three effects:
 
 - deal_lift_usd: more flash and promotion sales on the day;
-- regular_shift_usd: the change in all other sales on the day, negative if deals took their buyers;
+- regular_shift_usd: the change in the category's other sales on the day, negative if the deals
+  took buyers from competing variants;
 - nearby_shift_usd: the change on the days around it, negative if buyers only moved their orders.
 
-Their sum is incremental_usd. A shop's own sale day would distort a baseline or a neighbouring day,
-so there the shop's usual sales stand in for its real ones.
+Their sum is incremental_usd, and standard_error_usd is how far everyday noise alone would move it.
+A shop's own sale day would distort a baseline or a neighbouring day, so there the shop's usual
+sales stand in for its real ones.
 """
 
 from collections import Counter
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleday import defaults
 from saleday.functions.clock import business_day, is_one_of
 from saleday.functions.logic import holds
-from saleday.functions.measures import multiple_of, total
+from saleday.functions.measures import at_least_zero, multiple_of, total
 from saleday.functions.orders import is_flash_sale
 from saleday.operators.joins import mark_members
 from saleday.plans.report.campaigns import Calendar
@@ -34,33 +36,45 @@ from saleday.sources.tables import Tables
 NEARBY = timedelta(days=3)
 BASELINE_SPAN = timedelta(days=28)
 
-_WEIGHTS_SCHEMA = "dday date, day date, on_dday double, in_baseline double, in_nearby_shift double"
+# How a day enters a D-day's figures. On a control day, `peers` counts the control days of its
+# weekday. `error_factor` turns the controls' squared residuals into the estimate's variance.
+_WEIGHTS_SCHEMA = """
+    dday date, day date, on_dday double, in_baseline double, in_nearby_shift double,
+    peers int, error_factor double"""
 
 
-def day_weights(days: list[date], ddays: list[date], sale_days: list[date]) -> list[tuple]:
-    """With what weight each of the `days` enters each D-day's figures, as `_WEIGHTS_SCHEMA`.
-
-    A D-day without sales, or without any normal day to compare it with, gets no rows.
-    """
-    ordinary = sorted(set(days) - set(sale_days))
-    normal = [day for day in ordinary if all(abs(day - dday) > NEARBY for dday in ddays)]
-
-    def baseline(target: date, controls: list[date]) -> dict[date, float]:
+def _weights_around(dday: date, nearby: list[date], controls: list[date]) -> list[tuple]:
+    def baseline(target: date) -> Counter:
         alike = [day for day in controls if day.weekday() == target.weekday()] or controls
-        return dict.fromkeys(alike, 1 / len(alike))
-
+        return Counter(dict.fromkeys(alike, 1 / len(alike)))
+
+    own, shift = baseline(dday), Counter(nearby)
+    for day in nearby:
+        shift.subtract(baseline(day))
+    days = [dday, *nearby, *controls]
+    weights = [(float(day == dday), float(own[day]), float(shift[day])) for day in days]
+
+    peers = Counter(day.weekday() for day in controls)
+    freedom = len(controls) - len(peers)
+    squares = sum((actual - base + moved) ** 2 for actual, base, moved in weights)
+    error_factor = squares / freedom if freedom else None
+    return [
+        (dday, day, *weight, peers[day.weekday()] if day in controls else None, error_factor)
+        for day, weight in zip(days, weights, strict=True)
+    ]
+
+
+def _day_weights(days: list[date], calendar: Calendar) -> list[tuple]:
+    """The weights for each D-day that has sales and some normal day to be compared with."""
+    ddays = calendar.ddays()
+    ordinary = sorted(set(days) - set(calendar.sale_days()))
+    normal = [day for day in ordinary if all(abs(day - dday) > NEARBY for dday in ddays)]
     rows = []
-    for dday in sorted(set(ddays) & set(days)):
+    for dday in ddays:
         controls = [day for day in normal if abs(day - dday) <= BASELINE_SPAN]
-        if not controls:
-            continue
-        own, shift = baseline(dday, controls), Counter()
-        for day in ordinary:
-            if abs(day - dday) <= NEARBY:
-                shift[day] += 1.0
-                shift.subtract(baseline(day, controls))
-        for day in {dday, *own, *shift}:
-            rows.append((dday, day, float(day == dday), own.get(day, 0.0), float(shift[day])))
+        if controls and dday in days:
+            nearby = [day for day in ordinary if abs(day - dday) <= NEARBY]
+            rows += _weights_around(dday, nearby, controls)
     return rows
 
 
@@ -109,25 +123,30 @@ def campaign_incremental_sales(
         .agg(total(value, is_deal).alias("deal_usd"), total(value, ~is_deal).alias("regular_usd"))
     )
     days = distinct_values(shop_days, "day")
-    weights = day_weights(days, calendar.ddays(), calendar.sale_days())
-
-    def weighted(sales: Column, weight: Column) -> Column:
-        return F.sum(sales * weight)
+    weights = small_frame(spark, _day_weights(days, calendar), _WEIGHTS_SCHEMA)
 
     deals, regular = F.col("deal_usd"), F.col("regular_usd")
-    all_effects = F.expr("deal_lift_usd + regular_shift_usd + nearby_shift_usd")
-    above_baseline = F.col("on_dday") - F.col("in_baseline")
+    sales, above_baseline = deals + regular, F.col("on_dday") - F.col("in_baseline")
+    terms = {
+        "dday_usd": sales * F.col("on_dday"),
+        "baseline_usd": sales * F.col("in_baseline"),
+        "deal_lift_usd": deals * above_baseline,
+        "regular_shift_usd": regular * above_baseline,
+        "nearby_shift_usd": sales * F.col("in_nearby_shift"),
+        "incremental_usd": sales * (above_baseline + F.col("in_nearby_shift")),
+    }
+    control = F.when(F.isnotnull("peers"), sales)
+    squared_residuals = F.sum(control**2) - F.sum(control) ** 2 / F.max("peers")
+    variance = at_least_zero(squared_residuals) * F.max("error_factor")
     return (
         _category_days(shop_days, tables, days, calendar)
-        .join(small_frame(spark, weights, _WEIGHTS_SCHEMA), "day")
+        .join(F.broadcast(weights), "day")
+        .groupBy("dday", "main_category", F.weekday("day"))
+        .agg(variance.alias("variance"), *[F.sum(term).alias(name) for name, term in terms.items()])
         .groupBy("dday", "main_category")
         .agg(
-            weighted(deals + regular, F.col("on_dday")).alias("dday_usd"),
-            weighted(deals + regular, F.col("in_baseline")).alias("baseline_usd"),
-            weighted(deals, above_baseline).alias("deal_lift_usd"),
-            weighted(regular, above_baseline).alias("regular_shift_usd"),
-            weighted(deals + regular, F.col("in_nearby_shift")).alias("nearby_shift_usd"),
+            *[F.sum(name).alias(name) for name in terms],
+            F.sqrt(F.sum("variance")).alias("standard_error_usd"),
         )
-        .withColumn("incremental_usd", all_effects)
         .withColumn("incremental_share", multiple_of("incremental_usd", "dday_usd"))
     )

@@ -1,6 +1,7 @@
 """The models against held-out outcomes, planted effects and brute force."""
 
 import math
+import random
 from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
@@ -171,8 +172,23 @@ def test_planted_campaign_effects_are_recovered(spark, make_tables):
     folder = make_tables(
         order_item_fact=lines, model_dim=[variant()], special_day_list=[("2", "2024-10-03", LOADED)]
     )
-    expected = (date(2024, 10, 10), "Toys", 610.0, 140.0, 500.0, -30.0, -40.0, 430.0, 430 / 610)
-    assert_same_rows(campaign_incremental_sales(spark, folder), [expected])
+    figures = (610.0, 140.0, 500.0, -30.0, -40.0, 430.0, 0.0, 430 / 610)
+    expected = [(date(2024, 10, 10), "Toys", *figures)]
+    assert_same_rows(campaign_incremental_sales(spark, folder), expected)
+
+
+def test_without_an_effect_estimates_scatter_by_their_standard_error(spark, make_tables):
+    rng, items = random.Random(5), range(200)
+    days = [str(date(2024, 9, 12) + timedelta(days=n)) for n in range(50)]
+    lines = [line(day, item_id=item, gmv_usd=rng.randrange(99)) for item in items for day in days]
+    folder = make_tables(
+        order_item_fact=lines,
+        model_dim=[variant(item, category=f"category {item}") for item in items],
+    )
+    rows = campaign_incremental_sales(spark, folder).collect()
+    scores = np.array([row.incremental_usd / row.standard_error_usd for row in rows])
+    assert abs(scores.mean()) < 0.25
+    assert 0.85 < scores.std() < 1.2
 
 
 def test_price_advice_names_its_reason(spark, make_tables):
