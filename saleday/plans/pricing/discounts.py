@@ -27,6 +27,9 @@ SUSPICIOUS_RISE = Decimal("1.1")
 OUTLIER_FACTOR = 10
 OUTLIER_MIN_LINES = 5
 
+# With one regular price per second, a week of even the best seller fits one task.
+_AS_OF_BLOCK = 7 * SECONDS_PER_DAY
+
 
 def trailing_lowest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per variant and selling day, the lowest price of the day and of the 30 days before."""
@@ -90,7 +93,7 @@ def flash_discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("item_price_pp").alias("regular_price"))
     )
     compared = last_value_before(
-        flash_sales, regular_prices, VARIANT, "create_timestamp", "regular_price", SECONDS_PER_DAY
+        flash_sales, regular_prices, VARIANT, "create_timestamp", "regular_price", _AS_OF_BLOCK
     )
     price, regular = F.col("item_price_pp"), F.col("regular_price")
     compared_lines = total("lines", regular.isNotNull())
