@@ -55,13 +55,13 @@ def build_reports(tables: Tables, calendar: Calendar, runs: Sequence[ReportParam
 
     However many runs there are, the order lines are read once and summed once per campaign.
     Raises AmbiguousCampaignError if the calendar's rows for a run's campaign conflict, and
-    SchemaMismatchError if an input table's columns are not the declared ones.
+    SchemaMismatchError if an input table lacks a declared column.
     """
     campaigns = [calendar.campaign(run.campaign_date) for run in runs]
     grants = pick("run", grants_of(tables, [run.user_email for run in runs]))
     _, shops, shop_sales = side_by_side(
         tables.spark,
-        lambda: tables.verify(*_INPUTS),
+        lambda: tables.verify(*_INPUTS, exact_types=False),
         lambda: ShopStanding(tables, runs, grants),
         lambda: _shop_sales(tables, runs, campaigns),
     )

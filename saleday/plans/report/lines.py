@@ -48,7 +48,7 @@ def campaign_lines(
     lines = orders.where(in_a_window & is_outside_bundle() & is_main_purchase())
     if flag_special:
         lines = _with_special_flag(lines, tables)
-    lines = not_listed(lines, exclusive_entries(tables), spread_by=ORDER_LINE)
+    lines = not_listed(lines, tables.derived(exclusive_entries), spread_by=ORDER_LINE)
     day = F.col("business_day")
     return per_campaign(lines.withColumn("business_day", business_day()), campaigns).withColumns(
         {
@@ -62,7 +62,8 @@ def campaign_lines(
 def _with_special_flag(lines: DataFrame, tables: Tables) -> DataFrame:
     """Add is_special: whether the line's written date is one of its shop's own sale days."""
     # Comparing as text formats each listed day once instead of parsing the date of every line.
-    listed = special_days(tables).selectExpr("shop_id", "string(special_day) AS written_day")
+    days = tables.derived(special_days)
+    listed = days.selectExpr("shop_id", "string(special_day) AS written_day")
     dated = lines.withColumn("written_day", written_day_text())
     return mark_members(dated, listed, "is_special", spread_by=ORDER_LINE).drop("written_day")
 

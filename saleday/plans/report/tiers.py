@@ -50,7 +50,7 @@ def shop_tiers(tables: Tables) -> DataFrame:
 
 def with_tiers(rows: DataFrame, tables: Tables, *, spread_by: list[str]) -> DataFrame:
     """Add the `tiers` of each row's shop."""
-    rated = lookup(rows, shop_tiers(tables), ["shop_id"], spread_by=spread_by)
+    rated = lookup(rows, tables.derived(shop_tiers), ["shop_id"], spread_by=spread_by)
     return rated.withColumn("tiers", or_unrated("tiers"))
 
 

@@ -1,11 +1,16 @@
 """The input tables of one marketplace."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from saleday.functions.clock import timestamp_literal
 from saleday.sources.schemas import LOAD_STAMPS, SCHEMAS
+from saleday.sources.scratch import materialize
+
+Derivation = Callable[["Tables"], DataFrame]
 
 
 class SchemaMismatchError(ValueError):
@@ -28,6 +33,7 @@ class Tables:
         self._frames = frames
         self._given = set(frames)
         self._latest_loads: dict[str, DataFrame] = {}
+        self._kept: dict[Derivation, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -46,10 +52,19 @@ class Tables:
             self._latest_loads[name] = self[name].where(F.col(stamp) == timestamp_literal(newest))
         return self._latest_loads[name]
 
-    def verify(self, *names: str) -> None:
+    def derived(self, derive: Derivation) -> DataFrame:
+        """The result of `derive(self)`, read from storage if `keep` has put it there."""
+        return self._kept[derive] if derive in self._kept else derive(self)
+
+    def keep(self, *derivations: Derivation) -> None:
+        """Compute derived tables once, for a stream that would derive them in every batch."""
+        self._kept |= {derive: materialize(derive(self)) for derive in derivations}
+
+    def verify(self, *names: str, exact_types: bool = True) -> None:
         """Raise unless the tables have every declared column with its declared type.
 
-        Reading with a declared schema would show a missing column as all null.
+        Reading with a declared schema would show a missing column as all null. Without
+        `exact_types`, types are left to Spark, which widens what it can and fails on the rest.
         """
         faults = []
         for name in names:
@@ -57,7 +72,7 @@ class Tables:
             found = dict(rows.dtypes)
             for column in StructType.fromDDL(SCHEMAS[name]):
                 kind, declared = found.get(column.name, "missing"), column.dataType.simpleString()
-                if kind != declared:
+                if kind == "missing" or (exact_types and kind != declared):
                     faults.append(f"{name}.{column.name} is {kind}, expected {declared}")
         if faults:
             raise SchemaMismatchError("; ".join(faults))

@@ -14,7 +14,10 @@ from saleday.operators.joins import lookup, needed_by
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.catalogue import variant_categories
 from saleday.plans.report.figures import DAY_TYPE_SUMS
+from saleday.plans.report.promotions import exclusive_entries
 from saleday.plans.report.sales import day_type_sums
+from saleday.plans.report.shops import special_days
+from saleday.plans.report.tiers import shop_tiers
 from saleday.sources.schemas import ORDER_LINE, VARIANT
 from saleday.sources.scratch import materialize
 from saleday.sources.stored import Batch, KeyedTable
@@ -25,12 +28,13 @@ from saleday.streaming.job import StreamJob, accumulate
 class DayTypePerformance(StreamJob):
     """Keeps the report's eighteen day-type sums per variant current as order lines arrive.
 
-    The calendar and the lists stay at the loads that `tables` first saw.
+    The calendar and the lists stay as they were when the job was created.
     """
 
     def __init__(self, tables: Tables, out_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE):
         super().__init__(tables, out_dir)
         self._campaign = Calendar(tables).campaign(campaign_date)
+        tables.keep(exclusive_entries, special_days, shop_tiers)
         sums = ", ".join(f"{figure.name} {figure.type}" for figure in DAY_TYPE_SUMS)
         schema = f"item_id bigint, model_id bigint, {sums}"
         self._variants = KeyedTable(self.spark, f"{out_dir}/variants", schema, VARIANT)

@@ -1,3 +1,5 @@
+"""Running jobs from the command line."""
+
 import csv
 from pathlib import Path
 

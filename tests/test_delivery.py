@@ -33,6 +33,7 @@ def folder(make_tables):
             request(1),
             request(2, campaign_date=date(2024, 11, 25)),
             request(3, unsold_mode="exclude"),
+            # A made-up user with a quote in the address.
             request(4, user_email="o'neil@staff.example"),
             request(5, user_email=None),
         ],

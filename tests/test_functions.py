@@ -1,3 +1,5 @@
+"""The column expressions, case by case. The broken ids and dates are made up."""
+
 from datetime import date
 from decimal import Decimal
 

@@ -1,4 +1,4 @@
-"""The input checks, on faults that are planted one by one."""
+"""The input checks, on faults that are planted one by one. The users are made up."""
 
 from datetime import date, datetime, timedelta
 

@@ -1,7 +1,11 @@
-"""The report's rules, each on a few rows whose result can be worked out by hand."""
+"""The report's rules, each on a few rows whose result can be worked out by hand.
+
+The users, and the one that looks like an SQL injection, are made up for these tests.
+"""
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from saleday import defaults
@@ -12,6 +16,7 @@ from saleday.plans.report.catalogue import catalogue_snapshot
 from saleday.plans.report.lines import qualified_order_lines
 from saleday.plans.report.params import ReportParams
 from saleday.plans.report.penalties import cutoff_day, penalised_shops
+from saleday.sources.tables import SchemaMismatchError
 from tests.marketplace import DDAY, LOADED, MIDMONTH, campaign, line, variant
 
 SPECIAL_DAY = "2024-10-03"
@@ -124,6 +129,14 @@ def test_conflicting_calendar_rows_stop_a_job(spark, make_tables, job):
         job(spark, folder)
 
 
+def test_a_lost_column_stops_the_report_instead_of_reading_as_null(spark, make_tables):
+    folder = make_tables(order_item_fact=[line()])
+    path = f"{folder}/order_item_fact.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("bundle_deal_id"), path)
+    with pytest.raises(SchemaMismatchError, match="bundle_deal_id is missing"):
+        campaign_report(spark, folder)
+
+
 def test_exclusion_lists_match_as_plain_text(spark, make_tables):
     excluded_by = {
         "": [],

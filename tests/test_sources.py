@@ -1,3 +1,5 @@
+"""Input tables, files, scratch space and stored tables."""
+
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
