@@ -36,7 +36,10 @@ _MOST_BEST_SELLERS = 1000
 def approx_price_quantiles(
     spark: SparkSession, data_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY
 ) -> DataFrame:
-    """Price bands per main category, for flash and other sales, within about 0.1% in rank."""
+    """Each main category's price bands, flash and regular, to place an offer among its peers.
+
+    The 10th, 50th, 90th and 99th percentile are real prices, within about 0.1% in rank.
+    """
     tables = Tables(spark, data_dir)
     lines = tables["order_item_fact"].where(has_price())
     ticks = (F.col("item_price_pp") * int(1 / _TICK)).cast("bigint")

@@ -16,7 +16,10 @@ from saleday.sources.tables import Tables
 
 
 def managed_seller_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop and category pairs that each upload of the managed-seller list added or removed."""
+    """Who joined or left the managed-seller list with each upload, and in which category.
+
+    The first upload adds everyone in it. Unreadable entries are on no list.
+    """
     uploads = Tables(spark, data_dir)["managed_seller"]
     uploads = uploads.withColumnRenamed("ingestion_timestamp", "loaded_at")
     pair = ["shop_id", "main_category"]

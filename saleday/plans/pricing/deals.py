@@ -72,7 +72,10 @@ def deal_price_check(
 def stock_cover(
     spark: SparkSession, data_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY
 ) -> DataFrame:
-    """How many days each active variant's stock lasts, and what it lacks for another D-day."""
+    """Which active variants would sell out: days of stock left, and the gap to another D-day.
+
+    Days of stock go by the last four weeks' units, and the shortfall by the latest D-day's.
+    """
     tables = Tables(spark, data_dir)
     is_recent = placed_between(catalogue_day - timedelta(days=RECENT_DAYS - 1), catalogue_day)
     on_last_dday = placed_on([d for d in Calendar(tables).ddays() if d <= catalogue_day][-1:])

@@ -32,7 +32,10 @@ _AS_OF_BLOCK = 7 * SECONDS_PER_DAY
 
 
 def trailing_lowest_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per variant and selling day, the lowest price of the day and of the 30 days before."""
+    """The price that an honest discount has to beat: a variant's low over the past 30 days.
+
+    There is one row for each day on which the variant sold; that day is not part of its own past.
+    """
     day_lows = (
         Tables(spark, data_dir)["order_item_fact"]
         .where(has_price())
@@ -49,7 +52,7 @@ def trailing_lowest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_raised_before_dday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The variants whose median price rose by a tenth or more in the week before a D-day.
+    """Sellers who inflate a discount: median prices that went up 10% or more just ahead of a D-day.
 
     The discount is a sham if the D-day price undercuts that week's but not the usual one.
     """
@@ -80,7 +83,11 @@ def price_raised_before_dday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flash_discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per variant, its flash prices against the last regular price it sold at before each."""
+    """Whether a variant's flash sales really undercut what it cost just before.
+
+    Each flash line is set against the variant's latest earlier regular line, however old; at a tie,
+    the cheapest.
+    """
     lines = Tables(spark, data_dir)["order_item_fact"].where(has_price())
     flash_sales = (
         lines.where(is_flash_sale())

@@ -85,7 +85,10 @@ def category_price_response(tables: Tables, until: date = date.max) -> DataFrame
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per main category, how strongly a variant's daily units respond to its catalogue price."""
+    """What a price cut buys in each main category: at -2, 1% off sells 2% more units.
+
+    Only variants whose catalogue price changed between snapshots, and that sold, contribute.
+    """
     elasticity = ratio("covariation", "variation").alias("elasticity")
     response = category_price_response(Tables(spark, data_dir))
     return response.select("main_category", "variants", "observations", elasticity)

@@ -51,7 +51,10 @@ def report_sales_reconciliation(
 def tier_fanout_impact(
     spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
-    """The shops with several current seller types, and how far that inflates their sales."""
+    """What a second seller type does to a shop's figures: reported sales beside true ones.
+
+    Each listed shop is a rating that should be mended.
+    """
     tables = Tables(spark, data_dir)
     shops = shop_tiers(tables).select(
         "shop_id",

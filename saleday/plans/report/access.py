@@ -103,10 +103,10 @@ def entitled_variants(
 def staff_portfolio_totals(
     spark: SparkSession, data_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY
 ) -> DataFrame:
-    """How many variants, shops and sales each member of staff can see.
+    """The size of each staff member's patch, for sharing out the negotiating.
 
-    Users are never joined to variants. Variants and shops are first summed by their audience,
-    the set of grants that would reveal them, and each user adds up the audiences they belong to.
+    Users are never joined to variants. Variants and shops are first summed by their audience, the
+    set of grants that would reveal them, and each user adds up the audiences they belong to.
     """
     tables = Tables(spark, data_dir)
     staff = current_grants(tables)

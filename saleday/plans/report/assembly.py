@@ -161,7 +161,10 @@ def build_report(tables: Tables, params: ReportParams) -> DataFrame:
 def campaign_report(
     spark: SparkSession, data_dir: str, params: ReportParams = FULL_REPORT
 ) -> DataFrame:
-    """Per variant: offer prices, sales by day type, catalogue state and shop flags."""
+    """The sheet that staff negotiate deals from: each variant's prices, sales, stock and shop.
+
+    `params` names the user, the campaign and any filters. The columns are those of `REPORT_SCHEMA`.
+    """
     return build_report(Tables(spark, data_dir), params)
 
 
@@ -185,7 +188,10 @@ def campaign_report_filtered(
     shop_ids: Sequence[int] | None = None,
     seller_types: Sequence[str] | None = ("LT", "MT-A", "CB-1"),
 ) -> DataFrame:
-    """The report for official or managed shops, narrowed by item, shop and seller-type lists."""
+    """The report for account managers: official and managed shops only, with optional lists.
+
+    A row must pass every list that is given. The lists apply before anything is summed.
+    """
     params = ReportParams(
         campaign_date=campaign_date,
         item_ids=item_ids,

@@ -79,7 +79,10 @@ def lines_of_campaign(
 def qualified_order_lines(
     spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
-    """The order lines that count for a campaign, once per seller type, with their day flags."""
+    """The lines behind a campaign's report, for tracing any of its figures.
+
+    A line appears once per seller type of its shop, with its flash and day flags.
+    """
     tables = Tables(spark, data_dir)
     lines = lines_of_campaign(tables, campaign_date, flag_special=True)
     return conform(once_per_tier(lines, tables, spread_by=ORDER_LINE), QUALIFIED_LINE_SCHEMA)

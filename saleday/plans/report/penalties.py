@@ -65,5 +65,8 @@ def penalised_at(penalties: DataFrame, moments: Sequence[datetime]) -> DataFrame
 
 
 def penalised_shops(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:
-    """The shops penalised at `now`, by a running date range or a recent single-day penalty."""
+    """The shops that are under a penalty at `now`, and so are poor partners for a deal.
+
+    The two flags tell which rule of `penalised_at` applies.
+    """
     return penalised_at(Tables(spark, data_dir)["shop_penalty"], [now]).drop("run")

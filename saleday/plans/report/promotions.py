@@ -20,7 +20,10 @@ def promotion_sales(tables: Tables) -> DataFrame:
 
 
 def exclusive_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The promotions that the report leaves out, with the sales made under each."""
+    """How much is sold under each promotion whose prices are kept out of the report.
+
+    `entries` counts how often the latest list names it. A promotion without sales may be mistyped.
+    """
     tables = Tables(spark, data_dir)
     return (
         exclusive_entries(tables)

@@ -109,7 +109,10 @@ def offer_price_stats(
 def day_type_performance(
     spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
-    """Orders, value and quantity per variant, split by kind of day and by flash sale."""
+    """On which kinds of day each variant sells, and how much of that is in flash sales.
+
+    These are the report's eighteen `DAY_TYPE_SUMS`. A sum without any line is null, not 0.
+    """
     tables = Tables(spark, data_dir)
     campaign = Calendar(tables).campaign(campaign_date)
     return day_type_sums(tables["order_item_fact"], tables, campaign)
@@ -118,7 +121,7 @@ def day_type_performance(
 def variant_totals(
     spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
-    """Orders and value per variant over the campaign window, whatever the kind of day."""
+    """All that each variant sold in a campaign's window, wholesale and special days included."""
     tables = Tables(spark, data_dir)
     by_shop = shop_sums(lines_of_campaign(tables, campaign_date), TOTAL_SUMS)
     return roll_up(with_seller_types(by_shop, tables), VARIANT, TOTAL_SUMS).drop("has_retail")
@@ -127,7 +130,7 @@ def variant_totals(
 def item_daily_averages(
     spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
-    """Total and average daily orders and value per item over the campaign window."""
+    """Each item's usual day in a campaign's window, as a yardstick for its variants' deals."""
     tables = Tables(spark, data_dir)
     campaign = Calendar(tables).campaign(campaign_date)
     by_shop = shop_sums(campaign_lines(tables["order_item_fact"], tables, [campaign]), TOTAL_SUMS)

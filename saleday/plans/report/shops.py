@@ -35,7 +35,10 @@ def official_shops(tables: Tables, *days: date) -> DataFrame:
 
 
 def special_shop_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current set of shops' own sale days, typed from spreadsheet text."""
+    """When each shop holds a sale of its own; the report keeps those days' prices apart.
+
+    Entries of the latest list whose id or date cannot be read are dropped.
+    """
     return special_days(Tables(spark, data_dir))
 
 
@@ -47,7 +50,11 @@ def managed_shop_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def official_or_managed_variants(
     spark: SparkSession, data_dir: str, today: date = defaults.TODAY
 ) -> DataFrame:
-    """Flag each variant whose shop is official and active, or is managed in its main category."""
+    """Which variants come from shops that the platform works with directly.
+
+    A shop is official if yesterday's snapshot says so and it is active. It is managed only in the
+    main categories that the latest list names for it.
+    """
     tables = Tables(spark, data_dir)
     variants = snapshot_of(tables["model_dim"], today - defaults.CATALOGUE_LAG).select(
         *VARIANT, "shop_id", main_category().alias("main_category")

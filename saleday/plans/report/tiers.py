@@ -65,6 +65,9 @@ def once_per_tier(sales: DataFrame, tables: Tables, *, spread_by: list[str]) ->
 
 
 def seller_tier_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seller types of the latest rating run, with the bucket by which access is granted."""
+    """How each shop is rated now, and under which grant staff can see it.
+
+    Older rating runs never fill in. A shop with two seller types has two rows.
+    """
     ratings = _latest_ratings(Tables(spark, data_dir)).distinct()
     return ratings.withColumn("access_bucket", access_bucket(F.col("seller_type")))

@@ -67,7 +67,10 @@ def unsold_variants(
     campaign_date: date = defaults.CAMPAIGN_DATE,
     catalogue_day: date = defaults.CATALOGUE_DAY,
 ) -> DataFrame:
-    """Active catalogue variants without a retail sale in the campaign window."""
+    """The variants on sale for which the campaign's window offers no price to go by.
+
+    has_other_sales marks those that did sell, but only wholesale or by negotiated offer.
+    """
     tables = Tables(spark, data_dir)
     shop_sales = shop_sums(lines_of_campaign(tables, campaign_date), sums=[])
     return _unsold(shop_sales, tables, catalogue_day)

@@ -21,7 +21,10 @@ FIRST_LAUNCH_DAY = date(2024, 8, 1)
 
 
 def variant_sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All variants ranked by sales, and classed A, B or C by their running share of the total."""
+    """An ABC analysis: the few variants that make most of the sales, and the long tail.
+
+    Variants without positive sales are not ranked. Ties go to the smaller ids.
+    """
     sales = (
         Tables(spark, data_dir)["order_item_fact"]
         .groupBy(*VARIANT)
@@ -47,7 +50,10 @@ def new_variant_ramp(
     catalogue_day: date = defaults.CATALOGUE_DAY,
     launched_from: date = FIRST_LAUNCH_DAY,
 ) -> DataFrame:
-    """The sales of newly listed variants, by launch week and weeks since launch."""
+    """How fast new listings find buyers: each launch week's variants, followed week by week.
+
+    `cohort_variants` includes those that never sold. Orders dated before the launch are ignored.
+    """
     tables = Tables(spark, data_dir)
     launches = (
         snapshot_of(tables["model_dim"], catalogue_day)

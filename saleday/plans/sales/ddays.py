@@ -40,7 +40,10 @@ def top_items_per_category(
     catalogue_day: date = defaults.CATALOGUE_DAY,
     places: int = 20,
 ) -> DataFrame:
-    """The best-selling items of each main category on each D-day."""
+    """Past D-days' winners per main category, who are worth inviting again.
+
+    Items rank by value, then by id. Unknown categories form one group.
+    """
     tables = Tables(spark, data_dir)
     variants = (
         _lines_on(tables, Calendar(tables).ddays())
@@ -91,7 +94,11 @@ def dday_hourly_pace(
 def shop_campaign_trend(
     spark: SparkSession, data_dir: str, today: date = defaults.TODAY
 ) -> DataFrame:
-    """Each shop from one D-day to the next: new, kept, returned or lapsed, and its growth."""
+    """Whether shops keep taking part in D-days, and whether they grow from one to the next.
+
+    A shop is 'new' on its first D-day, 'kept' if it also sold on the one before, 'lapsed' if it
+    sold only on that one, and 'returned' after a pause.
+    """
     tables = Tables(spark, data_dir)
     ddays = [day for day in Calendar(tables).ddays() if day < today]
     sales = _lines_on(tables, ddays).groupBy("shop_id", "dday").agg(*lines_and_value())
@@ -116,7 +123,10 @@ def shop_campaign_trend(
 def special_day_uplift(
     spark: SparkSession, data_dir: str, today: date = defaults.TODAY
 ) -> DataFrame:
-    """Each shop's sales on its own past sale days, against its normal days just before."""
+    """Whether a shop's own sale day paid off, as a multiple of its normal days.
+
+    The normal days are the fortnight before, less the shop's other sale days.
+    """
     tables = Tables(spark, data_dir)
     sales = tables["order_item_fact"].select("shop_id", business_day().alias("day"), "gmv_usd")
     marks = special_days(tables).selectExpr("shop_id", "special_day AS day", "true AS mark")

@@ -21,7 +21,7 @@ from saleday.sources.tables import Tables
 def rebate_spend_cube(
     spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
-    """Platform rebates against sales for every combination of seller type, day type and flash.
+    """Where the platform's rebate money goes, as a cube of seller type, day type and flash.
 
     rolled_up adds 4, 2 and 1 for each of those three that a row sums over.
     """
@@ -58,7 +58,11 @@ def rebate_spend_cube(
 def campaign_uplift(
     spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
-    """Per item, how many times its normal daily sales it made on the D-day and mid-month day."""
+    """Which items respond to sale days: D-day and mid-month sales as multiples of a normal day.
+
+    A normal day is any other day of the window on which anything sold. Without normal sales above
+    0, an item has no multiple.
+    """
     tables = Tables(spark, data_dir)
     is_dday, is_midmonth = F.col("is_dday") == 1, F.col("is_midmonth") == 1
     is_base = ~is_dday & ~is_midmonth

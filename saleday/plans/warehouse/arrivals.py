@@ -19,7 +19,8 @@ def arrival_batches(
     """The deliveries that the table lacks, split by arrived_at at the `cuts`.
 
     A batch's number is the moment at which it ends. Committing a batch therefore also records
-    how far the table has got, and the next run starts there, whatever its cuts.
+    how far the table has got, and the next run starts there, whatever its cuts. That relies on
+    rows added between two runs having a later arrived_at than all rows before them.
     """
     (newest,) = deliveries.agg(F.max("arrived_at")).first()
     if newest is None:

@@ -59,7 +59,7 @@ def merge_snapshot(history: DatedTable, catalogue: DataFrame, day: date) -> None
 def catalogue_price_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Fold the daily catalogue snapshots into a stored history of validity periods.
+    """What each variant cost, and from when to when, so that old snapshots need not be kept.
 
     A new table is built from all but the last snapshot in one pass; later ones are merged in.
     """

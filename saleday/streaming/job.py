@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from saleday.operators.joins import needed_by
+from saleday.sources.folders import Folder
 from saleday.sources.scratch import materialize, scratch_scope
 from saleday.sources.stored import Batch, KeyedTable
 from saleday.sources.tables import Tables
@@ -29,7 +30,7 @@ class StreamJob(ABC):
     def __init__(self, tables: Tables, out_dir: str):
         self.tables = tables
         self.spark = tables.spark
-        self._checkpoint = f"{out_dir}/checkpoint"
+        self._folder = Folder(self.spark, out_dir)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan. Only filters and projections here reach the source."""
@@ -45,11 +46,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as '1 minute', or without one until nothing is left."""
+        if self._folder.count("*/commits") and not self._folder.has("checkpoint"):
+            # Batches would be numbered from 0 again, and the tables would take them for replays.
+            raise RuntimeError(f"{self._folder.path} holds tables but has lost its checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode("update" if self.is_stateful else "append")
-            .option("checkpointLocation", self._checkpoint)
+            .option("checkpointLocation", f"{self._folder.path}/checkpoint")
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start()

@@ -56,7 +56,11 @@ class DistinctDeliveries(StreamJob):
 
 
 class IncompleteOrders(StreamJob):
-    """The orders whose lines' fractions do not add up to one, which distorts order counts."""
+    """Keeps a list of the orders that seem to lack a line, or to have one too many.
+
+    The report counts orders by adding up their lines' fractions, which should make 1. Only a line's
+    latest delivery counts, and an order leaves the list once it is whole.
+    """
 
     SCHEMA = """
         order_id bigint, lines bigint, highest_line_no int, fraction_sum double,
@@ -95,7 +99,10 @@ class IncompleteOrders(StreamJob):
 
 
 class PenalisedShopSales(StreamJob):
-    """One alert for every order line that a shop sells on a day when it is penalised."""
+    """Alerts on sales made in spite of a penalty, as their order lines arrive.
+
+    Every readable penalty counts here, not only a shop's latest. Overlaps still give one alert.
+    """
 
     SCHEMA = """
         order_id bigint, line_no int, shop_id bigint, item_id bigint, business_day date,

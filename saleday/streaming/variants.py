@@ -63,7 +63,10 @@ class LowestOffer(StreamJob):
 
 
 class CatalogueState(StreamJob):
-    """The last known state of every variant, from catalogue snapshots in any order."""
+    """Keeps one up-to-date row per variant as snapshots come in, whatever their order.
+
+    A variant that drops out of the snapshots keeps its row, and last_seen tells since when.
+    """
 
     SCHEMA = """
         item_id bigint, model_id bigint, first_seen date, last_seen date, shop_id bigint,

@@ -7,6 +7,7 @@ import pytest
 
 from saleday.definitions import definition
 from saleday.sources.files import landing_stream
+from saleday.sources.stored import Batch
 from saleday.sources.tables import Tables
 from saleday.streaming.orders import DistinctDeliveries, IncompleteOrders, PenalisedShopSales
 from saleday.streaming.sales import CategorySlidingSales, DayTypePerformance, FlashBursts
@@ -130,3 +131,11 @@ def test_overlapping_penalties_give_one_alert_per_line(run, make_tables):
         make_tables(shop_penalty=penalties),
     )
     assert_same_rows(result, [(1, 1, 1, 1, date(2024, 10, 10), 10, 2, date(2024, 10, 12))] * 2)
+
+
+def test_a_job_refuses_tables_whose_checkpoint_is_missing(spark, make_tables, tmp_path):
+    tables = Tables(spark, make_tables(order_item_fact=[line()]))
+    job = DistinctDeliveries(tables, f"{tmp_path}/out")
+    job.apply(job.prepare(tables["order_item_fact"]), Batch("stream", 0))
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        job.start(landing_stream(spark, "order_item_fact", tmp_path / "landing" / "*"))
