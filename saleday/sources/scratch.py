@@ -34,6 +34,13 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return str(out_dir) if out_dir else f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A free path under the shared root, removed with the `scratch_scope` or the application."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    _scoped_folders.get([]).append(folder)
+    return f"{folder.path}/rows"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a temporary Parquet table, unless they are a table already.
 
@@ -42,16 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     if is_plain_scan(rows):
         return rows
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_root(spark))
-    _scoped_folders.get([]).append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove what is materialized within a block at its end, not at the application's."""
+    """Remove the scratch paths made within a block at its end, not at the application's."""
     folders: list[TemporaryFolder] = []
     outer = _scoped_folders.set(folders)
     try:
