@@ -95,7 +95,7 @@ class _Table:
 
 
 class PlainTable(_Table):
-    """A table that is appended to or replaced as a whole."""
+    """A table that is appended to or replaced as a whole; `replace(read())` compacts it."""
 
     def read(self) -> DataFrame:
         return self._scan(self._latest().folders, self.schema).drop("write")

@@ -28,6 +28,11 @@ def members():
     ]
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request, sample_dir, awkward_dir):
+    return sample_dir("sf0.01") if request.param == "sample" else awkward_dir
+
+
 def test_a_long_chain_and_a_star_are_each_one_component(spark):
     edges = [(n, n + 1) for n in range(400)] + [(1000, n) for n in range(1001, 1200)]
     edges += [(-1, -2), (-2, -1), (-1, -2), (5000, 5000)]
@@ -64,8 +69,7 @@ def test_a_giant_basket_is_never_expanded_into_pairs(spark):
     assert counts.collect() == [(size - 1, size)]
 
 
-def test_bundle_groups_of_the_sample(spark, sample_dir):
-    folder = sample_dir("sf0.01")
+def test_bundle_groups(spark, folder):
     rows = query(
         folder,
         """SELECT bundle_deal_id, item_id, coalesce(gmv_usd, 0)
@@ -82,14 +86,12 @@ def test_bundle_groups_of_the_sample(spark, sample_dir):
     assert_same_rows(bundle_item_groups(spark, folder), expected)
 
 
-def test_item_ranks_of_the_sample(spark, sample_dir):
-    folder = sample_dir("sf0.01")
+def test_item_ranks(spark, folder):
     baskets = brute_force.groups_of(query(folder, "SELECT order_id, item_id FROM order_item_fact"))
     assert_same_rows(copurchase_item_rank(spark, folder), brute_force.item_ranks(baskets, 10))
 
 
-def test_frequent_sets_of_the_sample(spark, sample_dir):
-    folder = sample_dir("sf0.01")
+def test_frequent_sets(spark, folder):
     unbundled = "SELECT order_id, item_id FROM order_item_fact WHERE bundle_deal_id IS NULL"
     baskets = brute_force.groups_of(query(folder, unbundled))
     counts = brute_force.frequent_sets(baskets, 5, 3)
