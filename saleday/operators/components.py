@@ -9,32 +9,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleday.operators.joins import lookup
-from saleday.sources.scratch import materialize
+from saleday.sources.scratch import release, scratch_scope, store
+
+# One hash serves two steps: a star's hub takes the smallest name, then hands it to all its leaves.
+_STEPS_PER_HASH = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges (a, b) with one node of its `component`.
 
-    A node whose only edge leads to itself gets no row.
+    A node whose only edge leads to itself gets no row. Only the result stays in scratch space.
     """
     renamings = []
-    edges = materialize(edges.where("a != b"))
+    edges = store(edges.where("a != b"))
     while not edges.isEmpty():
-        renamings.append(materialize(_nearest_names(edges, seed=len(renamings))))
-        edges = materialize(_contracted(edges, renamings[-1]))
+        renamings.append(store(_nearest_names(edges, seed=len(renamings) // _STEPS_PER_HASH)))
+        with scratch_scope() as keep:
+            spent, edges = edges, keep(_contracted(edges, renamings[-1]))
+        release(spent)
+    if not renamings:
+        return edges.selectExpr("a AS node", "b AS component")
+    release(edges)
 
     # Later renamings are smaller, so composing them backwards keeps every join small.
-    labels = renamings.pop() if renamings else edges.selectExpr("a AS node", "b AS component")
+    labels = renamings.pop()
     for earlier in reversed(renamings):
-        onward = labels.selectExpr("node AS component", "component AS final")
-        labels = materialize(
-            lookup(earlier, onward, ["component"], spread_by=["node"]).selectExpr(
-                "node", "coalesce(final, component) AS component"
-            )
-        )
+        with scratch_scope() as keep:
+            spent, labels = labels, keep(relabelled(earlier, labels))
+        release(earlier, spent)
     return labels
 
 
+def relabelled(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """Move each node on to the component that `merges` gives for its present one, if any."""
+    onward = merges.selectExpr("node AS component", "component AS final")
+    return lookup(labels, onward, ["component"], spread_by=["node"]).selectExpr(
+        "node", "coalesce(final, component) AS component"
+    )
+
+
 def _nearest_names(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)

@@ -1,32 +1,33 @@
 """Intermediate results, kept on shared storage so that losing an executor loses no work."""
 
-import tempfile
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from saleday.sources.folders import TemporaryFolder
 from saleday.sources.sizes import is_plain_scan
 
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names in spark.checkpoint.dir.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a session in a single JVM may leave it unset. It then works in the folder that Spark
+    keeps for the application's files and removes when the application stops.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="saleday-"))
-        root = context.getCheckpointDir()
-    return root.rstrip("/")
+    if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return (root or SparkFiles.getRootDirectory()).rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
@@ -34,11 +35,23 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return str(out_dir) if out_dir else f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def _new_folder(spark: SparkSession, scope: list[TemporaryFolder]) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_root(spark))
+    scope.append(folder)
+    return folder
+
+
+def _write(rows: DataFrame, scope: list[TemporaryFolder]) -> DataFrame:
+    folder = _new_folder(rows.sparkSession, scope)
+    rows.write.parquet(f"{folder.path}/rows")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _table_folders[table] = folder
+    return table
+
+
 def scratch_path(spark: SparkSession) -> str:
     """A free path under the shared root, removed with the `scratch_scope` or the application."""
-    folder = TemporaryFolder(spark, shared_root(spark))
-    _scoped_folders.get([]).append(folder)
-    return f"{folder.path}/rows"
+    return f"{_new_folder(spark, _scoped_folders.get([])).path}/rows"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,22 +60,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. Readers also get column pruning, and Spark
     learns the true size before it picks a join strategy.
     """
-    if is_plain_scan(rows):
-        return rows
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows if is_plain_scan(rows) else store(rows)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but always into a new table, which `release` can remove."""
+    return _write(rows, _scoped_folders.get([]))
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that `store` or a scope's `keep` returned; a loop's last step, say."""
+    for table in tables:
+        _table_folders.pop(table).remove()
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch paths made within a block at its end, not at the application's."""
-    folders: list[TemporaryFolder] = []
-    outer = _scoped_folders.set(folders)
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables made within a block at its end, not at the application's.
+
+    The block gets a function `keep`, which stores a result so that it outlives the block.
+    """
+    outer, folders = _scoped_folders.get([]), []
+    token = _scoped_folders.set(folders)
     try:
-        yield
+        yield lambda rows: _write(rows, outer)
     finally:
-        _scoped_folders.reset(outer)
+        _scoped_folders.reset(token)
         for folder in folders:
             folder.remove()
 
