@@ -6,7 +6,6 @@ program for those that are worth more than one sequence at the current dual pric
 memory depend on the capacity alone (memory on its square), not on the number of items.
 """
 
-from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
@@ -14,100 +13,121 @@ import numpy as np
 # How many items of each length lie in one sequence.
 Pattern = Counter[int]
 
-_EPSILON = 1e-9
-_PIVOTS_PER_PRICING = 48
-_MAX_PRICINGS = 2000
+_EPSILON = 1e-7
+_PIVOTS_PER_PRICING = 96
 
 
 def plan_patterns(
-    demand: dict[int, int], capacity: int, tolerance: float = 1e-3
+    demand: dict[int, int], capacity: int, tolerance: float = 1e-4, max_pricings: int = 100
 ) -> list[tuple[Pattern, int]]:
     """Patterns and their uses, which together hold exactly the `demand` of each length.
 
-    The linear program stops once it is provably within `tolerance` of its optimum. Its uses are
-    rounded down, and the few items that this leaves over are packed first-fit decreasing.
+    The linear program stops once it is provably within `tolerance` or half a sequence of its
+    optimum, or after `max_pricings`; stopping early costs padding, never items. Its uses are
+    rounded down, and the few items that this leaves over are packed greedily.
     """
     if not demand:
         return []
     plan, left = [], dict(demand)
-    for pattern, uses in _solve_relaxation(demand, capacity, tolerance):
+    for pattern, uses in solve_relaxation(demand, capacity, tolerance, max_pricings):
         whole = min(int(uses + _EPSILON), *(left[length] // n for length, n in pattern.items()))
         if whole > 0:
             plan.append((pattern, whole))
             for length, count in pattern.items():
                 left[length] -= count * whole
-    return plan + first_fit_decreasing(left, capacity)
+    return plan + pack_greedily(left, capacity)
 
 
-def first_fit_decreasing(
+def pack_greedily(
     demand: dict[int, int], capacity: int, fractional: bool = False
 ) -> list[tuple[Pattern, float]]:
-    """Fill a pattern with the longest items left, and use it until one of its lengths runs out.
+    """Fill a pattern around the longest item left, and use it until one of its lengths runs out.
 
     With `fractional` uses every pattern retires exactly one length, so they form a basis.
     """
-    left = {length: count for length, count in demand.items() if count}
-    lengths, plan = sorted(left), []
-    while lengths:
-        pattern, room, below = Pattern(), capacity, len(lengths)
-        while below := bisect_right(lengths, room, hi=below):
-            below -= 1
-            length = lengths[below]
-            pattern[length] = room // length if fractional else min(room // length, left[length])
-            room -= length * pattern[length]
-        scarce = min(pattern, key=lambda length: left[length] / pattern[length])
-        uses = left[scarce] / pattern[scarce] if fractional else left[scarce] // pattern[scarce]
-        plan.append((pattern, uses))
+    stock, plan = np.zeros(capacity + 1), []
+    stock[list(demand)] = list(demand.values())
+    while stock.any():
+        pattern = _next_pattern(stock, np.divide if fractional else np.floor_divide)
+        scarce = min(pattern, key=lambda length: stock[length] / pattern[length])
+        uses = stock[scarce] / pattern[scarce]
+        plan.append((pattern, uses := uses if fractional else int(uses)))
         for length, count in pattern.items():
-            left[length] = max(left[length] - count * uses, 0)
-            if length == scarce if fractional else left[length] == 0:
-                lengths.remove(length)
+            stock[length] -= count * uses
+            if fractional:
+                stock[length] = 0 if length == scarce else max(stock[length], _EPSILON)
     return plan
 
 
-def _solve_relaxation(
-    demand: dict[int, int], capacity: int, tolerance: float
+def _next_pattern(stock: np.ndarray, divide: np.ufunc) -> Pattern:
+    """Close the gap with one item, else with the most plentiful pair, else add the longest."""
+    pattern, room, supply = Counter(), len(stock) - 1, stock.copy()
+    while (fitting := supply[: room + 1]).any():
+        pairs = np.minimum(fitting, fitting[::-1])
+        by_pair = pattern and not fitting[room] and pairs.any()
+        length = int(pairs.argmax() if by_pair else np.flatnonzero(fitting)[-1])
+        pattern[length] += 1
+        supply[length] = divide(stock[length], pattern[length] + 1)
+        room -= length
+    return pattern
+
+
+def solve_relaxation(
+    demand: dict[int, int], capacity: int, tolerance: float, max_pricings: int
 ) -> list[tuple[Pattern, float]]:
-    """Revised simplex for: minimise the sum of uses, such that the patterns meet the demand."""
+    """Column generation for: minimise the sum of uses, such that the patterns meet the demand."""
     lengths = np.array(sorted(demand))
     wanted = np.array([demand[length] for length in lengths], float)
-    basis = np.zeros((len(lengths), len(lengths)))
-    for row, (pattern, _) in zip(basis, first_fit_decreasing(demand, capacity, True), strict=True):
+    start = np.zeros((len(lengths), len(lengths)))
+    for row, (pattern, _) in zip(start, pack_greedily(demand, capacity, True), strict=True):
         row[np.searchsorted(lengths, list(pattern))] = list(pattern.values())
-    inverse = np.linalg.inv(basis.T)
-    uses, prices = np.maximum(inverse @ wanted, 0), inverse.sum(axis=0)
 
-    lower_bound = wanted @ lengths / capacity
-    for _ in range(_MAX_PRICINGS):
-        columns = best_patterns(lengths, prices, capacity)
+    basis, lower_bound = _Basis(start, wanted), wanted @ lengths / capacity
+    for _ in range(max_pricings):
+        columns = best_patterns(lengths, basis.prices, capacity)
         # Prices scaled so that no pattern is worth more than 1 are feasible in the dual.
-        lower_bound = max(lower_bound, prices @ wanted / (columns @ prices).max())
-        if uses.sum() <= lower_bound * (1 + tolerance + _EPSILON):
+        lower_bound = max(lower_bound, basis.prices @ wanted / (columns @ basis.prices).max())
+        if basis.uses.sum() - lower_bound <= max(tolerance * lower_bound, 0.5):
             break
-        for _ in range(_PIVOTS_PER_PRICING):
-            gains = columns @ prices - 1
-            entering = columns[gains.argmax()]
-            if gains.max() <= _EPSILON:
+        basis.admit(columns)
+    return [
+        (Counter({int(lengths[i]): int(row[i]) for i in np.flatnonzero(row)}), uses)
+        for row, uses in zip(basis.patterns, basis.uses, strict=True)
+    ]
+
+
+class _Basis:
+    """A corner of the linear program: one pattern per length, their uses and the dual prices."""
+
+    def __init__(self, patterns: np.ndarray, wanted: np.ndarray):
+        self.patterns, self._inverse = patterns, np.linalg.inv(patterns.T)
+        self.uses, self.prices = np.maximum(self._inverse @ wanted, 0), self._inverse.sum(axis=0)
+
+    def admit(self, columns: np.ndarray) -> None:
+        """Pivot on the most profitable columns. The inverse takes all its updates at the end."""
+        owners, items = np.nonzero(columns)
+        counts = columns[owners, items]
+        moves, rows = np.zeros((2, _PIVOTS_PER_PRICING, len(self.uses)))
+        for done in range(_PIVOTS_PER_PRICING):
+            gains = np.bincount(owners, counts * self.prices[items]) - 1
+            best = gains.argmax()
+            if gains[best] <= _EPSILON:
                 break
-            used = np.flatnonzero(entering)
-            leaving = _pivot(inverse, uses, inverse[:, used] @ entering[used])
-            basis[leaving] = entering
-            prices -= gains.max() * inverse[leaving]
-
-    patterns = [Pattern({int(lengths[i]): int(row[i]) for i in row.nonzero()[0]}) for row in basis]
-    return list(zip(patterns, uses, strict=True))
-
-
-def _pivot(inverse: np.ndarray, uses: np.ndarray, direction: np.ndarray) -> int:
-    """Bring a column into the basis, in place, and return the row of the one that it replaces."""
-    falling = np.flatnonzero(direction > 1e-7)
-    leaving = falling[(uses[falling] / direction[falling]).argmin()]
-    step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-    moved = np.flatnonzero(np.abs(direction) > 1e-12)
-    inverse[moved] -= np.outer(direction[moved], row)
-    uses[moved] = np.maximum(uses[moved] - step * direction[moved], 0)
-    inverse[leaving], uses[leaving] = row, step
-    return leaving
+            used = np.flatnonzero(columns[best])
+            pending = moves[:done].T
+            direction = (self._inverse[:, used] - pending @ rows[:done, used]) @ columns[best, used]
+            falling = np.flatnonzero(direction > _EPSILON)
+            leaving = falling[((self.uses[falling] + _EPSILON) / direction[falling]).argmin()]
+
+            rows[done] = self._inverse[leaving] - pending[leaving] @ rows[:done]
+            rows[done] /= direction[leaving]
+            moves[done] = direction
+            moves[done, leaving] -= 1
+            step = self.uses[leaving] / direction[leaving]
+            self.uses = np.maximum(self.uses - step * moves[done], 0)
+            self.prices -= gains[best] * rows[done]
+            self.patterns[leaving] = columns[best]
+        self._inverse -= moves.T @ rows
 
 
 def best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -115,7 +135,7 @@ def best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.
 
     One unbounded knapsack program gives the best filling of every room up to the capacity.
     """
-    value, filling = np.zeros(capacity + 1), np.zeros((capacity + 1, len(lengths)))
+    value, filling = np.zeros(capacity + 1), np.zeros((capacity + 1, len(lengths)), np.int32)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
     for room in range(lengths[0], capacity + 1):
         options = prices[: fitting[room]] + value[room - lengths[: fitting[room]]]

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleday.llm.licences import known_licences, scan_licences
+from saleday.llm.main_text import extract_main_text
 from saleday.llm.mixing import plan_mix, weights_in_turn
+from saleday.llm.near_duplicates import find_near_duplicates
 from saleday.llm.packing import pack_documents
 from saleday.llm.quality import BASE_RULES, judge_quality
 from saleday.llm.token_files import read_token_files, write_token_files
+from saleday.llm.top_k import quantize, top_inner_products
 from saleday.llm.url_filter import judge_urls, rule_table
 from saleday.sources.scratch import scratch_path
 
@@ -25,6 +29,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 1024).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, 10, skip_own_id=True)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), SEQUENCE_TOKENS)
@@ -32,6 +49,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 85% of their 3-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), width=3, threshold=0.85)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, the rules that it fails, and whether a base rule is among them."""
     base_rules = F.lit([rule.name for rule in BASE_RULES])
@@ -64,6 +86,12 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's canonical digest, and the known licences that it is or states."""
+    found = scan_licences(read_table(spark, data_dir, "documents"), known_licences(spark))
+    return found.withColumn("licence_ids", F.array_join("licence_ids", ","))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     docs, weights = read_table(spark, data_dir, "documents"), weights_in_turn(SOURCE_WEIGHTS)
