@@ -113,13 +113,13 @@ class _Basis:
             best = gains.argmax()
             if gains[best] <= _EPSILON:
                 break
-            used = np.flatnonzero(columns[best])
-            pending = moves[:done].T
-            direction = (self._inverse[:, used] - pending @ rows[:done, used]) @ columns[best, used]
+            used = np.repeat(np.arange(len(self.uses)), columns[best])
+            pending = _combination(rows[:done, used].sum(axis=1), moves[:done])
+            direction = self._inverse[:, used].sum(axis=1) - pending
             falling = np.flatnonzero(direction > _EPSILON)
             leaving = falling[((self.uses[falling] + _EPSILON) / direction[falling]).argmin()]
 
-            rows[done] = self._inverse[leaving] - pending[leaving] @ rows[:done]
+            rows[done] = self._inverse[leaving] - _combination(moves[:done, leaving], rows[:done])
             rows[done] /= direction[leaving]
             moves[done] = direction
             moves[done, leaving] -= 1
@@ -130,6 +130,11 @@ class _Basis:
         self._inverse -= moves.T @ rows
 
 
+def _combination(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """weights @ rows in one thread: on a busy machine, waking others costs more than the work."""
+    return np.einsum("i,ij->j", weights, rows)
+
+
 def best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each of the ascending lengths, the most valuable pattern with it, as a row of counts.
 
