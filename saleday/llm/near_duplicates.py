@@ -11,6 +11,7 @@ Both steps work in tiles of bounded size. A tile first gets signatures only and
 texts travel just for the survivors, and only a spanning forest of the links comes back.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -30,7 +31,8 @@ from saleday.sources.scratch import scratch_scope, store
 BLOCK_NODES, BLOCK_BYTES = 512, 4 << 20
 
 _ROW_KEY = ["doc_id", "text_hash"]
-_SKETCHES = "doc_id long, text_hash long, n_shingles long, n_bytes long, digest binary, signature binary"
+_SKETCHES = """
+    doc_id long, text_hash long, n_shingles long, n_bytes long, digest binary, signature binary"""
 
 
 def find_near_duplicates(
@@ -47,7 +49,8 @@ def find_near_duplicates(
     which is kept. Repeated rows come back alike, and other columns are ignored.
     """
     groups = _groups(docs, width, SimilarityTest(threshold, miss_probability))
-    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("doc_id", "n_shingles", "component_id", kept)
 
 
 def drop_near_duplicates(
@@ -72,16 +75,12 @@ def _groups(docs: DataFrame, width: int, test: SimilarityTest) -> DataFrame:
     with scratch_scope() as keep:
         sketches = store(texts.mapInArrow(partial(_sketch, width), _SKETCHES))
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+        first_row = F.min(F.struct(*_ROW_KEY, "n_bytes", "signature")).alias("first")
         nodes = store(
             sketches.where(linkable)
             .groupBy("digest")
-            .agg(F.min(F.struct(*_ROW_KEY, "n_bytes", "signature")).alias("first"), F.count("*"))
-            .select(
-                F.monotonically_increasing_id().alias("node"),
-                "digest",
-                "first.*",
-                F.col("count(1)").alias("n_rows"),
-            )
+            .agg(first_row, F.count("*").alias("n_rows"))
+            .select(F.monotonically_increasing_id().alias("node"), "digest", "first.*", "n_rows")
         )
         labelled = store(
             nodes.join(_components(nodes, texts, width, test), "node", "left").selectExpr(
@@ -106,7 +105,7 @@ def _groups(docs: DataFrame, width: int, test: SimilarityTest) -> DataFrame:
         )
 
 
-def _sketch(width: int, batches):
+def _sketch(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, "text"):
         sets = shingle_sets(rows["text"], width, exact=False)
         yield pa.record_batch(
@@ -148,12 +147,11 @@ def _components(nodes: DataFrame, texts: DataFrame, width: int, test: Similarity
 
 def _bucket_members(nodes: DataFrame, test: SimilarityTest) -> DataFrame:
     """The nodes of all buckets with several. A node's `load` is its share of a block's bytes."""
-    buckets = [
-        F.xxhash64(F.lit(band), F.substring("signature", band * test.band_bytes + 1, test.band_bytes))
-        for band in range(test.n_bands)
-    ]
+    size = test.band_bytes
+    bands = [F.substring("signature", band * size + 1, size) for band in range(test.n_bands)]
+    buckets = F.array(*(F.xxhash64(F.lit(band), key) for band, key in enumerate(bands)))
     load = F.least(F.greatest("n_bytes", F.lit(BLOCK_BYTES // BLOCK_NODES)), F.lit(BLOCK_BYTES))
-    banded = nodes.select("node", load.alias("load"), F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    banded = nodes.select("node", load.alias("load"), F.posexplode(buckets).alias("band", "bucket"))
     shared = (
         banded.groupBy("bucket")
         .agg(F.count("*").alias("bucket_size"), F.sum("load").alias("bucket_load"))
@@ -252,7 +250,8 @@ def _prune(tile: pa.Table, test: SimilarityTest) -> pa.Table:
 def _confirm(tile: pa.Table, width: int, test: SimilarityTest) -> pa.Table:
     """Links (a, b) between components, confirmed on full sets. Connected pairs are skipped."""
     tile = tile.sort_by("node")
-    sets = [s.view(np.int64) for s in shingle_sets(tile["text"].combine_chunks(), width, exact=True)]
+    texts = tile["text"].combine_chunks()
+    sets = [shingles.view(np.int64) for shingles in shingle_sets(texts, width, exact=True)]
     sizes = np.array([len(shingles) for shingles in sets])
     bitmaps = joined_bytes(tile["partners"].combine_chunks()).reshape(len(sets), -1)
     is_open = np.unpackbits(bitmaps, axis=1, count=len(sets)).astype(bool)
