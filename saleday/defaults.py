@@ -18,3 +18,6 @@ PREVIOUS_CAMPAIGN_DATE = date(2024, 10, 10)
 
 PLATFORM_USER = "lead@staff.example"
 CATEGORY_USER = "mixed@staff.example"
+
+# The buckets of a stored table that is kept by variant. A gigabyte or so in each works well.
+VARIANT_BUCKETS = 16

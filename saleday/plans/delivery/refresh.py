@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleday import defaults
 from saleday.functions.clock import timestamp_literal
 from saleday.functions.logic import first_label
 from saleday.operators.concurrent import side_by_side
@@ -13,12 +14,14 @@ from saleday.plans.report.assembly import FULL_REPORT, REPORT_SCHEMA, build_repo
 from saleday.plans.report.params import ReportParams
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import job_folder, materialize
-from saleday.sources.stored import KeyedTable
+from saleday.sources.stored import BucketedTable, hash_buckets
 from saleday.sources.tables import Tables
 
 
-def stored_report(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, REPORT_SCHEMA, VARIANT)
+def stored_report(
+    spark: SparkSession, path: str, buckets: int = defaults.VARIANT_BUCKETS
+) -> BucketedTable:
+    return BucketedTable(spark, path, REPORT_SCHEMA, VARIANT, hash_buckets(VARIANT, buckets))
 
 
 def _digests(report: DataFrame) -> DataFrame:
@@ -58,12 +61,12 @@ def _differing_variants(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def merge_report(table: KeyedTable, report: DataFrame) -> DataFrame:
+def merge_report(table: BucketedTable, report: DataFrame) -> DataFrame:
     """Make the table equal the report in one commit, and return the notably changed variants."""
     report = materialize(report)
     differing = materialize(_differing_variants(table.read(), report))
     if not differing.isEmpty():
-        table.merge(report.join(differing, VARIANT, "left_semi"), differing.where("new_rows = 0"))
+        table.upsert(report.join(differing, VARIANT, "left_semi"), differing)
     action = first_label(
         {"insert": F.col("old_rows") == 0, "delete": F.col("new_rows") == 0}, otherwise="update"
     )
@@ -83,17 +86,18 @@ def campaign_report_refresh(
     data_dir: str,
     out_dir: str | None = None,
     params: ReportParams = FULL_REPORT,
+    buckets: int = defaults.VARIANT_BUCKETS,
 ) -> DataFrame:
     """Merge today's report into the stored one and list the changes.
 
     A new table is first filled with yesterday's report, so even the first list covers one day.
     """
-    table = stored_report(spark, job_folder(spark, "current-report", out_dir))
+    table = stored_report(spark, job_folder(spark, "current-report", out_dir), buckets)
 
     def fill_if_new() -> None:
         if not table.exists():
             yesterday = replace(params, now=params.now - timedelta(days=1))
-            table.merge(report_as_it_was(spark, data_dir, yesterday))
+            table.upsert(report_as_it_was(spark, data_dir, yesterday))
 
     _, report = side_by_side(
         spark, fill_if_new, lambda: materialize(campaign_report(spark, data_dir, params))

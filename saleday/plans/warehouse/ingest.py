@@ -11,7 +11,7 @@ from saleday.functions.text import is_exact_datetime
 from saleday.sources.files import UNPARSED_COLUMN
 from saleday.sources.schemas import ORDER_LINE, SCHEMAS, VARIANT
 from saleday.sources.scratch import cached
-from saleday.sources.stored import Batch, DatedTable, PlainTable
+from saleday.sources.stored import Batch, BucketedTable, DatedTable
 from saleday.sources.tables import Tables
 from saleday.streaming.job import StreamJob
 
@@ -50,7 +50,11 @@ class OrderLineLoader(StreamJob):
         self.accepted = DatedTable(
             self.spark, f"{out_dir}/accepted", _ACCEPTED_SCHEMA, "business_day"
         )
-        self.quarantine = PlainTable(self.spark, f"{out_dir}/quarantine", _QUARANTINE_SCHEMA)
+        # A malformed line may have no day.
+        by_week = "coalesce(unix_date(business_day) DIV 7, 0)"
+        self.quarantine = BucketedTable(
+            self.spark, f"{out_dir}/quarantine", _QUARANTINE_SCHEMA, ["business_day"], by_week
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumns({"business_day": business_day(), "outcome": line_outcome()})

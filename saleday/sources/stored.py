@@ -9,21 +9,27 @@ it holds. Readers see a write whole or not at all. Nothing is ever overwritten o
 
 import json
 import uuid
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleday.operators.joins import lookup
 from saleday.sources.folders import Folder
 from saleday.sources.schemas import conform
-from saleday.sources.small import small_frame
+from saleday.sources.scratch import materialize
+from saleday.sources.small import distinct_values, small_frame
+
+# A partition that appends have spread over so many folders is rewritten with the next write.
+MAX_FOLDERS = 16
 
 
 class Batch(NamedTuple):
-    """Names a write, so that a table can ignore its replay. A source's numbers only rise."""
+    """Names a stream's batch, so that a table can ignore its replay. Numbers only rise."""
 
     source: str
     number: int = 0
@@ -34,6 +40,7 @@ class _Commit:
     version: int = 0
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
@@ -59,8 +66,9 @@ class _Table:
         """Whether the batch has been committed."""
         return self._latest().holds(batch)
 
-    def last_batch_number(self, source: str) -> int | None:
-        return self._latest().batches.get(source)
+    def notes(self) -> dict[str, str]:
+        """What writers have recorded along with their rows, such as the input they consumed."""
+        return dict(self._latest().notes)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes; ask only while no job is writing."""
@@ -80,124 +88,150 @@ class _Table:
         rows.write.parquet(f"{self._data.path}/{folder}", partitionBy=partition_by)
         return folder
 
-    def _publish(self, base: _Commit, folders: list[str], batch: Batch | None) -> None:
+    def _publish(
+        self, base: _Commit, folders: list[str], batch: Batch | None, notes: Mapping | None = None
+    ) -> None:
         batches = base.batches | (dict([batch]) if batch else {})
-        commit = _Commit(base.version + 1, folders, batches)
+        commit = _Commit(base.version + 1, folders, batches, {**base.notes, **(notes or {})})
         self._commits.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
-    def _scan(self, folders: list[str], schema: str) -> DataFrame:
-        """The rows in the folders, with a column `write` that sorts in commit order."""
-        schema = f"{schema}, write string"
+    def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*[f"{self._data.path}/{folder}" for folder in folders])
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
+        rows = reader.parquet(*[f"{self._data.path}/{folder}" for folder in folders])
+        return conform(rows, self.schema)
 
 
 class PlainTable(_Table):
-    """A table that is appended to or replaced as a whole; `replace(read())` compacts it."""
+    """A small table that is appended to, or replaced as a whole."""
 
     def read(self) -> DataFrame:
-        return self._scan(self._latest().folders, self.schema).drop("write")
+        return self._scan(self._latest().folders)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         base = self._latest()
-        if not base.holds(batch):
-            added = self._write(base, conform(rows, self.schema))
-            self._publish(base, [*base.folders, added], batch)
+        if base.holds(batch):
+            return
+        rows, kept = conform(rows, self.schema), base.folders
+        if len(kept) >= MAX_FOLDERS:
+            rows, kept = self._scan(kept).union(rows).hint("rebalance"), []
+        self._publish(base, [*kept, self._write(base, rows)], batch)
 
     def replace(self, rows: DataFrame) -> None:
         base = self._latest()
         self._publish(base, [self._write(base, conform(rows, self.schema))], None)
 
 
-class DatedTable(_Table):
-    """A table partitioned by a date column that is never null; a write touches only its days.
+class _PartitionedTable(_Table):
+    """A table whose partitions are read and replaced on their own."""
 
-    After many small appends, `replace_days(days, read(days))` compacts those days.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str, expression: str):
         super().__init__(spark, path, schema)
-        self.day_column = day_column
-
-    def days(self) -> list[date]:
-        """The days that have rows, in order."""
-        return sorted(map(date.fromisoformat, set(map(self._day_of, self._latest().folders))))
+        self._column, self._expression = column, expression
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of the given days, or of all."""
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all."""
         folders = self._latest().folders
-        if days is not None:
-            wanted = set(map(str, days))
-            folders = [folder for folder in folders if self._day_of(folder) in wanted]
-        return conform(self._scan(folders, self.schema), self.schema)
+        return self._scan(folders if partitions is None else _of_partitions(folders, partitions))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.replace_days([], rows, batch)
-
-    def replace_days(
-        self, days: Collection[date], rows: DataFrame, batch: Batch | None = None
+        self._replace([], rows, batch)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema).withColumn(self._column, F.expr(self._expression))
+
+    def _replace(
+        self,
+        partitions: Collection,
+        rows: DataFrame,
+        batch: Batch | None,
+        notes: Mapping[str, str] | None = None,
+        survivors: DataFrame | None = None,
     ) -> None:
-        """Drop the stored rows of `days` and add `rows`, in one step."""
+        """Put `rows` and `survivors` in place of the partitions. Survivors are not shuffled."""
         base = self._latest()
         if base.holds(batch):
             return
-        # Rebalancing gives each day few files, yet splits a peak day among many tasks.
-        balanced = conform(rows, self.schema).hint("rebalance", self.day_column)
-        written = self._write(base, balanced, self.day_column)
+        dropped = set(map(str, partitions))
+        spread = Counter(map(_partition_of, base.folders))
+        scattered = {name for name, count in spread.items() if count >= MAX_FOLDERS} - dropped
+        if scattered:
+            rows = conform(rows, self.schema).union(self.read(scattered))
+
+        # Rebalancing gives each partition few files, yet splits a large one among many tasks.
+        rows = self._placed(rows).hint("rebalance", self._column)
+        if survivors is not None:
+            rows = rows.union(self._placed(survivors))
+        written = self._write(base, rows, self._column)
         added = [f"{written}/{name}" for name in self._data.names(f"{written}/*=*")]
-        dropped = set(map(str, days))
-        kept = [folder for folder in base.folders if self._day_of(folder) not in dropped]
-        self._publish(base, kept + added, batch)
+        kept = _of_partitions(base.folders, spread.keys() - dropped - scattered)
+        self._publish(base, kept + added, batch, notes)
 
-    @staticmethod
-    def _day_of(folder: str) -> str:
-        return folder.rpartition("=")[2]
 
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
-class KeyedTable(_Table):
-    """A table in which a merge replaces or deletes all the rows of some keys.
 
-    A merge writes only its changes, and readers take each key's latest write. Every
-    `fold_every` writes are folded into one, and so are those folds in turn. After n merges
-    both the folders to read and the rewrites of a row number about log n.
+def _of_partitions(folders: list[str], partitions: Collection) -> list[str]:
+    wanted = set(map(str, partitions))
+    return [folder for folder in folders if _partition_of(folder) in wanted]
+
+
+class DatedTable(_PartitionedTable):
+    """A table partitioned by a date column that is never null."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str):
+        super().__init__(spark, path, schema, day_column, day_column)
+
+    def days(self) -> list[date]:
+        """The days that have rows, in order."""
+        return sorted(map(date.fromisoformat, set(map(_partition_of, self._latest().folders))))
+
+    def replace_days(
+        self, days: Collection[date], rows: DataFrame, notes: Mapping[str, str] | None = None
+    ) -> None:
+        """Drop the stored rows of `days`, add `rows` and record the `notes`, in one step."""
+        self._replace(days, rows, None, notes)
+
+
+def hash_buckets(key: Sequence[str], count: int) -> str:
+    """A rule for `BucketedTable` that deals keys evenly to `count` buckets."""
+    return f"pmod(xxhash64({', '.join(key)}), {count})"
+
+
+class BucketedTable(_PartitionedTable):
+    """A table partitioned by `rule`, a SQL expression that turns a non-null `key` into an integer.
+
+    Looking keys up or replacing their rows reads only their buckets. The rule cannot change.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: list[str], fold_every: int = 8
-    ):
-        super().__init__(spark, path, schema)
-        self.key = key
-        self._fold_every = fold_every
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], rule: str):
+        super().__init__(spark, path, schema, "bucket", rule)
+        self.key = list(key)
+        if (stored_rule := self.notes().get("rule", rule)) != rule:
+            raise ValueError(f"{path} is bucketed by {stored_rule}, not by {rule}")
 
-    def read(self) -> DataFrame:
-        rows = self._latest_changes(self._latest().folders)
-        return rows.where("NOT is_deleted").drop("is_deleted")
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in `keys`."""
+        return self._compared(self._buckets_of(keys), keys, "left_semi")
 
-    def merge(
-        self, rows: DataFrame, deleted_keys: DataFrame | None = None, batch: Batch | None = None
+    def upsert(
+        self, rows: DataFrame, keys: DataFrame | None = None, batch: Batch | None = None
     ) -> None:
-        """Make `rows` the rows of their keys, and drop the other keys among `deleted_keys`."""
-        base = self._latest()
-        if base.holds(batch):
+        """Put `rows` in place of all stored rows of `keys`, by default of their own keys."""
+        if self.holds(batch):
             return
-        changes = conform(rows, self.schema).withColumn("is_deleted", F.lit(False))
-        if deleted_keys is not None:
-            deletions = deleted_keys.select(*self.key, F.lit(True).alias("is_deleted"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        folders = [*base.folders, self._write(base, changes)]
-
-        due, merges = 1, base.version + 1
-        while merges % self._fold_every == 0:
-            due, merges = due + self._fold_every - 1, merges // self._fold_every
-        if due > 1:
-            folders[-due:] = [self._write(base, self._latest_changes(folders[-due:]))]
-        self._publish(base, folders, batch)
-
-    def _latest_changes(self, folders: list[str]) -> DataFrame:
-        rows = self._scan(folders, f"{self.schema}, is_deleted boolean")
-        if len(folders) > 1:
-            latest = F.max("write").over(Window.partitionBy(*self.key))
-            rows = rows.withColumn("latest_write", latest).where("write = latest_write")
-        return rows.drop("write", "latest_write")
+        if keys is None:
+            keys = rows = materialize(rows) if self.exists() else rows
+        buckets = self._buckets_of(keys)
+        survivors = self._compared(buckets, keys, "left_anti")
+        self._replace(buckets, rows, batch, {"rule": self._expression}, survivors)
+
+    def _buckets_of(self, keys: DataFrame) -> list[int]:
+        buckets = keys.selectExpr(f"{self._expression} AS bucket")
+        return distinct_values(buckets, "bucket") if self.exists() else []
+
+    def _compared(self, buckets: list[int], keys: DataFrame, how: str) -> DataFrame:
+        stored, wanted = self.read(buckets), keys.select(*self.key)
+        return lookup(stored, wanted, self.key, spread_by=self.key, how=how) if buckets else stored

@@ -6,10 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from saleday.operators.joins import needed_by
 from saleday.sources.folders import Folder
 from saleday.sources.scratch import materialize, scratch_scope
-from saleday.sources.stored import Batch, KeyedTable
+from saleday.sources.stored import Batch, BucketedTable
 from saleday.sources.tables import Tables
 
 
@@ -72,7 +71,7 @@ class StreamJob(ABC):
 
 
 def accumulate(
-    table: KeyedTable,
+    table: BucketedTable,
     subtotals: DataFrame,
     group: Sequence[str],
     aggregates: Sequence[Column],
@@ -81,8 +80,6 @@ def accumulate(
     """Combine a batch's subtotals with the stored ones of the same keys, and upsert those keys."""
     if table.holds(batch):
         return
-    if table.exists():
-        subtotals = materialize(subtotals)
-        stored = needed_by(table.read(), subtotals, table.key)
-        subtotals = stored.select(subtotals.columns).union(subtotals)
-    table.merge(subtotals.groupBy(*group).agg(*aggregates), batch=batch)
+    subtotals = materialize(subtotals)
+    both = table.rows_of(subtotals).select(subtotals.columns).union(subtotals)
+    table.upsert(both.groupBy(*group).agg(*aggregates), subtotals, batch)

@@ -12,7 +12,7 @@ from saleday.plans.warehouse.current_lines import current_lines
 from saleday.sources.schemas import DELIVERY_SCHEMA, ORDER_LINE
 from saleday.sources.scratch import materialize
 from saleday.sources.small import distinct_values
-from saleday.sources.stored import Batch, DatedTable, KeyedTable, PlainTable
+from saleday.sources.stored import Batch, BucketedTable, DatedTable
 from saleday.sources.tables import Tables
 from saleday.streaming.job import StreamJob
 
@@ -68,21 +68,22 @@ class IncompleteOrders(StreamJob):
     LINE_SCHEMA = "order_id bigint, line_no int, order_fraction double, arrived_at timestamp_ntz"
     TOLERANCE = 1e-6
 
-    def __init__(self, tables: Tables, out_dir: str):
+    # Order ids rise with time, so runs of ids keep a batch within a few buckets.
+    IDS_PER_RUN = 2**22
+
+    def __init__(self, tables: Tables, out_dir: str, buckets: int = 1024):
         super().__init__(tables, out_dir)
-        self._lines = KeyedTable(self.spark, f"{out_dir}/lines", self.LINE_SCHEMA, ORDER_LINE)
-        self._incomplete = KeyedTable(self.spark, f"{out_dir}/orders", self.SCHEMA, ["order_id"])
+        layout = ["order_id"], f"pmod(order_id DIV {self.IDS_PER_RUN}, {buckets})"
+        self._lines = BucketedTable(self.spark, f"{out_dir}/lines", self.LINE_SCHEMA, *layout)
+        self._incomplete = BucketedTable(self.spark, f"{out_dir}/orders", self.SCHEMA, *layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*ORDER_LINE, "order_fraction", "arrived_at")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        lines = rows.withColumn("is_new", F.lit(True))
-        if self._lines.exists():
-            earlier = _of_same_orders(self._lines.read(), rows)
-            lines = earlier.unionByName(lines, allowMissingColumns=True)
-        lines = materialize(current_lines(lines))
-        self._lines.merge(lines.where("is_new"), batch=batch)
+        touched = materialize(rows.select("order_id").distinct())
+        lines = materialize(current_lines(self._lines.rows_of(touched).unionByName(rows)))
+        self._lines.upsert(lines, touched, batch)
 
         orders = lines.groupBy("order_id").agg(
             F.count("*").alias("lines"),
@@ -91,8 +92,7 @@ class IncompleteOrders(StreamJob):
             F.max("arrived_at").alias("last_arrival"),
         )
         incomplete = orders.where(F.abs(F.col("fraction_sum") - 1) > self.TOLERANCE)
-        revised = self._incomplete.read().join(orders, "order_id", "left_semi")
-        self._incomplete.merge(incomplete, deleted_keys=revised, batch=batch)
+        self._incomplete.upsert(incomplete, touched, batch)
 
     def result(self) -> DataFrame:
         return self._incomplete.read()
@@ -112,7 +112,7 @@ class PenalisedShopSales(StreamJob):
         super().__init__(tables, out_dir)
         stretches = coverage(penalty_ranges(tables["shop_penalty"]), ["shop_id"], ["penalties"])
         self._stretches = materialize(stretches)
-        self._alerts = PlainTable(self.spark, f"{out_dir}/alerts", self.SCHEMA)
+        self._alerts = DatedTable(self.spark, f"{out_dir}/alerts", self.SCHEMA, "business_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = business_day().alias("business_day")

@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleday import defaults
-from saleday.functions.clock import business_seconds, timestamp_of_seconds
+from saleday.functions.clock import SECONDS_PER_DAY, business_seconds, timestamp_of_seconds
 from saleday.functions.measures import lines_and_value, summed_lines_and_value, total
 from saleday.functions.orders import is_flash_sale
 from saleday.operators.intervals import merge_intervals
-from saleday.operators.joins import lookup, needed_by
+from saleday.operators.joins import lookup
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.catalogue import variant_categories
 from saleday.plans.report.figures import DAY_TYPE_SUMS
@@ -20,7 +20,7 @@ from saleday.plans.report.shops import special_days
 from saleday.plans.report.tiers import shop_tiers
 from saleday.sources.schemas import ORDER_LINE, VARIANT
 from saleday.sources.scratch import materialize
-from saleday.sources.stored import Batch, KeyedTable
+from saleday.sources.stored import Batch, BucketedTable, hash_buckets
 from saleday.sources.tables import Tables
 from saleday.streaming.job import StreamJob, accumulate
 
@@ -31,13 +31,19 @@ class DayTypePerformance(StreamJob):
     The calendar and the lists stay as they were when the job was created.
     """
 
-    def __init__(self, tables: Tables, out_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE):
+    def __init__(
+        self,
+        tables: Tables,
+        out_dir: str,
+        campaign_date: date = defaults.CAMPAIGN_DATE,
+        buckets: int = defaults.VARIANT_BUCKETS,
+    ):
         super().__init__(tables, out_dir)
         self._campaign = Calendar(tables).campaign(campaign_date)
         tables.keep(exclusive_entries, special_days, shop_tiers)
         sums = ", ".join(f"{figure.name} {figure.type}" for figure in DAY_TYPE_SUMS)
-        schema = f"item_id bigint, model_id bigint, {sums}"
-        self._variants = KeyedTable(self.spark, f"{out_dir}/variants", schema, VARIANT)
+        schema, rule = f"item_id bigint, model_id bigint, {sums}", hash_buckets(VARIANT, buckets)
+        self._variants = BucketedTable(self.spark, f"{out_dir}/variants", schema, VARIANT, rule)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         unused = ["item_price_pp", "rebate_amt", "gmv", "arrived_at"]
@@ -63,8 +69,8 @@ class CategorySlidingSales(StreamJob):
     def __init__(self, tables: Tables, out_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY):
         super().__init__(tables, out_dir)
         self._categories = materialize(variant_categories(tables, catalogue_day))
-        key = ["window_start"]
-        self._windows = KeyedTable(self.spark, f"{out_dir}/windows", self.SCHEMA, key)
+        key, by_day = ["window_start"], "unix_date(date(window_start))"
+        self._windows = BucketedTable(self.spark, f"{out_dir}/windows", self.SCHEMA, key, by_day)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
@@ -94,6 +100,7 @@ class CategorySlidingSales(StreamJob):
 class FlashBursts(StreamJob):
     """Groups each item's flash-sale lines into bursts, which a pause of over 30 minutes ends.
 
+    Bursts are stored by week and end with it, so a batch meets only the weeks that it touches.
     A late line can bridge two stored bursts; they are then replaced by one.
     """
 
@@ -101,11 +108,12 @@ class FlashBursts(StreamJob):
         item_id bigint, first_timestamp bigint, last_timestamp bigint, lines bigint,
         quantity bigint, gmv_usd decimal(28,4)"""
     MAX_PAUSE_SECONDS = 1800
+    WEEK_SECONDS = 7 * SECONDS_PER_DAY
 
     def __init__(self, tables: Tables, out_dir: str):
         super().__init__(tables, out_dir)
-        key = ["item_id", "first_timestamp"]
-        self._bursts = KeyedTable(self.spark, f"{out_dir}/bursts", self.SCHEMA, key)
+        schema, key = f"{self.SCHEMA}, week bigint", ["item_id", "week"]
+        self._bursts = BucketedTable(self.spark, f"{out_dir}/bursts", schema, key, "week")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_flash_sale()).select(
@@ -115,31 +123,31 @@ class FlashBursts(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # The lines of one slot as long as the pause share a burst, so even the best seller
         # comes down to 48 rows a day.
-        slot = F.floor(F.col("create_timestamp") / self.MAX_PAUSE_SECONDS).alias("slot")
+        second = F.col("create_timestamp")
+        slot = F.floor(second / self.MAX_PAUSE_SECONDS).alias("slot")
         slots = materialize(
-            rows.groupBy("item_id", slot).agg(
-                F.min("create_timestamp").alias("first_timestamp"),
-                F.max("create_timestamp").alias("last_timestamp"),
+            rows.groupBy("item_id", self._week(second).alias("week"), slot).agg(
+                F.min(second).alias("first_timestamp"),
+                F.max(second).alias("last_timestamp"),
                 total("item_amount").alias("quantity"),
                 *lines_and_value(),
             )
         )
-        stored = needed_by(self._bursts.read(), slots, ["item_id"])
-        bursts = merge_intervals(
-            stored.unionByName(slots, allowMissingColumns=True),
-            ["item_id"],
-            "first_timestamp",
-            "last_timestamp",
-            self.MAX_PAUSE_SECONDS,
-            [
-                *summed_lines_and_value(),
-                total("quantity").alias("quantity"),
-                F.count("slot").alias("new_slots"),
-            ],
-        )
-        bursts = materialize(bursts)
-        absorbed = stored.join(bursts, self._bursts.key, "left_anti")
-        self._bursts.merge(bursts.where("new_slots > 0"), absorbed, batch)
+        both = self._bursts.rows_of(slots).unionByName(slots.drop("slot"))
+        self._bursts.upsert(self._merged(both, self._bursts.key), slots, batch)
 
     def result(self) -> DataFrame:
-        return self._bursts.read()
+        """The bursts. Only those at the very start or end of a week need joining up."""
+        bursts, pause = self._bursts.read(), self.MAX_PAUSE_SECONDS
+        first, last = F.col("first_timestamp"), F.col("last_timestamp")
+        is_inside = self._week(first - pause) == self._week(last + pause)
+        joined = self._merged(bursts.where(~is_inside), ["item_id"])
+        return bursts.where(is_inside).drop("week").unionByName(joined)
+
+    def _week(self, second: Column) -> Column:
+        return F.floor(second / self.WEEK_SECONDS)
+
+    def _merged(self, bursts: DataFrame, key: list[str]) -> DataFrame:
+        sums = [*summed_lines_and_value(), total("quantity").alias("quantity")]
+        ends = ["first_timestamp", "last_timestamp"]
+        return merge_intervals(bursts, key, *ends, self.MAX_PAUSE_SECONDS, sums)

@@ -1,65 +1,59 @@
-"""The current state of each variant, from streaming aggregations in Spark's state store."""
+"""The current state of each variant."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleday import defaults
 from saleday.functions.catalogue import offer_price
 from saleday.functions.measures import ratio
 from saleday.functions.orders import is_retail, net_price
 from saleday.sources.schemas import VARIANT
-from saleday.sources.stored import Batch, KeyedTable
+from saleday.sources.scratch import materialize
+from saleday.sources.stored import Batch, BucketedTable, hash_buckets
 from saleday.sources.tables import Tables
 from saleday.streaming.job import StreamJob, accumulate
 
 
+def _variant_table(tables: Tables, path: str, schema: str, buckets: int) -> BucketedTable:
+    return BucketedTable(tables.spark, path, schema, VARIANT, hash_buckets(VARIANT, buckets))
+
+
 class LowestOffer(StreamJob):
-    """Each variant's lowest net retail price, since when, and its distinct prices."""
+    """Each variant's lowest net retail price, since when, and its distinct prices.
+
+    Every distinct price is stored, and the figures of a batch's variants follow from those.
+    """
 
     SCHEMA = """
         item_id bigint, model_id bigint, lowest_price decimal(19,4), lowest_since bigint,
-        distinct_prices bigint, avg_price double, price_sum decimal(38,4)"""
+        distinct_prices bigint, avg_price double"""
+    PRICE_SCHEMA = "item_id bigint, model_id bigint, price decimal(19,4), since bigint"
 
-    is_stateful = True
-
-    def __init__(self, tables: Tables, out_dir: str):
+    def __init__(self, tables: Tables, out_dir: str, buckets: int = defaults.VARIANT_BUCKETS):
         super().__init__(tables, out_dir)
-        self._variants = KeyedTable(self.spark, f"{out_dir}/variants", self.SCHEMA, VARIANT)
+        self._prices = _variant_table(tables, f"{out_dir}/prices", self.PRICE_SCHEMA, buckets)
+        self._variants = _variant_table(tables, f"{out_dir}/variants", self.SCHEMA, buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # In a stream, current_timestamp is the batch's own time and stays so on a replay. A
-        # price is therefore new exactly while all its lines carry the same one.
-        lines = stream.where(is_retail()).withColumns(
-            {"price": net_price(), "batch_time": F.current_timestamp()}
-        )
-        return (
-            lines.where("price IS NOT NULL")
-            .groupBy(*VARIANT, "price")
-            .agg(
-                F.min("create_timestamp").alias("since"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-        )
+        since = F.col("create_timestamp").alias("since")
+        offers = stream.where(is_retail()).select(*VARIANT, net_price().alias("price"), since)
+        return offers.where("price IS NOT NULL")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        prices = rows.selectExpr(
-            *VARIANT,
-            "price AS lowest_price",
-            "since AS lowest_since",
-            "if(is_new, 1, 0) AS distinct_prices",
-            "if(is_new, price, 0) AS price_sum",
+        price_point, since = [*VARIANT, "price"], F.min("since").alias("since")
+        seen = materialize(rows.groupBy(*price_point).agg(since))
+        accumulate(self._prices, seen, price_point, [since], batch)
+        figures = self._prices.rows_of(seen).groupBy(*VARIANT)
+        figures = figures.agg(
+            F.min("price").alias("lowest_price"),
+            F.min_by("since", "price").alias("lowest_since"),
+            F.count("*").alias("distinct_prices"),
+            ratio(F.sum("price"), F.count("*")).alias("avg_price"),
         )
-        lowest = F.min(F.struct("lowest_price", "lowest_since"))
-        figures = [
-            lowest["lowest_price"].alias("lowest_price"),
-            lowest["lowest_since"].alias("lowest_since"),
-            F.sum("distinct_prices").alias("distinct_prices"),
-            F.sum("price_sum").alias("price_sum"),
-            ratio(F.sum("price_sum"), F.sum("distinct_prices")).alias("avg_price"),
-        ]
-        accumulate(self._variants, prices, VARIANT, figures, batch)
+        self._variants.upsert(figures, seen, batch)
 
     def result(self) -> DataFrame:
-        return self._variants.read().drop("price_sum")
+        return self._variants.read()
 
 
 class CatalogueState(StreamJob):
@@ -75,9 +69,9 @@ class CatalogueState(StreamJob):
     source_table = "model_dim"
     is_stateful = True
 
-    def __init__(self, tables: Tables, out_dir: str):
+    def __init__(self, tables: Tables, out_dir: str, buckets: int = defaults.VARIANT_BUCKETS):
         super().__init__(tables, out_dir)
-        self._variants = KeyedTable(self.spark, f"{out_dir}/variants", self.SCHEMA, VARIANT)
+        self._variants = _variant_table(tables, f"{out_dir}/variants", self.SCHEMA, buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         price = offer_price().alias("current_offer_price")
@@ -89,7 +83,7 @@ class CatalogueState(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._variants.merge(rows.select("*", "state.*"), batch=batch)
+        self._variants.upsert(rows.select("*", "state.*"), batch=batch)
 
     def result(self) -> DataFrame:
         return self._variants.read()

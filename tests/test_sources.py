@@ -8,11 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from saleday.operators.components import connected_components
+from saleday.sources import stored
 from saleday.sources.files import read_csv, write_csv
 from saleday.sources.scratch import materialize, scratch_scope, shared_root
 from saleday.sources.sizes import estimated_bytes, fits_broadcast
 from saleday.sources.small import collect_small, small_frame
-from saleday.sources.stored import Batch, DatedTable, KeyedTable, PlainTable
+from saleday.sources.stored import Batch, BucketedTable, DatedTable, PlainTable
 from saleday.sources.tables import SchemaMismatchError, Tables
 from tests.comparison import assert_same_rows
 from tests.marketplace import AWKWARD_NAMES, LOADED, LOADED_JUST_BEFORE
@@ -33,6 +35,16 @@ def test_a_wrong_schema_is_named(spark, tmp_path):
         Tables(spark, str(tmp_path)).verify("shop_penalty")
 
 
+def test_a_table_is_verified_on_first_use_and_narrow_types_are_widened(spark, tmp_path):
+    narrow = {"order_id": pa.array([1], pa.int32()), "note": ["extra"]}
+    pq.write_table(pa.table(narrow), tmp_path / "order_buyer.parquet")
+    with pytest.raises(SchemaMismatchError, match="^order_buyer.buyer_id is missing"):
+        Tables(spark, str(tmp_path))["order_buyer"]
+    pq.write_table(pa.table(narrow | {"buyer_id": [2]}), tmp_path / "order_buyer.parquet")
+    buyers = Tables(spark, str(tmp_path))["order_buyer"]
+    assert (dict(buyers.dtypes)["order_id"], buyers.collect()) == ("bigint", [(1, 2)])
+
+
 def test_control_data_that_outgrows_its_bound_is_refused(spark):
     assert len(collect_small(spark.range(3), limit=3)) == 3
     with pytest.raises(ValueError, match="at most 3"):
@@ -63,8 +75,17 @@ def test_scratch_tables_lie_in_the_configured_folder_and_go_with_their_scope(spa
     assert lasting.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_loop_leaves_only_its_result_in_scratch_space(spark, no_broadcast):
+    root = Path(shared_root(spark).removeprefix("file:"))
+    before = set(root.glob("scratch-*"))
+    labels = connected_components(spark.range(12).selectExpr("id AS a", "id + 1 AS b"))
+    assert labels.count() == 13
+    assert len(set(root.glob("scratch-*")) - before) == 1
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -95,21 +116,50 @@ def test_replacing_days_leaves_the_other_days_files_alone(spark, tmp_path):
     assert before.count() == 3
 
 
-def test_merges_replace_and_delete_whole_keys_through_every_fold(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "k int, v string", ["k"], fold_every=2)
-    merges = [
-        ([(1, "a"), (1, "a"), (2, "b"), (None, "n")], []),
+def test_upserts_replace_and_delete_whole_keys(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "k int, v string", ["k"], "k % 2")
+    upserts = [
+        ([(1, "a"), (1, "a"), (2, "b"), (-1, "n")], []),
         ([(1, "c"), (3, "d")], []),
         ([], [2, 9]),
         ([(3, "e"), (3, "f")], [3]),
-        ([(None, "m")], [1]),
+        ([(-1, "m")], [1]),
         ([(2, "back")], []),
     ]
     expected = []
-    for rows, deleted in merges:
-        keys = small_frame(spark, [(key,) for key in deleted], "k int")
-        table.merge(small_frame(spark, rows, table.schema), keys)
-        touched = {*deleted, *[key for key, _ in rows]}
+    for rows, deleted in upserts:
+        touched = [*deleted, *[key for key, _ in rows]]
+        keys = small_frame(spark, [(key,) for key in touched], "k int")
+        table.upsert(small_frame(spark, rows, table.schema), keys if deleted else None)
         expected = [row for row in expected if row[0] not in touched] + rows
         assert_same_rows(table.read(), expected)
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    with pytest.raises(ValueError, match="bucketed by k % 2"):
+        BucketedTable(spark, str(tmp_path), table.schema, ["k"], "k % 3")
+
+
+def test_a_small_upsert_reads_and_writes_only_its_bucket(spark, tmp_path, capsys):
+    table = BucketedTable(spark, str(tmp_path), "id bigint, v int", ["id"], "id % 8")
+    table.upsert(spark.range(80).selectExpr("id", "0 AS v"))
+    others = set(table.read().inputFiles()) - set(table.read([3]).inputFiles())
+    # The other buckets are corrupted on purpose, so that reading one would fail.
+    for file in others:
+        Path(file.removeprefix("file:")).write_text("not Parquet")
+
+    change = small_frame(spark, [(11, 1)], table.schema)
+    table.upsert(change)
+    assert table.rows_of(change).collect() == [(11, 1)]
+    assert table.read([3]).count() == 10
+    assert len(others) == 7 and others < set(table.read().inputFiles())
+    table.read().explain()
+    assert not {"Window", "Exchange"} & set(capsys.readouterr().out.split())
+
+
+def test_appends_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
+    schema, rows = "day date, x int", [(MONDAY, x) for x in range(5)]
+    plain = PlainTable(spark, f"{tmp_path}/plain", schema)
+    for table in (plain, DatedTable(spark, f"{tmp_path}/dated", schema, "day")):
+        for row in rows:
+            table.append(small_frame(spark, [row], schema))
+        assert_same_rows(table.read(), rows)
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == 1

@@ -77,6 +77,18 @@ def test_a_late_line_joins_two_bursts(run):
     )
 
 
+def test_a_burst_runs_on_across_stored_weeks(run):
+    border = 2858 * FlashBursts.WEEK_SECONDS
+    first, second = (
+        [line(create_timestamp=border + offset, flash_sale_type_id=1) for offset in offsets]
+        for offsets in ([-3600, 0, 1801], [-1800, -5401])
+    )
+    bursts = run(FlashBursts, [first, second]).selectExpr(
+        f"first_timestamp - {border}", f"last_timestamp - {border}", "lines"
+    )
+    assert_same_rows(bursts, [(-5401, -5401, 1), (-3600, 0, 3), (1801, 1801, 1)])
+
+
 def test_a_price_seen_in_several_batches_counts_once(run):
     batches = [
         [line(MIDMONTH, item_price_pp=80), line(item_price_pp=100)],
