@@ -1,10 +1,12 @@
-"""Business time: an epoch column less one hour, read in UTC.
+"""Business time: an epoch column less one hour, read in UTC, unless a `BusinessClock` differs.
 
-Everything here is arithmetic on epoch seconds, so the session's time zone plays no part.
+The session's time zone plays no part in anything here.
 """
 
 from collections.abc import Collection
-from datetime import date, datetime
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, time, timedelta
+from zoneinfo import ZoneInfo, available_timezones
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,10 +30,10 @@ def timestamp_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
-def is_one_of(column: Column | str, days: Collection[date]) -> Column:
-    """Whether a date column holds one of `days`."""
+def is_one_of(column: Column | str, days: Collection[date | None]) -> Column:
+    """Whether a date column holds one of `days`; None is no day."""
     column = F.col(column) if isinstance(column, str) else column
-    return column.isin([date_literal(day) for day in sorted(set(days))])
+    return column.isin([date_literal(day) for day in sorted(set(days) - {None})])
 
 
 def business_seconds(epoch: str = "create_timestamp") -> Column:
@@ -41,7 +43,7 @@ def business_seconds(epoch: str = "create_timestamp") -> Column:
 
 def business_day(epoch: str = "create_timestamp") -> Column:
     """The business day of an epoch column."""
-    return F.date_from_unix_date(F.floor(business_seconds(epoch) / SECONDS_PER_DAY).cast("int"))
+    return BusinessClock().day(epoch)
 
 
 def business_hour(epoch: str = "create_timestamp") -> Column:
@@ -81,10 +83,56 @@ def placed_between(first: date, last: date) -> Column:
 
 def placed_on(days: Collection[date]) -> Column:
     """Whether an order's business day is one of `days`, as one pushable range per run of days."""
+    return any_of([placed_between(first, last) for first, last in day_runs(days)])
+
+
+def day_runs(days: Collection[date]) -> list[list[date]]:
+    """The first and last day of each run of consecutive days."""
     runs: list[list[date]] = []
     for day in sorted(days):
         if runs and (day - runs[-1][1]).days <= 1:
             runs[-1][1] = day
         else:
             runs.append([day, day])
-    return any_of([placed_between(first, last) for first, last in runs])
+    return runs
+
+
+def day_before(day: date, lag: timedelta) -> date | None:
+    """The day that lies `lag` earlier, or None if the calendar does not reach back so far."""
+    return day - lag if day - date.min >= lag else None
+
+
+@dataclass(frozen=True)
+class BusinessClock:
+    """A marketplace's days: the dates, in an IANA time `zone`, of epoch times less a shift."""
+
+    zone: str = "UTC"
+    shift_seconds: int = BUSINESS_OFFSET_SECONDS
+
+    def __post_init__(self):
+        if self.zone != "UTC" and self.zone not in available_timezones():
+            raise ValueError(f"unknown time zone: {self.zone!r}")
+
+    def day(self, epoch: str = "create_timestamp") -> Column:
+        """The day of an epoch column."""
+        seconds = F.col(epoch) - self.shift_seconds
+        if self.zone == "UTC":
+            return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+        local = F.convert_timezone(F.lit("UTC"), F.lit(self.zone), timestamp_of_seconds(seconds))
+        return local.cast("date")
+
+    def span(self, first: date, last: date) -> tuple[int, int]:
+        """The first and last epoch second of some days, daylight saving included."""
+        morrow = last + timedelta(days=last < date.max)
+        start, end = day_start(first) - self._lead(first), day_end(last) - self._lead(morrow)
+        return start, end
+
+    def wall_time(self, moment: datetime) -> datetime:
+        """What clocks in the zone show at a moment, which is in UTC unless it names its zone."""
+        aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+        return aware.astimezone(ZoneInfo(self.zone)).replace(tzinfo=None)
+
+    def _lead(self, day: date) -> int:
+        """How many seconds before the standard business day this clock's day starts."""
+        offset = ZoneInfo(self.zone).utcoffset(datetime.combine(day, time.min))
+        return int(offset.total_seconds()) + BUSINESS_OFFSET_SECONDS - self.shift_seconds

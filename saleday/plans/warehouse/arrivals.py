@@ -1,34 +1,56 @@
-"""Feeding a stored table the deliveries that arrived since it was last brought up to date."""
+"""Finding the input that a stored table has not consumed yet.
 
+Rows can turn up late and with any stamp, so no high-water mark would do. Instead the input is cut
+into slices of a day, and a table records a fingerprint of each slice in the commit that takes it
+in. A slice is due whenever its fingerprint differs from the recorded one.
+"""
+
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleday.functions.clock import timestamp_literal
-from saleday.sources.stored import Batch, DatedTable
+from saleday.functions.clock import day_runs, timestamp_literal
+from saleday.functions.logic import any_of, flag
+from saleday.sources.schemas import ORDER_LINE
+from saleday.sources.small import collect_small
+from saleday.sources.stored import DatedTable
+
+
+def fingerprints(
+    rows: DataFrame, slices: Sequence[Column | str], content: Sequence[str]
+) -> dict[tuple, str]:
+    """Per slice, a text that changes with the multiset of its rows' `content`."""
+    # Spark's hashes skip nulls, so a value could move to a neighbouring column unnoticed.
+    row_hash = F.shiftright(F.xxhash64(*content, *map(F.isnull, content)), 16).cast("decimal(18)")
+    sums = rows.groupBy(*slices).agg(F.count("*"), F.sum(row_hash))
+    return {row[:-2]: f"{row[-2]}:{row[-1]}" for row in collect_small(sums)}
 
-_SOURCE = "arrived-before"
-_TICK = timedelta(microseconds=1)
+
+def arrival_period(cuts: Sequence[datetime]) -> Column:
+    """How many of the `cuts` had passed when a row arrived."""
+    return sum((flag(F.col("arrived_at") >= timestamp_literal(cut)) for cut in cuts), F.lit(0))
 
 
 def arrival_batches(
     deliveries: DataFrame, cuts: Sequence[datetime], table: DatedTable
-) -> Iterator[tuple[Batch, DataFrame]]:
-    """The deliveries that the table lacks, split by arrived_at at the `cuts`.
+) -> Iterator[tuple[dict[str, str], DataFrame]]:
+    """The deliveries of the due arrival days, split at the `cuts`, with the notes to commit.
 
-    A batch's number is the moment at which it ends. Committing a batch therefore also records
-    how far the table has got, and the next run starts there, whatever its cuts. That relies on
-    rows added between two runs having a later arrived_at than all rows before them.
+    A day comes whole even if only one of its rows is new, so consuming it must be idempotent.
     """
-    (newest,) = deliveries.agg(F.max("arrived_at")).first()
-    if newest is None:
-        return
-    start = datetime.min + (table.last_batch_number(_SOURCE) or 0) * _TICK
-    arrival = F.col("arrived_at")
-    for end in sorted({*[cut for cut in cuts if cut <= newest], newest + _TICK}):
-        if end > start:
-            is_inside = (arrival >= timestamp_literal(start)) & (arrival < timestamp_literal(end))
-            yield Batch(_SOURCE, (end - datetime.min) // _TICK), deliveries.where(is_inside)
-            start = end
+    arrival, period = F.col("arrived_at"), arrival_period(cuts)
+    slices = [period.alias("period"), arrival.cast("date")]
+    consumed, due = table.notes(), defaultdict(dict)
+    found = fingerprints(deliveries, slices, [*ORDER_LINE, "arrived_at"])
+    for (number, day), mark in found.items():
+        if consumed.get(f"{day}/{number}") != mark:
+            due[number][day] = mark
+
+    for number, marks in sorted(due.items()):
+        spans = [map(datetime.combine, run, (time.min, time.max)) for run in day_runs(marks)]
+        is_due = any_of([arrival.between(*map(timestamp_literal, span)) for span in spans])
+        notes = {f"{day}/{number}": mark for day, mark in marks.items()}
+        yield notes, deliveries.where(is_due & (period == number))

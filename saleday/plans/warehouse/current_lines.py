@@ -1,18 +1,18 @@
 """One current row per order line, although lines are sent again and corrected."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleday.functions.clock import business_day
+from saleday.functions.clock import business_day, timestamp_literal
 from saleday.operators.snapshots import latest_per_key
 from saleday.plans.warehouse.arrivals import arrival_batches
 from saleday.sources.schemas import ORDER_LINE, SCHEMAS, VARIANT
 from saleday.sources.scratch import job_folder, materialize
 from saleday.sources.small import distinct_values
-from saleday.sources.stored import Batch, DatedTable
+from saleday.sources.stored import DatedTable
 from saleday.sources.tables import Tables
 
 # Batches are cut on the morning after each D-day, the heaviest day of its month.
@@ -24,22 +24,40 @@ def current_lines(deliveries: DataFrame) -> DataFrame:
     return latest_per_key(deliveries, ORDER_LINE, "arrived_at")
 
 
+def current_lines_where(deliveries: DataFrame, condition: Column) -> DataFrame:
+    """The `current_lines` that meet a condition, which is never null and reaches the scan.
+
+    A correction can move a line out of the condition. So the other deliveries are searched for
+    later ones, but only by their keys and within the range of the wanted orders.
+    """
+    wanted, order_id, arrival = deliveries.where(condition), F.col("order_id"), F.col("arrived_at")
+    lowest, highest, earliest = wanted.agg(F.min(order_id), F.max(order_id), F.min(arrival)).first()
+    may_correct = order_id.between(lowest, highest) & (arrival > timestamp_literal(earliest))
+    others = deliveries.where(~condition & may_correct).groupBy(*ORDER_LINE)
+    return (
+        current_lines(wanted)
+        .join(others.agg(F.max(arrival).alias("moved_at")), ORDER_LINE, "left")
+        .where("moved_at IS NULL OR moved_at < arrived_at")
+        .drop("moved_at")
+    )
+
+
 def current_lines_table(spark: SparkSession, path: str) -> DatedTable:
     schema = f"{SCHEMAS['order_item_fact']}, business_day date"
     return DatedTable(spark, path, schema, "business_day")
 
 
-def merge_deliveries(table: DatedTable, deliveries: DataFrame, batch: Batch | None = None) -> None:
+def merge_deliveries(
+    table: DatedTable, deliveries: DataFrame, notes: Mapping[str, str] | None = None
+) -> None:
     """Insert new lines, and replace known ones by deliveries that arrived later.
 
     New lines are appended. Of the stored table, only the key columns are searched, and only
-    the days that hold a replaced line are rewritten.
+    the days that hold a replaced line are rewritten. Batches may come in any order, and again.
     """
-    if table.holds(batch):
-        return
     latest = current_lines(deliveries).withColumn("business_day", business_day())
     if not table.exists():
-        table.append(latest, batch)
+        table.replace_days([], latest, notes)
         return
 
     # Order ids rise with time, so this range lets the scan skip most of a long history.
@@ -54,7 +72,7 @@ def merge_deliveries(table: DatedTable, deliveries: DataFrame, batch: Batch | No
     stale_days = distinct_values(known.where("is_replaced"), "business_day")
     kept = table.read(stale_days).join(known.where("is_replaced"), ORDER_LINE, "left_anti")
     added = latest.join(known.where("NOT is_replaced"), ORDER_LINE, "left_anti")
-    table.replace_days(stale_days, kept.unionByName(added), batch)
+    table.replace_days(stale_days, kept.unionByName(added), notes)
 
 
 def order_lines_upsert(
@@ -66,8 +84,8 @@ def order_lines_upsert(
     """Merge all deliveries into a stored table, batch by batch, and return each line's latest."""
     table = current_lines_table(spark, job_folder(spark, "current-order-lines", out_dir))
     orders = Tables(spark, data_dir)["order_item_fact"]
-    for batch, deliveries in arrival_batches(orders, cuts, table):
-        merge_deliveries(table, deliveries, batch)
+    for notes, deliveries in arrival_batches(orders, cuts, table):
+        merge_deliveries(table, deliveries, notes)
     return table.read().select(
         *ORDER_LINE,
         "shop_id",

@@ -1,18 +1,17 @@
-"""Daily sales per variant, kept up to date without reading old order lines again."""
+"""Daily sales per variant, kept up to date by summing only the days that changed."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleday.functions.clock import business_day
-from saleday.functions.measures import lines_and_value, summed_lines_and_value, total
-from saleday.plans.warehouse.arrivals import arrival_batches
+from saleday.functions.clock import business_day, placed_on
+from saleday.functions.measures import lines_and_value, total
+from saleday.plans.warehouse.arrivals import arrival_period, fingerprints
 from saleday.sources.schemas import VARIANT
-from saleday.sources.scratch import job_folder, materialize
-from saleday.sources.small import distinct_values
-from saleday.sources.stored import Batch, DatedTable
+from saleday.sources.scratch import job_folder
+from saleday.sources.stored import DatedTable
 from saleday.sources.tables import Tables
 
 DAILY_SALES_SCHEMA = """
@@ -22,42 +21,20 @@ DAILY_SALES_SCHEMA = """
 # The nightly run after the October D-day, when many of that day's lines were still on their way.
 FIRST_BUILD = datetime(2024, 10, 11, 2, 0)
 
+_SUMMED = [*VARIANT, "order_fraction", "item_amount", "gmv_usd"]
+
 
 def daily_sales_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, DAILY_SALES_SCHEMA, "business_day")
 
 
-def add_to_daily_sales(table: DatedTable, lines: DataFrame, batch: Batch) -> None:
-    """Add order lines to the summary, rewriting only their days. A replayed batch is ignored.
-
-    A figure that was already stored and now changes is marked is_restated.
-    """
-    if table.holds(batch):
-        return
-    added = lines.groupBy(business_day().alias("business_day"), *VARIANT).agg(
+def _daily_sales(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(business_day().alias("business_day"), *VARIANT).agg(
         *lines_and_value(),
         total("order_fraction").alias("orders"),
         total("item_amount").alias("quantity"),
-        F.lit(False).alias("is_restated"),
-    )
-    if not table.exists():
-        table.append(added, batch)
-        return
-
-    added = materialize(added)
-    days = distinct_values(added, "business_day")
-    merged = (
-        table.read(days)
-        .unionByName(added)
-        .groupBy("business_day", *VARIANT)
-        .agg(
-            *summed_lines_and_value(),
-            F.sum("orders").alias("orders"),
-            F.sum("quantity").alias("quantity"),
-            (F.bool_or("is_restated") | (F.count("*") > 1)).alias("is_restated"),
-        )
+        (F.min("period") < F.max("period")).alias("is_restated"),
     )
-    table.replace_days(days, merged, batch)
 
 
 def variant_daily_sales_incremental(
@@ -66,8 +43,30 @@ def variant_daily_sales_incremental(
     out_dir: str | None = None,
     cuts: Sequence[datetime] = (FIRST_BUILD,),
 ) -> DataFrame:
-    """Bring the stored daily sales up to date, restating days that late order lines belong to."""
+    """Bring the stored daily sales up to date, restating days that late order lines belong to.
+
+    The summary is committed as of each of the `cuts`, and then in full. A step sums afresh the days
+    whose lines differ from those consumed, so no line is too late and none counts twice. The input
+    must hold all the lines of each day that it mentions; other stored days stay. A figure
+    is_restated if its lines arrived on both sides of a cut.
+    """
     table = daily_sales_table(spark, job_folder(spark, "variant-daily-sales", out_dir))
-    for batch, lines in arrival_batches(Tables(spark, data_dir)["order_item_fact"], cuts, table):
-        add_to_daily_sales(table, lines, batch)
+    lines = Tables(spark, data_dir)["order_item_fact"].withColumn("period", arrival_period(cuts))
+    marks = fingerprints(lines, [business_day(), "period"], _SUMMED)
+    periods = range(len(cuts) + 1)
+
+    def mark(day: date, period: int) -> str:
+        return "/".join(marks.get((day, earlier), "") for earlier in range(period + 1)).rstrip("/")
+
+    for period in periods:
+        consumed = table.notes()
+        due = [
+            day
+            for day, arrived_in in marks
+            if arrived_in == period
+            if consumed.get(str(day)) not in [mark(day, later) for later in periods[period:]]
+        ]
+        if due:
+            known = lines.where(placed_on(due) & (F.col("period") <= period))
+            table.replace_days(due, _daily_sales(known), {str(d): mark(d, period) for d in due})
     return table.read()

@@ -1,19 +1,21 @@
 """Validity periods of each variant's price, rebate and status.
 
 The table is partitioned by valid_to. The periods that the next snapshot can extend are then
-exactly the newest partition, and a merge never reads or writes older history.
+exactly the newest partition, and no merge touches periods that ended before its day's eve.
 """
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleday.functions.clock import date_literal
+from saleday.operators.intervals import merge_intervals
 from saleday.operators.snapshots import snapshot_of
+from saleday.plans.warehouse.arrivals import fingerprints
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import job_folder
-from saleday.sources.small import distinct_values
 from saleday.sources.stored import DatedTable
 from saleday.sources.tables import Tables
 
@@ -39,21 +41,21 @@ def validity_periods(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merge_snapshot(history: DatedTable, catalogue: DataFrame, day: date) -> None:
-    """Extend the history by the snapshot of `day`, unless it already reaches that far."""
-    if day <= max(history.days(), default=date.min):
-        return
-    eve = day - timedelta(days=1)
+def merge_snapshot(
+    history: DatedTable, catalogue: DataFrame, day: date, notes: Mapping[str, str] | None = None
+) -> None:
+    """Make the history agree with the snapshot of `day`, be it new, late or corrected."""
+    eve, morrow = day - timedelta(days=1), day + timedelta(days=1)
+    ends = [end for end in history.days() if end >= eve]
+    stored = history.read(ends)
+    before = stored.withColumn("valid_to", date_literal(eve))
+    after = stored.withColumn("valid_from", F.greatest("valid_from", date_literal(morrow)))
     listed = snapshot_of(catalogue, day).selectExpr(
         *_STATE, "grass_date AS valid_from", "grass_date AS valid_to"
     )
-    periods = (
-        history.read([eve])
-        .unionByName(listed)
-        .groupBy(*_STATE)
-        .agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"))
-    )
-    history.replace_days([eve], periods)
+    pieces = before.union(after).where("valid_from <= valid_to").unionByName(listed)
+    periods = merge_intervals(pieces, _STATE, "valid_from", "valid_to", max_gap=1, aggregates=[])
+    history.replace_days(ends, periods, notes)
 
 
 def catalogue_price_history(
@@ -61,14 +63,19 @@ def catalogue_price_history(
 ) -> DataFrame:
     """What each variant cost, and from when to when, so that old snapshots need not be kept.
 
-    A new table is built from all but the last snapshot in one pass; later ones are merged in.
+    A new table is built from all but the last snapshot in one pass. Every snapshot that the
+    table has not consumed in its present form is then merged in.
     """
     history = price_history_table(spark, job_folder(spark, "price-history", out_dir))
     catalogue = Tables(spark, data_dir)["model_dim"]
-    days = distinct_values(catalogue, "grass_date")
+    marks = {day: mark for (day,), mark in fingerprints(catalogue, ["grass_date"], _STATE).items()}
+    days = sorted(marks)
     if not history.exists():
-        history.append(validity_periods(snapshot_of(catalogue, *days[:-1])))
+        periods = validity_periods(snapshot_of(catalogue, *days[:-1]))
+        history.replace_days([], periods, {str(day): marks[day] for day in days[:-1]})
+    consumed = history.notes()
     for day in days:
-        merge_snapshot(history, catalogue, day)
+        if consumed.get(str(day)) != marks[day]:
+            merge_snapshot(history, catalogue, day, {str(day): marks[day]})
     newest = date_literal(max(history.days(), default=None))
     return history.read().withColumn("is_current", F.col("valid_to") == newest)

@@ -3,15 +3,20 @@
 import json
 from datetime import date, datetime
 
+import pytest
+
 from saleday.definitions import definition
+from saleday.plans.warehouse.arrivals import arrival_batches
 from saleday.plans.warehouse.current_lines import (
+    BATCH_CUTS,
+    current_lines,
     current_lines_table,
     merge_deliveries,
     order_lines_upsert,
 )
 from saleday.plans.warehouse.daily_sales import daily_sales_table, variant_daily_sales_incremental
 from saleday.plans.warehouse.ingest import OrderLineLoader
-from saleday.plans.warehouse.price_history import catalogue_price_history
+from saleday.plans.warehouse.price_history import catalogue_price_history, price_history_table
 from saleday.sources.files import landing_stream
 from saleday.sources.tables import Tables
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -86,7 +91,7 @@ def test_late_lines_restate_only_their_days(spark, make_tables, tmp_path, stoppe
     files = table.read([quiet_day]).inputFiles()
 
     grown = make_tables(order_item_fact=[*lines, line(DDAY, arrived_at=datetime(2024, 10, 20))])
-    with stopped_at(2):
+    with stopped_at(1):
         variant_daily_sales_incremental(spark, grown, str(tmp_path))
     for _ in range(2):
         summary = variant_daily_sales_incremental(spark, grown, str(tmp_path))
@@ -96,9 +101,52 @@ def test_late_lines_restate_only_their_days(spark, make_tables, tmp_path, stoppe
     assert table.read([quiet_day]).inputFiles() == files
 
 
+def test_daily_sales_stopped_between_two_steps_resume(spark, awkward_dir, tmp_path, stopped_at):
+    with stopped_at(2):
+        variant_daily_sales_incremental(spark, awkward_dir, str(tmp_path))
+    resumed = variant_daily_sales_incremental(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(resumed, definition("variant_daily_sales_incremental"), awkward_dir)
+
+
 def test_price_history_is_the_same_merged_day_by_day(spark, make_tables, awkward_dir, tmp_path):
     early = [row for row in awkward_tables(seed=1)["model_dim"] if row["grass_date"].day == 25]
     catalogue_price_history(spark, make_tables(model_dim=early), str(tmp_path))
     for _ in range(2):
         history = catalogue_price_history(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(history, definition("catalogue_price_history"), awkward_dir)
+
+
+def test_batches_may_be_merged_in_reverse(spark, awkward_dir, tmp_path):
+    orders = Tables(spark, awkward_dir)["order_item_fact"]
+    table = current_lines_table(spark, str(tmp_path))
+    batches = list(arrival_batches(orders, BATCH_CUTS, table))
+    assert len(batches) == 4
+    for notes, deliveries in reversed(batches):
+        merge_deliveries(table, deliveries, notes)
+    assert_same_rows(table.read().drop("business_day"), current_lines(orders))
+    assert list(arrival_batches(orders, BATCH_CUTS, table)) == []
+
+
+@pytest.mark.parametrize("job", [order_lines_upsert, variant_daily_sales_incremental])
+def test_rows_added_with_an_older_or_equal_arrival_are_taken_in(spark, make_tables, tmp_path, job):
+    lines = [line("2024-08-01"), line(DDAY, arrived_at=datetime(2024, 10, 20)), line(MIDMONTH)]
+    first = job(spark, make_tables(order_item_fact=lines), str(tmp_path))
+    quiet_files = {file for file in first.inputFiles() if "=2024-08-01" in file}
+
+    grown = make_tables(order_item_fact=[*lines, line(DDAY), line(MIDMONTH), lines[-1]])
+    second = job(spark, grown, str(tmp_path))
+    assert_matches_sql(second, definition(job.__name__), grown)
+    assert quiet_files and quiet_files < set(second.inputFiles())
+
+
+def test_late_and_corrected_snapshots_need_no_other_days(spark, make_tables, awkward_dir, tmp_path):
+    rows = awkward_tables(seed=1)["model_dim"]
+    delayed = [row for row in rows if row["grass_date"].day in (29, 30)]
+    wrong = [row | {"model_price": 1} for row in delayed if row["grass_date"].day == 30]
+    early = [*[row for row in rows if row not in delayed], *wrong]
+    catalogue_price_history(spark, make_tables(model_dim=early), str(tmp_path))
+    old_files = price_history_table(spark, str(tmp_path)).read([date(2024, 10, 26)]).inputFiles()
+
+    history = catalogue_price_history(spark, make_tables(model_dim=delayed), str(tmp_path))
+    assert_matches_sql(history, definition("catalogue_price_history"), awkward_dir)
+    assert old_files and set(old_files) < set(history.inputFiles())
