@@ -22,16 +22,21 @@ _WRITERS = {
     "json": write_json,
 }
 
+# Forgetting one of these would show another user's rows, or those of another day.
+_NEVER_DEFAULTED = ("user_email", "now")
 
-def _optional_parameters(target: Callable) -> list[inspect.Parameter]:
+
+def _option_parameters(target: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(target).parameters.values()
-    return [p for p in parameters if p.default is not inspect.Parameter.empty]
+    return [p for p in parameters if p.default is not p.empty or p.kind == p.KEYWORD_ONLY]
 
 
 def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
-    for parameter in _optional_parameters(target):
+    for parameter in _option_parameters(target):
         name, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
         shared = {"default": parameter.default, "help": "default: %(default)s"}
+        if parameter.default is parameter.empty or parameter.name in _NEVER_DEFAULTED:
+            shared = {"required": True}
         if NoneType in typing.get_args(kind):
             kind = typing.get_args(kind)[0]
         if kind is ReportParams:
@@ -50,7 +55,7 @@ def _chosen_options(arguments: argparse.Namespace, target: Callable) -> dict:
             return ReportParams(**_chosen_options(arguments, ReportParams))
         return getattr(arguments, parameter.name)
 
-    return {parameter.name: value(parameter) for parameter in _optional_parameters(target)}
+    return {parameter.name: value(parameter) for parameter in _option_parameters(target)}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -61,7 +66,9 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("--data", required=True, help="folder of the input tables")
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--data", help="folder of the input tables")
+        source.add_argument("--tables", nargs="+", metavar="INPUT=NAME", help="catalog tables")
         command.add_argument("--save", help="new folder for the result; without it, show 20 rows")
         command.add_argument("--format", choices=_WRITERS, default="parquet")
         if name in STREAM_JOBS:
@@ -74,9 +81,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     options = _chosen_options(arguments, arguments.job)
+    source = arguments.data or dict(pair.split("=", 1) for pair in arguments.tables)
     if arguments.name not in STREAM_JOBS:
-        return arguments.job(spark, arguments.data, **options)
-    job = arguments.job(Tables(spark, arguments.data), arguments.out_dir, **options)
+        return arguments.job(spark, source, **options)
+    job = arguments.job(Tables(spark, source), arguments.out_dir, **options)
     stream = landing_stream(spark, job.source_table, arguments.landing, job.source_format)
     job.start(stream, arguments.every).awaitTermination()
     return job.result()

@@ -9,6 +9,9 @@ from saleday.functions.measures import MONEY
 # The values of flash_sale_type_id that mark a flash sale.
 FLASH_SALE_TYPES = (0, 1, 3, 4)
 
+# The item_promotion_id of a line without promotion, which most lines are.
+NO_PROMOTION = 0
+
 
 def is_flash_sale() -> Column:
     """Whether the line was sold in a flash sale; never null."""

@@ -27,12 +27,12 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
 
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
-    required = [p.name for p in parameters if p.default is inspect.Parameter.empty]
+    required = [p.name for p in parameters if p.default is p.empty and p.kind != p.KEYWORD_ONLY]
     return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
 def batch_jobs() -> dict[str, Callable]:
-    """Every public function in `plans` and `models` that needs just (spark, data_dir)."""
+    """Every public function in `plans` and `models` whose arguments are (spark, data_dir)."""
     jobs = {}
     for package in (plans, models):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

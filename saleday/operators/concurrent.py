@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,8 +12,9 @@ def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     """Run the actions at the same time and return their results in order.
 
     Jobs on small tables cannot fill a cluster one at a time. The threads inherit the
-    caller's job group, so cancelling it cancels them too.
+    caller's scratch scope, and its job group, so cancelling that cancels them too.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [outcome.result() for outcome in running]

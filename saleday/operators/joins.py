@@ -80,14 +80,21 @@ def mark_members(
     return marked.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
-def not_listed(rows: DataFrame, listed: DataFrame, *, spread_by: Sequence[str]) -> DataFrame:
+def not_listed(
+    rows: DataFrame, listed: DataFrame, *, spread_by: Sequence[str], usual: int | None = None
+) -> DataFrame:
     """Keep the rows whose value is certainly not in a one-column list without nulls.
 
     As with SQL's NOT IN, an unknown value passes only if the list is empty. Spark's NOT IN
-    would broadcast the list whatever its size.
+    would broadcast the list whatever its size. If the list is too large for that, the rows with
+    the `usual` value are settled by one test and stay out of the shuffle.
     """
     if listed.isEmpty():
         return rows
     (column,) = listed.columns
     known = rows.where(F.isnotnull(column))
-    return lookup(known, listed, [column], spread_by=spread_by, how="left_anti")
+    if usual is None or fits_broadcast(listed) or fits_broadcast(listed := materialize(listed)):
+        return lookup(known, listed, [column], spread_by=spread_by, how="left_anti")
+    is_usual = F.col(column) == usual
+    others = lookup(known.where(~is_usual), listed, [column], spread_by=spread_by, how="left_anti")
+    return others.unionByName(known.where(is_usual)) if listed.where(is_usual).isEmpty() else others

@@ -15,7 +15,7 @@ from saleday.plans.report.assembly import FULL_REPORT, REPORT_SCHEMA, build_repo
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.params import ReportParams
 from saleday.sources.schemas import VARIANT
-from saleday.sources.scratch import job_folder
+from saleday.sources.scratch import job_folder, scratch_scope
 from saleday.sources.stored import DatedTable
 from saleday.sources.tables import Tables
 
@@ -50,7 +50,8 @@ def backfill_reports(
     pending = [c.campaign_date for c in calendar.unambiguous() if c.campaign_date not in finished]
     for days in batched(pending, campaigns_per_pass):
         runs = [replace(params, campaign_date=day) for day in days]
-        archive.replace_days(days, build_reports(tables, calendar, runs))
+        with scratch_scope():
+            archive.replace_days(days, build_reports(tables, calendar, runs))
     return BackfillOutcome(pending, calendar.ambiguous_dates)
 
 

@@ -8,19 +8,20 @@ any point, the next run delivers exactly what is still missing.
 
 import logging
 import uuid
-from itertools import batched
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from saleday.functions.clock import date_literal, timestamp_literal
 from saleday.functions.measures import money_total
 from saleday.plans.report.assembly import REPORT_SCHEMA, build_reports
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.params import ReportParams
 from saleday.sources.files import read_csv, write_csv
 from saleday.sources.folders import Folder
-from saleday.sources.scratch import job_folder
-from saleday.sources.small import collect_small, small_frame
+from saleday.sources.scratch import job_folder, scratch_scope
+from saleday.sources.small import small_frame
 from saleday.sources.stored import PlainTable
 from saleday.sources.tables import Tables
 
@@ -31,6 +32,10 @@ RECEIPT_SCHEMA = """
     gmv_usd decimal(28,4)"""
 
 
+def _within(column: str, lowest: Column, highest: Column) -> Column:
+    return F.when(F.isnotnull(column), F.least(F.greatest(column, lowest), highest))
+
+
 def _listed(values: list | None) -> tuple:
     return tuple(sorted({value for value in values or [] if value is not None}))
 
@@ -71,13 +76,22 @@ class RequestDesk:
 
     def serve(self, requests_per_pass: int = 32) -> None:
         """Work off the queue. The requests of one pass share one scan of the order lines."""
-        queue = self._tables["report_request"].join(self.receipts.read(), "request_id", "anti")
-        waiting = sorted(collect_small(queue), key=lambda request: request.request_id)
-        for requests in batched(waiting, requests_per_pass):
+        while requests := self._next_requests(requests_per_pass):
             runs = {r.request_id: request_params(r, self._calendar) for r in requests}
-            self._deliver({i: run for i, run in runs.items() if run and not self._is_delivered(i)})
+            with scratch_scope():
+                self._deliver({i: r for i, r in runs.items() if r and not self._is_delivered(i)})
             self._write_receipts({i: "ok" if run else "rejected" for i, run in runs.items()})
 
+    def _next_requests(self, count: int) -> list[Row]:
+        """The first requests without a receipt. Times beyond Python's range move to its edge."""
+        queue = self._tables["report_request"].join(self.receipts.read(), "request_id", "anti")
+        limits = {
+            "requested_at": map(timestamp_literal, (datetime.min, datetime.max)),
+            "campaign_date": map(date_literal, (date.min, date.max)),
+        }
+        readable = queue.withColumns({name: _within(name, *ends) for name, ends in limits.items()})
+        return readable.orderBy("request_id").take(count)
+
     def delivered_reports(self, request_ids: list[int]) -> DataFrame:
         """The delivered rows of the requests, with their request_id."""
         spark, root = self._tables.spark, self._reports.path

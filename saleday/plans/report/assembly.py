@@ -27,8 +27,8 @@ from saleday.plans.report.lines import campaign_lines
 from saleday.plans.report.params import ReportParams
 from saleday.plans.report.sales import item_figures, retail_offers, roll_up, shop_sums_and_prices
 from saleday.plans.report.standing import ShopStanding
-from saleday.plans.warehouse.current_lines import current_lines
-from saleday.sources.schemas import SCHEMAS, VARIANT, conform
+from saleday.plans.warehouse.current_lines import current_lines_where
+from saleday.sources.schemas import VARIANT, conform
 from saleday.sources.scratch import materialize
 from saleday.sources.tables import Tables
 
@@ -46,7 +46,14 @@ REPORT_SCHEMA = f"""
 FULL_REPORT = ReportParams()
 MIDDAY = datetime.combine(defaults.TODAY, time(11, 30))
 
-_INPUTS = [name for name in SCHEMAS if name != "report_request"]
+REPORT_INPUTS = """
+    order_item_fact model_dim shop_dim seller_tier exclusive_promo special_day_list managed_seller
+    shop_penalty staff_access campaign_calendar""".split()
+
+# The catalogue's columns that the report only displays.
+_TEXTS = """
+    shop_name item_name model_name sub_category item_status
+    display_level1 display_level2 display_level3""".split()
 _ALL_SUMS = [*DAY_TYPE_SUMS, *TOTAL_SUMS]
 
 
@@ -61,19 +68,25 @@ def build_reports(tables: Tables, calendar: Calendar, runs: Sequence[ReportParam
     grants = pick("run", grants_of(tables, [run.user_email for run in runs]))
     _, shops, shop_sales = side_by_side(
         tables.spark,
-        lambda: tables.verify(*_INPUTS, exact_types=False),
+        lambda: tables.verify(*REPORT_INPUTS, exact_types=False),
         lambda: ShopStanding(tables, runs, grants),
         lambda: _shop_sales(tables, runs, campaigns),
     )
     sales = materialize(shops.attach(shop_sales))
 
-    # The joins by shop and by item come first, so the full-width rows are never shuffled.
     window_days = pick("run", [F.lit(campaign.window_days) for campaign in campaigns])
     items = item_figures(sales, ["run", "item_id"], window_days)
     catalogue = shops.attach(_catalogue(tables, runs, campaigns))
     catalogue = lookup(catalogue, items, ["run", "item_id"], spread_by=["model_id"])
     rows = _shown_rows(_listed_rows(catalogue, sales, runs), runs, grants)
-    return conform(rows, f"run int, {REPORT_SCHEMA}")
+    return conform(_with_texts(rows, tables, runs), f"run int, {REPORT_SCHEMA}")
+
+
+def _with_texts(rows: DataFrame, tables: Tables, runs: Sequence[ReportParams]) -> DataFrame:
+    """Names and labels join last, so they are shuffled once and not copied for every run."""
+    days = {run.catalogue_day for run in runs}
+    key = ["grass_date", *VARIANT] if len(days) > 1 else VARIANT
+    return rows.join(described_variants(tables, *days).select(*key, *_TEXTS).hint("merge"), key)
 
 
 def _shop_sales(
@@ -81,7 +94,8 @@ def _shop_sales(
 ) -> DataFrame:
     """Prices and sums per run, shop and variant."""
     is_selected = [run.selects_ids() for run in runs]
-    orders = tables["order_item_fact"].where(any_of(is_selected))
+    orders = tables.orders_around([campaign.order_seconds() for campaign in campaigns])
+    orders = orders.where(any_of(is_selected))
     lines = campaign_lines(orders, tables, list(dict.fromkeys(campaigns)), flag_special=True)
     belongs = [
         selected & (F.col("campaign_date") == date_literal(run.campaign_date))
@@ -93,8 +107,8 @@ def _shop_sales(
 def _catalogue(
     tables: Tables, runs: Sequence[ReportParams], campaigns: list[Campaign]
 ) -> DataFrame:
-    """One catalogue row per run and variant."""
-    variants = described_variants(tables, *[run.catalogue_day for run in runs])
+    """One catalogue row per run and variant, without its texts."""
+    variants = described_variants(tables, *[run.catalogue_day for run in runs]).drop(*_TEXTS)
     belongs = [
         run.selects_ids() & (F.col("grass_date") == date_literal(run.catalogue_day)) for run in runs
     ]
@@ -187,13 +201,17 @@ def campaign_report_filtered(
     item_ids: Sequence[int] | None = None,
     shop_ids: Sequence[int] | None = None,
     seller_types: Sequence[str] | None = ("LT", "MT-A", "CB-1"),
+    user_email: str = defaults.PLATFORM_USER,
+    now: datetime = defaults.NOW,
 ) -> DataFrame:
     """The report for account managers: official and managed shops only, with optional lists.
 
     A row must pass every list that is given. The lists apply before anything is summed.
     """
     params = ReportParams(
-        campaign_date=campaign_date,
+        user_email,
+        campaign_date,
+        now,
         item_ids=item_ids,
         shop_ids=shop_ids,
         seller_types=seller_types,
@@ -210,6 +228,8 @@ def campaign_report_counted_once(
     The standard report counts resent and corrected lines again, and multiplies sums and rows for
     shops with several tiers. Here only a line's latest delivery counts, under one seller type.
     """
-    deliveries = Tables(spark, data_dir)["order_item_fact"]
-    tables = Tables(spark, data_dir, order_item_fact=current_lines(deliveries))
-    return build_report(tables, replace(params, single_rows=True))
+    tables = Tables(spark, data_dir)
+    in_window = Calendar(tables).campaign(params.campaign_date).order_in_window()
+    lines = current_lines_where(tables["order_item_fact"], in_window)
+    once = Tables(spark, data_dir, order_item_fact=lines)
+    return build_report(once, replace(params, single_rows=True))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleday.functions.clock import business_day, date_literal, is_one_of, placed_between
+from saleday.functions.clock import BusinessClock, business_day, date_literal, is_one_of
 from saleday.functions.logic import any_of
 from saleday.functions.measures import lines_and_value
 from saleday.functions.text import readable_date
@@ -40,12 +40,18 @@ class Campaign:
     dday: date | None = None
     midmonth: date | None = None
     window_days: int | None = None
+    clock: BusinessClock = BusinessClock()
+
+    def order_seconds(self) -> tuple[int, int] | None:
+        """The first and last epoch second of the window, if there is one."""
+        if self.window_days is None:
+            return None
+        return self.clock.span(self.window_start, self.window_end)
 
     def order_in_window(self) -> Column:
         """Whether an order was placed in the window, in a form that reaches the scan."""
-        if self.window_days is None:
-            return F.lit(False)
-        return placed_between(self.window_start, self.window_end)
+        seconds = self.order_seconds()
+        return F.col("create_timestamp").between(*seconds) if seconds else F.lit(False)
 
     def in_window(self, day: Column) -> Column:
         return day.between(date_literal(self.window_start), date_literal(self.window_end))
@@ -87,10 +93,11 @@ def _typed(calendar: DataFrame) -> DataFrame:
 class Calendar:
     """The control rows as Python values, so that their dates can prune scans as constants."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, clock: BusinessClock = BusinessClock()):
         rows = collect_latest_load(_typed(tables["campaign_calendar"]))
-        campaigns = [Campaign(*row) for row in rows if row[0] is not None]
+        campaigns = [Campaign(*row, clock) for row in rows if row[0] is not None]
         self._campaigns = sorted(campaigns, key=lambda campaign: campaign.campaign_date)
+        self._clock = clock
         counts = Counter(campaign.campaign_date for campaign in self._campaigns)
         self.ambiguous_dates = [day for day, count in counts.items() if count > 1]
 
@@ -99,7 +106,7 @@ class Calendar:
         if campaign_date in self.ambiguous_dates:
             raise AmbiguousCampaignError(f"campaign {campaign_date} has conflicting calendar rows")
         known = (c for c in self._campaigns if c.campaign_date == campaign_date)
-        return next(known, Campaign(campaign_date))
+        return next(known, Campaign(campaign_date, clock=self._clock))
 
     def unambiguous(self) -> list[Campaign]:
         return [c for c in self._campaigns if c.campaign_date not in self.ambiguous_dates]

@@ -13,12 +13,10 @@ from saleday.functions.catalogue import (
     offer_price,
     sub_category,
 )
-from saleday.functions.clock import day_end
-from saleday.operators.joins import lookup
 from saleday.operators.snapshots import snapshot_of
 from saleday.plans.report.campaigns import Calendar, Campaign
 from saleday.plans.report.tiers import with_tiers
-from saleday.sources.schemas import ORDER_LINE, VARIANT, conform
+from saleday.sources.schemas import VARIANT, conform
 from saleday.sources.tables import Tables
 
 CATALOGUE_SCHEMA = """
@@ -36,11 +34,6 @@ def variant_categories(tables: Tables, day: date, *more: Column | str) -> DataFr
     return snapshot.select(*VARIANT, main_category().alias("main_category"), *more)
 
 
-def with_main_category(lines: DataFrame, tables: Tables, day: date) -> DataFrame:
-    """Add the main_category of each order line's variant, null if the snapshot lacks it."""
-    return lookup(lines, variant_categories(tables, day), VARIANT, spread_by=ORDER_LINE)
-
-
 def described_variants(tables: Tables, *days: date) -> DataFrame:
     """The snapshots of `days` with offer price, status label and category levels."""
     return snapshot_of(tables["model_dim"], *days).withColumns(
@@ -60,7 +53,8 @@ def new_variant_mark(campaign: Campaign) -> Column:
     """'Yes' for a variant listed after the campaign's window, too late to have sold in it."""
     if campaign.window_end is None:
         return F.lit("No")
-    is_new = F.col("model_create_timestamp") > day_end(campaign.window_end)
+    _, last_second = campaign.clock.span(campaign.window_end, campaign.window_end)
+    is_new = F.col("model_create_timestamp") > last_second
     return F.when(is_new, "Yes").otherwise("No")
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleday import defaults
-from saleday.functions.clock import business_day
 from saleday.functions.logic import any_of, flag
-from saleday.functions.orders import is_flash_sale, written_day_text
+from saleday.functions.orders import NO_PROMOTION, is_flash_sale, written_day_text
 from saleday.operators.joins import mark_members, not_listed
 from saleday.plans.report.campaigns import Calendar, Campaign, per_campaign
 from saleday.plans.report.promotions import exclusive_entries
@@ -46,11 +45,13 @@ def campaign_lines(
     """
     in_a_window = any_of([campaign.order_in_window() for campaign in campaigns])
     lines = orders.where(in_a_window & is_outside_bundle() & is_main_purchase())
+    exclusive = tables.derived(exclusive_entries)
+    lines = not_listed(lines, exclusive, spread_by=ORDER_LINE, usual=NO_PROMOTION)
     if flag_special:
         lines = _with_special_flag(lines, tables)
-    lines = not_listed(lines, tables.derived(exclusive_entries), spread_by=ORDER_LINE)
+    lines = lines.withColumn("business_day", (campaigns or [Campaign()])[0].clock.day())
     day = F.col("business_day")
-    return per_campaign(lines.withColumn("business_day", business_day()), campaigns).withColumns(
+    return per_campaign(lines, campaigns).withColumns(
         {
             "is_flash": flag(is_flash_sale()),
             "is_dday": flag(day == F.col("dday")),
@@ -73,7 +74,8 @@ def lines_of_campaign(
 ) -> DataFrame:
     """The `campaign_lines` of one campaign; raises if its calendar rows conflict."""
     campaign = Calendar(tables).campaign(campaign_date)
-    return campaign_lines(tables["order_item_fact"], tables, [campaign], flag_special=flag_special)
+    orders = tables.orders_around([campaign.order_seconds()])
+    return campaign_lines(orders, tables, [campaign], flag_special=flag_special)
 
 
 def qualified_order_lines(

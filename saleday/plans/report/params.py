@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 
 from saleday import defaults
+from saleday.functions.clock import day_before
 from saleday.functions.logic import optional_in
 
 
@@ -41,12 +42,12 @@ class ReportParams:
             raise ValueError("seller_types must be a list, not one text")
 
     @property
-    def catalogue_day(self) -> date:
-        return self.now.date() - defaults.CATALOGUE_LAG
+    def catalogue_day(self) -> date | None:
+        return day_before(self.now.date(), defaults.CATALOGUE_LAG)
 
     @property
-    def shop_day(self) -> date:
-        return self.now.date() - defaults.SHOP_LAG
+    def shop_day(self) -> date | None:
+        return day_before(self.now.date(), defaults.SHOP_LAG)
 
     def wants_type(self, seller_type: str) -> bool:
         return self.seller_types is None or seller_type in self.seller_types

@@ -1,13 +1,13 @@
 """Which shops count as penalised at a given moment."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleday import defaults
-from saleday.functions.clock import date_literal
+from saleday.functions.clock import date_literal, day_before
 from saleday.functions.logic import holds
 from saleday.functions.text import readable_date
 from saleday.operators.rows import fan_out, pick
@@ -15,14 +15,13 @@ from saleday.sources.tables import Tables
 
 # From half an hour before noon to half an hour before midnight, the single-day penalties that
 # count are yesterday's; at all other times they are those of the day before.
-_CUTOFF_LEAD = timedelta(minutes=30)
-_CUTOFF_HOUR = 12
+_CUTOFF_HOURS = time(11, 30), time(23, 30)
 
 
-def cutoff_day(now: datetime) -> date:
+def cutoff_day(now: datetime) -> date | None:
     """The day whose single-day penalties count at `now`."""
-    is_past_cutoff = (now + _CUTOFF_LEAD).hour >= _CUTOFF_HOUR
-    return now.date() - timedelta(days=1 if is_past_cutoff else 2)
+    is_past_cutoff = _CUTOFF_HOURS[0] <= now.time() < _CUTOFF_HOURS[1]
+    return day_before(now.date(), timedelta(days=1 if is_past_cutoff else 2))
 
 
 def typed_penalties(penalties: DataFrame) -> DataFrame:

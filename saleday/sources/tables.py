@@ -1,45 +1,68 @@
 """The input tables of one marketplace."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
-from saleday.functions.clock import timestamp_literal
-from saleday.sources.schemas import LOAD_STAMPS, SCHEMAS
+from saleday.functions.clock import BUSINESS_OFFSET_SECONDS, SECONDS_PER_DAY, timestamp_literal
+from saleday.functions.logic import any_of
+from saleday.sources.schemas import LOAD_STAMPS, SCHEMAS, conform
 from saleday.sources.scratch import materialize
 
 Derivation = Callable[["Tables"], DataFrame]
 
+# Types that each hold all values of those before them.
+_WIDENINGS = (["tinyint", "smallint", "int", "bigint"], ["float", "double"])
+
 
 class SchemaMismatchError(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
 class Tables:
-    """Opens `<data_dir>/<name>.parquet` with its declared schema, as `tables[name]`.
+    """Opens the input tables with their declared schemas, as `tables[name]`.
 
-    Each path may be one file or a (partitioned) folder. A DataFrame passed by table name
-    takes the place of the stored table, such as `order_item_fact=spark.table(...)`.
+    `source`, the `data_dir` of every job, is a folder that holds `<name>.parquet` as a file or a
+    (partitioned) folder, or a mapping from these names to those of tables in Spark's catalog. A
+    DataFrame passed by name takes a table's place. Each table is verified on first use.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, **frames: DataFrame):
-        unknown = sorted(set(frames) - set(SCHEMAS))
+    def __init__(self, spark: SparkSession, source: str | Mapping[str, str], **frames: DataFrame):
+        named = source if isinstance(source, Mapping) else {}
+        unknown = sorted({*frames, *named} - set(SCHEMAS))
         if unknown:
             raise KeyError(f"unknown tables: {unknown}")
         self.spark = spark
-        self._data_dir = data_dir
-        self._frames = frames
-        self._given = set(frames)
+        self._source = source
+        self._stored = frames
+        self._frames: dict[str, DataFrame] = {}
         self._latest_loads: dict[str, DataFrame] = {}
         self._kept: dict[Derivation, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            self.verify(name, exact_types=False)
+            self._frames[name] = conform(self._as_stored(name), SCHEMAS[name])
         return self._frames[name]
 
+    def orders_around(self, spans: Sequence[tuple[int, int] | None]) -> DataFrame:
+        """At least the order lines placed within some spans of epoch seconds.
+
+        In a table partitioned by business_day, as ingested ones are, other days stay unread.
+        """
+        orders, stored = self["order_item_fact"], self._as_stored("order_item_fact")
+        if ("business_day", "date") not in stored.dtypes:
+            return orders
+
+        def day_of(second: int) -> Column:
+            days = (second - BUSINESS_OFFSET_SECONDS) // SECONDS_PER_DAY
+            return F.date_from_unix_date(F.lit(days))
+
+        ranges = [F.col("business_day").between(*map(day_of, span)) for span in spans if span]
+        return conform(stored.where(any_of(ranges)), SCHEMAS["order_item_fact"])
+
     def latest_load(self, name: str) -> DataFrame:
         """The rows of a list that have its greatest stamp.
 
@@ -63,19 +86,33 @@ class Tables:
     def verify(self, *names: str, exact_types: bool = True) -> None:
         """Raise unless the tables have every declared column with its declared type.
 
-        Reading with a declared schema would show a missing column as all null. Without
-        `exact_types`, types are left to Spark, which widens what it can and fails on the rest.
+        Without `exact_types`, a narrower type will do, since it can be widened without loss.
         """
         faults = []
         for name in names:
-            rows = self[name] if name in self._given else self.spark.read.parquet(self._path(name))
-            found = dict(rows.dtypes)
+            found = {field.name.lower(): field.dataType for field in self._as_stored(name).schema}
+            label = self._source.get(name, name) if isinstance(self._source, Mapping) else name
             for column in StructType.fromDDL(SCHEMAS[name]):
-                kind, declared = found.get(column.name, "missing"), column.dataType.simpleString()
-                if kind == "missing" or (exact_types and kind != declared):
-                    faults.append(f"{name}.{column.name} is {kind}, expected {declared}")
+                kind, declared = found.get(column.name), column.dataType.simpleString()
+                actual = "missing" if kind is None else kind.simpleString()
+                if actual != declared and (exact_types or not _widens(kind, column.dataType)):
+                    faults.append(f"{label}.{column.name} is {actual}, expected {declared}")
         if faults:
             raise SchemaMismatchError("; ".join(faults))
 
-    def _path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+    def _as_stored(self, name: str) -> DataFrame:
+        if name not in self._stored:
+            if not isinstance(self._source, Mapping):
+                self._stored[name] = self.spark.read.parquet(f"{self._source}/{name}.parquet")
+            elif name in self._source:
+                self._stored[name] = self.spark.table(self._source[name])
+            else:
+                raise KeyError(f"no table is named for {name}")
+        return self._stored[name]
+
+
+def _widens(kind: DataType | None, declared: DataType) -> bool:
+    if isinstance(kind, DecimalType) and isinstance(declared, DecimalType):
+        return 0 <= declared.scale - kind.scale <= declared.precision - kind.precision
+    narrow, wide = kind and kind.simpleString(), declared.simpleString()
+    return any(wide in order and narrow in order[: order.index(wide)] for order in _WIDENINGS)

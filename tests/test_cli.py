@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from saleday import defaults
 from saleday.cli import main
 from saleday.jobs import STREAM_JOBS, batch_jobs
 from tests.marketplace import line, variant, write_table
@@ -25,6 +26,7 @@ def test_the_report_takes_its_parameters_as_options(make_tables, tmp_path):
     lines = [line(item_id=1), line(item_id=2)]
     folder = make_tables(order_item_fact=lines, model_dim=[variant(n) for n in (1, 2, 3)])
     options = "--now 2024-11-01T12:00 --item-ids 1 3 --exclude-unsold --format csv".split()
+    options += ["--user-email", defaults.PLATFORM_USER]
     main(["campaign_report", "--data", folder, "--save", f"{tmp_path}/report", *options])
 
     files = tmp_path.glob("report/*.csv")
@@ -32,6 +34,15 @@ def test_the_report_takes_its_parameters_as_options(make_tables, tmp_path):
     assert [(row["item_id"], row["total_gmv_usd"]) for row in rows] == [("1", "10.0000")]
 
 
+@pytest.mark.parametrize(
+    "job", ["campaign_report", "campaign_report_filtered", "warehouse_report_publish"]
+)
+def test_a_report_must_be_told_its_user_and_time(job, capsys):
+    with pytest.raises(SystemExit):
+        main([job, "--data", "anywhere"])
+    assert "--user-email, --now" in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_a_stream_works_off_its_landing_folder(make_tables, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     write_table(tmp_path / "in" / "day.parquet", "model_dim", [variant(item_name="kite")])

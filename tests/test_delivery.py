@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -13,6 +13,7 @@ from saleday.plans.delivery.refresh import merge_report, stored_report
 from saleday.plans.delivery.requests import RequestDesk
 from saleday.plans.report.assembly import FULL_REPORT, campaign_report
 from saleday.sources.scratch import materialize
+from saleday.sources.small import MAX_CONTROL_ROWS
 from saleday.sources.tables import Tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.marketplace import AWKWARD_NAMES, campaign, line, request, variant
@@ -66,6 +67,25 @@ def test_a_stopped_queue_resumes_without_delivering_twice(spark, folder, tmp_pat
     assert_matches_sql(read_back, definition("campaign_report"), folder)
 
 
+def test_a_request_at_the_edge_of_time_does_not_stop_the_others(spark, make_tables, tmp_path):
+    moments = [datetime.min, defaults.NOW, datetime.max]
+    requests = [request(n, requested_at=moment) for n, moment in enumerate(moments)]
+    tables = Tables(spark, make_tables(report_request=requests, model_dim=[variant()]))
+    desk = RequestDesk(tables, str(tmp_path))
+    desk.serve(requests_per_pass=2)
+    expected = [(0, "ok", 0, 0, 0), (1, "ok", 1, 0, 0), (2, "ok", 0, 0, 0)]
+    assert_same_rows(desk.receipts.read(), expected)
+
+
+def test_a_queue_of_any_length_is_served_pass_by_pass(spark, folder, tmp_path, stopped_at):
+    nameless = Tables(spark, folder)["report_request"].where("request_id = 5").drop("request_id")
+    queue = nameless.selectExpr("*", f"explode(sequence(0, {MAX_CONTROL_ROWS})) AS request_id")
+    desk = RequestDesk(Tables(spark, folder, report_request=queue), str(tmp_path))
+    with stopped_at(3):
+        desk.serve(requests_per_pass=50)
+    assert_same_rows(desk.receipts.read(), [(n, "rejected", 0, 0, 0) for n in range(100)])
+
+
 def test_a_backfill_resumes_and_reruns_single_campaigns(spark, folder, tmp_path, stopped_at):
     tables, archive = Tables(spark, folder), report_archive(spark, str(tmp_path))
     first, second = defaults.CAMPAIGN_DATE, defaults.CAMPAIGN_DATE + timedelta(days=1)
@@ -89,7 +109,7 @@ def test_a_refresh_is_atomic_and_repeatable(spark, folder, tmp_path, stopped_at)
     # Item 1 differs only in a double: it is stored, but not worth listing.
     new = new.withColumn("total_orders", new.total_orders + (new.item_id == 1).cast("int"))
     table = stored_report(spark, str(tmp_path))
-    table.merge(old)
+    table.upsert(old)
 
     with stopped_at(1):
         merge_report(table, new)

@@ -155,3 +155,12 @@ def test_transitions_show_arrivals_gaps_and_departures(spark):
         ("b", 2, None, (40,), False),
         ("b", 5, (40,), None, False),
     ]
+
+
+@pytest.mark.parametrize(("listed", "kept"), [([1], [0, 0, 2]), ([0, 1], [2])])
+def test_the_usual_value_is_settled_apart_from_the_join(spark, no_broadcast, listed, kept):
+    def frame(values):
+        return small_frame(spark, [(value,) for value in values], "x int")
+
+    result = not_listed(frame([0, 0, 1, 2, None]), frame(listed), spread_by=["x"], usual=0)
+    assert_same_rows(result, frame(kept))
