@@ -1,12 +1,13 @@
 """The campaign price and rebate to ask of each variant's seller.
 
-Each discount on a fixed ladder is tried against a simple demand curve:
+Each discount on a ladder is tried against a simple demand curve:
 
 - Demand at the variant's mean price in the campaign's window is its share of the window's sales,
   applied to the size of the window's D-day. It follows price with its category's elasticity.
 - No more can be sold than is in stock.
-- The seller is not asked to net less than the lowest price they accepted in the window. Below that,
-  the platform pays the difference as a rebate, up to a limit.
+- The seller is not asked to net less than both their current offer, rebate included, and the
+  lowest price they accepted in the window. Below that, the platform pays the difference as a
+  rebate, up to a limit or to what it pays today.
 
 The discount with the greatest sales after rebates wins; of equals, the smallest.
 """
@@ -20,18 +21,18 @@ from pyspark.sql import functions as F
 from saleday import defaults
 from saleday.functions.catalogue import is_active
 from saleday.functions.logic import first_label, holds
-from saleday.functions.measures import MONEY, only_where, ratio, total
-from saleday.functions.orders import has_price, is_retail, net_price, units_sold
+from saleday.functions.measures import MONEY, only_where, or_zero, ratio, total
+from saleday.functions.orders import is_retail, net_price, units_sold
 from saleday.operators.joins import lookup
 from saleday.plans.pricing.response import category_price_response
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.catalogue import variant_categories
 from saleday.plans.report.lines import campaign_lines
-from saleday.sources.schemas import ORDER_LINE, VARIANT
+from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import materialize
 from saleday.sources.tables import Tables
 
-DISCOUNT_PERCENTS = range(0, 55, 5)
+DISCOUNT_STEP_PERCENT = 5
 MAX_REBATE_SHARE = Decimal("0.1")
 
 # A category's measured elasticity is pulled towards this one, the more the less evidence it has,
@@ -40,9 +41,6 @@ PRIOR_ELASTICITY = -1.5
 _PRIOR_PRECISION = 4.0
 ELASTICITY_LIMITS = (-4.0, -0.2)
 
-# A price off the catalogue's by more than this factor is a slip, not something the seller accepted.
-_PLAUSIBLE_FACTOR = 4
-
 
 def _elasticity() -> Column:
     evidence = F.coalesce("covariation", F.lit(0.0)) + PRIOR_ELASTICITY * _PRIOR_PRECISION
@@ -51,28 +49,43 @@ def _elasticity() -> Column:
     return F.least(F.greatest(estimate, lowest), highest)
 
 
-def _sales_history(lines: DataFrame, variants: DataFrame) -> DataFrame:
+def _sales_history(lines: DataFrame, variants: DataFrame, plausible_factor: int) -> DataFrame:
     """Per variant: its units, D-day units, mean price and the lowest net price accepted."""
-    listed = variants.select(*VARIANT, "model_price")
     price, units = F.col("item_price_pp"), units_sold()
-    is_plausible = ratio(price, "model_price").between(1 / _PLAUSIBLE_FACTOR, _PLAUSIBLE_FACTOR)
-    usable = lines.where(is_retail() & has_price() & (units > 0) & (F.col("is_special") == 0))
-    return (
-        lookup(usable, listed, VARIANT, spread_by=ORDER_LINE, how="inner")
-        .where(is_plausible)
-        .groupBy(*VARIANT)
+    price_points = (
+        lines.where(is_retail() & (units > 0) & (F.col("is_special") == 0))
+        .groupBy(*VARIANT, price)
         .agg(
             F.sum(units).alias("units"),
             total(units, F.col("is_dday") == 1).alias("dday_units"),
-            ratio(F.sum(price.cast("double") * units), F.sum(units)).alias("mean_price"),
-            F.min(F.greatest(net_price(), price)).alias("accepted_price"),
+            F.min(F.greatest(net_price(), price)).alias("net_price"),
+        )
+    )
+    is_plausible = ratio(price, "model_price").between(1 / plausible_factor, plausible_factor)
+    value = total(price.cast("double") * F.col("units"), is_plausible)
+    mean_price = F.coalesce(ratio(value, total("units", is_plausible)), F.max("model_price"))
+    listed = variants.select(*VARIANT, "model_price")
+    return (
+        lookup(price_points, listed, VARIANT, spread_by=["item_price_pp"], how="inner")
+        .groupBy(*VARIANT)
+        .agg(
+            F.sum("units").alias("units"),
+            F.sum("dday_units").alias("dday_units"),
+            mean_price.alias("mean_price"),
+            F.min(only_where("net_price", is_plausible)).alias("accepted_price"),
         )
     )
 
 
-def _best_offer() -> Column:
+def _discounted(percent: Column) -> Column:
+    share = ((100 - percent) / 100).cast("decimal(3,2)")
+    return (F.col("model_price") * share).cast(MONEY)
+
+
+def _best_offer(max_discount_percent: int) -> Column:
     """The struct (price, rebate, units) of the best discount on the ladder."""
-    floor = F.least("accepted_price", "model_price")
+    paid_today = or_zero("model_rebate_amt")
+    floor = F.least("accepted_price", F.col("model_price") + paid_today)
 
     def offer(price: Column) -> Column:
         rebate = F.greatest(floor - price, F.lit(0)).cast(MONEY)
@@ -80,12 +93,12 @@ def _best_offer() -> Column:
         units = F.least(demand, "model_stock")
         yield_ = (price - rebate).cast("double") * units
         fields = {"yield": yield_, "price": price, "rebate": rebate, "units": units}
-        is_affordable = (price > 0) & (rebate <= price * F.lit(MAX_REBATE_SHARE))
+        rebate_limit = F.greatest(price * F.lit(MAX_REBATE_SHARE), paid_today)
+        is_affordable = (price > 0) & (rebate <= rebate_limit)
         return F.when(is_affordable, F.struct(*[c.alias(name) for name, c in fields.items()]))
 
-    shares = F.lit([Decimal(100 - percent) / 100 for percent in DISCOUNT_PERCENTS])
-    prices = F.transform(shares, lambda share: (F.col("model_price") * share).cast(MONEY))
-    return F.array_max(F.transform(prices, offer))
+    ladder = [*range(0, max_discount_percent, DISCOUNT_STEP_PERCENT), max_discount_percent]
+    return F.array_max(F.transform(F.transform(F.lit(ladder), _discounted), offer))
 
 
 def deal_price_recommendation(
@@ -93,15 +106,22 @@ def deal_price_recommendation(
     data_dir: str,
     campaign_date: date = defaults.CAMPAIGN_DATE,
     catalogue_day: date = defaults.CATALOGUE_DAY,
+    max_discount_percent: int = 50,
+    plausible_factor: int = 4,
 ) -> DataFrame:
-    """Per active variant, the deal price and rebate to ask for, what they should sell, and why."""
+    """Per active variant, the deal price and rebate to ask for, what they should sell, and why.
+
+    is_at_discount_limit marks advice that a greater `max_discount_percent` might change. A price
+    off the catalogue's by more than `plausible_factor` is taken for a slip: the line's units count
+    as demand, but its price says nothing.
+    """
     tables = Tables(spark, data_dir)
     campaign = Calendar(tables).campaign(campaign_date)
-    listing = ["shop_id", "model_price", "model_stock"]
+    listing = ["shop_id", "model_price", "model_rebate_amt", "model_stock"]
     variants = variant_categories(tables, catalogue_day, *listing, "model_status")
     variants = variants.where(is_active())
     lines = campaign_lines(tables["order_item_fact"], tables, [campaign], flag_special=True)
-    history = materialize(_sales_history(lines, variants))
+    history = materialize(_sales_history(lines, variants, plausible_factor))
     (dday_share,) = history.agg(ratio(F.sum("dday_units"), F.sum("units"))).first()
     dday_share = dday_share or 1 / max(campaign.window_days or 1, 1)
 
@@ -121,15 +141,16 @@ def deal_price_recommendation(
     outcome = first_label(
         {
             "stock_limited": F.col("best.units") >= F.col("model_stock"),
+            "keep_price": F.col("best.price") == F.col("model_price"),
             "cut_with_rebate": F.col("best.rebate") > 0,
-            "cut": F.col("best.price") < F.col("model_price"),
         },
-        otherwise="keep_price",
+        otherwise="cut",
     )
+    is_at_limit = F.col("best.price") == _discounted(F.lit(max_discount_percent))
     return (
         lookup(described, response, ["category"], spread_by=VARIANT)
         .withColumns({"elasticity": _elasticity(), "dday_demand": F.col("units") * dday_share})
-        .withColumn("best", only_where(_best_offer(), obstacle.isNull()))
+        .withColumn("best", only_where(_best_offer(max_discount_percent), obstacle.isNull()))
         .select(
             *VARIANT,
             *listing,
@@ -143,5 +164,6 @@ def deal_price_recommendation(
             F.col("best.rebate").alias("deal_rebate"),
             F.col("best.units").alias("expected_units"),
             (F.col("best.price") * F.col("best.units")).alias("expected_gmv"),
+            holds(is_at_limit).alias("is_at_discount_limit"),
         )
     )

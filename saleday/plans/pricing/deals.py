@@ -11,15 +11,18 @@ from saleday.functions.catalogue import is_active, offer_price
 from saleday.functions.clock import placed_between, placed_on
 from saleday.functions.logic import first_label
 from saleday.functions.measures import PRICE, at_least_zero, only_where, ratio, total
-from saleday.functions.orders import is_retail, units_sold
+from saleday.functions.orders import has_price, is_retail, units_sold
+from saleday.operators.joins import lookup
 from saleday.operators.ordered import top_per_group
 from saleday.operators.snapshots import snapshot_of
+from saleday.plans.pricing.discounts import outlier_direction, usual_prices
 from saleday.plans.report.assembly import FULL_REPORT, campaign_report
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.lines import lines_of_campaign
 from saleday.plans.report.params import ReportParams
 from saleday.plans.report.sales import comparable_price
-from saleday.sources.schemas import VARIANT
+from saleday.sources.schemas import ORDER_LINE, VARIANT
+from saleday.sources.scratch import materialize
 from saleday.sources.tables import Tables
 
 RECENT_DAYS = 28
@@ -105,22 +108,42 @@ def deal_shortlist(
 ) -> DataFrame:
     """Per main category, the variants whose sellers a user should call first for a deal.
 
-    These are the report's best sellers that are on sale, in stock and not sold by a penalised
-    shop. The price to ask is the lowest that the variant has sold at, or its current one.
+    These are the report's best sellers that are on sale and in stock, each listed once, under the
+    first unpenalised shop that sold it. The price to ask is the lowest believable one that the
+    variant has sold at, or its current one.
     """
     sold_once = replace(params, exclude_unsold=True, single_rows=True)
-    report = campaign_report(spark, data_dir, sold_once)
-    lowest = F.col("lowest_price_incl_flash")
     is_on_sale = is_active() & (F.col("item_status") == "normal") & (F.col("model_stock") > 0)
-    candidates = report.where(is_on_sale & (F.col("is_penalised") == 0) & (lowest > 0)).select(
-        "main_category",
-        "shop_id",
-        *VARIANT,
-        "total_gmv_usd",
-        "dday_qty",
-        "model_stock",
-        "current_offer_price",
-        F.least(lowest, "current_offer_price").alias("price_to_ask"),
+    facts = [*VARIANT, "total_gmv_usd", "dday_qty", "model_stock", "current_offer_price"]
+    candidates = (
+        campaign_report(spark, data_dir, sold_once)
+        .where(is_on_sale & (F.col("is_penalised") == 0))
+        .groupBy("main_category", *facts)
+        .agg(F.min("shop_id").alias("shop_id"))
+    )
+    best_first = [F.desc("total_gmv_usd"), *map(F.asc, VARIANT)]
+    best = materialize(top_per_group(candidates, ["main_category"], best_first, places))
+    lowest = _lowest_believable_prices(Tables(spark, data_dir), params, best)
+    price_to_ask = F.least("lowest_price", "current_offer_price").alias("price_to_ask")
+    priced = best.join(lowest, VARIANT, "left")
+    return priced.select("main_category", "shop_id", *facts, price_to_ask, "place")
+
+
+def _lowest_believable_prices(tables: Tables, params: ReportParams, best: DataFrame) -> DataFrame:
+    """The variants' lowest net prices in the window, without free or mistyped lines.
+
+    A variant with too few lines for a median is judged by its current offer price.
+    """
+    orders = tables["order_item_fact"]
+    own = lookup(orders, best.select(*VARIANT), VARIANT, spread_by=ORDER_LINE, how="left_semi")
+    yardsticks = best.join(usual_prices(own), VARIANT, "left").select(
+        *VARIANT, F.coalesce("median_price", "current_offer_price").alias("usual_price")
+    )
+    lines = lines_of_campaign(tables, params.campaign_date, flag_special=True)
+    lines = lines.where(params.selects_ids() & has_price() & (comparable_price() > 0))
+    return (
+        lookup(lines, yardsticks, VARIANT, spread_by=ORDER_LINE, how="inner")
+        .where(outlier_direction("item_price_pp", F.col("usual_price")).isNull())
+        .groupBy(*VARIANT)
+        .agg(F.min(comparable_price()).alias("lowest_price"))
     )
-    best_first = [F.desc("total_gmv_usd"), *map(F.asc, [*VARIANT, "shop_id"])]
-    return top_per_group(candidates, ["main_category"], best_first, places)

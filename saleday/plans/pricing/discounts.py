@@ -113,26 +113,32 @@ def flash_discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def usual_prices(lines: DataFrame) -> DataFrame:
+    """The median_price, `lowest` and `highest` of the variants with enough lines to judge by."""
+    return (
+        lower_median(lines.where("item_price_pp IS NOT NULL"), VARIANT, "item_price_pp")
+        .withColumnRenamed("median", "median_price")
+        .where((F.col("row_count") >= OUTLIER_MIN_LINES) & (F.col("median_price") > 0))
+    )
+
+
+def outlier_direction(price: str, usual: Column) -> Column:
+    """'high' or 'low' for a price that looks mistyped beside the usual one, else null."""
+    is_high = F.col(price) > usual * OUTLIER_FACTOR
+    return first_label({"high": is_high, "low": F.col(price) * OUTLIER_FACTOR < usual})
+
+
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines priced over ten times or under a tenth of their variant's median."""
     lines = Tables(spark, data_dir)["order_item_fact"].where("item_price_pp IS NOT NULL")
     median = F.col("median_price")
 
-    def direction(price: str) -> Column:
-        is_high = F.col(price) > median * OUTLIER_FACTOR
-        return first_label({"high": is_high, "low": F.col(price) * OUTLIER_FACTOR < median})
-
     # Few variants have any outlier, and only those need to be looked up for every line.
-    suspects = (
-        lower_median(lines, VARIANT, "item_price_pp")
-        .withColumnRenamed("median", "median_price")
-        .where((F.col("row_count") >= OUTLIER_MIN_LINES) & (median > 0))
-        .where(direction("lowest").isNotNull() | direction("highest").isNotNull())
-        .select(*VARIANT, median)
-    )
+    extreme = F.coalesce(outlier_direction("lowest", median), outlier_direction("highest", median))
+    suspects = usual_prices(lines).where(extreme.isNotNull()).select(*VARIANT, median)
     return (
         lookup(lines, suspects, VARIANT, spread_by=ORDER_LINE, how="inner")
         .select(*ORDER_LINE, *VARIANT, "item_price_pp", median)
-        .withColumn("direction", direction("item_price_pp"))
+        .withColumn("direction", outlier_direction("item_price_pp", median))
         .where("direction IS NOT NULL")
     )

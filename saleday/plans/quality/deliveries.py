@@ -1,9 +1,16 @@
 """How order lines reach the warehouse: how late, and how often."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleday.functions.clock import BUSINESS_OFFSET_SECONDS, SECONDS_PER_HOUR, business_day
+from saleday.functions.clock import (
+    BUSINESS_OFFSET_SECONDS,
+    SECONDS_PER_HOUR,
+    business_day,
+    timestamp_literal,
+)
 from saleday.functions.measures import lines_and_value, money_total, multiple_of, ratio, total
 from saleday.sources.schemas import ORDER_LINE
 from saleday.sources.tables import Tables
@@ -11,27 +18,38 @@ from saleday.sources.tables import Tables
 WAITING_HOURS = (1, 8, 24, 72)
 
 
-def order_arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_arrival_completeness(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """The share of each day's order lines that had arrived 1, 8, 24 and 72 hours after its end.
 
-    It shows how long to wait before a day may be taken into a campaign's window.
+    It shows how long to wait before a day may be taken into a campaign's window. Only lines that
+    had arrived by `as_of` count, by default the newest arrival. A share whose moment lies after
+    that is null, and a day is_settled once the last has passed; until then its shares can fall.
     """
-    day_over = F.date_add("business_day", 1).cast("timestamp_ntz")
+    deliveries = Tables(spark, data_dir)["order_item_fact"]
+    known_until = timestamp_literal(as_of or deliveries.agg(F.max("arrived_at")).first()[0])
 
-    def share_after(hours: int) -> Column:
+    def moment_after(hours: int) -> Column:
         seconds = F.lit(BUSINESS_OFFSET_SECONDS + hours * SECONDS_PER_HOUR)
-        is_there = F.col("first_arrival") <= F.timestamp_add("SECOND", seconds, day_over)
-        return ratio(F.count_if(is_there), F.count("*")).alias(f"share_after_{hours}h")
+        midnight = F.date_add("business_day", 1).cast("timestamp_ntz")
+        return F.timestamp_add("SECOND", seconds, midnight)
 
+    def share_after(hours: int) -> Column:
+        share = ratio(F.count_if(F.col("first_arrival") <= moment_after(hours)), F.count("*"))
+        return F.when(moment_after(hours) <= known_until, share).alias(f"share_after_{hours}h")
+
+    is_settled = moment_after(max(WAITING_HOURS)) <= known_until
     return (
-        Tables(spark, data_dir)["order_item_fact"]
+        deliveries.where(F.col("arrived_at") <= known_until)
         .groupBy(business_day().alias("business_day"), *ORDER_LINE)
         .agg(F.min("arrived_at").alias("first_arrival"))
         .groupBy("business_day")
         .agg(
             F.count("*").alias("lines"),
             *map(share_after, WAITING_HOURS),
-            F.max("first_arrival").alias("complete_at"),
+            F.when(is_settled, F.max("first_arrival")).alias("complete_at"),
+            is_settled.alias("is_settled"),
         )
     )
 

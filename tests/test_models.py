@@ -209,17 +209,39 @@ def test_price_advice_names_its_reason(spark, make_tables):
     ]
 
 
+def test_advice_keeps_todays_rebate_all_sold_units_and_marks_its_limit(spark, make_tables):
+    catalogue = [variant(1, model_price=590, model_rebate_amt=35), variant(2), variant(3)]
+    lines = [line(DDAY, item_price_pp=590, rebate_amt=35), line(DDAY, item_id=3, item_price_pp=30)]
+    lines += [line(DDAY, item_id=2, item_price_pp=price) for price in (100, 1, 0, None)]
+    folder = make_tables(order_item_fact=lines, model_dim=catalogue)
+    shown = ["advice", "deal_price", "deal_rebate", "dday_demand", "is_at_discount_limit"]
+    assert_same_rows(
+        deal_price_recommendation(spark, folder, max_discount_percent=62).select("item_id", *shown),
+        [
+            (1, "keep_price", 590, 35, 1.0, False),
+            (2, "keep_price", 100, 0, 4.0, False),
+            (3, "cut", 38, 0, 1.0, True),
+        ],
+    )
+
+
 def test_no_other_discount_would_yield_more(spark, sample_dir):
     rows = deal_price_recommendation(spark, sample_dir("sf0.01")).dropna(subset="deal_price")
 
+    def least_net(row) -> Decimal:
+        offer = row.model_price + (row.model_rebate_amt or 0)
+        return min(offer, row.accepted_price or offer)
+
     def net_sales(row, price: Decimal) -> float:
-        rebate = max(min(row.accepted_price, row.model_price) - price, 0)
+        rebate = max(least_net(row) - price, 0)
         demand = row.dday_demand * (float(price) / row.mean_price) ** row.elasticity
         units = demand if row.model_stock is None else min(demand, row.model_stock)
-        return float(price - rebate) * units if rebate <= price / 10 else 0.0
+        is_affordable = rebate <= max(price / 10, row.model_rebate_amt or 0)
+        return float(price - rebate) * units if is_affordable else 0.0
 
     advised = rows.collect()
     assert len(advised) > 500
     for row in advised:
+        assert row.deal_price + row.deal_rebate >= least_net(row)
         best = max(net_sales(row, row.model_price * (100 - cut) / 100) for cut in range(0, 55, 5))
         assert float(row.deal_price - row.deal_rebate) * row.expected_units == pytest.approx(best)

@@ -90,3 +90,15 @@ def test_a_class_ends_when_its_share_is_exactly_reached(spark, make_tables):
         ranked.select("item_id", "place", "running_share", "abc_class"),
         [(0, 1, 0.4, "A"), (1, 2, 0.8, "A"), (2, 3, 0.95, "B"), (3, 4, 1.0, "C")],
     )
+
+
+def test_the_shortlist_ranks_variants_by_sales_and_asks_believable_prices(spark, make_tables):
+    lines = [line(item_price_pp=price) for price in (0, 1, 90, 100, 100, 100)]
+    lines += [line(item_id=2, shop_id=shop, item_price_pp=100 - 5 * shop) for shop in (2, 3, 4)]
+    lines += [line(item_id=3, item_price_pp="0.95"), line(item_id=4, gmv_usd=9)]
+    folder = make_tables(order_item_fact=lines, model_dim=[variant(item) for item in (1, 2, 3, 4)])
+    shortlist = deal_shortlist(spark, folder, places=3)
+    assert_same_rows(
+        shortlist.select("place", "item_id", "shop_id", "total_gmv_usd", "price_to_ask"),
+        [(1, 1, 1, 60, 90), (2, 2, 2, 30, 80), (3, 3, 1, 10, 100)],
+    )

@@ -71,6 +71,10 @@ def test_a_correction_inflates_sales_but_does_not_make_its_line_late(spark, make
     folder = make_tables(order_item_fact=[just_in_time, corrected, late])
     assert_same_rows(
         order_arrival_completeness(spark, folder),
-        [(date(2024, 10, 7), 2, 0.5, 0.5, 0.5, 1.0, late["arrived_at"])],
+        [(date(2024, 10, 7), 2, 0.5, 0.5, 0.5, 1.0, late["arrived_at"], True)],
+    )
+    assert_same_rows(
+        order_arrival_completeness(spark, folder, as_of=day_over + timedelta(hours=8)),
+        [(date(2024, 10, 7), 1, 1.0, 1.0, None, None, None, False)],
     )
     assert_same_rows(redelivery_inflation(spark, folder), [(1, 3, 2, 26, 16, 26 / 16)])
