@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saleday.operators.baskets import Baskets
 from saleday.operators.joins import lookup
-from saleday.sources.scratch import materialize
+from saleday.sources.scratch import materialize, release, scratch_scope
 
 
 class CooccurrenceGraph:
@@ -29,24 +29,39 @@ class CooccurrenceGraph:
         if self._hubs is None:
             return self._edges.groupBy("item").agg(F.count("*").alias("neighbours"))
 
-        # Items in the same hubs reach the same items through them, so that circle is built once
-        # for all of them. Its name is a 128-bit hash of the set of hubs.
+        # An item's largest hub counts by its size; only what its other hubs add is listed. Items in
+        # the same hubs share that list, their circle, named by a 128-bit hash of the set of hubs.
         name = F.struct(*[F.bit_xor(F.xxhash64("basket", F.lit(half))) for half in (0, 1)])
-        circle_of = materialize(self._hubs.groupBy("item").agg(name.alias("circle")))
-        hubs_of = lookup(self._hubs, circle_of, ["item"], spread_by=["basket"])
-        hubs_of = hubs_of.select("circle", "basket").distinct()
-        circles = lookup(self._hubs, hubs_of, ["basket"], spread_by=["item"], how="inner")
-        circles = materialize(circles.selectExpr("circle", "item AS neighbour").distinct())
+        largest = F.max(F.struct("size", F.col("basket").alias("main"))).alias("largest")
+        homes = self._hubs.groupBy("item").agg(name.alias("circle"), largest)
+        homes = materialize(homes.select("item", "circle", "largest.*"))
+        added = materialize(self._added_by_other_hubs(homes))
 
-        sizes = circles.groupBy("circle").agg((F.count("*") - 1).alias("neighbours"))
-        within = lookup(circle_of, sizes, ["circle"], spread_by=["item"]).drop("circle")
+        extras = added.groupBy("circle").agg(F.count("*").alias("extra"))
+        within = lookup(homes, extras, ["circle"], spread_by=["item"])
+        within = within.selectExpr("item", "size - 1 + coalesce(extra, 0) AS neighbours")
         beyond = (
-            lookup(self._edges, circle_of, ["item"], spread_by=["neighbour"])
-            .join(circles, ["circle", "neighbour"], "left_anti")
+            self._outside_main(lookup(self._edges, homes, ["item"], spread_by=["neighbour"]))
+            .join(added, ["circle", "neighbour"], "left_anti")
             .selectExpr("item", "1 AS neighbours")
         )
         return within.unionByName(beyond).groupBy("item").agg(F.expr("sum(neighbours) neighbours"))
 
+    def _added_by_other_hubs(self, homes: DataFrame) -> DataFrame:
+        """Each `circle`'s `neighbour`s outside its main hub. Two hubs are compared only once."""
+        held = lookup(self._hubs.drop("size"), homes, ["item"], spread_by=["basket"])
+        others = materialize(held.where("basket != main").drop("item", "size").distinct())
+        members = self._hubs.selectExpr("basket", "item AS neighbour")
+        overlaps = others.select("main", "basket").distinct()
+        compared = lookup(members, overlaps, ["basket"], spread_by=["neighbour"], how="inner")
+        gains = self._outside_main(compared)
+        reached = lookup(gains, others, ["main", "basket"], spread_by=["neighbour"], how="inner")
+        return reached.select("circle", "neighbour").distinct()
+
+    def _outside_main(self, rows: DataFrame) -> DataFrame:
+        inside = self._hubs.selectExpr("basket AS main", "item AS neighbour")
+        return rows.join(inside, ["main", "neighbour"], "left_anti")
+
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """The `score` and `total_weight` of each linked `item`, starting from equal scores."""
         links = self._edges.select("item", "weight")
@@ -57,13 +72,13 @@ class CooccurrenceGraph:
 
         scores = weights.withColumn("score", F.lit(even_score))
         score = (1 - damping) * even_score + damping * F.sum("inflow")
+        sums, spent = [F.sum("weight").alias("total_weight"), score.alias("score")], []
         for _ in range(iterations):
-            inflows = self._inflows(scores.selectExpr("item", "score / total_weight AS share"))
-            scores = materialize(
-                inflows.groupBy("item").agg(
-                    F.sum("weight").alias("total_weight"), score.alias("score")
-                )
-            )
+            with scratch_scope() as keep:
+                inflows = self._inflows(scores.selectExpr("item", "score / total_weight AS share"))
+                scores = keep(inflows.groupBy("item").agg(*sums))
+            release(*spent)
+            spent = [scores]
         return scores
 
     def _inflows(self, shares: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ _PREFIX = "slice(items, 1, size(items) - 1)"
 _LAST = "element_at(items, -1)"
 _PARENTS = (_PREFIX, f"array_append(slice(items, 1, size(items) - 2), {_LAST})")
 
+# A set in more large baskets than this is never treated as rare, which bounds its list of them.
+MAX_RARE_BASKETS = 256
+
 
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
     """Every ascending array of `items`, single ones included, that `min_baskets` baskets hold."""
@@ -67,23 +70,27 @@ def _extended(parents: DataFrame, seen_in_small: DataFrame, min_baskets: int) ->
     Each parent's `min_baskets - 1` largest baskets are left out of the pairing. They cannot
     make a set frequent on their own, so every frequent set still turns up elsewhere, and is
     then looked up in just those few baskets. This is the prefix filter of set-similarity joins.
+
+    A parent is rare if it has fewer pairs of baskets than its baskets have items. Rare parents
+    meet only in the overlap of two baskets (Deng, Tao and Li, SIGMOD 2018), and their candidates
+    are looked up in all their baskets.
     """
-    largest_first = [F.desc("size"), F.asc("basket")]
-    spared = materialize(top_per_group(parents, ["items"], largest_first, min_baskets - 1))
-    paired = parents.join(spared, ["basket", "items"], "left_anti")
-
-    def side(name: str) -> DataFrame:
-        return paired.selectExpr("basket", "size", f"{_PREFIX} AS prefix", f"{_LAST} AS {name}")
-
-    family = ["basket", "size", "prefix"]
-    found = materialize(
-        lookup(side("a"), side("b"), family, spread_by=["a"], how="inner")
-        .where("a < b")
-        .selectExpr("basket", "size", "concat(prefix, array(a, b)) AS items")
-    )
+    count = F.count("*")
+    is_rare = (count <= MAX_RARE_BASKETS) & (count**2 <= F.sum("size")) & F.lit(min_baskets > 1)
+    kinds = parents.groupBy("items").agg(is_rare.alias("is_rare"))
+    marked = materialize(lookup(parents, kinds, ["items"], spread_by=["basket"]))
+    rare, common = (marked.where(kind).drop("is_rare") for kind in ("is_rare", "NOT is_rare"))
+
+    largest_first = [F.desc("size"), F.desc("basket")]
+    largest = top_per_group(common, ["items"], largest_first, min_baskets - 1).drop("place")
+    spared = materialize(largest.unionByName(rare))
+    paired = materialize(common.join(spared, ["basket", "items"], "left_anti"))
+    found = materialize(_children(paired, paired, ["basket", "size"], "a < b"))
+
+    suggested = _rare_candidates(rare, paired, min_baskets)
     one, other = _PARENTS
     either_way = f"stack(2, {one}, {other}, {other}, {one}) AS (items, sibling)"
-    candidates = seen_in_small.union(found.select("items")).distinct()
+    candidates = seen_in_small.union(found.select("items")).union(suggested).distinct()
     probes = candidates.selectExpr("items AS candidate", either_way)
     confirmed = (
         lookup(probes, spared, ["items"], spread_by=["sibling"], how="inner")
@@ -91,3 +98,34 @@ def _extended(parents: DataFrame, seen_in_small: DataFrame, min_baskets: int) ->
         .selectExpr("basket", "size", "candidate AS items")
     )
     return found.union(confirmed.distinct())
+
+
+def _rare_candidates(rare: DataFrame, paired: DataFrame, min_baskets: int) -> DataFrame:
+    """The sets with a rare parent that large baskets alone might make frequent.
+
+    Of the baskets that two parents share, the smallest is followed by `min_baskets - 1` more in
+    both their lists, and the second smallest by `min_baskets - 2`.
+    """
+    smallest_first = F.sort_array(F.collect_list(F.struct("size", "basket")))["basket"]
+    lists = materialize(rare.groupBy("items").agg(smallest_first.alias("baskets")))
+    firsts = lists.selectExpr("*", "posexplode(baskets) AS (place, basket)")
+    firsts = firsts.withColumn("choices", F.size("baskets") - F.col("place") - (min_baskets - 1))
+    firsts = firsts.where("choices > 0")
+    overlaps = firsts.selectExpr("*", "explode(slice(baskets, place + 2, choices)) AS second")
+    with_rare = _children(overlaps, overlaps, ["basket", "second"], "a < b")
+    with_common = _children(firsts, paired, ["basket"], "a != b")
+    return with_rare.select("items").union(with_common.select("items"))
+
+
+def _children(left: DataFrame, right: DataFrame, place: list[str], condition: str) -> DataFrame:
+    """The unions of a left and a right set in one `place` that differ in their last items a, b."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(*place, f"{_PREFIX} AS prefix", f"{_LAST} AS {name}")
+
+    family = [*place, "prefix"]
+    return (
+        lookup(side(left, "a"), side(right, "b"), family, spread_by=["a"], how="inner")
+        .where(condition)
+        .selectExpr(*place, "concat(prefix, sort_array(array(a, b))) AS items")
+    )

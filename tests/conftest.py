@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 
 from saleday.session import build_session
+from saleday.sources import scratch
 from saleday.sources.folders import Folder
 from tests.marketplace import awkward_tables, write_tables
 
@@ -82,3 +83,19 @@ def stopped_at(monkeypatch):
             yield
 
     return stopped
+
+
+@pytest.fixture
+def on_scratch_write(monkeypatch):
+    """Have a function see every DataFrame just before it is written to scratch space."""
+
+    def watch(observe) -> None:
+        write = scratch._write
+
+        def observe_and_write(rows, scope):
+            observe(rows)
+            return write(rows, scope)
+
+        monkeypatch.setattr(scratch, "_write", observe_and_write)
+
+    return watch

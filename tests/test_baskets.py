@@ -1,7 +1,8 @@
 """Bundle groups, co-purchase ranks and frequent sets against brute force."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 from math import prod
 
 import pytest
@@ -69,6 +70,39 @@ def test_a_giant_basket_is_never_expanded_into_pairs(spark):
     assert counts.collect() == [(size - 1, size)]
 
 
+def test_a_large_order_is_not_listed_again_for_each_order_that_overlaps_it(spark, on_scratch_write):
+    members = [(-1, item) for item in range(2000)]
+    members += [(order, 90 * order + n) for order in range(23) for n in range(100)]
+    written = []
+    on_scratch_write(lambda rows: written.append(rows.count()))
+    baskets = split_baskets(small_frame(spark, members, "basket bigint, item bigint"))
+
+    reach = defaultdict(set)
+    for items in brute_force.groups_of(members):
+        for item in items:
+            reach[item].update(items)
+    expected = [(item, len(others) - 1) for item, others in reach.items()]
+    assert_same_rows(CooccurrenceGraph(baskets).neighbour_counts(), expected)
+    assert max(written) <= len(members)
+
+
+def test_items_are_paired_only_where_large_baskets_overlap(spark, on_scratch_write):
+    """Each point of a plane lies on five lines, and only twin points share two of them."""
+    side, twins = 67, [-1, -2]
+    members = [
+        (slope * side + (y + slope * x) % side, x * side + y)
+        for x, y, slope in product(range(side), range(side), range(5))
+    ]
+    members += [(basket, twin) for basket, item in members if item == 0 for twin in twins]
+    written = []
+    on_scratch_write(lambda rows: written.append(rows.count()))
+    baskets = split_baskets(small_frame(spark, members, "basket bigint, item bigint"))
+
+    expected = [([-2, -1], 5), ([-2, 0], 5), ([-1, 0], 5), ([-2, -1, 0], 5)]
+    assert_same_rows(frequent_sets(baskets, 5, 3).where("size(items) > 1"), expected)
+    assert max(written) <= len(members)
+
+
 def test_bundle_groups(spark, folder):
     rows = query(
         folder,
