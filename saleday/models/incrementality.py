@@ -26,8 +26,9 @@ from saleday.functions.measures import at_least_zero, multiple_of, total
 from saleday.functions.orders import is_flash_sale
 from saleday.operators.joins import mark_members
 from saleday.plans.report.campaigns import Calendar
-from saleday.plans.report.catalogue import with_main_category
+from saleday.plans.report.catalogue import variant_categories
 from saleday.plans.report.shops import special_days
+from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import materialize
 from saleday.sources.small import distinct_values, small_frame
 from saleday.sources.tables import Tables
@@ -117,11 +118,16 @@ def campaign_incremental_sales(
     calendar = Calendar(tables)
     is_deal = is_flash_sale() | holds(F.col("item_promotion_id") != 0)
     value = F.col("gmv_usd").cast("double")
-    shop_days = materialize(
-        with_main_category(tables["order_item_fact"], tables, catalogue_day)
-        .groupBy("shop_id", "main_category", business_day().alias("day"))
+    variant_days = (
+        tables["order_item_fact"]
+        .groupBy("shop_id", *VARIANT, business_day().alias("day"))
         .agg(total(value, is_deal).alias("deal_usd"), total(value, ~is_deal).alias("regular_usd"))
     )
+    shop_days = materialize(
+        variant_days.join(variant_categories(tables, catalogue_day), VARIANT, "left")
+        .groupBy("shop_id", "main_category", "day")
+        .agg(F.sum("deal_usd").alias("deal_usd"), F.sum("regular_usd").alias("regular_usd"))
+    )
     days = distinct_values(shop_days, "day")
     weights = small_frame(spark, _day_weights(days, calendar), _WEIGHTS_SCHEMA)
 

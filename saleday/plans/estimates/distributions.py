@@ -11,7 +11,7 @@ from saleday.functions.clock import business_day
 from saleday.functions.logic import flag
 from saleday.functions.measures import MONEY
 from saleday.functions.orders import has_price, is_flash_sale
-from saleday.plans.report.catalogue import with_main_category
+from saleday.plans.report.catalogue import variant_categories
 from saleday.sources.schemas import VARIANT
 from saleday.sources.tables import Tables
 
@@ -20,7 +20,7 @@ PERCENTILES = (10, 50, 90, 99)
 # A KLL sketch of this size takes about 100 KB, and its ranks are off by less than 0.1%.
 _QUANTILE_SKETCH_SIZE = 4000
 
-# There are few categories, so each one's sketches are first merged in this many separate tasks.
+# There are few categories and days, so each one's sketches are first merged in so many tasks.
 _MERGE_SLICES = 64
 
 # The smallest step of money. Counting in these keeps every price exact inside a sketch.
@@ -49,16 +49,14 @@ def approx_price_quantiles(
         f"p{percentile}": (F.get("quantiles", place) * F.lit(_TICK)).cast(MONEY)
         for place, percentile in enumerate(PERCENTILES)
     }
+    by_variant = lines.groupBy(*VARIANT, flag(is_flash_sale()).alias("is_flash")).agg(
+        F.count("*").alias("lines"),
+        F.kll_sketch_agg_bigint(ticks, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
     return (
-        with_main_category(lines, tables, catalogue_day)
-        .withColumns(
-            {"is_flash": flag(is_flash_sale()), "slice": F.spark_partition_id() % _MERGE_SLICES}
-        )
-        .groupBy("main_category", "is_flash", "slice")
-        .agg(
-            F.count("*").alias("lines"),
-            F.kll_sketch_agg_bigint(ticks, _QUANTILE_SKETCH_SIZE).alias("sketch"),
-        )
+        by_variant.join(variant_categories(tables, catalogue_day), VARIANT, "left")
+        .groupBy("main_category", "is_flash", F.pmod(F.xxhash64(*VARIANT), _MERGE_SLICES))
+        .agg(F.sum("lines").alias("lines"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
         .groupBy("main_category", "is_flash")
         .agg(F.sum("lines").alias("lines"), quantiles.alias("quantiles"))
         .withColumns(prices)
@@ -68,14 +66,18 @@ def approx_price_quantiles(
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variants with more than about 0.15% of a day's order lines, with estimated counts."""
-    frequent = F.call_function(
-        "approx_top_k", F.concat_ws(":", *VARIANT), F.lit(_MOST_BEST_SELLERS), F.lit(_COUNTERS)
-    )
+    counters = F.lit(_COUNTERS)
+    sketch = F.call_function("approx_top_k_accumulate", F.concat_ws(":", *VARIANT), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(_MOST_BEST_SELLERS))
     ids = F.split("item", ":").cast("array<bigint>")
     return (
         Tables(spark, data_dir)["order_item_fact"]
-        .groupBy(business_day().alias("business_day"))
-        .agg(F.count("*").alias("day_lines"), frequent.alias("frequent"))
+        .withColumn("slice", F.spark_partition_id() % _MERGE_SLICES)
+        .groupBy(business_day().alias("business_day"), "slice")
+        .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
+        .groupBy("business_day")
+        .agg(F.sum("lines").alias("day_lines"), frequent.alias("frequent"))
         .select("business_day", "day_lines", F.inline("frequent"))
         .where(F.col("count") >= F.col("day_lines") * _BEST_SELLER_SHARE)
         .select(

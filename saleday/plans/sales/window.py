@@ -13,7 +13,7 @@ from saleday.operators.joins import lookup
 from saleday.plans.report.catalogue import variant_categories
 from saleday.plans.report.lines import lines_of_campaign
 from saleday.plans.report.tiers import once_per_tier
-from saleday.sources.schemas import ORDER_LINE, VARIANT
+from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import materialize
 from saleday.sources.tables import Tables
 
@@ -101,7 +101,8 @@ def category_sales_rollup(
     tables = Tables(spark, data_dir)
     categories = variant_categories(tables, catalogue_day, sub_category().alias("sub_category"))
     lines = lines_of_campaign(tables, campaign_date)
-    lines = lookup(lines, categories, VARIANT, spread_by=ORDER_LINE)
+    lines = lines.select("order_id", "shop_id", *VARIANT, "gmv_usd", "is_dday")
+    lines = materialize(lookup(lines, categories, VARIANT, spread_by=["order_id"]))
     levels = ["main_category", "sub_category"]
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
 

@@ -1,11 +1,17 @@
 """Properties of the physical plans that decide how the jobs behave on large tables."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
+from saleday import defaults
 from saleday.definitions import definition
 from saleday.jobs import batch_jobs
+from saleday.plans.report.assembly import build_reports
+from saleday.plans.report.campaigns import Calendar
+from saleday.plans.report.params import ReportParams
+from saleday.sources.tables import Tables
 from tests.comparison import assert_matches_sql
 
 JOBS = batch_jobs()
@@ -20,6 +26,17 @@ def plan_of(spark, awkward_dir, capsys):
     return explained
 
 
+@pytest.fixture
+def whole_plan_of(plan_of, no_broadcast, on_scratch_write):
+    """The plans of a job and of all its scratch tables, when nothing can be broadcast."""
+    on_scratch_write(lambda rows: rows.explain("formatted"))
+    return plan_of
+
+
+def steps_of(kind: str, plan: str) -> list[str]:
+    return [step for step in plan.split("\n\n") if re.match(rf"\s*\(\d+\) {kind}\b", step)]
+
+
 def scans_of(table: str, plan: str) -> list[str]:
     return [step for step in plan.split("\n\n") if f"/{table}.parquet" in step]
 
@@ -27,11 +44,15 @@ def scans_of(table: str, plan: str) -> list[str]:
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_the_campaign_window_and_line_rules_reach_the_scan(plan_of, setting, broadcast_limit):
     with setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
-        (scan,) = scans_of("order_item_fact", plan_of("variant_totals"))
-    assert "GreaterThanOrEqual(create_timestamp" in scan
-    assert "LessThanOrEqual(create_timestamp" in scan
-    assert "IsNull(bundle_deal_id)" in scan
-    assert "create_datetime" not in scan
+        scans = scans_of("order_item_fact", plan_of("variant_totals"))
+    # Without broadcasts, the lines without a promotion are read apart and skip its anti join.
+    assert len(scans) == (2 if broadcast_limit == "-1" else 1)
+    assert ("Not(EqualTo(item_promotion_id,0))" in scans[0]) == (broadcast_limit == "-1")
+    for scan in scans:
+        assert "GreaterThanOrEqual(create_timestamp" in scan
+        assert "LessThanOrEqual(create_timestamp" in scan
+        assert "IsNull(bundle_deal_id)" in scan
+        assert "create_datetime" not in scan
 
 
 def test_the_snapshot_day_and_the_latest_load_reach_the_scan(plan_of):
@@ -56,3 +77,36 @@ def test_large_tables_are_salted_rather_than_broadcast(plan_of, no_broadcast, jo
 def test_the_report_is_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, no_broadcast):
     report = JOBS["campaign_report"](spark, awkward_dir)
     assert_matches_sql(report, definition("campaign_report"), awkward_dir)
+
+
+@pytest.mark.parametrize("n_runs", [1, 3])
+def test_names_are_shuffled_once_and_not_copied_for_each_run(
+    spark, awkward_dir, no_broadcast, capsys, n_runs
+):
+    tables = Tables(spark, awkward_dir)
+    runs = [ReportParams(now=defaults.NOW - timedelta(days=n)) for n in range(n_runs)]
+    build_reports(tables, Calendar(tables), runs).explain("formatted")
+    plan = capsys.readouterr().out
+    assert sum("item_name" in step for step in steps_of("Exchange", plan)) == 1
+    assert not any("item_name" in step for step in steps_of("Generate", plan))
+
+
+def test_counting_once_reads_whole_lines_only_in_the_window(whole_plan_of):
+    scans = scans_of("order_item_fact", whole_plan_of("campaign_report_counted_once"))
+    wide = [scan for scan in scans if "gmv_usd" in scan]
+    assert wide and all("GreaterThanOrEqual(create_timestamp" in scan for scan in wide)
+
+
+@pytest.mark.parametrize(
+    ("job", "raw_column"),
+    [("approx_price_quantiles", "item_price_pp"), ("campaign_incremental_sales", "gmv_usd")],
+)
+def test_lines_are_reduced_before_they_meet_the_catalogue(whole_plan_of, job, raw_column):
+    exchanges = steps_of("Exchange", whole_plan_of(job))
+    assert exchanges and not any(raw_column in step for step in exchanges)
+
+
+def test_the_rollup_joins_its_lines_once(whole_plan_of):
+    assert len(scans_of("order_item_fact", whole_plan_of("category_sales_rollup"))) == len(
+        scans_of("order_item_fact", whole_plan_of("variant_totals"))
+    )
