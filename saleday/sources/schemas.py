@@ -23,6 +23,10 @@ SCHEMAS = {
         model_name string, shop_name string, model_stock bigint, item_stock bigint,
         kpi_categories array<array<string>>, fe_display_categories array<array<string>>,
         grass_date date""",
+    "model_history": """
+        shop_id bigint, item_id bigint, model_id bigint, model_price decimal(18,4),
+        model_rebate_amt decimal(18,4), model_status int, model_stock bigint, grass_date date""",
+    "order_buyer": "order_id bigint, buyer_id bigint",
     "shop_dim": "shop_id bigint, is_official_shop int, status int, grass_date date",
     "seller_tier": """
         shopid bigint, seller_tier_lv1 string, seller_tier_lv2 string, exec_ts timestamp_ntz""",

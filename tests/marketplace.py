@@ -307,4 +307,11 @@ def awkward_tables(seed: int) -> dict[str, list]:
             )
             for request_id in range(12)
         ],
+        "order_buyer": [(order, pick([None, 1, 1, rng.randrange(60)])) for order in range(9, 420)],
+        "model_history": [
+            (1, *ids, 100, 0, pick([None, 0, *[1] * 9]), pick([None, -1, 0, 0, 0, 4, 9]), day)
+            for ids in _VARIANTS
+            for day in (date(2024, 8, 20) + timedelta(days=n) for n in range(70))
+            if rng.random() < 0.9
+        ],
     }
