@@ -36,6 +36,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and thousands would make the decoder raise.
+_LONG_REFERENCE = re.compile("(?<=&#)(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SPACES = re.compile(" {2,}")
 
 
@@ -73,7 +75,7 @@ class Page:
         self._muted_by: list[str] = []
 
         parts = _MARKUP.split(markup)
-        self._add_text(parts[0].removeprefix("﻿"))
+        self._add_text(parts[0].removeprefix("\ufeff"))
         for closes, tag, attributes, text in zip(*(parts[i::5] for i in range(2, 6)), strict=True):
             if closes:
                 self._end(tag.lower())
@@ -84,7 +86,9 @@ class Page:
         self._end_block()
 
     def _add_text(self, text: str) -> None:
-        self._texts.append(text := html.unescape(text))
+        if "&" in text:
+            text = html.unescape(_LONG_REFERENCE.sub(r"\1", text))
+        self._texts.append(text)
         self._link_chars += len(text) * self._in_link
         self._after_break &= text.isspace()
 
@@ -103,7 +107,7 @@ class Page:
         elif tag == "br":
             self._texts.append(" ")
             self._after_break = True
-        elif tag not in _VOID and (tag in ("button", *self._muted_by[:1]) or _is_hidden(attributes)):
+        elif tag not in _VOID and (self._muted_by or tag == "button" or _is_hidden(attributes)):
             self._muted_by.append(tag)
         elif tag == "a":
             self._in_link = "href" in attributes
@@ -114,8 +118,9 @@ class Page:
             self._in_link = False
             while self._close_innermost() != tag:
                 pass
-        elif self._muted_by and tag == self._muted_by[-1]:
-            self._muted_by.pop()
+        elif self._muted_by:
+            while self._muted_by and self._muted_by.pop() != tag:
+                pass
         elif tag == "a":
             self._in_link = False
 
@@ -141,4 +146,4 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or ("style" in attributes and bool(_INVISIBLE.search(attributes["style"])))
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))

@@ -72,9 +72,8 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
         return F.transform(F.array_prepend(F.split(stripped, "\n"), _joined(stripped)), _digest)
 
     digested = docs.select("doc_id", let(_stripped(text_or_empty()), unit_digests).alias("units"))
-    units = digested.select(
-        "doc_id", F.col("units")[0].alias("digest"), F.posexplode_outer("units").alias("line", "unit")
-    )
+    each_unit = F.posexplode_outer("units").alias("line", "unit")
+    units = digested.select("doc_id", F.col("units")[0].alias("digest"), each_unit)
     is_entire = F.col("line") == 0
     return (
         lookup(units, known, ["unit"], spread_by=["doc_id", "line"])

@@ -25,13 +25,14 @@ from saleday.sources.scratch import scratch_scope
 # Tags, ARIA roles and words in class names or ids by which pages declare their furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright footer masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation
+    newsletter notice pager pagination paywall popup promo recommended related replies reply share
+    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 _TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
@@ -54,8 +55,9 @@ def extract_main_text(
     host, html = url_host(text_or_empty("url")).alias("host"), text_or_empty("html").alias("html")
     located = pages.select("page_id", "url", host, html)
     limits = {"max_importance": max_importance, "min_pages": min_pages, "min_share": min_share}
+    sites = located.select("host", "html").where("host != ''")
     with scratch_scope() as keep:
-        templates = keep(site_templates(located.select("host", "html").where("host != ''"), **limits))
+        templates = keep(site_templates(sites, **limits))
     schema = located.select("page_id", "url", F.col("html").alias("text")).schema
     return lookup(located, templates, ["host"], spread_by=["page_id"]).mapInArrow(_extract, schema)
 
@@ -87,13 +89,14 @@ def main_text(page: Page, is_template: Sequence[bool]) -> str:
         is_title = page.elements[block.element].tag == "h1" and in_scope[block.element]
         return block.link_chars > _MAX_LINK_SHARE * len(block.text) and not is_title
 
-    def is_own(block: Block) -> bool:
-        return not is_links(block) and (is_template[scope] or not is_template[block.element])
-
     holders, prose = [], PROSE | _TABLE_PARTS if scope else PROSE
     for place, element in enumerate(page.elements):
-        holders.append(holders[element.parent] if element.tag in prose and not element.names else place)
-    with_own_text = {holders[block.element] for block in blocks if is_own(block)}
+        is_plain = element.tag in prose and not element.names
+        holders.append(holders[element.parent] if is_plain else place)
+    with_text = [block.element for block in blocks if not is_links(block)]
+    with_own_text = {holders[place] for place in with_text if not is_template[place]}
+    if is_template[scope] or (scope and not with_own_text):
+        with_own_text = {holders[place] for place in with_text}
     return "\n".join(
         block.text
         for block in blocks
@@ -108,10 +111,7 @@ def _furniture(page: Page) -> list[bool]:
     """
     elements = page.elements
     in_article = _inherited(page, [_is_article(element) for element in elements])
-    certain = [
-        e.hidden or e.tag in FURNITURE_TAGS or e.role in FURNITURE_ROLES or (e.tag == "header" and not inside)
-        for e, inside in zip(elements, in_article, strict=True)
-    ]
+    certain = list(map(_is_surely_furniture, elements, in_article))
     marked = [
         sure or e.tag == "form" or (bool(e.names) and _is_named_furniture(e, inside))
         for e, inside, sure in zip(elements, in_article, certain, strict=True)
@@ -127,6 +127,11 @@ def _furniture(page: Page) -> list[bool]:
     return _inherited(page, marked)
 
 
+def _is_surely_furniture(element: Element, in_article: bool) -> bool:
+    by_tag = element.tag in FURNITURE_TAGS or (element.tag == "header" and not in_article)
+    return by_tag or element.hidden or element.role in FURNITURE_ROLES
+
+
 def _is_named_furniture(element: Element, in_article: bool) -> bool:
     if in_article and element.tag in HEADINGS:
         return False

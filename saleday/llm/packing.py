@@ -23,7 +23,8 @@ from saleday.operators.joins import lookup
 from saleday.sources.scratch import store
 from saleday.sources.small import collect_small, small_frame
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, shard long, place long"
+_PIECES = """
+    doc_id long, start long, length long, doc_tokens long, ids binary, shard long, place long"""
 _SLOTS = "length long, first_rank long, end_rank long, uses long, first_sequence long, offset long"
 
 
@@ -65,7 +66,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     sequences = pieces.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"))
+    return sequences.withColumns({"ids": ids, "doc_ids": F.col("pieces.doc_id")}).drop("pieces")
 
 
 def _cut(docs: DataFrame, capacity: int, tokenizer_path: str | None, end_id: int) -> DataFrame:

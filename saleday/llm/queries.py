@@ -45,8 +45,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), SEQUENCE_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    checksum, place = F.crc32("ids").alias("ids_crc32"), ["sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

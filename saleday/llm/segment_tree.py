@@ -1,4 +1,4 @@
-"""A segment tree over a text's runs of pre-tokens, with the characters and tokens of each subtree."""
+"""A segment tree over a text's runs of pre-tokens, which sums their characters and tokens."""
 
 from array import array
 from collections.abc import Sequence
@@ -25,7 +25,8 @@ class SegmentTree:
         sums = np.zeros((2 * size, 2), np.uint32)
         sums[size : size + len(leaves)] = np.reshape(leaves, (-1, 2))
         while size := size // 2:
-            sums[size : 2 * size] = sums[2 * size : 4 * size : 2] + sums[2 * size + 1 : 4 * size : 2]
+            children = sums[2 * size : 4 * size]
+            sums[size : 2 * size] = children[::2] + children[1::2]
         return cls(sums.tobytes())
 
     def to_bytes(self) -> bytes:

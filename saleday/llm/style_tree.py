@@ -96,7 +96,7 @@ def _observe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, markup in zip(rows["host"].to_pylist(), rows["html"].to_pylist(), strict=True):
             page = Page(markup)
             keys, layouts = node_keys(host, page)
-            nodes = [(host, key, keys[e.parent]) for key, e in zip(keys, page.elements, strict=True)]
+            nodes = [(host, key, keys[e.parent]) for key, e in zip(keys, page.elements)]
             nodes[0] = (host, keys[0], None)
             texts: dict[tuple, list[str]] = {}
             for block in page.blocks:
@@ -145,7 +145,8 @@ def peak_importances(tree: list[dict]) -> dict[int, float]:
         if node["chars"]:
             parts.append((1 - node["text_sameness"] / (node["chars"] * log(pages)), pages))
         presentation = 1 - node["layout_sameness"] / (pages * log(pages))
-        below, weight = fmean(*zip(*parts)) if parts else presentation, ATTENUATION ** node["layouts"]
+        below = fmean(*zip(*parts)) if parts else presentation
+        weight = ATTENUATION ** node["layouts"]
         composite[key] = (1 - weight) * presentation + weight * below
         peaks[key] = max([composite[key], *(peaks[child["node"]] for child in children[key])])
     return peaks

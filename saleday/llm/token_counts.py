@@ -120,7 +120,8 @@ def _in_order(edits: list[dict | None], length: int) -> list[tuple[int, int, str
     for edit in edits:
         if edit and edit["start"] is not None:
             start = min(max(edit["start"], 0), length)
-            spans.append((start, min(max(edit["end"] or 0, start), length), edit["replacement"] or ""))
+            end = min(max(edit["end"] or 0, start), length)
+            spans.append((start, end, edit["replacement"] or ""))
     return sorted(spans, key=lambda span: span[0])
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from saleday.llm.ball_tree import NO_SCORE, BallTree, build_tree, from_bytes, search_tree, to_bytes
 from saleday.operators.ordered import top_per_group
 from saleday.sources.scratch import scratch_scope, store
+from saleday.sources.small import small_frame
 
 _WAVE_GROWTH = 16
 _BLOCKS_PER_COPY = 16
@@ -54,16 +55,16 @@ def top_inner_products(
         shard = F.pmod(F.xxhash64("vec_id", F.spark_partition_id()), n_shards)
         shards = _usable(vectors).withColumn("shard", shard).groupBy("shard")
         trees = store(shards.applyInArrow(lambda s: _tree(s, leaf_size), "shard long, tree binary"))
+        trees = _copied(trees, n_blocks)
         queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks))
 
-        best = queries.limit(0).selectExpr("vec_id AS query_id", "vec_id", "0L AS score", "0 AS place")
+        best = small_frame(queries.sparkSession, [], f"{_MATCHES}, place int")
         for wave in _waves(n_shards):
             floors = best.where(F.col("place") == k).selectExpr("query_id AS vec_id", "score")
             blocks = queries.join(floors, "vec_id", "left").groupBy("block")
-            visits = _visits(blocks.applyInArrow(_block, "block long, queries binary"), wave, n_shards)
-            found = visits.join(_copied(trees, n_blocks), ["shard", "copy"]).mapInArrow(
-                partial(_search, k, skip_own_id), _MATCHES
-            )
+            blocks = blocks.applyInArrow(_block, "block long, queries binary")
+            visits = _visits(blocks, wave, n_shards).join(trees, ["shard", "copy"])
+            found = visits.mapInArrow(partial(_search, k, skip_own_id), _MATCHES)
             order = [F.desc("score"), F.asc("vec_id")]
             best = store(top_per_group(best.drop("place").union(found), ["query_id"], order, k))
         return keep(best.selectExpr("query_id", "place AS rank", "vec_id", "score"))
@@ -71,7 +72,8 @@ def top_inner_products(
 
 def _usable(rows: DataFrame) -> DataFrame:
     whole = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
-    return rows.where(whole).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    typed = F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
+    return rows.where(whole).select(*typed)
 
 
 def _waves(n_shards: int) -> Iterator[range]:
@@ -118,7 +120,9 @@ def _block(block: pa.Table) -> pa.Table:
     return pa.table({"block": block["block"][:1], "queries": [packed]})
 
 
-def _search(k: int, skip_own_id: bool, visits: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(
+    k: int, skip_own_id: bool, visits: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in visits:
         for tree, block in zip(batch["tree"], batch["queries"], strict=True):
             ids, queries, floors = from_bytes(block.as_py())

@@ -51,7 +51,7 @@ ODD_TEXTS = [
     prose(0, 30_000),
 ]
 # With a repeated row, an id with two texts, a negative id and a null one.
-ODD_DOCUMENTS = [*enumerate(ODD_TEXTS), (4, "one"), (5, "another text"), (-7, "one"), (None, "no id")]
+ODD_DOCUMENTS = [*enumerate(ODD_TEXTS), (4, "one"), (5, "other"), (-7, "one"), (None, "no id")]
 
 
 def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

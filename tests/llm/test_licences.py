@@ -28,8 +28,10 @@ def test_only_differences_of_form_are_ignored(spark):
     cases = [
         (f"The MIT Licence\r\n\r\nCopyright (c) 2021 A. Nobody\r\n\r\n{mit}", "MIT"),
         (textwrap.indent(textwrap.fill(f"{mit.upper()}", 31), " * "), "MIT"),
-        (mit.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & "), "MIT"),
-        (f"# © Nobody Ltd.\n# All rights reserved.\n{bsd.replace('HOLDER', 'OWNER')}", "BSD-3-Clause"),
+        (mit.replace("sublicense", "sub-licence").replace('"', "”"), "MIT"),
+        (mit.replace(" and ", " & "), "MIT"),
+        (f"# © Nobody Ltd.\n# All rights reserved.\n{bsd}", "BSD-3-Clause"),
+        (bsd.replace("HOLDER", "OWNER"), "BSD-3-Clause"),
         (bsd.replace("1.", "*").replace("2.", "(b)").replace("3.", "-"), "BSD-3-Clause"),
         (WORDINGS["BSD-2-Clause"], "BSD-2-Clause"),
         (WORDINGS["Apache-2.0"].replace("http:", "https:"), "Apache-2.0"),
@@ -43,8 +45,10 @@ def test_only_differences_of_form_are_ignored(spark):
 
 
 def test_odd_rows_against_an_own_list_without_broadcasts(spark, no_broadcast):
-    listed = [("Own", "Do what you like!"), ("Alias", "do what you LIKE"), ("Void", "..."), (None, "one")]
-    rows = [*ODD_DOCUMENTS, *[(50, "Do what, you like")] * 2, (51, f"{prose(1, 40)}\nDo what you like")]
+    listed = [("Own", "Do what you like!"), ("Alias", "do what you LIKE")]
+    listed += [("Void", "..."), (None, "one")]
+    rows = [*ODD_DOCUMENTS, *[(50, "Do what, you like")] * 2]
+    rows += [(51, f"{prose(1, 40)}\nDo what you like")]
     licences = table(spark, [*listed, ("Null", None)], "licence_id string, text string")
     found = scan_licences(documents(spark, rows), licences)
     expected = [(doc_id, None, []) for doc_id, _ in ODD_DOCUMENTS]

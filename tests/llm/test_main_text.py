@@ -27,18 +27,34 @@ def unmarked_page(number: int, article: list[str]) -> str:
     ("markup", "text"),
     [
         ("plain  text\n here", "plain text here"),
-        ("<p>a<b>b</b> &amp;lt; &#233;&eacute; 1 < 2<p> c <br>d<br> <br>e", "ab &lt; éé 1 < 2\nc d\ne"),
-        ("<div>a<div>b</div>c</div><ul><li>d<li>e</ul><table><tr><td>f<td>g", "a\nb\nc\nd\ne\nf\ng"),
+        (
+            "<p>a<b>b</b> &amp;lt; &#233;&eacute; 1 < 2<p> c <br>d<br> <br>e",
+            "ab &lt; éé 1 < 2\nc d\ne",
+        ),
+        (
+            "<div>a<div>b</div>c</div><ul><li>d<li>e</ul><table><tr><td>f<td>g",
+            "a\nb\nc\nd\ne\nf\ng",
+        ),
         ("<title>t</title><script>x='</p><p>'</script><STYLE>p{}</STYLE><!-- <p>c -->a", "a"),
         ("<p title='a > b'>a</p></span></div><svg/><p>b<script>never closed", "a\nb"),
-        ("<p hidden>x<p>a<span style='display: none'>x<span>y</span>z</span> b<button>Go</button>", "a b"),
+        (
+            "<p hidden>x<p>a<span style='display: none'>x<span>y</span>z</span> b<button>Go",
+            "a b",
+        ),
         ("<header>h</header><nav>n</nav><p>a</p><form>f</form><aside>s</aside><footer>f", "a"),
         ("<div class=cookieNotice>c</div><p>a</p><div id=comments><article>a long reply", "a"),
-        ("<ul><li><a href=/>Home</a></ul><p>See <a href=/x>this</a> for more.", "See this for more."),
+        (
+            "<ul><li><a href=/>Home</a></ul><p>See <a href=/x>this</a> for more.",
+            "See this for more.",
+        ),
         ("x<article><header><h1>T</h1></header><p><a href=/>a</a><p>b<footer>f", "T\na\nb"),
         ("<form><div class=sidebar-layout><h1>T</h1><p>story<div class=sidebar>s", "T\nstory"),
-        ("<div><h1>T</h1><p>A story that is long enough.</div><article>More</article>", "T\nA story that is long enough.\nMore"),
+        (
+            "<div><h1>T</h1><p>A story that is long enough.</div><article>More</article>",
+            "T\nA story that is long enough.\nMore",
+        ),
         ("<nav>n</nav><article></article><footer>f</footer>", ""),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd", id="long references"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep nesting"),
         pytest.param("<p>a" + "<a b='" * 20_000, "a", id="unclosed tags"),
     ],
@@ -48,6 +64,11 @@ def test_a_page_without_a_site(markup, text):
     assert main_text(page, [False] * len(page.elements)) == text
 
 
+def test_an_article_stays_even_if_all_its_blocks_look_like_template():
+    page = Page("<div>site</div><article><h1>T</h1><p>story</article>")
+    assert main_text(page, [e.tag in ("div", "h1", "p") for e in page.elements]) == "T\nstory"
+
+
 def test_the_sample_gives_its_articles(spark, corpus_dir):
     expected = []
     for page in spark.read.parquet(f"{corpus_dir}/pages.parquet").collect():

@@ -27,7 +27,8 @@ def assert_meets_targets(plan: list, rows: list[tuple]) -> None:
         assert all(row.target == pytest.approx(target) for row in own)
         assert all(row.source_size == sizes[source] and 0 <= row.copies <= 2 for row in own)
         assert all(abs(row.copies * sizes[source] - target) <= sizes[source] for row in own)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        miss = abs(sum(row.taken for row in own) - target)
+        assert miss <= max(row.size for row in own) / 2 + 1e-6
 
 
 def test_the_sample_meets_its_targets(spark, corpus_dir, corpus):
@@ -52,7 +53,8 @@ def test_odd_rows_and_a_deep_tree_give_one_mix_in_any_partitioning(spark):
 
 def test_short_and_long_documents_have_the_same_chance(spark):
     rows = [(n, "w " * (1, 40)[n % 2], "web") for n in range(6000)] + [(-1, "left out", None)]
-    plan = plan_mix(table(spark, rows, SCHEMA), weights_by_name({"web": 1}), scale=0.3, max_copies=1)
+    weights = weights_by_name({"web": 1})
+    plan = plan_mix(table(spark, rows, SCHEMA), weights, scale=0.3, max_copies=1)
     copies = defaultdict(list)
     for row in plan.collect():
         copies[row.size].append(row.copies)

@@ -36,5 +36,6 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path, encode):
 
 
 def test_a_corpus_of_junk_gives_no_sequences(spark, tmp_path):
-    table(spark, [(1, None, None), (2, "", "web")], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    junk = table(spark, [(1, None, None), (2, "", "web")], SCHEMA)
+    junk.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

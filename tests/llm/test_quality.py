@@ -13,7 +13,7 @@ def test_odd_texts_are_counted_like_brute_force(spark):
     assert_same_rows(judged, [(doc_id, *quality_counts(text)) for doc_id, text in ODD_DOCUMENTS])
 
 
-def test_the_sample_is_counted_like_brute_force_and_judged_like_its_labels(spark, corpus_dir, corpus):
+def test_the_sample_agrees_with_brute_force_and_with_its_labels(spark, corpus_dir, corpus):
     judged = {row.doc_id: row for row in quality_verdicts(spark, corpus_dir).collect()}
     for document in corpus:
         row, counts = judged[document.doc_id], quality_counts(document.text)

@@ -69,7 +69,8 @@ def test_odd_edits_have_defined_results(spark, encode):
 
 def test_a_small_edit_encodes_little_of_a_long_text(spark, encode):
     text = prose(1, 20_000)
-    (row,) = edited(count_tokens(documents(spark, [(1, text)])), {1: [(50_000, 50_004, "new")]}).collect()
+    counted = count_tokens(documents(spark, [(1, text)]))
+    (row,) = edited(counted, {1: [(50_000, 50_004, "new")]}).collect()
     assert (row.n_tokens_before, row.n_tokens) == (len(encode(text)), len(encode(row.text)))
     assert 0 < row.reencoded_chars < 300
 

@@ -62,7 +62,8 @@ def test_only_finite_vectors_are_quantized(spark):
 
 def test_bounds_prune_and_a_shared_floor_prunes_more():
     rng = np.random.default_rng(2)
-    vectors = rng.integers(-1000, 1000, (32, 8)).repeat(128, axis=0) + rng.integers(-9, 9, (4096, 8))
+    centres = rng.integers(-1000, 1000, (32, 8))
+    vectors = centres.repeat(128, axis=0) + rng.integers(-9, 9, (4096, 8))
     tree, queries = build_tree(np.arange(4096), vectors, 16), vectors[::512]
     best = np.sort(queries @ vectors.T)[:, :-6:-1]
 

@@ -57,10 +57,11 @@ def test_blocks_spread_to_aliases_unless_a_rule_allows(spark):
         return f"<head><LINK href='{target}' rel=canonical></head>"
 
     rules = {"bad.example/": "block", "good.example/": "allow"}
+    refresh = '<meta http-equiv="refresh" content="0; url=//hop.example/0">'
     cases = [
         ("http://a.example/1", canonical("https://bad.example/x#top"), "block", "bad.example/"),
         ("http://a.example/d/2", canonical("../1"), "block", "bad.example/"),
-        ("http://b.example/", '<meta http-equiv="refresh" content="0; url=//hop.example/0">', "block", "bad.example/"),
+        ("http://b.example/", refresh, "block", "bad.example/"),
         ("http://c.example/", f"<!-- {canonical('http://bad.example/x')} -->", "allow", None),
         ("http://good.example/", canonical("http://bad.example/y"), "allow", None),
         ("http://bad.example/y", "", "block", None),
