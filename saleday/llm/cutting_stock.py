@@ -100,7 +100,7 @@ class _Basis:
     """A corner of the linear program: one pattern per length, their uses and the dual prices."""
 
     def __init__(self, patterns: np.ndarray, wanted: np.ndarray):
-        self.patterns, self._inverse = patterns, np.linalg.inv(patterns.T)
+        self.patterns, self._inverse = patterns, _greedy_inverse(patterns)
         self.uses, self.prices = np.maximum(self._inverse @ wanted, 0), self._inverse.sum(axis=0)
 
     def admit(self, columns: np.ndarray) -> None:
@@ -130,6 +130,21 @@ class _Basis:
         self._inverse -= moves.T @ rows
 
 
+def _greedy_inverse(patterns: np.ndarray) -> np.ndarray:
+    """The inverse of a greedy basis, by substitution: each pattern is the last to use one length.
+
+    LAPACK's threaded inversion can hang in a process that has forked, as PySpark's has.
+    """
+    inverse = np.zeros_like(patterns)
+    later_patterns = (patterns[::-1] > 0).argmax(axis=0)
+    for row, retired in enumerate(np.argsort(-later_patterns)):
+        earlier = np.flatnonzero(patterns[:row, retired])
+        inverse[row] = -_combination(patterns[earlier, retired], inverse[earlier])
+        inverse[row, retired] += 1
+        inverse[row] /= patterns[row, retired]
+    return inverse
+
+
 def _combination(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """weights @ rows in one thread: on a busy machine, waking others costs more than the work."""
     return np.einsum("i,ij->j", weights, rows)
