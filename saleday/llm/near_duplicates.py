@@ -25,6 +25,7 @@ from saleday.llm.minhash import SIGNATURE_BYTES, SimilarityTest, shingle_sets, s
 from saleday.llm.text import text_or_empty, whole_row
 from saleday.operators.components import connected_components, relabelled
 from saleday.operators.joins import lookup
+from saleday.operators.snapshots import latest_per_key
 from saleday.sources.scratch import scratch_scope, store
 
 # A tile is one or two blocks. On average a block has at most so many nodes and bytes of text.
@@ -56,13 +57,16 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, *, width: int = 5, threshold: float = 0.8, miss_probability: float = 1e-5
 ) -> DataFrame:
-    """One row, with all its columns, of each group of `find_near_duplicates`: the smallest id."""
+    """One row, with all its columns, of each group of `find_near_duplicates`: the smallest id.
+
+    Rows that agree in id and text always count as one. They are thinned out before the single
+    shuffle of whole rows, which also serves the join.
+    """
     groups = _groups(docs, width, SimilarityTest(threshold, miss_probability))
-    verdicts = groups.where("is_first IS NOT NULL").select(*_ROW_KEY, "is_first").distinct()
-    rows = docs.select(*_row_key(), whole_row(docs))
-    judged = lookup(rows, verdicts, _ROW_KEY, spread_by=_ROW_KEY)
-    firsts = judged.where("is_first").dropDuplicates(_ROW_KEY)
-    return judged.where("is_first IS NULL").union(firsts).select("row.*")
+    dropped = groups.where("NOT is_first").select(*_ROW_KEY, "is_first").distinct()
+    rows = latest_per_key(docs.select(*_row_key(), whole_row(docs)), _ROW_KEY, "doc_id")
+    # Spark would push an anti join below the thinning, where repeats still share one task.
+    return rows.join(dropped, _ROW_KEY, "left").where("is_first IS NULL").select("row.*")
 
 
 def _row_key() -> list[Column]:
