@@ -3,10 +3,11 @@
 One pass merges each host's pages into a style tree and finds its unimportant branches. A second
 removes those from every page. Entropy cannot see everything, though: reader comments and rotating
 adverts vary like articles, and a host may have a single page. So what the markup declares to be
-page furniture goes too, as do blocks that are mostly links.
+page furniture goes too, as do blocks that are mostly links and those outside the article's branch.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -81,18 +82,18 @@ def main_text(page: Page, is_template: Sequence[bool]) -> str:
     """
     furniture = _furniture(page)
     blocks = [block for block in page.blocks if not furniture[block.element]]
-    scope = _article(page, blocks)
+    varied = [block for block in blocks if not is_template[block.element]]
+    scope = _declared_article(page, blocks) or _titled_branch(page, varied)
     in_scope = _inherited(page, [place == scope for place in range(len(page.elements))])
-    blocks = [b for b in blocks if in_scope[b.element] or page.elements[b.element].tag == "h1"]
+    titles = {block.element for block in blocks if page.elements[block.element].tag == "h1"}
+    own_titles = {place for place in titles if in_scope[place]}
+    blocks = [b for b in blocks if in_scope[b.element] or (b.element in titles and not own_titles)]
 
     def is_links(block: Block) -> bool:
-        is_title = page.elements[block.element].tag == "h1" and in_scope[block.element]
-        return block.link_chars > _MAX_LINK_SHARE * len(block.text) and not is_title
+        is_dense = block.link_chars > _MAX_LINK_SHARE * len(block.text)
+        return is_dense and block.element not in own_titles
 
-    holders, prose = [], PROSE | _TABLE_PARTS if scope else PROSE
-    for place, element in enumerate(page.elements):
-        is_plain = element.tag in prose and not element.names
-        holders.append(holders[element.parent] if is_plain else place)
+    holders = _holders(page, PROSE | _TABLE_PARTS if scope else PROSE)
     with_text = [block.element for block in blocks if not is_links(block)]
     with_own_text = {holders[place] for place in with_text if not is_template[place]}
     if is_template[scope] or (scope and not with_own_text):
@@ -104,6 +105,15 @@ def main_text(page: Page, is_template: Sequence[bool]) -> str:
     )
 
 
+def _holders(page: Page, prose: frozenset[str]) -> list[int]:
+    """For each element the nearest one, itself included, that is not plain prose."""
+    holders = []
+    for place, element in enumerate(page.elements):
+        is_plain = element.tag in prose and not element.names
+        holders.append(holders[element.parent] if is_plain else place)
+    return holders
+
+
 def _furniture(page: Page) -> list[bool]:
     """Whether each element lies in a branch that declares itself as furniture.
 
@@ -143,11 +153,11 @@ def _is_article(element: Element) -> bool:
     return element.tag in ("article", "main") or element.role in ("article", "main")
 
 
-def _article(page: Page, blocks: list[Block]) -> int:
+def _declared_article(page: Page, blocks: list[Block]) -> int:
     """The largest article element, else main element, unless it is a mere teaser; else the root."""
     chars, titled = _branch_chars(page, blocks), _has_title(page)
     found = [
-        (element.tag == "article", chars[place], place)
+        (element.tag == "article", titled[place], chars[place], place)
         for place, element in enumerate(page.elements)
         if _is_article(element) and chars[place]
         if titled[place] or chars[place] >= _MIN_ARTICLE_SHARE * chars[0]
@@ -155,6 +165,22 @@ def _article(page: Page, blocks: list[Block]) -> int:
     return max(found)[-1] if found else 0
 
 
+def _titled_branch(page: Page, blocks: list[Block]) -> int:
+    """The smallest branch with both the largest body of prose and a title, else the root.
+
+    One of several sections or like-named siblings is only a part of the article.
+    """
+    elements, holders, chars = page.elements, _holders(page, PROSE), Counter({0: 0})
+    for block in blocks:
+        if elements[block.element].tag not in HEADINGS:
+            chars[holders[block.element]] += len(block.text) - block.link_chars
+    parts = Counter((e.parent, e.names) for e in elements if e.names or e.tag == "section")
+    titled, place = _has_title(page), max(chars, key=chars.get)
+    while place and (not titled[place] or parts[elements[place].parent, elements[place].names] > 1):
+        place = elements[place].parent
+    return place
+
+
 def _inherited(page: Page, marks: list[bool]) -> list[bool]:
     """Whether each element or one of its ancestors is marked."""
     marks = marks.copy()

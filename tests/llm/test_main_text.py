@@ -51,8 +51,12 @@ def unmarked_page(number: int, article: list[str]) -> str:
         ("<form><div class=sidebar-layout><h1>T</h1><p>story<div class=sidebar>s", "T\nstory"),
         (
             "<div><h1>T</h1><p>A story that is long enough.</div><article>More</article>",
-            "T\nA story that is long enough.\nMore",
+            "T\nA story that is long enough.",
         ),
+        ("<h1>Site</h1><div><h1>T</h1><div><p>the story</div></div><div>reply", "T\nthe story"),
+        ("<section><h1>T</h1><p>part one</section><section><p>two", "T\npart one\ntwo"),
+        ("<table><tr><td>side<td><h1>T</h1><p>story<tr><td>foot</table>", "T\nstory"),
+        ("<article><h1>T</h1><p>a</article><article>a much longer reply</article>", "T\na"),
         ("<nav>n</nav><article></article><footer>f</footer>", ""),
         pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd", id="long references"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep nesting"),
@@ -87,11 +91,14 @@ def test_the_style_tree_alone_finds_an_unmarked_template(spark, no_broadcast):
         article = [sentence(seed), "Summary", *[sentence(seed + n) for n in range(1, 2 + seed % 3)]]
         rows.append((number, f"http://News.example/{number}", unmarked_page(number, article)))
         expected.append((*rows[-1][:2], "\n".join(article)))
+        untitled = rows[-1][2].replace("h1>", "h3>")
+        rows.append((100 + number, f"http://untitled.example/{number}", untitled))
+        expected.append((*rows[-1][:2], "\n".join(article)))
     lonely = (99, "http://other.example/", rows[0][2])
 
     texts = extract_main_text(pages(spark, [*rows, lonely])).collect()
     assert_same_rows([row for row in texts if row.page_id != 99], expected)
-    assert all("The Daily Example" in row.text for row in texts if row.page_id == 99)
+    assert ["Read 0 times" in row.text for row in texts if row.page_id == 99] == [True]
 
 
 def test_odd_rows_come_back(spark):
