@@ -88,7 +88,11 @@ def alias_edges(pages: DataFrame, redirects: DataFrame | None = None) -> DataFra
 
 
 def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """The winning `rule` and `verdict` of each address that has one: a join on host suffixes."""
+    """The winning `rule` and `verdict` of each address that has one.
+
+    An address looks up its host's suffixes, with its path cut to the lengths that their rules have.
+    So it never meets all the rules of a host.
+    """
     node = F.col("node")
 
     def suffixes(labels: Column) -> Column:
@@ -102,12 +106,14 @@ def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         F.coalesce("path", F.lit("")).alias("prefix"),
         "verdict",
     )
-    candidates = addresses.select(node, domains.alias("domain"))
-    fitting = (
-        lookup(candidates, by_domain, ["domain"], spread_by=["node"], how="inner")
-        .where(url_path(node).startswith(F.col("prefix")))
-        .withColumn("rule", F.concat("domain", "prefix"))
+    lengths = by_domain.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    prefixes = F.explode(F.transform("lengths", lambda length: F.left("path", length)))
+    hosted = addresses.select(node, url_path(node).alias("path"), domains.alias("domain"))
+    candidates = lookup(hosted, lengths, ["domain"], spread_by=["node"], how="inner").select(
+        node, "domain", prefixes.alias("prefix")
     )
+    fitting = lookup(candidates, by_domain, ["domain", "prefix"], spread_by=["node"], how="inner")
+    fitting = fitting.withColumn("rule", F.concat("domain", "prefix"))
     return _strongest(fitting, "node", F.length("rule"), F.col("verdict") == "allow")
 
 
