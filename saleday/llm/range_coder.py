@@ -2,8 +2,8 @@
 
 The block is cut into lanes that advance in step, each with a range coder of its own, so that
 every operation covers thousands of ids. All lanes share one model. It starts blank in every
-block and learns after every step, on the same ids when encoding and decoding. All arithmetic is
-in integers, so every machine decodes alike.
+block and learns after every step, on the same ids when encoding and decoding. All results are
+exact integers, so every machine decodes alike.
 """
 
 import struct
@@ -24,6 +24,8 @@ _MAX_TRUST = (1 << _TRUST_BITS) - 1
 _STATES = 2 << 2 * _TRUST_BITS
 _ORDER2_BITS = 18
 _RECOUNT_STEPS = 128
+# Weights settle quickly: after the first steps, only every few are used to adjust them.
+_EARLY_STEPS, _REWEIGH_STEPS = 32, 8
 _HEADER = "<QI"
 
 
@@ -45,28 +47,33 @@ class _Mixture:
         self._wins = np.ones((3, _STATES), np.int64)
         self._steps = 0
         self._scale_counts()
+        self._scale_wins()
 
     def _scale_counts(self) -> None:
         spare = (1 << self._count_bits) - len(self._counts)
-        self._sizes = 1 + self._counts * spare // self._counts.sum()
-        self._below = offsets_of(self._sizes)
+        self._sizes = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)
+        self._below = offsets_of(self._sizes).astype(np.int32)
         self._symbol_at = None
 
+    def _scale_wins(self) -> None:
+        weights = 1 + self._wins * ((1 << _WEIGHT_BITS) - 3) // self._wins.sum(axis=0)
+        weights[1:] <<= self._count_bits
+        self._weights = weights.astype(np.int32)
+
     def predict(self) -> None:
         """Look up every lane's guesses and weights for its next symbol."""
-        votes = [v.take(c).astype(np.int64) for v, c in zip(self._votes, self._contexts)]
+        votes = list(map(_take, self._votes, self._contexts))
         self._guesses = [vote >> _TRUST_BITS for vote in votes]
-        self._trusts = [vote & _MAX_TRUST for vote in votes]
-        agree = self._guesses[0] == self._guesses[1]
-        self._state = (self._trusts[0] << _TRUST_BITS | self._trusts[1]) << 1 | agree
-        weights = 1 + self._wins * ((1 << _WEIGHT_BITS) - 3) // self._wins.sum(axis=0)
-        self._weight = weights[0].take(self._state)
-        self._masses = [(weight << self._count_bits).take(self._state) for weight in weights[1:]]
+        self._trusts = [vote.astype(np.uint8) & _MAX_TRUST for vote in votes]
+        agree = (self._guesses[0] == self._guesses[1]).view(np.uint8)
+        trusts = self._trusts[0] * (_MAX_TRUST + 1) + self._trusts[1]
+        self._state = (2 * trusts + agree).astype(np.intp)
+        self._weight, *self._masses = (_take(weights, self._state) for weights in self._weights)
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each symbol's share of 2 ** total_bits."""
-        start = self._weight * self._below.take(symbols)
-        size = self._weight * self._sizes.take(symbols)
+        places = symbols.astype(np.intp)
+        start, size = (self._weight * _take(table, places) for table in (self._below, self._sizes))
         for guess, mass in zip(self._guesses, self._masses):
             start += mass * (symbols > guess)
             size += mass * (symbols == guess)
@@ -77,26 +84,31 @@ class _Mixture:
         if self._symbol_at is None:
             self._symbol_at = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
         (guess1, guess2), (mass1, mass2) = self._guesses, self._masses
-        past1 = points - self._weight * self._below.take(guess1) - mass2 * (guess2 < guess1)
-        past2 = points - self._weight * self._below.take(guess2) - mass1 * (guess1 <= guess2)
+        past1 = points - self._weight * _take(self._below, guess1) - mass2 * (guess2 < guess1)
+        past2 = points - self._weight * _take(self._below, guess2) - mass1 * (guess1 <= guess2)
         for past, mass in ((past1, mass1), (past2, mass2)):
-            points = points - np.minimum(np.maximum(past, 0), mass)
-        return self._symbol_at.take(points // self._weight, mode="clip").astype(np.int64)
+            points = points - np.minimum(past, mass) * (past > 0)
+        return _take(self._symbol_at, (points / self._weight).astype(np.intp))
 
     def learn(self, symbols: np.ndarray) -> None:
-        hits = [symbols == guess for guess in self._guesses]
-        winner = np.maximum(hits[0] * _STATES, hits[1] * (2 * _STATES))
-        self._wins += np.bincount(winner + self._state, minlength=3 * _STATES).reshape(3, -1)
+        hits = [(symbols == guess).view(np.uint8) for guess in self._guesses]
+        if self._steps < _EARLY_STEPS or self._steps % _REWEIGH_STEPS == 0:
+            winners = np.maximum(hits[0], 2 * hits[1]).astype(np.intp) * _STATES + self._state
+            self._wins += np.bincount(winners, minlength=3 * _STATES).reshape(3, -1)
+            self._scale_wins()
 
         for order, hit in enumerate(hits):
             guess, trust = self._guesses[order], self._trusts[order]
-            guess = guess + (symbols - guess) * (trust == 0)
-            trust = np.minimum(np.abs(trust + (2 * hit - 1)), _MAX_TRUST)
+            is_free = (trust == 0).view(np.uint8)
+            guess = guess + (symbols - guess) * is_free
+            trust = trust + 2 * (hit | is_free) - 1
+            trust -= (trust > _MAX_TRUST).view(np.uint8)
             # Where lanes share a context, the last lane's vote stands.
-            self._votes[order].put(self._contexts[order], guess << _TRUST_BITS | trust)
+            self._votes[order][self._contexts[order]] = guess << _TRUST_BITS | trust
 
-        pair = self._contexts[0] * 0x2545F491 + symbols * 0x9E3779B1
-        self._contexts = [symbols, pair >> (32 - _ORDER2_BITS) & ((1 << _ORDER2_BITS) - 1)]
+        last = symbols.view(np.uint32)
+        pair = self._contexts[0].astype(np.uint32) * 0x2545F491 + last * 0x9E3779B1
+        self._contexts = [last.astype(np.intp), (pair >> (32 - _ORDER2_BITS)).astype(np.intp)]
         self._uncounted.append(symbols)
         self._steps += 1
         if self._steps.bit_count() == 1 or self._steps % _RECOUNT_STEPS == 0:
@@ -105,6 +117,17 @@ class _Mixture:
             self._scale_counts()
 
 
+def _take(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """table[places], for places known to lie within it."""
+    return table.take(places, mode="wrap")
+
+
+def _quotients(values: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """values // units, below 2 ** 30. A rounded estimate in doubles is faster to get and mend."""
+    estimates = (values / units + 0.5).astype(np.int32)
+    return estimates - (estimates * units > values)
+
+
 def _shape(n_ids: int) -> tuple[int, int]:
     n_lanes = max(-(-n_ids // _LANE_IDS), 1)
     return n_lanes, -(-n_ids // n_lanes)
@@ -118,7 +141,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     grid = np.pad(ids, (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps).T.copy()
     occurs = np.bincount(ids, minlength=1) > 0
     occurs[0] = True
-    symbol_of = np.cumsum(occurs) - 1
+    symbol_of = np.cumsum(occurs, dtype=np.int32) - 1
     model = _Mixture(int(occurs.sum()), n_lanes)
 
     # A lane's code is a long number in base 2 ** 32. Its digits overflow until the very end.
@@ -127,7 +150,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     place, digit = first_digit.copy(), np.zeros(n_lanes, np.int64)
     width = np.full(n_lanes, 1 << _WORD_BITS)
     for row in grid:
-        symbols = symbol_of.take(row)
+        symbols = _take(symbol_of, row)
         model.predict()
         start, size = model.interval(symbols)
         unit = width >> model.total_bits
@@ -168,7 +191,7 @@ def decode_ids(code: bytes) -> np.ndarray:
     for row in grid:
         model.predict()
         unit = width >> model.total_bits
-        symbols = model.symbols_at(value // unit)
+        symbols = model.symbols_at(_quotients(value, unit))
         start, size = model.interval(symbols)
         value -= unit * start
         width = unit * size
@@ -177,5 +200,5 @@ def decode_ids(code: bytes) -> np.ndarray:
         value[narrow] = value[narrow] << _WORD_BITS | words[place[narrow]]
         width[narrow] <<= _WORD_BITS
         model.learn(symbols)
-        row[:] = id_of.take(symbols)
+        row[:] = _take(id_of, symbols)
     return grid.T.ravel()[:n_ids]
