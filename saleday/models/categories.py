@@ -12,7 +12,7 @@ from saleday.functions.logic import first_label
 from saleday.plans.report.catalogue import variant_categories
 from saleday.sources.scratch import materialize
 from saleday.sources.small import distinct_values
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 # Every fifth labelled item is held out, so that the result shows how far it can be trusted.
 HOLD_OUT_EVERY = 5
@@ -28,7 +28,7 @@ def _with_words(items: DataFrame) -> DataFrame:
 
 
 def category_from_item_name(
-    spark: SparkSession, data_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY
+    spark: SparkSession, data_dir: Source, catalogue_day: date = defaults.CATALOGUE_DAY
 ) -> DataFrame:
     """Each item's main category as naive Bayes predicts it from the words of its name."""
     variants = variant_categories(Tables(spark, data_dir), catalogue_day, "item_name")

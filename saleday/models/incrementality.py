@@ -31,7 +31,7 @@ from saleday.plans.report.shops import special_days
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import materialize
 from saleday.sources.small import distinct_values, small_frame
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 # Buyers are taken to wait for a D-day, or to stay away after it, for this long.
 NEARBY = timedelta(days=3)
@@ -111,7 +111,7 @@ def _category_days(
 
 
 def campaign_incremental_sales(
-    spark: SparkSession, data_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY
+    spark: SparkSession, data_dir: Source, catalogue_day: date = defaults.CATALOGUE_DAY
 ) -> DataFrame:
     """Per past D-day and main category: its sales, their baseline, and what the day truly added."""
     tables = Tables(spark, data_dir)

@@ -19,7 +19,7 @@ from saleday.operators.joins import lookup
 from saleday.operators.snapshots import snapshot_of
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import materialize
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 SCORING_DAY = date(2024, 10, 25)
 HORIZON = timedelta(days=6)
@@ -61,7 +61,7 @@ def _examples(variants: DataFrame, prefix: str, cutoff: int) -> DataFrame:
 
 
 def variant_sale_propensity(
-    spark: SparkSession, data_dir: str, scoring_day: date = SCORING_DAY
+    spark: SparkSession, data_dir: Source, scoring_day: date = SCORING_DAY
 ) -> DataFrame:
     """Each active variant's probability of a sale in the six days after `scoring_day`.
 

@@ -30,7 +30,7 @@ from saleday.plans.report.catalogue import variant_categories
 from saleday.plans.report.lines import campaign_lines
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import materialize
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 DISCOUNT_STEP_PERCENT = 5
 MAX_REBATE_SHARE = Decimal("0.1")
@@ -103,7 +103,7 @@ def _best_offer(max_discount_percent: int) -> Column:
 
 def deal_price_recommendation(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     campaign_date: date = defaults.CAMPAIGN_DATE,
     catalogue_day: date = defaults.CATALOGUE_DAY,
     max_discount_percent: int = 50,

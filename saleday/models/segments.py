@@ -10,7 +10,7 @@ from saleday.functions.logic import flag
 from saleday.functions.orders import is_flash_sale
 from saleday.plans.report.campaigns import Calendar
 from saleday.sources.scratch import materialize
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 FEATURES = ["log_lines", "flash_share", "rebate_share", "dday_share"]
 
@@ -25,7 +25,7 @@ def _standardised(shops: DataFrame) -> Column:
     return array_to_vector(F.array(*scores))
 
 
-def shop_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+def shop_segments(spark: SparkSession, data_dir: Source, segments: int = 5) -> DataFrame:
     """K-means clusters of shops by size and by reliance on flash sales, rebates and D-days.
 
     Segments are numbered from the smallest shops to the largest.

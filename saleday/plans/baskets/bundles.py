@@ -7,10 +7,10 @@ from saleday.functions.measures import money_total
 from saleday.operators.components import connected_components
 from saleday.operators.joins import lookup
 from saleday.sources.scratch import materialize
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 
-def bundle_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def bundle_item_groups(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each bundled item with the group that chains of shared bundle deals put it in."""
     bundled = materialize(
         Tables(spark, data_dir)["order_item_fact"]

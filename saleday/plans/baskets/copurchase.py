@@ -7,7 +7,7 @@ from saleday.operators.baskets import Baskets, split_baskets
 from saleday.operators.cooccurrence import CooccurrenceGraph
 from saleday.operators.itemsets import frequent_sets
 from saleday.operators.joins import lookup
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 RANK_ITERATIONS = 10
 RANK_DAMPING = 0.85
@@ -17,14 +17,14 @@ def _baskets(lines: DataFrame) -> Baskets:
     return split_baskets(lines.selectExpr("order_id AS basket", "item_id AS item"))
 
 
-def copurchase_item_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def copurchase_item_rank(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The PageRank of items among those bought with them; a deal on a central one draws sales."""
     graph = CooccurrenceGraph(_baskets(Tables(spark, data_dir)["order_item_fact"]))
     scores = graph.page_rank(RANK_ITERATIONS, RANK_DAMPING)
     return graph.neighbour_counts().join(scores, "item").withColumnRenamed("item", "item_id")
 
 
-def frequent_item_sets(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
+def frequent_item_sets(spark: SparkSession, data_dir: Source, min_baskets: int = 5) -> DataFrame:
     """Pairs and triples often bought together outside bundles: candidates for new bundle deals.
 
     lift is how much more often they meet than they would by chance.

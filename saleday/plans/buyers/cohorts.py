@@ -10,7 +10,7 @@ from saleday.operators.rows import stack
 from saleday.plans.buyers.orders import buyers_orders
 from saleday.plans.report.campaigns import Calendar
 from saleday.sources.scratch import materialize
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 _COHORT = ["cohort_week", "won_by"]
 
@@ -37,7 +37,7 @@ def _cohorts(order_weeks: DataFrame, calendar: Calendar) -> DataFrame:
     return firsts.select("buyer_id", _week_of(day).alias("cohort_week"), won_by)
 
 
-def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_cohort_retention(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Whether buyers won by an exclusive price or on a D-day come back, beside all others.
 
     A cohort is the buyers whose first order fell in one week and was won in one way. Each has a

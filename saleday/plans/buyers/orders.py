@@ -11,7 +11,7 @@ from saleday.plans.report.promotions import exclusive_entries
 from saleday.plans.warehouse.current_lines import current_lines
 from saleday.sources.schemas import ORDER_LINE
 from saleday.sources.scratch import materialize
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 
 def buyers_orders(tables: Tables, *split_by: Column) -> DataFrame:
@@ -31,7 +31,7 @@ def buyers_orders(tables: Tables, *split_by: Column) -> DataFrame:
     )
 
 
-def exclusive_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusive_price_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The orders that got a new buyer's exclusive price although their buyer had ordered before.
 
     A reseller's orders are counted off day by day, so no window holds all of them.

@@ -17,7 +17,7 @@ from saleday.plans.report.params import ReportParams
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import job_folder, scratch_scope
 from saleday.sources.stored import DatedTable
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def backfill_reports(
 
 
 def campaign_report_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rerun: Sequence[date] = ()
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None, rerun: Sequence[date] = ()
 ) -> DataFrame:
     """Store the report of every unambiguous campaign, and sum up the stored rows by category."""
     archive = report_archive(spark, job_folder(spark, "report-archive", out_dir))

@@ -1,7 +1,6 @@
 """The report from a warehouse's named tables, published as a named table."""
 
 import uuid
-from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +10,12 @@ from saleday.functions.clock import BUSINESS_OFFSET_SECONDS, BusinessClock
 from saleday.plans.report.assembly import build_reports
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.params import ReportParams
-from saleday.sources.tables import SchemaMismatchError, Tables
+from saleday.sources.tables import SchemaMismatchError, Source, Tables
 
 
 def warehouse_report_publish(
     spark: SparkSession,
-    data_dir: str | Mapping[str, str],
+    data_dir: Source,
     *,
     target: str,
     user_email: str,

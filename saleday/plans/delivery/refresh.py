@@ -15,7 +15,7 @@ from saleday.plans.report.params import ReportParams
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import job_folder, materialize
 from saleday.sources.stored import BucketedTable, hash_buckets
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 
 def stored_report(
@@ -74,7 +74,7 @@ def merge_report(table: BucketedTable, report: DataFrame) -> DataFrame:
     return notable.select(*VARIANT, action.alias("action"), "old_rows", "new_rows")
 
 
-def report_as_it_was(spark: SparkSession, data_dir: str, params: ReportParams) -> DataFrame:
+def report_as_it_was(spark: SparkSession, data_dir: Source, params: ReportParams) -> DataFrame:
     """The report from only the order lines that had arrived by `params.now`."""
     orders = Tables(spark, data_dir)["order_item_fact"]
     arrived = orders.where(F.col("arrived_at") <= timestamp_literal(params.now))
@@ -83,7 +83,7 @@ def report_as_it_was(spark: SparkSession, data_dir: str, params: ReportParams) -
 
 def campaign_report_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     out_dir: str | None = None,
     params: ReportParams = FULL_REPORT,
     buckets: int = defaults.VARIANT_BUCKETS,

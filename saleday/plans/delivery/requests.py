@@ -23,7 +23,7 @@ from saleday.sources.folders import Folder
 from saleday.sources.scratch import job_folder, scratch_scope
 from saleday.sources.small import small_frame
 from saleday.sources.stored import PlainTable
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
 
@@ -133,7 +133,7 @@ class RequestDesk:
 
 
 def campaign_report_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Deliver every requested report as CSV files, and return one receipt per request."""
     desk = RequestDesk(Tables(spark, data_dir), job_folder(spark, "report-requests", out_dir))

@@ -13,7 +13,7 @@ from saleday.functions.measures import MONEY
 from saleday.functions.orders import has_price, is_flash_sale
 from saleday.plans.report.catalogue import variant_categories
 from saleday.sources.schemas import VARIANT
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 PERCENTILES = (10, 50, 90, 99)
 
@@ -34,7 +34,7 @@ _MOST_BEST_SELLERS = 1000
 
 
 def approx_price_quantiles(
-    spark: SparkSession, data_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY
+    spark: SparkSession, data_dir: Source, catalogue_day: date = defaults.CATALOGUE_DAY
 ) -> DataFrame:
     """Each main category's price bands, flash and regular, to place an offer among its peers.
 
@@ -64,7 +64,7 @@ def approx_price_quantiles(
     )
 
 
-def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_best_sellers(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The variants with more than about 0.15% of a day's order lines, with estimated counts."""
     counters = F.lit(_COUNTERS)
     sketch = F.call_function("approx_top_k_accumulate", F.concat_ws(":", *VARIANT), counters)

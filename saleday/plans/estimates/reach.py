@@ -11,7 +11,7 @@ from saleday.plans.report.campaigns import Calendar, Campaign, per_campaign
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import job_folder
 from saleday.sources.stored import DatedTable
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 SHOP_DAY_SCHEMA = "shop_id bigint, business_day date, lines bigint, orders binary, variants binary"
 
@@ -51,7 +51,7 @@ def campaign_reach(sketches: DataFrame, campaigns: Sequence[Campaign]) -> DataFr
 
 
 def approx_distinct_orders(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Per campaign and shop, its lines and estimates of its distinct orders and variants."""
     tables = Tables(spark, data_dir)

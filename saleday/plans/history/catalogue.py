@@ -12,7 +12,7 @@ from saleday.functions.measures import total
 from saleday.operators.snapshots import snapshot_of, transitions
 from saleday.sources.schemas import VARIANT
 from saleday.sources.small import distinct_values
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 WATCHED_COLUMNS = [
     "shop_id",
@@ -28,7 +28,7 @@ WATCHED_COLUMNS = [
 TREES = {"kpi": "kpi_categories", "display": "fe_display_categories"}
 
 
-def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_changes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The variants that each snapshot added, removed or changed, against the snapshot before it."""
     catalogue = Tables(spark, data_dir)["model_dim"]
     days = distinct_values(catalogue, "grass_date")
@@ -58,7 +58,7 @@ def _nodes(paths: str) -> Column:
 
 
 def category_tree(
-    spark: SparkSession, data_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY
+    spark: SparkSession, data_dir: Source, catalogue_day: date = defaults.CATALOGUE_DAY
 ) -> DataFrame:
     """Every node of the reporting and storefront trees, with its variants, items and stock."""
     variants = snapshot_of(Tables(spark, data_dir)["model_dim"], catalogue_day)

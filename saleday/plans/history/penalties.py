@@ -12,7 +12,7 @@ from saleday.functions.measures import lines_and_value, summed_lines_and_value
 from saleday.operators.intervals import coverage, covered_days, merge_intervals
 from saleday.operators.joins import mark_members
 from saleday.plans.report.penalties import typed_penalties
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 
 def penalty_ranges(penalties: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def penalty_ranges(penalties: DataFrame) -> DataFrame:
     return readable.withColumn("penalties", F.lit(1))
 
 
-def penalty_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def penalty_periods(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each shop's unbroken runs of penalised days, with the sales made during them."""
     tables = Tables(spark, data_dir)
     count = F.sum("penalties").alias("penalties")
@@ -44,7 +44,7 @@ def penalty_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def penalty_days(spark: SparkSession, data_dir: str, today: date = defaults.TODAY) -> DataFrame:
+def penalty_days(spark: SparkSession, data_dir: Source, today: date = defaults.TODAY) -> DataFrame:
     """One row per shop and penalised day up to today.
 
     seen_by_range marks the days that the report's rule would see, which looks only at a shop's

@@ -12,10 +12,10 @@ from saleday.operators.snapshots import transitions
 from saleday.plans.report.shops import managed_pairs
 from saleday.plans.report.tiers import or_default_type
 from saleday.sources.small import distinct_values
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 
-def managed_seller_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def managed_seller_changes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Who joined or left the managed-seller list with each upload, and in which category.
 
     The first upload adds everyone in it. Unreadable entries are on no list.
@@ -41,7 +41,7 @@ def _single_types(ratings: DataFrame) -> DataFrame:
     )
 
 
-def seller_tier_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_tier_moves(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many shops go from each seller type to each other between rating runs."""
     ratings = Tables(spark, data_dir)["seller_tier"]
     runs = distinct_values(ratings, "exec_ts")
@@ -69,7 +69,7 @@ def _run_in_force(runs: Sequence) -> Column:
     return F.when(has_begun, _run_in_force(runs[middle:])).otherwise(_run_in_force(runs[:middle]))
 
 
-def sales_by_tier_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_tier_as_of(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Daily sales by the seller type in force at the time, beside the type that holds now."""
     tables = Tables(spark, data_dir)
     ratings = tables["seller_tier"]

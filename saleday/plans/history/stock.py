@@ -12,7 +12,7 @@ from saleday.operators.rows import stack
 from saleday.plans.warehouse.current_lines import current_lines
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import materialize
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 BASE_DAYS = 28
 
@@ -39,7 +39,7 @@ def _variant_days(tables: Tables) -> DataFrame:
     return lookup(merged, platform, ["day"], spread_by=VARIANT).fillna(0, ["platform_usd"])
 
 
-def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_lost_sales(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every spell in which an active variant was out of stock, with the sales that it cost.
 
     The variant's share of all sales on its stocked days of the four weeks before is applied to all

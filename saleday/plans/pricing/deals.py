@@ -23,7 +23,7 @@ from saleday.plans.report.params import ReportParams
 from saleday.plans.report.sales import comparable_price
 from saleday.sources.schemas import ORDER_LINE, VARIANT
 from saleday.sources.scratch import materialize
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 RECENT_DAYS = 28
 
@@ -43,7 +43,7 @@ def _lowest_prices(lines: DataFrame) -> DataFrame:
 
 def deal_price_check(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     campaign_date: date = defaults.CAMPAIGN_DATE,
     catalogue_day: date = defaults.CATALOGUE_DAY,
 ) -> DataFrame:
@@ -73,7 +73,7 @@ def deal_price_check(
 
 
 def stock_cover(
-    spark: SparkSession, data_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY
+    spark: SparkSession, data_dir: Source, catalogue_day: date = defaults.CATALOGUE_DAY
 ) -> DataFrame:
     """Which active variants would sell out: days of stock left, and the gap to another D-day.
 
@@ -104,7 +104,7 @@ def stock_cover(
 
 
 def deal_shortlist(
-    spark: SparkSession, data_dir: str, params: ReportParams = FULL_REPORT, places: int = 50
+    spark: SparkSession, data_dir: Source, params: ReportParams = FULL_REPORT, places: int = 50
 ) -> DataFrame:
     """Per main category, the variants whose sellers a user should call first for a deal.
 

@@ -15,7 +15,7 @@ from saleday.operators.ordered import last_value_before, lower_median
 from saleday.plans.report.campaigns import Calendar
 from saleday.sources.schemas import ORDER_LINE, VARIANT
 from saleday.sources.small import small_frame
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 LOOKBACK_DAYS = 30
 
@@ -31,7 +31,7 @@ OUTLIER_MIN_LINES = 5
 _AS_OF_BLOCK = 7 * SECONDS_PER_DAY
 
 
-def trailing_lowest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_lowest_price(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The price that an honest discount has to beat: a variant's low over the past 30 days.
 
     There is one row for each day on which the variant sold; that day is not part of its own past.
@@ -51,7 +51,7 @@ def trailing_lowest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("is_new_low", holds(F.col("day_low") < F.col("prior_low")))
 
 
-def price_raised_before_dday(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_raised_before_dday(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Sellers who inflate a discount: median prices that went up 10% or more just ahead of a D-day.
 
     The discount is a sham if the D-day price undercuts that week's but not the usual one.
@@ -82,7 +82,7 @@ def price_raised_before_dday(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flash_discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def flash_discount_depth(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Whether a variant's flash sales really undercut what it cost just before.
 
     Each flash line is set against the variant's latest earlier regular line, however old; at a tie,
@@ -128,7 +128,7 @@ def outlier_direction(price: str, usual: Column) -> Column:
     return first_label({"high": is_high, "low": F.col(price) * OUTLIER_FACTOR < usual})
 
 
-def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outlier_lines(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The lines priced over ten times or under a tenth of their variant's median."""
     lines = Tables(spark, data_dir)["order_item_fact"].where("item_price_pp IS NOT NULL")
     median = F.col("median_price")

@@ -13,14 +13,14 @@ from saleday.operators.snapshots import snapshot_of
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import cached
 from saleday.sources.small import collect_small, distinct_values, small_frame
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 INDEX_ITERATIONS = 10
 
 _DAY_EFFECT_SCHEMA = "business_day date, variants bigint, day_effect double"
 
 
-def daily_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_price_index(spark: SparkSession, data_dir: Source) -> DataFrame:
     """A like-for-like price index per day, 100 on the first.
 
     Each variant's log price on a day is split into a variant effect and a day effect by
@@ -84,7 +84,7 @@ def category_price_response(tables: Tables, until: date = date.max) -> DataFrame
     return series.where("is_usable").groupBy("main_category").agg(count.alias("variants"), *sums)
 
 
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, data_dir: Source) -> DataFrame:
     """What a price cut buys in each main category: at -2, 1% off sells 2% more units.
 
     Only variants whose catalogue price changed between snapshots, and that sold, contribute.

@@ -14,10 +14,10 @@ from saleday.plans.report.shops import special_days
 from saleday.sources.schemas import VARIANT
 from saleday.sources.sizes import fits_broadcast
 from saleday.sources.small import distinct_values
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 
-def variant_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def variant_key_collisions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The variants that a key of both ids side by side confuses, as it does (1, 23) and (12, 3).
 
     This library always compares the pair. Any spreadsheet or query that joins on such a text key
@@ -40,7 +40,7 @@ def variant_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def business_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_day_mismatch(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per day, the lines whose written date is another one, and the special-day flags that flips.
 
     The report picks its window by business day but matches shops' sale days by written date.
@@ -72,7 +72,7 @@ def business_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_catalogue_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_catalogue_check(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per shop and day, the lines that contradict that day's catalogue.
 
     They sell an unknown or inactive variant, another shop's variant, or above the list price.

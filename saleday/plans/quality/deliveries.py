@@ -13,13 +13,13 @@ from saleday.functions.clock import (
 )
 from saleday.functions.measures import lines_and_value, money_total, multiple_of, ratio, total
 from saleday.sources.schemas import ORDER_LINE
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 WAITING_HOURS = (1, 8, 24, 72)
 
 
 def order_arrival_completeness(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+    spark: SparkSession, data_dir: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """The share of each day's order lines that had arrived 1, 8, 24 and 72 hours after its end.
 
@@ -54,7 +54,7 @@ def order_arrival_completeness(
     )
 
 
-def redelivery_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+def redelivery_inflation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The shops whose sales are overstated because resent and corrected lines count again."""
     return (
         Tables(spark, data_dir)["order_item_fact"]

@@ -16,7 +16,7 @@ from saleday.plans.report.lines import is_main_purchase, is_outside_bundle
 from saleday.plans.report.promotions import exclusive_entries, promotion_sales
 from saleday.sources.schemas import conform
 from saleday.sources.scratch import materialize
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 _STRICT_SCHEMA = """
     loaded_at timestamp_ntz, unreadable_entries bigint, strict_lines bigint, lenient_lines bigint,
@@ -24,7 +24,7 @@ _STRICT_SCHEMA = """
 
 
 def order_line_exclusion_funnel(
-    spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
+    spark: SparkSession, data_dir: Source, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
     """Per shop, the order lines and value that each rule removes, by the first rule that does."""
     tables = Tables(spark, data_dir)
@@ -61,7 +61,7 @@ def order_line_exclusion_funnel(
     )
 
 
-def promo_exclusion_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_exclusion_strict(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For every upload of the promotion list, the sales that would pass it.
 
     Under SQL's three-valued NOT IN, one unreadable entry fails every line; the lenient figures

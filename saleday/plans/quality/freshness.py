@@ -13,7 +13,7 @@ from saleday.operators.concurrent import side_by_side
 from saleday.operators.rows import stack
 from saleday.sources.schemas import LOAD_STAMPS, VARIANT
 from saleday.sources.small import collect_small, small_frame
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 # The daily snapshots, with the lag of the day that the report reads and the key of a row.
 _SNAPSHOTS = {
@@ -46,7 +46,7 @@ def _snapshot_sizes(rows: DataFrame, key: list[str], wanted_day: date) -> DataFr
 
 
 def source_freshness_check(
-    spark: SparkSession, data_dir: str, today: date = defaults.TODAY
+    spark: SparkSession, data_dir: Source, today: date = defaults.TODAY
 ) -> DataFrame:
     """Each load and snapshot with its size, marked if it is missing or has shrunk below half.
 

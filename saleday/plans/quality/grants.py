@@ -12,11 +12,11 @@ from saleday.operators.rows import stack
 from saleday.plans.report.access import revealing_grants
 from saleday.plans.report.catalogue import variant_categories
 from saleday.plans.report.tiers import with_tiers
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 
 def grant_coverage(
-    spark: SparkSession, data_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY
+    spark: SparkSession, data_dir: Source, catalogue_day: date = defaults.CATALOGUE_DAY
 ) -> DataFrame:
     """Each possible grant with its holders and the variants that it reveals.
 

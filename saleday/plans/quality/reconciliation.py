@@ -15,12 +15,12 @@ from saleday.plans.report.lines import lines_of_campaign
 from saleday.plans.report.sales import roll_up, shop_sums, with_seller_types
 from saleday.plans.report.tiers import shop_tiers
 from saleday.sources.schemas import VARIANT
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 
 def report_sales_reconciliation(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     campaign_date: date = defaults.CAMPAIGN_DATE,
     catalogue_day: date = defaults.CATALOGUE_DAY,
 ) -> DataFrame:
@@ -49,7 +49,7 @@ def report_sales_reconciliation(
 
 
 def tier_fanout_impact(
-    spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
+    spark: SparkSession, data_dir: Source, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
     """What a second seller type does to a shop's figures: reported sales beside true ones.
 

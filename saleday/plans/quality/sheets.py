@@ -14,7 +14,7 @@ from saleday.sources.schemas import SCHEMAS
 from saleday.sources.scratch import job_folder
 from saleday.sources.small import small_frame
 from saleday.sources.stored import PlainTable
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 Readers = dict[str, Callable[[str], Column]]
 
@@ -49,7 +49,7 @@ def stored_sheet(spark: SparkSession, out_dir: str, name: str) -> list[PlainTabl
 
 
 def control_sheet_validation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Store each list as `typed/<name>` and `quarantine/<name>`, and count the failing values."""
     tables = Tables(spark, data_dir)

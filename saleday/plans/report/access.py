@@ -16,7 +16,7 @@ from saleday.plans.report.tiers import access_bucket, shop_tiers, with_tiers
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import materialize
 from saleday.sources.small import collect_latest_load, small_frame
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 # The grant that covers every variant.
 PLATFORM_GRANT = "Overall Platform"
@@ -76,7 +76,7 @@ def copies_shown(by_category: Column, by_bucket: Column, tiers: Column | str) ->
 
 def entitled_variants(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     user_email: str = defaults.CATEGORY_USER,
     catalogue_day: date = defaults.CATALOGUE_DAY,
 ) -> DataFrame:
@@ -101,7 +101,7 @@ def entitled_variants(
 
 
 def staff_portfolio_totals(
-    spark: SparkSession, data_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY
+    spark: SparkSession, data_dir: Source, catalogue_day: date = defaults.CATALOGUE_DAY
 ) -> DataFrame:
     """The size of each staff member's patch, for sharing out the negotiating.
 

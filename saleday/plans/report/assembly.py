@@ -30,7 +30,7 @@ from saleday.plans.report.standing import ShopStanding
 from saleday.plans.warehouse.current_lines import current_lines_where
 from saleday.sources.schemas import VARIANT, conform
 from saleday.sources.scratch import materialize
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 REPORT_SCHEMA = f"""
     shop_name string, item_name string, model_name string, shop_id bigint, seller_type string,
@@ -173,7 +173,7 @@ def build_report(tables: Tables, params: ReportParams) -> DataFrame:
 
 
 def campaign_report(
-    spark: SparkSession, data_dir: str, params: ReportParams = FULL_REPORT
+    spark: SparkSession, data_dir: Source, params: ReportParams = FULL_REPORT
 ) -> DataFrame:
     """The sheet that staff negotiate deals from: each variant's prices, sales, stock and shop.
 
@@ -184,7 +184,7 @@ def campaign_report(
 
 def campaign_report_sold_only(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     user_email: str = defaults.CATEGORY_USER,
     campaign_date: date = defaults.CAMPAIGN_DATE,
     now: datetime = MIDDAY,
@@ -196,7 +196,7 @@ def campaign_report_sold_only(
 
 def campaign_report_filtered(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     campaign_date: date = defaults.PREVIOUS_CAMPAIGN_DATE,
     item_ids: Sequence[int] | None = None,
     shop_ids: Sequence[int] | None = None,
@@ -221,7 +221,7 @@ def campaign_report_filtered(
 
 
 def campaign_report_counted_once(
-    spark: SparkSession, data_dir: str, params: ReportParams = FULL_REPORT
+    spark: SparkSession, data_dir: Source, params: ReportParams = FULL_REPORT
 ) -> DataFrame:
     """The report with one row per shop and variant, and every order line counted once.
 

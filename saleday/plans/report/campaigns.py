@@ -14,7 +14,7 @@ from saleday.functions.measures import lines_and_value
 from saleday.functions.text import readable_date
 from saleday.operators.rows import fan_out, pick
 from saleday.sources.small import collect_latest_load
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 
 class AmbiguousCampaignError(ValueError):
@@ -146,7 +146,7 @@ def per_campaign(
     )
 
 
-def campaign_control(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_control(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The latest calendar as typed control rows; conflicting rows are marked ambiguous."""
     return (
         _typed(Tables(spark, data_dir).latest_load("campaign_calendar"))
@@ -157,7 +157,7 @@ def campaign_control(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def campaign_window_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_window_days(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The sales on each day of each campaign's window, and whether the day is excluded."""
     tables = Tables(spark, data_dir)
     campaigns = Calendar(tables).unambiguous()

@@ -17,7 +17,7 @@ from saleday.operators.snapshots import snapshot_of
 from saleday.plans.report.campaigns import Calendar, Campaign
 from saleday.plans.report.tiers import with_tiers
 from saleday.sources.schemas import VARIANT, conform
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 CATALOGUE_SCHEMA = """
     item_id bigint, model_id bigint, shop_id bigint, seller_type string, shop_name string,
@@ -60,7 +60,7 @@ def new_variant_mark(campaign: Campaign) -> Column:
 
 def catalogue_snapshot(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     campaign_date: date = defaults.CAMPAIGN_DATE,
     catalogue_day: date = defaults.CATALOGUE_DAY,
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from saleday.plans.report.promotions import exclusive_entries
 from saleday.plans.report.shops import special_days
 from saleday.plans.report.tiers import once_per_tier
 from saleday.sources.schemas import ORDER_LINE, conform
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 QUALIFIED_LINE_SCHEMA = """
     order_id bigint, line_no int, shop_id bigint, seller_type string, item_id bigint,
@@ -79,7 +79,7 @@ def lines_of_campaign(
 
 
 def qualified_order_lines(
-    spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
+    spark: SparkSession, data_dir: Source, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
     """The lines behind a campaign's report, for tracing any of its figures.
 

@@ -11,7 +11,7 @@ from saleday.functions.clock import date_literal, day_before
 from saleday.functions.logic import holds
 from saleday.functions.text import readable_date
 from saleday.operators.rows import fan_out, pick
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 # From half an hour before noon to half an hour before midnight, the single-day penalties that
 # count are yesterday's; at all other times they are those of the day before.
@@ -63,7 +63,9 @@ def penalised_at(penalties: DataFrame, moments: Sequence[datetime]) -> DataFrame
     )
 
 
-def penalised_shops(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:
+def penalised_shops(
+    spark: SparkSession, data_dir: Source, now: datetime = defaults.NOW
+) -> DataFrame:
     """The shops that are under a penalty at `now`, and so are poor partners for a deal.
 
     The two flags tell which rule of `penalised_at` applies.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from saleday.functions.measures import lines_and_value
 from saleday.functions.text import readable_id
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 
 def exclusive_entries(tables: Tables) -> DataFrame:
@@ -19,7 +19,7 @@ def promotion_sales(tables: Tables) -> DataFrame:
     return tables["order_item_fact"].groupBy("item_promotion_id").agg(*lines_and_value())
 
 
-def exclusive_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusive_promotions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How much is sold under each promotion whose prices are kept out of the report.
 
     `entries` counts how often the latest list names it. A promotion without sales may be mistyped.

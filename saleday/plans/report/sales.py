@@ -19,7 +19,7 @@ from saleday.plans.report.figures import DAY_TYPE_SUMS, PRICE_TYPES, TOTAL_SUMS,
 from saleday.plans.report.lines import campaign_lines, lines_of_campaign
 from saleday.plans.report.tiers import or_default_type, with_tiers
 from saleday.sources.schemas import VARIANT
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 _SHOP_VARIANT = ["campaign_date", "shop_id", *VARIANT]
 
@@ -96,7 +96,7 @@ def day_type_sums(orders: DataFrame, tables: Tables, campaign: Campaign) -> Data
 
 
 def offer_price_stats(
-    spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
+    spark: SparkSession, data_dir: Source, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
     """Lowest and average net price per shop and variant, with and without flash sales."""
     tables = Tables(spark, data_dir)
@@ -107,7 +107,7 @@ def offer_price_stats(
 
 
 def day_type_performance(
-    spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
+    spark: SparkSession, data_dir: Source, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
     """On which kinds of day each variant sells, and how much of that is in flash sales.
 
@@ -119,7 +119,7 @@ def day_type_performance(
 
 
 def variant_totals(
-    spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
+    spark: SparkSession, data_dir: Source, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
     """All that each variant sold in a campaign's window, wholesale and special days included."""
     tables = Tables(spark, data_dir)
@@ -128,7 +128,7 @@ def variant_totals(
 
 
 def item_daily_averages(
-    spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
+    spark: SparkSession, data_dir: Source, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
     """Each item's usual day in a campaign's window, as a yardstick for its variants' deals."""
     tables = Tables(spark, data_dir)

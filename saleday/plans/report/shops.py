@@ -11,7 +11,7 @@ from saleday.functions.text import readable_date, readable_id, spreadsheet_id
 from saleday.operators.joins import mark_members
 from saleday.operators.snapshots import snapshot_of
 from saleday.sources.schemas import VARIANT
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 
 def special_days(tables: Tables) -> DataFrame:
@@ -34,7 +34,7 @@ def official_shops(tables: Tables, *days: date) -> DataFrame:
     return shops.where("is_official_shop = 1 AND status = 1").select("shop_id", "grass_date")
 
 
-def special_shop_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def special_shop_days(spark: SparkSession, data_dir: Source) -> DataFrame:
     """When each shop holds a sale of its own; the report keeps those days' prices apart.
 
     Entries of the latest list whose id or date cannot be read are dropped.
@@ -42,13 +42,13 @@ def special_shop_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return special_days(Tables(spark, data_dir))
 
 
-def managed_shop_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def managed_shop_categories(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The current set of managed shops, each with a main category that it is managed in."""
     return managed_pairs(Tables(spark, data_dir).latest_load("managed_seller"))
 
 
 def official_or_managed_variants(
-    spark: SparkSession, data_dir: str, today: date = defaults.TODAY
+    spark: SparkSession, data_dir: Source, today: date = defaults.TODAY
 ) -> DataFrame:
     """Which variants come from shops that the platform works with directly.
 

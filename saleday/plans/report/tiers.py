@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from saleday.functions.logic import first_label
 from saleday.operators.joins import lookup
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 # The seller type under which the sales of an unrated shop are reported.
 DEFAULT_SELLER_TYPE = "LT"
@@ -64,7 +64,7 @@ def once_per_tier(sales: DataFrame, tables: Tables, *, spread_by: list[str]) ->
     )
 
 
-def seller_tier_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_tier_current(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How each shop is rated now, and under which grant staff can see it.
 
     Older rating runs never fill in. A shop with two seller types has two rows.

@@ -24,7 +24,7 @@ from saleday.plans.report.sales import (
 from saleday.plans.report.tiers import with_tiers
 from saleday.sources.schemas import VARIANT, conform
 from saleday.sources.scratch import materialize
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 VARIANT_FIGURES_SCHEMA = (
     f"shop_id bigint, seller_type string, item_id bigint, model_id bigint, {FIGURES_SCHEMA}"
@@ -55,7 +55,7 @@ def _unsold(shop_sales: DataFrame, tables: Tables, catalogue_day: date) -> DataF
 
 
 def sold_variants(
-    spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
+    spark: SparkSession, data_dir: Source, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
     """Each shop's prices for a variant, beside the variant's day-type sales under all shops."""
     return _sold(_shop_sales(Tables(spark, data_dir), campaign_date))
@@ -63,7 +63,7 @@ def sold_variants(
 
 def unsold_variants(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     campaign_date: date = defaults.CAMPAIGN_DATE,
     catalogue_day: date = defaults.CATALOGUE_DAY,
 ) -> DataFrame:
@@ -78,7 +78,7 @@ def unsold_variants(
 
 def all_variants(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     campaign_date: date = defaults.CAMPAIGN_DATE,
     catalogue_day: date = defaults.CATALOGUE_DAY,
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from saleday.functions.measures import lines_and_value, money_total, ratio, summ
 from saleday.operators.ordered import running_total
 from saleday.operators.snapshots import snapshot_of
 from saleday.sources.schemas import VARIANT
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 # A variant is in a class if those ahead of it make less than this percentage of all sales.
 CLASS_LIMITS = {"A": 80, "B": 95}
@@ -20,7 +20,7 @@ CLASS_LIMITS = {"A": 80, "B": 95}
 FIRST_LAUNCH_DAY = date(2024, 8, 1)
 
 
-def variant_sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def variant_sales_concentration(spark: SparkSession, data_dir: Source) -> DataFrame:
     """An ABC analysis: the few variants that make most of the sales, and the long tail.
 
     Variants without positive sales are not ranked. Ties go to the smaller ids.
@@ -46,7 +46,7 @@ def variant_sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame
 
 def new_variant_ramp(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     catalogue_day: date = defaults.CATALOGUE_DAY,
     launched_from: date = FIRST_LAUNCH_DAY,
 ) -> DataFrame:

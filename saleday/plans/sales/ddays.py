@@ -25,7 +25,7 @@ from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.catalogue import variant_categories
 from saleday.plans.report.shops import special_days
 from saleday.sources.schemas import VARIANT
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 SPECIAL_DAY_BASE_DAYS = 14
 
@@ -36,7 +36,7 @@ def _lines_on(tables: Tables, ddays: list[date]) -> DataFrame:
 
 def top_items_per_category(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     catalogue_day: date = defaults.CATALOGUE_DAY,
     places: int = 20,
 ) -> DataFrame:
@@ -62,7 +62,7 @@ def top_items_per_category(
 
 
 def dday_hourly_pace(
-    spark: SparkSession, data_dir: str, catalogue_day: date = defaults.CATALOGUE_DAY
+    spark: SparkSession, data_dir: Source, catalogue_day: date = defaults.CATALOGUE_DAY
 ) -> DataFrame:
     """How each main category's sales built up over the 24 hours of each D-day."""
     tables = Tables(spark, data_dir)
@@ -92,7 +92,7 @@ def dday_hourly_pace(
 
 
 def shop_campaign_trend(
-    spark: SparkSession, data_dir: str, today: date = defaults.TODAY
+    spark: SparkSession, data_dir: Source, today: date = defaults.TODAY
 ) -> DataFrame:
     """Whether shops keep taking part in D-days, and whether they grow from one to the next.
 
@@ -121,7 +121,7 @@ def shop_campaign_trend(
 
 
 def special_day_uplift(
-    spark: SparkSession, data_dir: str, today: date = defaults.TODAY
+    spark: SparkSession, data_dir: Source, today: date = defaults.TODAY
 ) -> DataFrame:
     """Whether a shop's own sale day paid off, as a multiple of its normal days.
 

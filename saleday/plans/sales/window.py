@@ -15,11 +15,11 @@ from saleday.plans.report.lines import lines_of_campaign
 from saleday.plans.report.tiers import once_per_tier
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import materialize
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 
 def rebate_spend_cube(
-    spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
+    spark: SparkSession, data_dir: Source, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
     """Where the platform's rebate money goes, as a cube of seller type, day type and flash.
 
@@ -56,7 +56,7 @@ def rebate_spend_cube(
 
 
 def campaign_uplift(
-    spark: SparkSession, data_dir: str, campaign_date: date = defaults.CAMPAIGN_DATE
+    spark: SparkSession, data_dir: Source, campaign_date: date = defaults.CAMPAIGN_DATE
 ) -> DataFrame:
     """Which items respond to sale days: D-day and mid-month sales as multiples of a normal day.
 
@@ -93,7 +93,7 @@ def campaign_uplift(
 
 def category_sales_rollup(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     campaign_date: date = defaults.CAMPAIGN_DATE,
     catalogue_day: date = defaults.CATALOGUE_DAY,
 ) -> DataFrame:

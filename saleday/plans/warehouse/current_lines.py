@@ -13,7 +13,7 @@ from saleday.sources.schemas import ORDER_LINE, SCHEMAS, VARIANT
 from saleday.sources.scratch import job_folder, materialize
 from saleday.sources.small import distinct_values
 from saleday.sources.stored import DatedTable
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 # Batches are cut on the morning after each D-day, the heaviest day of its month.
 BATCH_CUTS = (datetime(2024, 8, 9), datetime(2024, 9, 10), datetime(2024, 10, 11))
@@ -77,7 +77,7 @@ def merge_deliveries(
 
 def order_lines_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     out_dir: str | None = None,
     cuts: Sequence[datetime] = BATCH_CUTS,
 ) -> DataFrame:

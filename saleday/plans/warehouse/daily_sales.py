@@ -12,7 +12,7 @@ from saleday.plans.warehouse.arrivals import arrival_period, fingerprints
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import job_folder
 from saleday.sources.stored import DatedTable
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 DAILY_SALES_SCHEMA = """
     business_day date, item_id bigint, model_id bigint, lines bigint, orders double,
@@ -39,7 +39,7 @@ def _daily_sales(lines: DataFrame) -> DataFrame:
 
 def variant_daily_sales_incremental(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     out_dir: str | None = None,
     cuts: Sequence[datetime] = (FIRST_BUILD,),
 ) -> DataFrame:

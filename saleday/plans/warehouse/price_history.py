@@ -17,7 +17,7 @@ from saleday.plans.warehouse.arrivals import fingerprints
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import job_folder
 from saleday.sources.stored import DatedTable
-from saleday.sources.tables import Tables
+from saleday.sources.tables import Source, Tables
 
 PRICE_HISTORY_SCHEMA = """
     item_id bigint, model_id bigint, valid_from date, valid_to date, model_price decimal(18,4),
@@ -59,7 +59,7 @@ def merge_snapshot(
 
 
 def catalogue_price_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None
 ) -> DataFrame:
     """What each variant cost, and from when to when, so that old snapshots need not be kept.
 

@@ -11,6 +11,8 @@ from saleday.functions.logic import any_of
 from saleday.sources.schemas import LOAD_STAMPS, SCHEMAS, conform
 from saleday.sources.scratch import materialize
 
+# A folder of Parquet tables, or the name of each table in Spark's catalog.
+Source = str | Mapping[str, str]
 Derivation = Callable[["Tables"], DataFrame]
 
 # Types that each hold all values of those before them.
@@ -29,7 +31,7 @@ class Tables:
     DataFrame passed by name takes a table's place. Each table is verified on first use.
     """
 
-    def __init__(self, spark: SparkSession, source: str | Mapping[str, str], **frames: DataFrame):
+    def __init__(self, spark: SparkSession, source: Source, **frames: DataFrame):
         named = source if isinstance(source, Mapping) else {}
         unknown = sorted({*frames, *named} - set(SCHEMAS))
         if unknown:
