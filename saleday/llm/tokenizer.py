@@ -9,24 +9,31 @@ import json
 import os
 import string
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from saleday.llm.batches import byte_offsets, cut_bytes, joined_bytes, offsets_of
+from saleday.llm.batches import byte_offsets, cut_bytes, joined_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 # The bytes with which a white-space character can start in UTF-8.
 _WHITE_SPACE_STARTS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_OVERHEAD = 130
-_PIECES_PER_CALL = 256
+_CACHE_BYTES = 24 << 20
+
+# A piece of Latin, Greek or Cyrillic letters is one pre-token, and can go straight to the model.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωА-я]+$"
+
+# A byte-level vocabulary spells visible Latin-1 bytes as themselves, and the others from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_SPELLINGS = np.where(_IS_VISIBLE, range(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
 class Encoded(NamedTuple):
@@ -53,21 +60,14 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder()
-        added = {id_: token.content.encode() for id_, token in added.items()}
-
-        # A byte-level vocabulary spells each byte with one character.
-        sizes = {id_: len(token) for token, id_ in self._tokenizer.get_vocab().items()}
-        sizes |= {id_: len(content) for id_, content in added.items()}
-        self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
-        self._token_bytes[list(sizes)] = list(sizes.values())
-
+        added_tokens = self._tokenizer.get_added_tokens_decoder().values()
+        added = [token.content.encode() for token in added_tokens]
         self._starts_word = np.ones(256, bool)
-        self._starts_word[[*_WHITE_SPACE_STARTS, *(text[0] for text in added.values())]] = False
+        self._starts_word[[*_WHITE_SPACE_STARTS, *(text[0] for text in added)]] = False
         self._ends_word = np.zeros(256, bool)
-        self._ends_word[list({*string.punctuation.encode()}.difference(*added.values()))] = True
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._ends_word[list({*string.punctuation.encode()}.difference(*added))] = True
+        self._known_pieces = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode non-null texts as the library does with add_special_tokens=False.
@@ -96,27 +96,35 @@ class PieceEncoder:
 
     def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
         """The ids of each piece, as bytes. Frequent pieces come early, so the cache has them."""
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, pieces), object, len(pieces))
-        new = np.flatnonzero(np.equal(found, None))
-        sizes = np.diff(byte_offsets(distinct))[new]
-
-        ids = []
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            some = [pieces[new[first : first + _PIECES_PER_CALL]].tolist()]
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                some, is_pretokenized=True, add_special_tokens=False
-            )
-            ids += encoding.ids
-        ids = np.array(ids, ID_TYPE)
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes))
-        found[new] = cut_bytes(ids, bounds, pa.large_binary()).to_numpy(zero_copy_only=False)
-
-        more_bytes = sizes.sum() + ids.nbytes + _CACHE_ENTRY_OVERHEAD * len(new)
-        if self._known_bytes + more_bytes <= _CACHE_BYTES:
-            self._known.update(zip(pieces[new], found[new], strict=True))
-            self._known_bytes += more_bytes
-        return pa.array(found, pa.large_binary())
+        places = pc.index_in(self._known_pieces, value_set=distinct)
+        found, is_new = places.drop_null().to_numpy(), np.ones(len(distinct), bool)
+        is_new[found] = False
+        new_pieces = distinct.filter(is_new)
+        new_ids = self._encode_new(new_pieces)
+        encoded = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+
+        pieces, ids = [self._known_pieces, new_pieces], [self._known_ids, new_ids]
+        if sum(part.nbytes for part in pieces + ids) <= _CACHE_BYTES:
+            self._known_pieces, self._known_ids = pa.concat_arrays(pieces), pa.concat_arrays(ids)
+        order = np.empty(len(distinct), np.int64)
+        order[np.append(found, np.flatnonzero(is_new))] = np.arange(len(distinct))
+        return encoded.take(order)
+
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        spelled = _BYTE_SPELLINGS[joined_bytes(pieces)].tobytes().decode("utf-16-le")
+        is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD)
+        others = pieces.filter(pc.invert(is_plain)).to_pylist()
+        encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+
+        ids, bounds, merge = [], [0], self._tokenizer.model.tokenize
+        spans = pairwise(byte_offsets(pieces).tolist())
+        for plain, (start, end) in zip(is_plain.to_numpy(zero_copy_only=False).tolist(), spans):
+            if plain:
+                ids += [token.id for token in merge(spelled[start:end])]
+            else:
+                ids += next(encodings).ids
+            bounds.append(len(ids))
+        return cut_bytes(np.array(ids, ID_TYPE), np.array(bounds), pa.large_binary())
 
 
 def share_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], PieceEncoder]:
@@ -149,7 +157,10 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            " " in token["content"]
+            or token["content"].isalpha()
+            or token["lstrip"]
+            or token["rstrip"]
             for token in definition["added_tokens"]
         )
     )

@@ -37,6 +37,8 @@ def test_pieces_encode_like_whole_texts(tokenizer_file, encode):
         assert sizes.tolist() == [len(encode(text)) + 1 for text in texts]
 
     agrees()
+    every_letter = " ".join(f"a{chr(point)}b" for point in range(0x500))
+    assert encoder.encode(pa.array([every_letter])).ids.tolist() == encode(every_letter)
 
 
 def test_a_tokenizer_that_cannot_be_cut_is_refused(spark):
