@@ -134,7 +134,7 @@ def _shape(n_ids: int) -> tuple[int, int]:
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
-    """The count of ids, a bitmap of those that occur, each lane's word count, and the words."""
+    """The count of ids, a bitmap of those that occur, and all lanes' words in reading order."""
     if ids.max(initial=0) > MAX_ID:
         raise ValueError(f"ids above {MAX_ID} cannot be coded")
     n_lanes, n_steps = _shape(len(ids))
@@ -145,9 +145,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     model = _Mixture(int(occurs.sum()), n_lanes)
 
     # A lane's code is a long number in base 2 ** 32. Its digits overflow until the very end.
-    digits = np.zeros((n_lanes, n_steps + 1), np.int64)
-    first_digit = np.arange(n_lanes) * (n_steps + 1)
-    place, digit = first_digit.copy(), np.zeros(n_lanes, np.int64)
+    digit, shifts = np.zeros(n_lanes, np.int64), []
     width = np.full(n_lanes, 1 << _WORD_BITS)
     for row in grid:
         symbols = _take(symbol_of, row)
@@ -157,21 +155,19 @@ def encode_ids(ids: np.ndarray) -> bytes:
         digit += unit * start
         width = unit * size
         narrow = np.flatnonzero(width < _MIN_RANGE)
-        digits.put(place[narrow], digit[narrow])
-        place[narrow] += 1
+        shifts.append((narrow, digit[narrow]))
         digit[narrow] = 0
         width[narrow] <<= _WORD_BITS
         model.learn(symbols)
-    digits.put(place, digit)
 
-    n_words = place - first_digit + 1
-    words = digits[np.arange(n_steps + 1) < n_words[:, None]]
-    while (carries := words >> _WORD_BITS).any():
-        words &= (1 << _WORD_BITS) - 1
-        words[:-1] += carries[1:]
+    words = []
+    for lanes, earlier_digits in reversed(shifts):
+        later_digits = digit[lanes]
+        words.append(later_digits.astype("<u4"))
+        digit[lanes] = earlier_digits + (later_digits >> _WORD_BITS)
     alphabet = zlib.compress(np.packbits(occurs))
     header = struct.pack(_HEADER, len(ids), len(alphabet))
-    return b"".join([header, alphabet, n_words.astype("<u2"), words.astype("<u4")])
+    return b"".join([header, alphabet, digit.astype("<u4"), *reversed(words)])
 
 
 def decode_ids(code: bytes) -> np.ndarray:
@@ -179,15 +175,15 @@ def decode_ids(code: bytes) -> np.ndarray:
     n_ids, alphabet_bytes = struct.unpack_from(_HEADER, code)
     n_lanes, n_steps = _shape(n_ids)
     alphabet_at = struct.calcsize(_HEADER)
-    lanes_at = alphabet_at + alphabet_bytes
-    occurs = np.unpackbits(np.frombuffer(zlib.decompress(code[alphabet_at:lanes_at]), np.uint8))
+    words_at = alphabet_at + alphabet_bytes
+    occurs = np.unpackbits(np.frombuffer(zlib.decompress(code[alphabet_at:words_at]), np.uint8))
     id_of = np.flatnonzero(occurs).astype("<u4")
-    place = offsets_of(np.frombuffer(code, "<u2", n_lanes, lanes_at))[:-1]
-    words = np.frombuffer(code, "<u4", offset=lanes_at + 2 * n_lanes).astype(np.int64)
+    words = np.frombuffer(code, "<u4", offset=words_at).astype(np.int64)
     model = _Mixture(len(id_of), n_lanes)
 
     grid = np.empty((n_steps, n_lanes), "<u4")
-    value, width = words[place], np.full(n_lanes, 1 << _WORD_BITS)
+    value, words = words[:n_lanes], words[n_lanes:]
+    width = np.full(n_lanes, 1 << _WORD_BITS)
     for row in grid:
         model.predict()
         unit = width >> model.total_bits
@@ -196,8 +192,8 @@ def decode_ids(code: bytes) -> np.ndarray:
         value -= unit * start
         width = unit * size
         narrow = np.flatnonzero(width < _MIN_RANGE)
-        place[narrow] += 1
-        value[narrow] = value[narrow] << _WORD_BITS | words[place[narrow]]
+        value[narrow] = value[narrow] << _WORD_BITS | words[: len(narrow)]
+        words = words[len(narrow) :]
         width[narrow] <<= _WORD_BITS
         model.learn(symbols)
         row[:] = _take(id_of, symbols)
