@@ -61,11 +61,12 @@ def _nearest_names(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, names: DataFrame) -> DataFrame:
+    moved = edges
     for end, other_end in ("ab", "ba"):
         renamed = names.selectExpr(f"node AS {end}", f"component AS new_{end}")
-        edges = lookup(edges, renamed, [end], spread_by=[other_end], how="inner")
+        moved = lookup(moved, renamed, [end], spread_by=[other_end], how="inner", keys_in=edges)
     return (
-        edges.where("new_a != new_b")
+        moved.where("new_a != new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )

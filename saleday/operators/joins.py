@@ -1,17 +1,27 @@
 """Joins from many rows to a dimension, where one key may own a large share of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleday.sources.scratch import materialize
-from saleday.sources.sizes import estimated_bytes, fits_broadcast, largest_input_bytes
-
-# A salted dimension is copied until the copies weigh this share of the rows' input, within limits.
+from saleday.sources.sizes import (
+    estimated_bytes,
+    fits_broadcast,
+    is_plain_scan,
+    largest_input_bytes,
+)
+
+# Where the hot keys are unknown, all are copied until that weighs this share of the rows' input.
 _REPLICATION_BUDGET = 0.1
 _MIN_SALTS, _MAX_SALTS = 4, 32
 
+# Keys are counted in so many sketches, which together are off by about a quarter of a task's rows.
+_SKETCHES, _COUNTERS_PER_TASK = 64, 16
+_MAX_TASKS = 1 << 14
+
 
 def lookup(
     rows: DataFrame,
@@ -20,6 +30,7 @@ def lookup(
     *,
     spread_by: Sequence[str],
     how: str = "left",
+    keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a dimension with few rows per key: left, inner, left_semi or left_anti.
 
@@ -27,6 +38,10 @@ def lookup(
     fails it is computed first, because Spark's estimate of a filtered or aggregated table
     is often far too high. If it really is large, the join is salted: `spread_by` names
     columns that vary among the rows of a hot key.
+
+    Only the hot keys are salted if they are cheap to find: in `keys_in`, which holds each key
+    about as often as `rows` does, or in `rows` if those come straight from files. Otherwise every
+    key gets a few salts, which costs less than computing the rows twice.
     """
     fits = fits_broadcast(dimension)
     if not fits:
@@ -36,11 +51,53 @@ def lookup(
         dimension = materialize(dimension)
     if fits or fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(on), how)
-    budget = _REPLICATION_BUDGET * largest_input_bytes(rows)
-    salts = min(max(int(budget / max(estimated_bytes(dimension), 1)), _MIN_SALTS), _MAX_SALTS)
+    if keys_in is not None or is_plain_scan(rows):
+        salts = salts_by_share(rows if keys_in is None else keys_in, dimension, on)
+    else:
+        budget = _REPLICATION_BUDGET * largest_input_bytes(rows)
+        salts = min(max(int(budget / max(estimated_bytes(dimension), 1)), _MIN_SALTS), _MAX_SALTS)
     return salted_join(rows, dimension, on, spread_by=spread_by, salts=salts, how=how)
 
 
+def salts_by_share(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> Column:
+    """For either side of a join, one salt for each task that the key's rows would fill.
+
+    A key with a third of the rows gets a third of the tasks, and an ordinary key a single salt.
+    So the dimension grows by no more keys than there are tasks. The shares are estimates, but
+    they decide only where rows meet, never whether they do.
+    """
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
+    # Keys that match must hash alike: so in their common type, and without collated texts.
+    common = rows.select(*on).union(dimension.select(*on)).dtypes
+    parts = [F.col(name).cast(kind) for name, kind in common if " collate " not in kind]
+    key = F.xxhash64(F.lit(0), *parts)
+    shares = _frequent_shares(rows, key, tasks)
+    hot = {hashed: ceil(share * tasks) for hashed, share in shares.items() if share * tasks > 1}
+    if not hot:
+        return F.lit(1)
+    salts = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    return F.when(key.isin(list(hot)), salts[key]).otherwise(1)
+
+
+def _frequent_shares(rows: DataFrame, key: Column, most: int) -> dict[int, float]:
+    """The estimated share of the rows for the `most` frequent keys. Only sketches are shuffled."""
+    counters = F.lit(most * _COUNTERS_PER_TASK)
+    frequent = F.call_function("approx_top_k", F.col("key"), counters, counters)
+    all_rows = F.struct(F.lit(None).cast("long").alias("item"), F.count("*").alias("count"))
+    counts = dict(
+        rows.select(key.alias("key"), (F.spark_partition_id() % _SKETCHES).alias("sketch"))
+        .groupBy("sketch")
+        .agg(F.concat(frequent, F.array(all_rows)).alias("counts"))
+        .select(F.inline("counts"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"), "item")
+        .take(most + 1)
+    )
+    total = counts.pop(None, 0)
+    return {hashed: count / total for hashed, count in counts.items()}
+
+
 def needed_by(dimension: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The dimension rows whose key occurs among the rows."""
     return dimension.join(rows.select(*on).distinct(), list(on), "left_semi")
@@ -52,7 +109,7 @@ def salted_join(
     on: Sequence[str],
     *,
     spread_by: Sequence[str],
-    salts: int,
+    salts: int | Column,
     how: str = "left",
 ) -> DataFrame:
     """A shuffle join that deals each key's rows out to `salts` copies of its dimension rows.
@@ -64,7 +121,7 @@ def salted_join(
     """
     salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts)
     salted = rows.withColumn("_salt", salt.cast("int"))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1)))
     # Spark's size estimate ignores the copies; the hint keeps it from broadcasting them.
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

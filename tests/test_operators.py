@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleday.operators.intervals import coverage, covered_days, merge_intervals
-from saleday.operators.joins import lookup, not_listed, salted_join
+from saleday.operators.joins import lookup, not_listed, salted_join, salts_by_share
 from saleday.operators.ordered import last_value_before, lower_median, running_total
 from saleday.operators.snapshots import transitions
+from saleday.sources.scratch import store
 from saleday.sources.small import small_frame
 from tests.comparison import assert_same_rows
 
@@ -32,6 +33,39 @@ def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcast, rng, how):
     assert_same_rows(joined, rows.join(dimension, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_only_hot_keys_equals_a_plain_join(spark, no_broadcast, rng, how):
+    facts = [(rng.choice([1, 1, 2, 2, 4, 4, None, None, n]), n % 90) for n in range(200)]
+    rows = store(small_frame(spark, facts, "key int, n int"))
+    listed = [(1, "a"), (2, "b"), (2, "c"), (None, "d"), *((n, "e") for n in range(10, 100))]
+    dimension = small_frame(spark, listed, "key bigint, v string")
+    joined = lookup(rows, dimension, ["key"], spread_by=["n"], how=how)
+    assert_same_rows(joined, rows.join(dimension, "key", how))
+
+
+def test_a_key_gets_salts_by_its_share_of_the_rows(spark, setting):
+    rows = spark.range(0, 90_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    dimension = spark.range(90_000).selectExpr("id AS key")
+    with setting("spark.sql.shuffle.partitions", "302"):
+        salts = salts_by_share(rows, dimension, ["key"]).alias("salts")
+    assert dimension.select("key", salts).where("salts != 1").collect() == [(0, 101)]
+
+
+def test_a_lookup_counts_keys_without_computing_the_rows(spark, no_broadcast):
+    keys = store(spark.range(100).selectExpr("id % 2 AS key", "id"))
+    costly = keys.where("assert_true(id < 0) IS NULL")
+    dimension = small_frame(spark, [(0, "a")], "key bigint, v string")
+    assert "v" in lookup(costly, dimension, ["key"], spread_by=["id"], keys_in=keys).columns
+    assert lookup(store(keys.where("id < 0")), dimension, ["key"], spread_by=["id"]).isEmpty()
+
+
+def test_a_hot_key_still_matches_in_another_case_under_a_collation(spark, no_broadcast):
+    rows = spark.range(60).selectExpr("if(id < 50, 'A', 'B') COLLATE UTF8_LCASE AS key", "id")
+    dimension = spark.range(1).selectExpr("chr(97 + id) COLLATE UTF8_LCASE AS key")
+    joined = lookup(rows, dimension, ["key"], spread_by=["id"], how="inner", keys_in=rows)
+    assert joined.count() == 50
+
+
 def test_few_rows_can_look_up_in_a_large_dimension(spark, setting):
     rows = small_frame(spark, [(3, 1), (3, 2), (-1, 3), (None, 4)], "key bigint, n int")
     dimension = spark.range(100_000).selectExpr("id AS key", "id * 2 AS twice")
