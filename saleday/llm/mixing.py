@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from saleday.llm.text import text_or_empty, whole_row, words
 from saleday.operators.joins import lookup
-from saleday.sources.scratch import scratch_scope, store
+from saleday.sources.scratch import release, scratch_scope, store
 
 # A weight for each row of a table that has one row per `source`.
 Weights = Callable[[Column], Column]
@@ -54,8 +54,8 @@ def plan_mix(docs: DataFrame, weights: Weights, *, scale: float, max_copies: int
 
     The result depends on the rows alone, not on their order or partitioning. A null source is a
     source, a null id an id, and a null text has size 0. Rows that agree in all three columns get
-    the same number of copies each. A source without words or weight gets target 0 and no copies.
-    Other columns are ignored.
+    the same number of copies each, so they are rounded as one document. A source without words or
+    weight gets target 0 and no copies. Other columns are ignored.
     """
     sized = store(_sized(docs, "doc_id", "source"))
     planned = lookup(sized, _copies(sized, weights, scale, max_copies), _UNIT, spread_by=_UNIT)
@@ -65,9 +65,10 @@ def plan_mix(docs: DataFrame, weights: Weights, *, scale: float, max_copies: int
 
 def mix_sources(docs: DataFrame, weights: Weights, *, scale: float, max_copies: int) -> DataFrame:
     """The rows with all their columns, each as many times as `plan_mix` decides."""
-    copies = _copies(_sized(docs), weights, scale, max_copies).where("copies > 0")
-    rows = _sized(docs, whole_row(docs))
-    taken = lookup(rows, copies.select(*_UNIT, "copies"), _UNIT, spread_by=_UNIT, how="inner")
+    sized, rows = store(_sized(docs)), _sized(docs, whole_row(docs))
+    copies = _copies(sized, weights, scale, max_copies).where("copies > 0").select(*_UNIT, "copies")
+    taken = lookup(rows, copies, _UNIT, spread_by=_UNIT, how="inner", keys_in=sized)
+    release(sized)
     return taken.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 

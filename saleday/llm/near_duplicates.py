@@ -161,7 +161,7 @@ def _bucket_members(nodes: DataFrame, test: SimilarityTest) -> DataFrame:
         .agg(F.count("*").alias("bucket_size"), F.sum("load").alias("bucket_load"))
         .where("bucket_size > 1")
     )
-    return lookup(banded, shared, ["bucket"], spread_by=["node"], how="inner")
+    return lookup(banded, shared, ["bucket"], spread_by=["node"], how="inner", keys_in=banded)
 
 
 def _with_hubs(members: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -199,7 +199,7 @@ def _outsider_tiles(members: DataFrame, labels: DataFrame) -> DataFrame:
     hub_labels = labels.selectExpr("node AS hub", "component AS hub_component")
     labelled = members.where("bucket_size > 2").join(labels, "node")
     placed = store(
-        lookup(labelled, hub_labels, ["hub"], spread_by=["node"]).selectExpr(
+        lookup(labelled, hub_labels, ["hub"], spread_by=["node"], keys_in=members).selectExpr(
             "bucket", "band", "node", "load", "component", "component != hub_component AS outside"
         )
     )

@@ -104,8 +104,9 @@ def _cut(docs: DataFrame, capacity: int, tokenizer_path: str | None, end_id: int
 def _ranked(pieces: DataFrame, counts: DataFrame) -> DataFrame:
     """Add each piece's `rank` among all of its length. The window sees one row per shard."""
     before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    starts = counts.select("length", "shard", before.alias("before"))
-    joined = lookup(pieces, starts, ["length", "shard"], spread_by=["place"], how="inner")
+    key = ["length", "shard"]
+    starts = counts.select(*key, before.alias("before"))
+    joined = lookup(pieces, starts, key, spread_by=["place"], how="inner", keys_in=pieces)
     return joined.withColumn("rank", F.col("before") + F.col("place"))
 
 

@@ -51,6 +51,14 @@ def test_odd_rows_and_a_deep_tree_give_one_mix_in_any_partitioning(spark):
     assert Counter(map(tuple, mixed.select("doc_id", "source").collect())) == expected
 
 
+def test_a_hot_source_is_mixed_alike_without_broadcasts(spark, setting):
+    rows = [(n, "w " * (1 + n % 7), f"site {n % 40}" if n % 3 else "hot") for n in range(150)]
+    docs, weights = table(spark, rows, SCHEMA), weights_in_turn([3, 1, 2])
+    expected = mix_sources(docs, weights, **LIMITS).collect()
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(mix_sources(docs, weights, **LIMITS), expected)
+
+
 def test_short_and_long_documents_have_the_same_chance(spark):
     rows = [(n, "w " * (1, 40)[n % 2], "web") for n in range(6000)] + [(-1, "left out", None)]
     weights = weights_by_name({"web": 1})

@@ -69,3 +69,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_hot_groups_of_copies_are_found_without_broadcasts(spark, no_broadcast):
+    rows = [(n, prose(1, 200)) for n in range(30)]
+    rows += [(100 + n, altered(prose(2, 200), n, 1)) for n in range(30)]
+    rows += [(200 + n, prose(200 + n, 200)) for n in range(30)]
+    groups = find_near_duplicates(documents(spark, rows))
+    assert_same_rows(groups, duplicate_groups_of(rows, 5, "0.8"))
