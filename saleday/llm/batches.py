@@ -1,21 +1,45 @@
 """Working on Arrow batches of texts within a fixed amount of memory."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs that run within a block send Python one slice at a time.
+
+    By default a batch is ten thousand texts, of which each task holds several copies outside
+    the heap. The session's setting is put back afterwards.
+    """
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices whose `column` holds at most `SLICE_BYTES` and one more text."""
+    """Cut batches into slices whose `column` holds at most `SLICE_BYTES` and one more text.
+
+    Workers outlive their tasks, so at the end freed memory goes back to the operating system.
+    """
     for batch in batches:
         starts = byte_offsets(batch[column])[:-1]
         firsts = np.unique(starts // SLICE_BYTES, return_index=True)[1]
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _raw_offsets(values: pa.Array) -> np.ndarray:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleday.llm.batches import byte_offsets, joined_bytes, offsets_of, text_slices
+from saleday.llm.batches import byte_offsets, joined_bytes, offsets_of, small_batches, text_slices
 from saleday.llm.minhash import SIGNATURE_BYTES, SimilarityTest, shingle_sets, signature
 from saleday.llm.text import text_or_empty, whole_row
 from saleday.operators.components import connected_components, relabelled
@@ -76,7 +76,7 @@ def _row_key() -> list[Column]:
 def _groups(docs: DataFrame, width: int, test: SimilarityTest) -> DataFrame:
     """Per row its `component_id`, and whether it `is_first` there; null if it is alone."""
     texts = docs.select(*_row_key(), text_or_empty().alias("text"))
-    with scratch_scope() as keep:
+    with scratch_scope() as keep, small_batches(docs.sparkSession):
         sketches = store(texts.mapInArrow(partial(_sketch, width), _SKETCHES))
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         first_row = F.min(F.struct(*_ROW_KEY, "n_bytes", "signature")).alias("first")

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleday.llm.batches import cut_bytes, offsets_of, places_within, text_slices
+from saleday.llm.batches import cut_bytes, offsets_of, places_within, small_batches, text_slices
 from saleday.llm.cutting_stock import Pattern, plan_patterns
 from saleday.llm.text import text_or_empty
 from saleday.llm.tokenizer import share_encoder
@@ -38,7 +38,8 @@ def pack_documents(
     there. Pieces of equal length are ranked in input order. Every row is packed, also a repeated
     one or one with a null id; a null text is empty. Other columns are ignored.
     """
-    pieces = store(_cut(docs, capacity, tokenizer_path, end_id))
+    with small_batches(docs.sparkSession):
+        pieces = store(_cut(docs, capacity, tokenizer_path, end_id))
     counts = store(pieces.groupBy("length", "shard").count())
     histogram = dict(collect_small(counts.groupBy("length").sum("count"), capacity))
     slots = small_frame(docs.sparkSession, list(_slots(plan_patterns(histogram, capacity))), _SLOTS)
