@@ -9,8 +9,8 @@ page furniture goes too, as do blocks that are mostly links and those outside th
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from saleday.llm.style_tree import node_keys, site_templates
 from saleday.llm.text import text_or_empty
 from saleday.llm.urls import url_host
 from saleday.operators.joins import lookup
-from saleday.sources.scratch import scratch_scope
+from saleday.sources.scratch import scratch_scope, store
 
 # Tags, ARIA roles and words in class names or ids by which pages declare their furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
@@ -41,10 +41,12 @@ _STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MAX_LINK_SHARE = 0.6
 _MIN_ARTICLE_SHARE = 0.25
+# A template of up to so many nodes goes whole to each page. Of a larger one, a page gets its part.
+_SMALL_TEMPLATE = 1024
 
 
 def extract_main_text(
-    pages: DataFrame, *, max_importance: float = 0.5, min_pages: int = 3, min_share: float = 0.01
+    pages: DataFrame, *, max_importance: float = 0.5, min_pages: int = 3
 ) -> DataFrame:
     """Per row of (page_id, url, html): `page_id`, `url`, and the article's blocks as `text`.
 
@@ -55,20 +57,56 @@ def extract_main_text(
     """
     host, html = url_host(text_or_empty("url")).alias("host"), text_or_empty("html").alias("html")
     located = pages.select("page_id", "url", host, html)
-    limits = {"max_importance": max_importance, "min_pages": min_pages, "min_share": min_share}
     sites = located.select("host", "html").where("host != ''")
     with scratch_scope() as keep:
-        templates = keep(site_templates(sites, **limits))
+        nodes = keep(site_templates(sites, max_importance=max_importance, min_pages=min_pages))
     schema = located.select("page_id", "url", F.col("html").alias("text")).schema
-    return lookup(located, templates, ["host"], spread_by=["page_id"]).mapInArrow(_extract, schema)
+    return _with_templates(located, nodes).mapInArrow(_extract, schema)
+
+
+def _with_templates(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give each page a `template` that holds at least those of the `nodes` that are on it."""
+    sizes = nodes.groupBy("host").count()
+    large = store(sizes.where(F.col("count") > _SMALL_TEMPLATE).select("host"))
+    small = lookup(nodes, large, ["host"], spread_by=["node"], how="left_anti")
+    by_host = store(small.groupBy("host").agg(F.collect_list("node").alias("template")))
+    join = partial(lookup, spread_by=["page_id"])
+    if large.isEmpty():
+        return join(pages, by_host, ["host"])
+
+    of_small = join(pages, large, ["host"], how="left_anti")
+    of_large = join(pages, large, ["host"], how="left_semi")
+    of_large = of_large.withColumn("page_hash", F.xxhash64("host", "html"))
+    by_page = store(_page_templates(of_large, nodes))
+    return join(of_small, by_host, ["host"], keys_in=of_small).unionByName(
+        join(of_large, by_page, ["page_hash"], keys_in=of_large).drop("page_hash")
+    )
+
+
+def _page_templates(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per `page_hash` the `template`: those of the template's `nodes` that are on the page."""
+    own = pages.select("page_hash", "host", "html").mapInArrow(
+        _page_nodes, "page_hash long, host string, nodes array<long>"
+    )
+    own = own.select("page_hash", "host", F.explode("nodes").alias("node"))
+    found = lookup(own, nodes, ["host", "node"], spread_by=["page_hash"], how="left_semi")
+    return found.groupBy("page_hash").agg(F.collect_set("node").alias("template"))
+
+
+def _page_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in text_slices(batches, "html"):
+        pages = zip(rows["host"].to_pylist(), rows["html"].to_pylist(), strict=True)
+        keys = [list(set(node_keys(host, Page(markup))[0])) for host, markup in pages]
+        nodes = pa.array(keys, pa.list_(pa.int64()))
+        yield rows.select(["page_hash", "host"]).append_column("nodes", nodes)
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, "html"):
         texts = []
-        for row in rows.select(["host", "html", "template"]).to_pylist():
+        for row, nodes in zip(rows.select(["host", "html"]).to_pylist(), rows["template"]):
             page = Page(row["html"])
-            template = set(np.frombuffer(row["template"] or b"", "<i8").tolist())
+            template = set(nodes.values.to_numpy().tolist()) if nodes.is_valid else set()
             keys = node_keys(row["host"], page)[0] if template else [0] * len(page.elements)
             texts.append(main_text(page, [key in template for key in keys]))
         yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -6,12 +6,9 @@ is a hash of its path; so no task sees a host's pages together, however many it
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from math import log
-from statistics import fmean
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -20,7 +17,7 @@ from pyspark.sql import functions as F
 from saleday.llm.batches import text_slices
 from saleday.llm.dom import PROSE, Page
 from saleday.operators.joins import lookup
-from saleday.sources.scratch import store
+from saleday.sources.scratch import release, store
 
 # How much a node's children count against its own layout, raised to its number of layouts.
 ATTENUATION = 0.9
@@ -54,13 +51,10 @@ def node_keys(host: str, page: Page) -> tuple[list[int], list[int]]:
     return keys, layouts
 
 
-def site_templates(
-    pages: DataFrame, *, max_importance: float, min_pages: int, min_share: float
-) -> DataFrame:
-    """Per `host` of (host, html), the `template`: its branches wholly below `max_importance`.
+def site_templates(pages: DataFrame, *, max_importance: float, min_pages: int) -> DataFrame:
+    """From rows of (host, html), each (host, node) whose branch is wholly below `max_importance`.
 
-    The tree keeps nodes that are on `min_pages` pages and on `min_share` of the host's; others
-    are too rare to be template. That bounds it by an average page's elements over `min_share`.
+    The tree keeps every node that is on `min_pages` pages, however many others its host has.
     """
     features = (
         pages.mapInArrow(_observe, _OBSERVATIONS)
@@ -76,13 +70,7 @@ def site_templates(
         F.sum(F.col("chars") * F.log("pages")).alias("text_sameness"),
     )
     nodes = store(nodes.where(F.col("pages") >= max(min_pages, 2)))
-    sites = nodes.where("parent IS NULL").select("host", F.col("pages").alias("site_pages"))
-    trees = lookup(nodes, sites, ["host"], spread_by=["node"], how="inner")
-    return (
-        trees.where(F.col("pages") >= min_share * F.col("site_pages"))
-        .groupBy("host")
-        .applyInArrow(lambda tree: _template(tree, max_importance), "host string, template binary")
-    )
+    return peak_importances(nodes).where(F.col("peak") < max_importance).select("host", "node")
 
 
 def _hash(text: str, seed: int = 0) -> int:
@@ -118,35 +106,61 @@ def _without_counters(text: str) -> str:
     return _NUMBER.sub("0", text) if len(text) <= _SHORT_TEXT and text.count(" ") > 1 else text
 
 
-def _template(tree: pa.Table, max_importance: float) -> pa.Table:
-    peaks = peak_importances(tree.to_pylist())
-    template = np.array([node for node, peak in peaks.items() if peak < max_importance], "<i8")
-    return pa.table({"host": tree["host"][:1], "template": [template.tobytes()]})
+def peak_importances(nodes: DataFrame) -> DataFrame:
+    """Per (host, node) the highest composite importance in its branch: `peak`, from 0 to 1.
+
+    A composite is a weighted sum over the node's branch, so it can be gathered by pointer jumping:
+    nodes report to their ancestors 1, 2, 4, ... levels up, and so do the peaks afterwards. The
+    steps grow with the logarithm of the depth, and no task holds a whole tree.
+    """
+    terms = store(_composite_terms(nodes))
+    jumps = list(_jumps(terms))
+    values = store(terms.select("host", "node", "value"))
+    for combine, report in [(F.sum, F.col("value") * F.col("share")), (F.max, F.col("value"))]:
+        for jump in jumps:
+            reports = values.join(jump, ["host", "node"]).select("host", "ancestor", report)
+            gathered = values.union(reports).groupBy("host", "node")
+            spent, values = values, store(gathered.agg(combine("value").alias("value")))
+            release(spent)
+    return values.withColumnRenamed("value", "peak")
 
 
-def peak_importances(tree: list[dict]) -> dict[int, float]:
-    """Per node the highest composite importance in its branch, from 0 (never varies) to 1.
+def _composite_terms(nodes: DataFrame) -> DataFrame:
+    """Per node the `value` that it adds to its composite, and its `share` in its parent's.
 
     Presentation counts with the entropy of a node's layouts, and content with that of its texts,
     both to the base of its number of pages. The composite blends a node's presentation with the
-    mean over its own content and its children.
+    mean over its own content and its children, weighted by their pages.
     """
-    children = defaultdict(list)
-    for node in tree:
-        children[node["parent"]].append(node)
-    downwards = list(children[None])
-    for node in downwards:
-        downwards += children[node["node"]]
-
-    composite, peaks = {}, {}
-    for node in reversed(downwards):
-        key, pages = node["node"], node["pages"]
-        parts = [(composite[child["node"]], child["pages"]) for child in children[key]]
-        if node["chars"]:
-            parts.append((1 - node["text_sameness"] / (node["chars"] * log(pages)), pages))
-        presentation = 1 - node["layout_sameness"] / (pages * log(pages))
-        below = fmean(*zip(*parts)) if parts else presentation
-        weight = ATTENUATION ** node["layouts"]
-        composite[key] = (1 - weight) * presentation + weight * below
-        peaks[key] = max([composite[key], *(peaks[child["node"]] for child in children[key])])
-    return peaks
+    pages, has_text = F.col("pages"), F.col("chars") > 0
+    children = nodes.groupBy("host", F.col("parent").alias("node")).agg(
+        F.sum("pages").alias("child_pages")
+    )
+    presentation = 1 - F.col("layout_sameness") / (pages * F.log(pages))
+    content = F.when(has_text, 1 - F.col("text_sameness") / (F.col("chars") * F.log(pages)))
+    part_pages = F.coalesce("child_pages", F.lit(0)) + F.when(has_text, pages).otherwise(0)
+    weight = F.when(part_pages > 0, F.pow(F.lit(ATTENUATION), "layouts")).otherwise(0)
+    per_page = weight / F.greatest(part_pages, F.lit(1))
+    value = (1 - weight) * presentation + per_page * pages * content.otherwise(0)
+    own = store(
+        nodes.join(children, ["host", "node"], "left").select(
+            "host", "node", "parent", "pages", value.alias("value"), per_page.alias("per_page")
+        )
+    )
+    parents = own.select("host", F.col("node").alias("parent"), "per_page")
+    return lookup(own.drop("per_page"), parents, ["host", "parent"], spread_by=["node"]).select(
+        "host", "node", "parent", "value", (pages * F.col("per_page")).alias("share")
+    )
+
+
+def _jumps(terms: DataFrame) -> Iterator[DataFrame]:
+    """Each node's `ancestor` 1, 2, 4, ... levels up, and its `share` in that one's composite."""
+    jump = terms.where("parent IS NOT NULL").select(
+        "host", "node", F.col("parent").alias("ancestor"), "share"
+    )
+    while not jump.isEmpty():
+        yield jump
+        onward = jump.toDF("host", "ancestor", "next", "next_share")
+        twice = lookup(jump, onward, ["host", "ancestor"], spread_by=["node"], how="inner")
+        share = (F.col("share") * F.col("next_share")).alias("share")
+        jump = store(twice.select("host", "node", F.col("next").alias("ancestor"), share))

@@ -1,11 +1,16 @@
 import html
+import random
 import re
+from math import log
+from statistics import fmean
 
 import pytest
 
 from saleday.llm.dom import Page
 from saleday.llm.main_text import extract_main_text, main_text
 from saleday.llm.queries import page_texts
+from saleday.llm.style_tree import ATTENUATION, peak_importances
+from saleday.sources.small import small_frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import pages, prose
 
@@ -101,6 +106,55 @@ def test_the_style_tree_alone_finds_an_unmarked_template(spark, no_broadcast):
     assert ["Read 0 times" in row.text for row in texts if row.page_id == 99] == [True]
 
 
+def test_a_rare_layout_of_a_large_host_loses_its_template(spark):
+    rows, expected = [], []
+    for number in range(1000):
+        article = [sentence(10 * number + n) for n in range(3)]
+        usual = f"<article><h1>{article[0]}</h1><p>{article[1]}<p>{article[2]}</article>"
+        markup = unmarked_page(number, article) if number < 8 else usual
+        rows.append((number, f"http://large.example/{number}", markup))
+        expected.append((*rows[-1][:2], "\n".join(article)))
+    assert_same_rows(extract_main_text(pages(spark, rows)), expected)
+
+
+def test_a_host_with_thousands_of_template_nodes_loses_them_all(spark):
+    rows, expected = [(None, None, "<p>no site")], [(None, None, "no site")]
+    for number in range(1803):
+        section = str(number // 3).translate(str.maketrans("0123456789", "klmnopqrst"))
+        lines = "".join(f"<div class=x{section}{part}>About {section}</div>" for part in "uvw")
+        title, story = sentence(2 * number), sentence(2 * number + 1)
+        url = f"http://{'large' if number < 1800 else 'small'}.example/{number}"
+        rows.append((number, url, f"<article><h1>{title}</h1>{lines}<p>{story}</article>"))
+        expected.append((number, url, f"{title}\n{story}"))
+    rows += [rows[1], (None, "http://large.example/", None)]
+    expected += [expected[1], (None, "http://large.example/", "")]
+    assert_same_rows(extract_main_text(pages(spark, rows)), expected)
+
+
+def test_peaks_are_those_of_a_walk_up_the_tree(spark):
+    rng, nodes = random.Random(1), []
+    for node in range(60):
+        parent = rng.randrange(max(node - 5, 0), node) if node else None
+        n, chars = 100 - node, rng.choice([0, 500])
+        sameness = [rng.random() * total * log(n) for total in (n, chars)]
+        nodes.append(("h", node, parent, n, rng.randint(1, 3), chars, *sameness))
+
+    composite, peaks = {}, {}
+    for _, node, _, n, layouts, chars, layout_sameness, text_sameness in reversed(nodes):
+        children = {child[1]: child[3] for child in nodes if child[2] == node}
+        parts = [(composite[child], child_pages) for child, child_pages in children.items()]
+        parts += [(1 - text_sameness / (chars * log(n)), n)] if chars else []
+        presentation, weight = 1 - layout_sameness / (n * log(n)), ATTENUATION**layouts
+        below = fmean(*zip(*parts)) if parts else presentation
+        composite[node] = (1 - weight) * presentation + weight * below
+        peaks[node] = max([composite[node], *map(peaks.get, children)])
+
+    schema = """host string, node long, parent long, pages long, layouts long, chars long,
+        layout_sameness double, text_sameness double"""
+    found = peak_importances(small_frame(spark, nodes, schema))
+    assert dict(found.select("node", "peak").collect()) == pytest.approx(peaks)
+
+
 def test_odd_rows_come_back(spark):
     long = " ".join(prose(1, 400_000).split())
     copied = "<nav>n</nav><article><h1>T</h1><p>Same story</article>"
