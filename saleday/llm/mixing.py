@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from saleday.llm.text import text_or_empty, whole_row, words
 from saleday.operators.joins import lookup
+from saleday.operators.ordered import running_total
 from saleday.sources.scratch import release, scratch_scope, store
 
 # A weight for each row of a table that has one row per `source`.
@@ -53,12 +54,13 @@ def plan_mix(docs: DataFrame, weights: Weights, *, scale: float, max_copies: int
     Documents stay whole, and a source misses its target by at most half of one document.
 
     The result depends on the rows alone, not on their order or partitioning. A null source is a
-    source, a null id an id, and a null text has size 0. Rows that agree in all three columns get
-    the same number of copies each, so they are rounded as one document. A source without words or
-    weight gets target 0 and no copies. Other columns are ignored.
+    source, a null id an id, and a null text has size 0. Rows that agree in all three columns are
+    each a document, and their copies differ by at most one. A source without words or weight gets
+    target 0 and no copies. Other columns are ignored.
     """
     sized = store(_sized(docs, "doc_id", "source"))
-    planned = lookup(sized, _copies(sized, weights, scale, max_copies), _UNIT, spread_by=_UNIT)
+    units = _copies(sized, weights, scale, max_copies)
+    planned = _deal_copies(lookup(sized, units, _UNIT, spread_by=_UNIT), units)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "source", "size", "source_size", "target", "copies", taken)
 
@@ -66,8 +68,10 @@ def plan_mix(docs: DataFrame, weights: Weights, *, scale: float, max_copies: int
 def mix_sources(docs: DataFrame, weights: Weights, *, scale: float, max_copies: int) -> DataFrame:
     """The rows with all their columns, each as many times as `plan_mix` decides."""
     sized, rows = store(_sized(docs)), _sized(docs, whole_row(docs))
-    copies = _copies(sized, weights, scale, max_copies).where("copies > 0").select(*_UNIT, "copies")
-    taken = lookup(rows, copies, _UNIT, spread_by=_UNIT, how="inner", keys_in=sized)
+    units = _copies(sized, weights, scale, max_copies)
+    copies = units.where("copies > 0").select(*_UNIT, "n_rows", "copies")
+    matched = lookup(rows, copies, _UNIT, spread_by=_UNIT, how="inner", keys_in=sized)
+    taken = _deal_copies(matched, units)
     release(sized)
     return taken.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
@@ -83,21 +87,43 @@ def _sized(docs: DataFrame, *carried: Column | str) -> DataFrame:
 
 
 def _copies(sized: DataFrame, weights: Weights, scale: float, max_copies: int) -> DataFrame:
-    """Per distinct row its `copies`, with `source_size` and `target`."""
+    """Per unit of `n_rows` equal rows their `copies` in all, with `source_size` and `target`.
+
+    A unit gets the whole copies that it is owed outright. Only a fraction of one row duels.
+    """
     if scale < 0 or max_copies < 1:
         raise ValueError("scale must not be negative, and max_copies must be at least 1")
     with scratch_scope() as keep:
-        units = store(sized.groupBy(*_UNIT).agg(F.sum("size").alias("mass")))
+        units = store(sized.groupBy(*_UNIT).agg(F.count("*").alias("n_rows")))
         sources = store(_targets(units, weights, scale, max_copies))
         (most_units,) = sources.agg(F.coalesce(F.max("n_units"), F.lit(1))).first()
 
         def with_source(rows: DataFrame) -> DataFrame:
             return lookup(rows, sources, ["source_key"], spread_by=["row_hash"])
 
-        chances = with_source(units).withColumn("chance", F.col("rate") - F.floor("rate"))
+        owed = F.col("n_rows") * F.col("rate")
+        chances = with_source(units).withColumn("chance", owed - F.floor(owed))
         rounded = with_source(_round_together(chances, most_units))
-        copies = F.floor("rate") + F.col("rounds_up").cast("long")
-        return keep(rounded.select(*_UNIT, "source_size", "target", copies.alias("copies")))
+        copies = (F.floor(owed) + F.col("rounds_up").cast("long")).alias("copies")
+        return keep(rounded.select(*_UNIT, "n_rows", "source_size", "target", copies))
+
+
+def _deal_copies(rows: DataFrame, units: DataFrame) -> DataFrame:
+    """Replace the `copies` of each row's unit by the row's own part of them.
+
+    Where they do not divide evenly, the rows are sorted across tasks. A unit's rows then have
+    consecutive places, which leave each remainder of `n_rows` exactly once.
+    """
+    each, spare = F.expr("copies div n_rows"), F.col("copies") % F.col("n_rows")
+    if units.where(spare > 0).isEmpty():
+        return rows.withColumn("copies", each)
+    uneven = store(rows.where(spare > 0).withColumn("serial", F.monotonically_increasing_id()))
+    # The serial number only orders rows that are alike in every column.
+    content = F.xxhash64(F.struct(*rows.columns).cast("string"))
+    placed = running_total(uneven, [*map(F.col, _UNIT), content, F.col("serial")], "size")
+    gets_spare = F.col("place") % F.col("n_rows") < spare
+    dealt = placed.withColumn("copies", each + gets_spare.cast("long")).select(rows.columns)
+    return rows.where(spare == 0).withColumn("copies", each).unionByName(dealt)
 
 
 def _targets(units: DataFrame, weights: Weights, scale: float, max_copies: int) -> DataFrame:
@@ -106,9 +132,10 @@ def _targets(units: DataFrame, weights: Weights, scale: float, max_copies: int)
     Sources reach their ceilings in order of ceiling / weight. Supposing that the first k have
     gives a level that is too low for every k but the true one, so the level is the greatest.
     """
+    unit_size = F.col("size") * F.col("n_rows")
     sources = (
         units.groupBy("source_key")
-        .agg(F.sum("mass").alias("source_size"), F.count("*").alias("n_units"))
+        .agg(F.sum(unit_size).alias("source_size"), F.count("*").alias("n_units"))
         .withColumn("weight", F.greatest(weights(F.col("source_key")[0]), F.lit(0.0)))
     )
     weight, ceiling = F.col("weight"), F.col("source_size") * max_copies
@@ -129,19 +156,19 @@ def _targets(units: DataFrame, weights: Weights, scale: float, max_copies: int)
 
 
 def _round_together(chances: DataFrame, most_units: int) -> DataFrame:
-    """Turn each unit's `chance` into `rounds_up`, keeping each source's sum of mass * chance.
+    """Turn each unit's `chance` into `rounds_up`, keeping each source's sum of size * chance.
 
     A unit's node is a prefix of its hash. Every node sends at most one open unit to its parent,
     and the one left at the root goes to the nearer of 0 and 1.
     """
-    chance = F.when(F.col("mass") > 0, F.col("chance")).otherwise(
+    chance = F.when(F.col("size") > 0, F.col("chance")).otherwise(
         (_uniform(F.col("row_hash")) < F.col("chance")).cast("double")
     )
-    contenders = chances.select(*_UNIT, "mass", chance.alias("chance"))
+    contenders = chances.select(*_UNIT, "n_rows", chance.alias("chance"))
     is_open, settled = _is_open(F.col("chance")), []
     for bits in [*range(most_units.bit_length() - _FAN_IN_BITS, 0, -_FAN_IN_BITS), 0]:
         node = F.shiftrightunsigned("row_hash", 64 - bits) if bits else F.lit(0)
-        entrants = F.sort_array(F.collect_list(F.struct("row_hash", "size", "mass", "chance")))
+        entrants = F.sort_array(F.collect_list(F.struct("row_hash", "size", "n_rows", "chance")))
         fought = store(
             contenders.groupBy("source_key", node.alias("node"))
             .agg(entrants.alias("entrants"))
@@ -150,7 +177,7 @@ def _round_together(chances: DataFrame, most_units: int) -> DataFrame:
         settled.append(fought.where(~is_open))
         contenders = fought.where(is_open)
     outcomes = reduce(DataFrame.unionByName, settled, contenders)
-    return outcomes.select(*_UNIT, (F.col("chance") >= 0.5).alias("rounds_up"))
+    return outcomes.select(*_UNIT, "n_rows", (F.col("chance") >= 0.5).alias("rounds_up"))
 
 
 def _tournament(entrants: Column) -> Column:
@@ -163,7 +190,7 @@ def _tournament(entrants: Column) -> Column:
             _is_open(holder["chance"]), F.concat(settled, _duel(holder, entrant))
         ).otherwise(F.array_append(fought, entrant))
 
-    kind = "array<struct<row_hash: long, size: long, mass: long, chance: double>>"
+    kind = "array<struct<row_hash: long, size: long, n_rows: long, chance: double>>"
     return F.aggregate(entrants, F.array().cast(kind), admit)
 
 
@@ -175,16 +202,16 @@ def _duel(a: Column, b: Column) -> Column:
     """
 
     def room(unit: Column) -> Column:
-        return unit["mass"] * (1 - unit["chance"])
+        return unit["size"] * (1 - unit["chance"])
 
     def stake(unit: Column) -> Column:
-        return unit["mass"] * unit["chance"]
+        return unit["size"] * unit["chance"]
 
     def transfer(winner: Column, loser: Column) -> Column:
         filled = winner.withField("chance", F.lit(1.0))
-        drained = loser.withField("chance", (stake(loser) - room(winner)) / loser["mass"])
+        drained = loser.withField("chance", (stake(loser) - room(winner)) / loser["size"])
         emptied = loser.withField("chance", F.lit(0.0))
-        raised = winner.withField("chance", winner["chance"] + stake(loser) / winner["mass"])
+        raised = winner.withField("chance", winner["chance"] + stake(loser) / winner["size"])
         return F.when(room(winner) <= stake(loser), F.array(filled, drained)).otherwise(
             F.array(emptied, raised)
         )

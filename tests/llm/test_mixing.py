@@ -51,6 +51,20 @@ def test_odd_rows_and_a_deep_tree_give_one_mix_in_any_partitioning(spark):
     assert Counter(map(tuple, mixed.select("doc_id", "source").collect())) == expected
 
 
+def test_equal_rows_are_rounded_one_by_one(spark):
+    rows = [(7, "all the same", "a")] * 1000 + [(None, "no id", "b")] * 1001
+    rows += [(n % 5, "w " * (1 + n % 5), "c") for n in range(903)] + [(9, "alone", "c")]
+    numbered = [(*row, n) for n, row in enumerate(rows)]
+    docs, weights = table(spark, numbered, f"{SCHEMA}, serial long"), weights_in_turn([3, 1, 2])
+
+    plan = plan_mix(docs, weights, **LIMITS).collect()
+    assert_meets_targets(plan, rows)
+    mixed = mix_sources(docs, weights, **LIMITS).collect()
+    expected = Counter((row.doc_id, row.source) for row in plan for _ in range(row.copies))
+    assert Counter((row.doc_id, row.source) for row in mixed) == expected
+    assert_same_rows(mix_sources(docs.repartition(5, "serial"), weights, **LIMITS), mixed)
+
+
 def test_a_hot_source_is_mixed_alike_without_broadcasts(spark, setting):
     rows = [(n, "w " * (1 + n % 7), f"site {n % 40}" if n % 3 else "hot") for n in range(150)]
     docs, weights = table(spark, rows, SCHEMA), weights_in_turn([3, 1, 2])
