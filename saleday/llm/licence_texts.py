@@ -1,6 +1,8 @@
-"""Known licences under their SPDX ids: the wording of short ones, and one-line notices."""
+"""Known licences under their SPDX ids: full texts, short wordings and one-line notices."""
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -93,9 +95,13 @@ _NAMES = {
 }
 _GRANTS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under"]
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_BREAK_IN_PARAGRAPH = re.compile(r"(?<=\S) *\n *(?=\S)")
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
-    """Pairs of (licence_id, text): wordings with and without a title, and the usual notices."""
+    """Pairs of (licence_id, text): full texts, wordings with and without a title, and notices."""
+    yield from _full_texts()
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
     for licence_id, others in _NAMES.items():
         parts = product(["", "the "], [licence_id, *others], ["", " License"])
@@ -106,3 +112,19 @@ def known_texts() -> Iterator[tuple[str, str]]:
         if licence_id in WORDINGS:
             for title in ["", *titles]:
                 yield licence_id, f"{title}\n\n{WORDINGS[licence_id]}"
+
+
+def _full_texts() -> Iterator[tuple[str, str]]:
+    """The long licences, with and without the advice on applying them that follows their terms.
+
+    Each also comes with one line per paragraph, because a reference such as "(b)" passes for a
+    list mark where wrapping puts it at the start of a line.
+    """
+    for licence_id in _NAMES:
+        file = files("saleday.llm") / "licence_files" / f"{licence_id}.txt"
+        if file.is_file():
+            whole = file.read_text(encoding="utf-8")
+            terms, end, _ = whole.partition(_END_OF_TERMS)
+            for text in dict.fromkeys([whole, terms + end, terms]):
+                yield licence_id, text
+                yield licence_id, _BREAK_IN_PARAGRAPH.sub(" ", text)

@@ -1,4 +1,5 @@
 import textwrap
+from importlib.resources import files
 
 from saleday.llm.licence_texts import WORDINGS
 from saleday.llm.licences import known_licences, scan_licences
@@ -44,6 +45,25 @@ def test_only_differences_of_form_are_ignored(spark):
     assert_same_rows(found, [(n, id_, [id_] if id_ else []) for n, (_, id_) in enumerate(cases)])
 
 
+def test_entire_long_licences_are_recognised(spark):
+    ids = "Apache-2.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-3.0 MPL-2.0".split()
+    folder = files("saleday.llm") / "licence_files"
+    texts = {id_: (folder / f"{id_}.txt").read_text(encoding="utf-8") for id_ in ids}
+    apache, gpl = texts["Apache-2.0"], texts["GPL-3.0"]
+    # The copyright holder and the altered terms are made up for this test.
+    cases = [
+        *texts.items(),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2021 A. Nobody")),
+        ("Apache-2.0", apache.partition("APPENDIX")[0]),
+        ("GPL-3.0", "\n".join(" ".join(part.split()) for part in gpl.split("\n\n"))),
+        (None, apache.replace("royalty-free", "royalty-bearing")),
+        (None, gpl[: len(gpl) // 2]),
+    ]
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(cases)])
+    found = scan_licences(docs, known_licences(spark)).select("doc_id", "licence_id")
+    assert_same_rows(found, [(n, id_) for n, (id_, _) in enumerate(cases)])
+
+
 def test_odd_rows_against_an_own_list_without_broadcasts(spark, no_broadcast):
     listed = [("Own", "Do what you like!"), ("Alias", "do what you LIKE")]
     listed += [("Void", "..."), (None, "one")]
