@@ -67,11 +67,15 @@ def judge_urls(
 
 
 def alias_edges(pages: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
-    """Pairs of addresses (a, b) where a redirects to b or names it as its canonical form."""
+    """Pairs of addresses (a, b) where a redirects to b or names it as its canonical form.
+
+    Every canonical link and every meta refresh of a page counts.
+    """
 
     def links(markup: Column) -> Column:
-        tags = [F.regexp_extract(markup, tag, 0) for tag in (_CANONICAL_TAG, _REFRESH_TAG)]
-        return F.array_remove(F.array(*(F.regexp_extract(t, _LINK_IN_TAG, 1) for t in tags)), "")
+        kinds = (_CANONICAL_TAG, _REFRESH_TAG)
+        tags = F.concat(*(F.regexp_extract_all(markup, F.lit(kind), 0) for kind in kinds))
+        return F.array_remove(F.transform(tags, lambda t: F.regexp_extract(t, _LINK_IN_TAG, 1)), "")
 
     found = F.explode_outer(let(F.regexp_replace("html", _NOT_MARKUP, ""), links))
     edges = pages.select("url", found.alias("target"))

@@ -76,6 +76,23 @@ def test_blocks_spread_to_aliases_unless_a_rule_allows(spark):
     assert_same_rows(judged.select("page_id", "verdict", "alias_rule"), expected)
 
 
+def test_a_block_spreads_over_every_link_of_a_page(spark):
+    canonical = "<link rel=canonical href='{}'>".format
+    refresh = "<meta http-equiv=refresh content='30{}'>".format
+    bad = "http://bad.example/"
+    cases = [
+        (canonical("/x") + canonical(bad) + canonical("/4"), "block"),
+        (refresh("") + refresh(f"; url={bad}"), "block"),
+        (refresh("; url=/y") + refresh(f"; url={bad}"), "block"),
+        (canonical("/z") + refresh("") + f"<!-- {canonical(bad)} -->", "allow"),
+        (None, "block"),
+    ]
+    rows = pages(spark, [(n, f"http://a.example/{n}", case[0]) for n, case in enumerate(cases)])
+    judged = judge_urls(rows, rule_table(spark, {"bad.example/": "block"}))
+    expected = [(n, verdict) for n, (_, verdict) in enumerate(cases)]
+    assert_same_rows(judged.select("page_id", "verdict"), expected)
+
+
 def test_empty_tables(spark):
     assert judge_urls(pages(spark, []), rule_table(spark, URL_RULES)).collect() == []
     page = pages(spark, [(1, "http://a.example/", "")])
