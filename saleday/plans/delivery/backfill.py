@@ -51,7 +51,7 @@ def backfill_reports(
     for days in batched(pending, campaigns_per_pass):
         runs = [replace(params, campaign_date=day) for day in days]
         with scratch_scope():
-            archive.replace_days(days, build_reports(tables, calendar, runs))
+            archive.replace_days(days, build_reports(tables, calendar, runs), rebalance=False)
     return BackfillOutcome(pending, calendar.ambiguous_dates)
 
 

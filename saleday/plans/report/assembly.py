@@ -18,15 +18,22 @@ from saleday.functions.clock import date_literal
 from saleday.functions.logic import any_of, flag
 from saleday.operators.concurrent import side_by_side
 from saleday.operators.joins import lookup
+from saleday.operators.partitions import tasks_for
 from saleday.operators.rows import fan_out, pick
 from saleday.plans.report.access import category_grants, copies_shown, grants_of
 from saleday.plans.report.campaigns import Calendar, Campaign
 from saleday.plans.report.catalogue import described_variants, new_variant_mark
 from saleday.plans.report.figures import DAY_TYPE_SUMS, FIGURES_SCHEMA, PRICE_TYPES, TOTAL_SUMS
-from saleday.plans.report.lines import campaign_lines
+from saleday.plans.report.lines import campaign_lines, eligible_lines
 from saleday.plans.report.params import ReportParams
-from saleday.plans.report.sales import item_figures, retail_offers, roll_up, shop_sums_and_prices
-from saleday.plans.report.standing import ShopStanding
+from saleday.plans.report.sales import (
+    item_figures,
+    retail_offers,
+    roll_up,
+    shared_sums_and_prices,
+    shop_sums_and_prices,
+)
+from saleday.plans.report.standing import ShopStanding, with_wanted_types
 from saleday.plans.warehouse.current_lines import current_lines_where
 from saleday.sources.schemas import VARIANT, conform
 from saleday.sources.scratch import materialize
@@ -56,68 +63,118 @@ _TEXTS = """
     display_level1 display_level2 display_level3""".split()
 _ALL_SUMS = [*DAY_TYPE_SUMS, *TOTAL_SUMS]
 
+_LINES_PER_TASK = 300_000
+_REPORT_ROWS_PER_TASK = 300_000
+
 
 def build_reports(tables: Tables, calendar: Calendar, runs: Sequence[ReportParams]) -> DataFrame:
     """The reports of one or more runs, with each run's position in an extra column `run`.
 
     However many runs there are, the order lines are read once and summed once per campaign.
+    Sales, catalogue and names are then dealt to the same tasks by variant, and only there copied
+    for the runs. So no report row is shuffled, and the result can be written as it is.
+
     Raises AmbiguousCampaignError if the calendar's rows for a run's campaign conflict, and
     SchemaMismatchError if an input table lacks a declared column.
     """
     campaigns = [calendar.campaign(run.campaign_date) for run in runs]
-    grants = pick("run", grants_of(tables, [run.user_email for run in runs]))
-    _, shops, shop_sales = side_by_side(
+    grants = grants_of(tables, [run.user_email for run in runs])
+    variants = described_variants(tables, *[run.catalogue_day for run in runs])
+    _, shops, shop_sales, catalogue_rows = side_by_side(
         tables.spark,
         lambda: tables.verify(*REPORT_INPUTS, exact_types=False),
         lambda: ShopStanding(tables, runs, grants),
-        lambda: _shop_sales(tables, runs, campaigns),
+        lambda: _shop_sales(tables, runs, list(dict.fromkeys(campaigns))),
+        fan_out(variants, [_on_catalogue_day(run) for run in runs], "run").count,
     )
     sales = materialize(shops.attach(shop_sales))
+    tasks = tasks_for(tables.spark, catalogue_rows + sales.count(), _REPORT_ROWS_PER_TASK)
+
+    wanted = variants.drop(*_TEXTS).where(any_of([_in_catalogue(run) for run in runs]))
+    items = _item_figures(sales, runs, calendar)
+    catalogue = shops.attach(wanted, keys_in=wanted)
+    catalogue = lookup(catalogue, items, ["item_id"], spread_by=["model_id"], keys_in=wanted)
+
+    catalogue = _catalogue(catalogue.repartition(tasks, *VARIANT), runs, campaigns)
+    sales = _selected_sales(sales.repartition(tasks, *VARIANT), runs)
+    rows = _shown_rows(_listed_rows(catalogue, sales, runs), runs, shops, pick("run", grants))
+    return conform(_with_texts(rows, variants, tasks), f"run int, {REPORT_SCHEMA}")
+
 
-    window_days = pick("run", [F.lit(campaign.window_days) for campaign in campaigns])
-    items = item_figures(sales, ["run", "item_id"], window_days)
-    catalogue = shops.attach(_catalogue(tables, runs, campaigns))
-    catalogue = lookup(catalogue, items, ["run", "item_id"], spread_by=["model_id"])
-    rows = _shown_rows(_listed_rows(catalogue, sales, runs), runs, grants)
-    return conform(_with_texts(rows, tables, runs), f"run int, {REPORT_SCHEMA}")
+def _join_in_place(rows: DataFrame, other: DataFrame, also: str, how: str) -> DataFrame:
+    """Join on the variant and the column `also`, where both sides are partitioned by variant.
+
+    Spark would shuffle again by every column that is compared for equality, so `also` is
+    compared as a range. It has no more values than there are runs.
+    """
+    theirs = {name: f"_other_{name}" for name in [*VARIANT, also]}
+    matches = [F.col(name) == F.col(theirs[name]) for name in VARIANT]
+    matches.append(F.col(also).between(F.col(theirs[also]), F.col(theirs[also])))
+    return rows.join(other.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def _with_texts(rows: DataFrame, tables: Tables, runs: Sequence[ReportParams]) -> DataFrame:
+def _with_texts(rows: DataFrame, variants: DataFrame, tasks: int) -> DataFrame:
     """Names and labels join last, so they are shuffled once and not copied for every run."""
-    days = {run.catalogue_day for run in runs}
-    key = ["grass_date", *VARIANT] if len(days) > 1 else VARIANT
-    return rows.join(described_variants(tables, *days).select(*key, *_TEXTS).hint("merge"), key)
+    texts = variants.select("grass_date", *VARIANT, *_TEXTS).repartition(tasks, *VARIANT)
+    return _join_in_place(rows, texts.hint("shuffle_hash"), "grass_date", "inner")
 
 
 def _shop_sales(
     tables: Tables, runs: Sequence[ReportParams], campaigns: list[Campaign]
 ) -> DataFrame:
-    """Prices and sums per run, shop and variant."""
-    is_selected = [run.selects_ids() for run in runs]
+    """Prices and sums per campaign, shop and variant, as far as any run asks for them."""
     orders = tables.orders_around([campaign.order_seconds() for campaign in campaigns])
-    orders = orders.where(any_of(is_selected))
-    lines = campaign_lines(orders, tables, list(dict.fromkeys(campaigns)), flag_special=True)
-    belongs = [
-        selected & (F.col("campaign_date") == date_literal(run.campaign_date))
-        for run, selected in zip(runs, is_selected, strict=True)
-    ]
-    return fan_out(shop_sums_and_prices(lines, _ALL_SUMS), belongs, "run")
+    orders = orders.where(any_of([run.selects_ids() for run in runs]))
+    if len(campaigns) == 1:
+        lines = campaign_lines(orders, tables, campaigns, flag_special=True)
+        return shop_sums_and_prices(lines, _ALL_SUMS)
+    in_windows = orders.where(any_of([campaign.order_in_window() for campaign in campaigns]))
+    tasks = tasks_for(tables.spark, in_windows.count(), _LINES_PER_TASK)
+    lines = eligible_lines(orders, tables, campaigns, flag_special=True)
+    sales = shared_sums_and_prices(lines, campaigns, _ALL_SUMS, tasks)
+    return sales.where(any_of([_in_sales(run) for run in runs]))
+
+
+def _in_sales(run: ReportParams) -> Column:
+    return run.selects_ids() & (F.col("campaign_date") == date_literal(run.campaign_date))
+
+
+def _on_catalogue_day(run: ReportParams) -> Column:
+    return F.col("grass_date") == date_literal(run.catalogue_day)
+
+
+def _in_catalogue(run: ReportParams) -> Column:
+    return run.selects_ids() & _on_catalogue_day(run)
+
+
+def _selected_sales(sales: DataFrame, runs: Sequence[ReportParams]) -> DataFrame:
+    """Shop sales once for every `run` that they count for, with their seller_types in it."""
+    copies = fan_out(sales, [_in_sales(run) for run in runs], "run")
+    return with_wanted_types(copies, runs, "run")
+
+
+def _item_figures(sales: DataFrame, runs: Sequence[ReportParams], calendar: Calendar) -> DataFrame:
+    """One row per item, with the map `item_figures` from each run to the item's figures."""
+    days = [F.lit(calendar.campaign(run.campaign_date).window_days) for run in runs]
+    key = ["run", "item_id"]
+    items = item_figures(_selected_sales(sales, runs), key, pick("run", days))
+    entries = F.collect_list(F.struct("run", F.struct(*items.drop(*key).columns)))
+    return items.groupBy("item_id").agg(F.map_from_entries(entries).alias("item_figures"))
 
 
 def _catalogue(
-    tables: Tables, runs: Sequence[ReportParams], campaigns: list[Campaign]
+    variants: DataFrame, runs: Sequence[ReportParams], campaigns: list[Campaign]
 ) -> DataFrame:
-    """One catalogue row per run and variant, without its texts."""
-    variants = described_variants(tables, *[run.catalogue_day for run in runs]).drop(*_TEXTS)
-    belongs = [
-        run.selects_ids() & (F.col("grass_date") == date_literal(run.catalogue_day)) for run in runs
-    ]
-    return fan_out(variants, belongs, "run").withColumns(
+    """One catalogue row per run and variant, with its item's figures."""
+    rows = fan_out(variants, [_in_catalogue(run) for run in runs], "run")
+    rows = with_wanted_types(rows, runs, "run").withColumns(
         {
             "is_new_sku": pick("run", [new_variant_mark(campaign) for campaign in campaigns]),
             "campaign_date": pick("run", [date_literal(run.campaign_date) for run in runs]),
+            "item_figures": F.try_element_at("item_figures", "run"),
         }
     )
+    return rows.select("*", "item_figures.*").drop("item_figures")
 
 
 def _listed_rows(catalogue: DataFrame, sales: DataFrame, runs: Sequence[ReportParams]) -> DataFrame:
@@ -126,14 +183,14 @@ def _listed_rows(catalogue: DataFrame, sales: DataFrame, runs: Sequence[ReportPa
     A sold variant is listed under each shop that sold it, whatever its status. An unsold one is
     listed under its catalogue shop, if it is active, with zeros for all but its totals.
     """
-    # Spark drops a constant from join keys but not from grouping keys, and would shuffle again.
-    key = ["run", *VARIANT] if len(runs) > 1 else VARIANT
+    key = ["run", *VARIANT]
     offers = retail_offers(sales).selectExpr(*key, *PRICE_TYPES, "shop AS seller", "seller_type")
     sums = roll_up(sales, key, _ALL_SUMS).withColumns(
         {s.name: F.expr(f"if(has_retail, {s.name}, NULL)") for s in DAY_TYPE_SUMS}
     )
     # All three grow with the catalogue, however well the stored sales happen to compress.
-    rows = catalogue.join(sums.hint("merge"), key, "left").join(offers.hint("merge"), key, "left")
+    rows = _join_in_place(catalogue, sums.hint("merge"), "run", "left")
+    rows = _join_in_place(rows, offers.hint("merge"), "run", "left")
 
     is_sold = F.isnotnull("seller_type")
     zero_filled = [*PRICE_TYPES, *[figure.name for figure in _ALL_SUMS]]
@@ -147,18 +204,20 @@ def _listed_rows(catalogue: DataFrame, sales: DataFrame, runs: Sequence[ReportPa
     )
 
 
-def _shown_rows(rows: DataFrame, runs: Sequence[ReportParams], grants: Column) -> DataFrame:
+def _shown_rows(
+    rows: DataFrame, runs: Sequence[ReportParams], shops: ShopStanding, grants: Column
+) -> DataFrame:
     """Flag the rows, and emit each as often as its tiers and the user's grants call for."""
     is_managed = F.array_contains("shop.managed_in", F.col("main_category"))
     flagged = rows.withColumns(
         {
             "shop_id": F.col("shop.shop_id"),
-            "is_official_or_managed": flag(F.col("shop.is_official") | is_managed),
-            "is_penalised": flag(F.col("shop.is_penalised")),
+            "is_official_or_managed": flag(shops.is_official() | is_managed),
+            "is_penalised": flag(shops.is_penalised()),
         }
     )
     wanted = pick("run", [F.lit(list(run.managed_flags)).cast("array<int>") for run in runs])
-    by_access = copies_shown(category_grants(grants), F.col("shop.bucket_grants"), "shop.tiers")
+    by_access = copies_shown(category_grants(grants), shops.granted_tiers(), "shop.tiers")
     at_most = pick("run", [F.lit(1 if run.single_rows else None) for run in runs])
     # A row is also paired with its catalogue row once per tier of the catalogue's shop.
     repeats = F.array_repeat("row_types", F.least(by_access, at_most) * F.size("seller_types"))

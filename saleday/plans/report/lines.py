@@ -43,20 +43,29 @@ def campaign_lines(
     bundle, as an add-on or under an exclusive promotion. Adds campaign_date, business_day and
     the flags is_flash, is_dday and is_midmonth; is_special costs a join, so only on request.
     """
+    lines = eligible_lines(orders, tables, campaigns, flag_special=flag_special)
+    return once_per_campaign(lines, campaigns)
+
+
+def eligible_lines(
+    orders: DataFrame, tables: Tables, campaigns: Sequence[Campaign], *, flag_special: bool = False
+) -> DataFrame:
+    """The part of `campaign_lines` that all campaigns share; no line is copied yet."""
     in_a_window = any_of([campaign.order_in_window() for campaign in campaigns])
     lines = orders.where(in_a_window & is_outside_bundle() & is_main_purchase())
     exclusive = tables.derived(exclusive_entries)
     lines = not_listed(lines, exclusive, spread_by=ORDER_LINE, usual=NO_PROMOTION)
     if flag_special:
         lines = _with_special_flag(lines, tables)
-    lines = lines.withColumn("business_day", (campaigns or [Campaign()])[0].clock.day())
+    day = (campaigns or [Campaign()])[0].clock.day()
+    return lines.withColumns({"business_day": day, "is_flash": flag(is_flash_sale())})
+
+
+def once_per_campaign(sales: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:
+    """Lines or their daily subtotals `per_campaign`, with is_dday and is_midmonth."""
     day = F.col("business_day")
-    return per_campaign(lines, campaigns).withColumns(
-        {
-            "is_flash": flag(is_flash_sale()),
-            "is_dday": flag(day == F.col("dday")),
-            "is_midmonth": flag(day == F.col("midmonth")),
-        }
+    return per_campaign(sales, campaigns).withColumns(
+        {"is_dday": flag(day == F.col("dday")), "is_midmonth": flag(day == F.col("midmonth"))}
     )
 
 

@@ -16,7 +16,7 @@ from saleday.functions.measures import only_where, ratio
 from saleday.functions.orders import is_retail, net_price
 from saleday.plans.report.campaigns import Calendar, Campaign
 from saleday.plans.report.figures import DAY_TYPE_SUMS, PRICE_TYPES, TOTAL_SUMS, Sum
-from saleday.plans.report.lines import campaign_lines, lines_of_campaign
+from saleday.plans.report.lines import campaign_lines, lines_of_campaign, once_per_campaign
 from saleday.plans.report.tiers import or_default_type, with_tiers
 from saleday.sources.schemas import VARIANT
 from saleday.sources.tables import Source, Tables
@@ -42,8 +42,37 @@ def shop_sums_and_prices(lines: DataFrame, sums: Sequence[Sum]) -> DataFrame:
     Grouping by price first makes the prices distinct in the same pass that sums the lines,
     and spreads a best seller's lines over its prices.
     """
-    price_points = lines.groupBy(*_SHOP_VARIANT, comparable_price().alias("price")).agg(
-        F.bool_or(holds(is_retail())).alias("has_retail"),
+    return _sums_and_prices(_priced(lines), sums)
+
+
+def shared_sums_and_prices(
+    lines: DataFrame, campaigns: Sequence[Campaign], sums: Sequence[Sum], tasks: int
+) -> DataFrame:
+    """The `shop_sums_and_prices` of several campaigns, from their `eligible_lines`.
+
+    Only narrow daily subtotals are shuffled, however many windows hold a day. They are copied
+    for the campaigns within the task that sums up their variant.
+    """
+    kind = ["business_day", "price", "has_retail", "is_flash", "is_special"]
+    measures = dict.fromkeys(s.source for s in sums)
+    daily = (
+        _priced(lines)
+        .groupBy("shop_id", *VARIANT, *kind)
+        .agg(*[F.sum(name).alias(name) for name in measures])
+        .repartition(tasks, *VARIANT)
+        # A variant's campaigns have much in common, and compress better side by side.
+        .sortWithinPartitions(*VARIANT)
+    )
+    return _sums_and_prices(once_per_campaign(daily, campaigns), sums)
+
+
+def _priced(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"price": comparable_price(), "has_retail": holds(is_retail())})
+
+
+def _sums_and_prices(priced: DataFrame, sums: Sequence[Sum]) -> DataFrame:
+    price_points = priced.groupBy(*_SHOP_VARIANT, "price").agg(
+        F.bool_or("has_retail").alias("has_retail"),
         (F.min("is_flash") == 0).alias("is_regular"),
         *[s.over_lines() for s in sums],
     )

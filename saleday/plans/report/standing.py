@@ -1,4 +1,4 @@
-"""All that the report needs to know about a shop, settled once per run and shop."""
+"""All that the report needs to know about a shop, settled once per shop for all runs."""
 
 from collections.abc import Sequence
 
@@ -7,70 +7,86 @@ from pyspark.sql import functions as F
 
 from saleday.functions.clock import date_literal
 from saleday.operators.joins import lookup
-from saleday.operators.rows import fan_out, pick, stack
+from saleday.operators.rows import pick, stack
 from saleday.plans.report.access import bucket_grants
 from saleday.plans.report.params import ReportParams
 from saleday.plans.report.penalties import penalised_at
 from saleday.plans.report.shops import managed_pairs, official_shops
-from saleday.plans.report.tiers import DEFAULT_SELLER_TYPE, or_default_type, or_unrated, shop_tiers
+from saleday.plans.report.tiers import DEFAULT_SELLER_TYPE, or_unrated, shop_tiers
 from saleday.sources.schemas import VARIANT
 from saleday.sources.scratch import materialize
 from saleday.sources.tables import Tables
 
-_FACTS = ["tiers", "bucket_grants", "is_official", "is_penalised"]
+_FACTS = ["tiers", "managed_in", "official_on", "penalised_at", "bucket_grants"]
 
 
 def _wanted_types(run: ReportParams) -> Column:
-    """The tiers of a shop under which a run reports it."""
-    types = or_unrated("tiers")
+    """The tiers of a row's `shop` under which a run reports it."""
+    types = or_unrated("shop.tiers")
     if run.seller_types is not None:
-        types = F.filter(types, lambda tier: or_default_type(tier).isin(list(run.seller_types)))
-    return F.slice(F.array_sort(types), 1, 1) if run.single_rows else types
+        wanted = [name for name in run.seller_types if name is not None]
+        unrated = [None] if run.wants_type(DEFAULT_SELLER_TYPE) else []
+        types = F.array_intersect(types, F.lit(wanted + unrated).cast("array<string>"))
+    if run.single_rows:
+        return F.when(F.size(types) > 1, F.array(F.array_min(types))).otherwise(types)
+    return types
+
+
+def with_wanted_types(rows: DataFrame, runs: Sequence[ReportParams], index: str) -> DataFrame:
+    """Add `seller_types`: the tiers of a row's `shop` that the run at its `index` asks for.
+
+    Rows of shops without any such tier are dropped.
+    """
+    seller_types = F.coalesce(
+        *[F.when(F.col(index) == n, _wanted_types(run)) for n, run in enumerate(runs)]
+    )
+    return rows.withColumn("seller_types", seller_types).where("size(seller_types) > 0")
 
 
 class ShopStanding:
-    """Folds tiers, shop snapshots, managed sellers and penalties into one row per run and shop.
+    """Folds tiers, shop snapshots, managed sellers and penalties into one row per shop.
 
-    Sales and catalogue rows then need one join each, and no expression on them loops over tiers.
+    Sales and catalogue rows then need one join each, before they are copied for the runs.
+    `grants` are those of each run's user.
     """
 
-    def __init__(self, tables: Tables, runs: Sequence[ReportParams], grants: Column):
+    def __init__(self, tables: Tables, runs: Sequence[ReportParams], grants: Sequence[Column]):
         self._runs = runs
-        always = [F.lit(True)] * len(runs)
-        shop_days = [run.shop_day for run in runs]
-        on_shop_day = [F.col("grass_date") == date_literal(day) for day in shop_days]
-        official = fan_out(official_shops(tables, *shop_days), on_shop_day, "run")
-        managed = fan_out(managed_pairs(tables.latest_load("managed_seller")), always, "run")
-        penalised = penalised_at(tables["shop_penalty"], [run.now for run in runs])
-        rated = fan_out(shop_tiers(tables), always, "run")
+        self._moments = list(dict.fromkeys(run.now for run in runs))
+        held = dict(zip([run.user_email for run in runs], grants, strict=True))
+        self._users = list(held)
         self._shops = materialize(
             stack(
-                official.withColumn("is_official", F.lit(True)),
-                managed,
-                penalised.withColumn("is_penalised", F.lit(True)),
-                rated.withColumn("bucket_grants", bucket_grants(grants)),
+                official_shops(tables, *[run.shop_day for run in runs]),
+                managed_pairs(tables.latest_load("managed_seller")),
+                penalised_at(tables["shop_penalty"], self._moments),
+                shop_tiers(tables),
             )
-            .groupBy("run", "shop_id")
+            .groupBy("shop_id")
             .agg(
-                # At most one entry per top-level category.
+                F.first("tiers", ignorenulls=True).alias("tiers"),
+                # At most one entry per top-level category, and in the other two per run.
                 F.collect_set("main_category").alias("managed_in"),
-                *[F.first(fact, ignorenulls=True).alias(fact) for fact in _FACTS],
+                F.collect_set("grass_date").alias("official_on"),
+                F.collect_set("run").alias("penalised_at"),
             )
-            .withColumn("seller_types", pick("run", [_wanted_types(run) for run in runs]))
+            .withColumn("bucket_grants", F.array(*map(bucket_grants, held.values())))
         )
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the struct `shop`, and `seller_types`: the shop's tiers that the row's run asks for.
-
-        Rows of shops without any such tier are dropped.
-        """
-        # A shop that no list mentions has no row here, and is unrated.
-        unrated = [[None] if run.wants_type(DEFAULT_SELLER_TYPE) else [] for run in self._runs]
-        seller_types = F.coalesce("seller_types", pick("run", [F.lit(types) for types in unrated]))
-        shop = F.struct("shop_id", "managed_in", *_FACTS)
-        return (
-            lookup(rows, self._shops, ["run", "shop_id"], spread_by=VARIANT)
-            .withColumns({"seller_types": seller_types, "shop": shop})
-            .drop("managed_in", *_FACTS)
-            .where("size(seller_types) > 0")
-        )
+    def attach(self, rows: DataFrame, keys_in: DataFrame | None = None) -> DataFrame:
+        """Add the struct `shop`. The other methods read it, for the row's `run`."""
+        rated = lookup(rows, self._shops, ["shop_id"], spread_by=VARIANT, keys_in=keys_in)
+        return rated.withColumn("shop", F.struct("shop_id", *_FACTS)).drop(*_FACTS)
+
+    def is_official(self) -> Column:
+        day = pick("run", [date_literal(run.shop_day) for run in self._runs])
+        return F.array_contains("shop.official_on", day)
+
+    def is_penalised(self) -> Column:
+        moment = pick("run", [F.lit(self._moments.index(run.now)) for run in self._runs])
+        return F.array_contains("shop.penalised_at", moment)
+
+    def granted_tiers(self) -> Column:
+        """How many of the shop's tiers lie in a bucket that the run's user holds."""
+        user = pick("run", [F.lit(self._users.index(run.user_email)) for run in self._runs])
+        return F.get("shop.bucket_grants", user)

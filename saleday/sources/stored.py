@@ -148,6 +148,7 @@ class _PartitionedTable(_Table):
         batch: Batch | None,
         notes: Mapping[str, str] | None = None,
         survivors: DataFrame | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Put `rows` and `survivors` in place of the partitions. Survivors are not shuffled."""
         base = self._latest()
@@ -159,8 +160,10 @@ class _PartitionedTable(_Table):
         if scattered:
             rows = conform(rows, self.schema).union(self.read(scattered))
 
-        # Rebalancing gives each partition few files, yet splits a large one among many tasks.
-        rows = self._placed(rows).hint("rebalance", self._column)
+        rows = self._placed(rows)
+        if rebalance:
+            # Rebalancing gives each partition few files, yet splits a large one among many tasks.
+            rows = rows.hint("rebalance", self._column)
         if survivors is not None:
             rows = rows.union(self._placed(survivors))
         written = self._write(base, rows, self._column)
@@ -189,10 +192,19 @@ class DatedTable(_PartitionedTable):
         return sorted(map(date.fromisoformat, set(map(_partition_of, self._latest().folders))))
 
     def replace_days(
-        self, days: Collection[date], rows: DataFrame, notes: Mapping[str, str] | None = None
+        self,
+        days: Collection[date],
+        rows: DataFrame,
+        notes: Mapping[str, str] | None = None,
+        *,
+        rebalance: bool = True,
     ) -> None:
-        """Drop the stored rows of `days`, add `rows` and record the `notes`, in one step."""
-        self._replace(days, rows, None, notes)
+        """Drop the stored rows of `days`, add `rows` and record the `notes`, in one step.
+
+        Without `rebalance` the rows are not shuffled, and each task writes a file for each of its
+        days. That suits rows of few days that are already dealt evenly to tasks.
+        """
+        self._replace(days, rows, None, notes, rebalance=rebalance)
 
 
 def hash_buckets(key: Sequence[str], count: int) -> str:

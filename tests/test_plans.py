@@ -8,9 +8,11 @@ import pytest
 from saleday import defaults
 from saleday.definitions import definition
 from saleday.jobs import batch_jobs
+from saleday.plans.delivery.backfill import backfill_reports, report_archive
 from saleday.plans.report.assembly import build_reports
 from saleday.plans.report.campaigns import Calendar
 from saleday.plans.report.params import ReportParams
+from saleday.sources import stored
 from saleday.sources.tables import Tables
 from tests.comparison import assert_matches_sql
 
@@ -91,6 +93,25 @@ def test_names_are_shuffled_once_and_not_copied_for_each_run(
     assert not any("item_name" in step for step in steps_of("Generate", plan))
 
 
+def test_a_backfill_shuffles_neither_report_rows_nor_lines_per_campaign(
+    spark, awkward_dir, tmp_path, monkeypatch, on_scratch_write, capsys
+):
+    write = stored._Table._write
+
+    def explain_and_write(table, base, rows, partition_by):
+        rows.explain("formatted")
+        return write(table, base, rows, partition_by)
+
+    monkeypatch.setattr(stored._Table, "_write", explain_and_write)
+    on_scratch_write(lambda rows: rows.explain("formatted"))
+    backfill_reports(Tables(spark, awkward_dir), report_archive(spark, str(tmp_path)))
+    exchanges = steps_of("Exchange", capsys.readouterr().out)
+    by_price = [step for step in exchanges if re.search(r"\bprice#", step)]
+    assert by_price and not any("campaign_date" in step for step in by_price)
+    assert sum("item_name" in step for step in exchanges) == 1
+    assert not any("is_new_sku" in step for step in exchanges)
+
+
 def test_counting_once_reads_whole_lines_only_in_the_window(whole_plan_of):
     scans = scans_of("order_item_fact", whole_plan_of("campaign_report_counted_once"))
     wide = [scan for scan in scans if "gmv_usd" in scan]
