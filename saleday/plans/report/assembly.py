@@ -147,31 +147,41 @@ def _in_catalogue(run: ReportParams) -> Column:
     return run.selects_ids() & _on_catalogue_day(run)
 
 
+def _selections(runs: Sequence[ReportParams]) -> list[ReportParams]:
+    """The distinct selections of the runs. Runs with the same one share all their sums."""
+    selections = [run.selection for run in runs]
+    return [one for n, one in enumerate(selections) if one not in selections[:n]]
+
+
 def _selected_sales(sales: DataFrame, runs: Sequence[ReportParams]) -> DataFrame:
-    """Shop sales once for every `run` that they count for, with their seller_types in it."""
-    copies = fan_out(sales, [_in_sales(run) for run in runs], "run")
-    return with_wanted_types(copies, runs, "run")
+    """Shop sales once for every `selection` that holds them, with their seller_types in it."""
+    selections = _selections(runs)
+    copies = fan_out(sales, [_in_sales(selection) for selection in selections], "selection")
+    return with_wanted_types(copies, selections, "selection")
 
 
 def _item_figures(sales: DataFrame, runs: Sequence[ReportParams], calendar: Calendar) -> DataFrame:
-    """One row per item, with the map `item_figures` from each run to the item's figures."""
-    days = [F.lit(calendar.campaign(run.campaign_date).window_days) for run in runs]
-    key = ["run", "item_id"]
-    items = item_figures(_selected_sales(sales, runs), key, pick("run", days))
-    entries = F.collect_list(F.struct("run", F.struct(*items.drop(*key).columns)))
+    """One row per item, with the map `item_figures` from each selection to the item's figures."""
+    days = [F.lit(calendar.campaign(one.campaign_date).window_days) for one in _selections(runs)]
+    key = ["selection", "item_id"]
+    items = item_figures(_selected_sales(sales, runs), key, pick("selection", days))
+    entries = F.collect_list(F.struct("selection", F.struct(*items.drop(*key).columns)))
     return items.groupBy("item_id").agg(F.map_from_entries(entries).alias("item_figures"))
 
 
 def _catalogue(
     variants: DataFrame, runs: Sequence[ReportParams], campaigns: list[Campaign]
 ) -> DataFrame:
-    """One catalogue row per run and variant, with its item's figures."""
+    """One catalogue row per run and variant, with the run's `selection` and the item's figures."""
+    selections = _selections(runs)
+    selection = pick("run", [F.lit(selections.index(run.selection)) for run in runs])
     rows = fan_out(variants, [_in_catalogue(run) for run in runs], "run")
     rows = with_wanted_types(rows, runs, "run").withColumns(
         {
             "is_new_sku": pick("run", [new_variant_mark(campaign) for campaign in campaigns]),
             "campaign_date": pick("run", [date_literal(run.campaign_date) for run in runs]),
-            "item_figures": F.try_element_at("item_figures", "run"),
+            "selection": selection,
+            "item_figures": F.try_element_at("item_figures", selection),
         }
     )
     return rows.select("*", "item_figures.*").drop("item_figures")
@@ -183,14 +193,14 @@ def _listed_rows(catalogue: DataFrame, sales: DataFrame, runs: Sequence[ReportPa
     A sold variant is listed under each shop that sold it, whatever its status. An unsold one is
     listed under its catalogue shop, if it is active, with zeros for all but its totals.
     """
-    key = ["run", *VARIANT]
+    key = ["selection", *VARIANT]
     offers = retail_offers(sales).selectExpr(*key, *PRICE_TYPES, "shop AS seller", "seller_type")
     sums = roll_up(sales, key, _ALL_SUMS).withColumns(
         {s.name: F.expr(f"if(has_retail, {s.name}, NULL)") for s in DAY_TYPE_SUMS}
     )
     # All three grow with the catalogue, however well the stored sales happen to compress.
-    rows = _join_in_place(catalogue, sums.hint("merge"), "run", "left")
-    rows = _join_in_place(rows, offers.hint("merge"), "run", "left")
+    rows = _join_in_place(catalogue, sums.hint("merge"), "selection", "left")
+    rows = _join_in_place(rows, offers.hint("merge"), "selection", "left")
 
     is_sold = F.isnotnull("seller_type")
     zero_filled = [*PRICE_TYPES, *[figure.name for figure in _ALL_SUMS]]

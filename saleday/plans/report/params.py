@@ -49,6 +49,17 @@ class ReportParams:
     def shop_day(self) -> date | None:
         return day_before(self.now.date(), defaults.SHOP_LAG)
 
+    @property
+    def selection(self) -> "ReportParams":
+        """Only the parameters that decide which sales are summed; the others are at default."""
+        return ReportParams(
+            campaign_date=self.campaign_date,
+            item_ids=self.item_ids,
+            shop_ids=self.shop_ids,
+            seller_types=self.seller_types,
+            single_rows=self.single_rows,
+        )
+
     def wants_type(self, seller_type: str) -> bool:
         return self.seller_types is None or seller_type in self.seller_types
 

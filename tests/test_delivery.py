@@ -16,7 +16,7 @@ from saleday.sources.scratch import materialize
 from saleday.sources.small import MAX_CONTROL_ROWS
 from saleday.sources.tables import Tables
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.marketplace import AWKWARD_NAMES, campaign, line, request, variant
+from tests.marketplace import AWKWARD_NAMES, LOADED, campaign, line, request, variant
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,31 @@ def test_a_stopped_queue_resumes_without_delivering_twice(spark, folder, tmp_pat
     assert_matches_sql(read_back, definition("campaign_report"), folder)
 
 
+def test_requests_for_the_same_sales_share_their_intermediate_tables(
+    spark, make_tables, tmp_path, on_scratch_write
+):
+    def scratch_rows_and_receipts(name: str, requests: list[dict]):
+        written.clear()
+        folder = make_tables(
+            order_item_fact=[line()],
+            model_dim=[variant(1), variant(2)],
+            seller_tier=[(1, "KEY", "KEY", LOADED)],
+            report_request=requests,
+        )
+        desk = RequestDesk(Tables(spark, folder), str(tmp_path / name))
+        desk.serve()
+        return sorted(written), desk.receipts.read()
+
+    written = []
+    on_scratch_write(lambda rows: written.extend(map(repr, rows.collect())))
+    alone, _ = scratch_rows_and_receipts("alone", [request(1)])
+    queue = [request(1), request(2, unsold_mode="exclude"), request(3, managed_flags=[1])]
+    together, receipts = scratch_rows_and_receipts("together", queue)
+
+    assert alone and together == alone
+    assert_same_rows(receipts, [(1, "ok", 2, 0, 10), (2, "ok", 1, 0, 10), (3, "ok", 0, 0, 0)])
+
+
 def test_a_request_at_the_edge_of_time_does_not_stop_the_others(spark, make_tables, tmp_path):
     moments = [datetime.min, defaults.NOW, datetime.max]
     requests = [request(n, requested_at=moment) for n, moment in enumerate(moments)]
