@@ -4,12 +4,15 @@ Small baskets become weighted edges. A large basket stays one hub between its it
 as many rows as it has items.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleday.operators.baskets import Baskets
-from saleday.operators.joins import lookup
-from saleday.sources.scratch import materialize, release, scratch_scope
+from saleday.operators.joins import lookup, repeated_lookup, salted_join, salts_by_share
+from saleday.sources.scratch import materialize, release, store
 
 
 class CooccurrenceGraph:
@@ -73,24 +76,36 @@ class CooccurrenceGraph:
         scores = weights.withColumn("score", F.lit(even_score))
         score = (1 - damping) * even_score + damping * F.sum("inflow")
         sums, spent = [F.sum("weight").alias("total_weight"), score.alias("score")], []
-        for _ in range(iterations):
-            with scratch_scope() as keep:
-                inflows = self._inflows(scores.selectExpr("item", "score / total_weight AS share"))
-                scores = keep(inflows.groupBy("item").agg(*sums))
-            release(*spent)
-            spent = [scores]
+        with self._flow() as inflows_from:
+            for _ in range(iterations):
+                inflows = inflows_from(scores.selectExpr("item", "score / total_weight AS share"))
+                scores = store(inflows.groupBy("item").agg(*sums))
+                release(*spent)
+                spent = [scores]
         return scores
 
-    def _inflows(self, shares: DataFrame) -> DataFrame:
-        """What each item receives when every item sends its `share` along each unit of weight."""
-        by_edge = lookup(self._edges, shares, ["item"], spread_by=["neighbour"]).selectExpr(
-            "neighbour AS item", "weight", "weight * share AS inflow"
-        )
-        if self._hubs is None:
-            return by_edge
-        paying = lookup(self._hubs, shares, ["item"], spread_by=["basket"])
-        pots = paying.groupBy("basket").agg(F.sum("share").alias("pot"))
-        by_hub = lookup(paying, pots, ["basket"], spread_by=["item"]).selectExpr(
-            "item", "size - 1 AS weight", "pot - share AS inflow"
-        )
-        return by_edge.union(by_hub)
+    @contextmanager
+    def _flow(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """What each item receives when every item sends its `share` along each unit of weight.
+
+        The block gets this as a function of the shares. The graph stays in place between calls.
+        """
+
+        def by_edge(shares: DataFrame) -> DataFrame:
+            inflow = "weight * share AS inflow"
+            return edges_with(shares).selectExpr("neighbour AS item", "weight", inflow)
+
+        def by_edge_and_hub(shares: DataFrame) -> DataFrame:
+            paying = hubs_with(shares)
+            pots = paying.groupBy("basket").agg(F.sum("share").alias("pot"))
+            paid = salted_join(paying, pots, ["basket"], spread_by=["item"], salts=salts)
+            by_hub = paid.selectExpr("item", "size - 1 AS weight", "pot - share AS inflow")
+            return by_edge(shares).union(by_hub)
+
+        with repeated_lookup(self._edges, ["item"], spread_by=["neighbour"]) as edges_with:
+            if self._hubs is None:
+                yield by_edge
+                return
+            salts = salts_by_share(self._hubs, self._hubs, ["basket"])
+            with repeated_lookup(self._hubs, ["item"], spread_by=["basket"]) as hubs_with:
+                yield by_edge_and_hub

@@ -1,12 +1,14 @@
 """Joins from many rows to a dimension, where one key may own a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleday.sources.scratch import materialize
+from saleday.operators.partitions import tasks_for
+from saleday.sources.scratch import cached, materialize
 from saleday.sources.sizes import (
     estimated_bytes,
     fits_broadcast,
@@ -22,6 +24,8 @@ _MIN_SALTS, _MAX_SALTS = 4, 32
 _SKETCHES, _COUNTERS_PER_TASK = 64, 16
 _MAX_TASKS = 1 << 14
 
+_CACHED_ROWS_PER_TASK = 2_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -119,11 +123,41 @@ def salted_join(
     step shares the salted partitioning, which leaves adaptive execution free to split a
     partition that is still too large.
     """
-    salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts)
-    salted = rows.withColumn("_salt", salt.cast("int"))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1)))
     # Spark's size estimate ignores the copies; the hint keeps it from broadcasting them.
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    copies = _once_per_salt(dimension, salts).hint("merge")
+    return _salted(rows, spread_by, salts).join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str], salts: int | Column) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts)
+    return rows.withColumn("_salt", salt.cast("int"))
+
+
+def _once_per_salt(dimension: DataFrame, salts: int | Column) -> DataFrame:
+    return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1)))
+
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Within a block, a function that left-joins the same stored rows to any dimension.
+
+    The rows are salted, shuffled, sorted and cached once. Each join then moves only its dimension,
+    and only between executors, whereas a broadcast would pass through one machine every time.
+    """
+    key, salts = [*on, "_salt"], salts_by_share(rows, rows, on)
+    tasks = tasks_for(rows.sparkSession, rows.count(), _CACHED_ROWS_PER_TASK)
+    placed = _salted(rows, spread_by, salts).repartition(tasks, *key).sortWithinPartitions(*key)
+
+    def joined_to(dimension: DataFrame) -> DataFrame:
+        copies = _once_per_salt(dimension, salts).repartition(tasks, *key)
+        return placed.join(copies.hint("merge"), key, "left").drop("_salt")
+
+    with cached(placed):
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        placed.count()
+        yield joined_to
 
 
 def mark_members(

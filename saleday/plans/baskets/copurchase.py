@@ -20,7 +20,7 @@ def _baskets(lines: DataFrame) -> Baskets:
 def copurchase_item_rank(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The PageRank of items among those bought with them; a deal on a central one draws sales."""
     graph = CooccurrenceGraph(_baskets(Tables(spark, data_dir)["order_item_fact"]))
-    scores = graph.page_rank(RANK_ITERATIONS, RANK_DAMPING)
+    scores = graph.page_rank(RANK_ITERATIONS, RANK_DAMPING).hint("merge")
     return graph.neighbour_counts().join(scores, "item").withColumnRenamed("item", "item_id")
 
 

@@ -49,6 +49,19 @@ def test_hubs_rank_items_as_their_pairs_would(spark, members):
     assert_same_rows(ranked, brute_force.item_ranks(brute_force.groups_of(members), 3))
 
 
+def test_ranking_neither_broadcasts_scores_nor_leaves_the_graph_cached(
+    spark, members, on_scratch_write, capsys
+):
+    frame = small_frame(spark, members, "basket bigint, item bigint")
+    graph = CooccurrenceGraph(split_baskets(frame, small_rows=6))
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    on_scratch_write(lambda rows: rows.explain())
+    graph.page_rank(2, damping=0.85)
+    plans = capsys.readouterr().out
+    assert "Broadcast" not in plans and "InMemoryTableScan" in plans
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 @pytest.mark.parametrize("small_rows", [0, 6])
 def test_sets_are_counted_across_small_and_large_baskets(spark, members, small_rows):
     baskets = split_baskets(small_frame(spark, members, "basket bigint, item bigint"), small_rows)
