@@ -1,6 +1,6 @@
 """Stock over time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleday.functions.catalogue import is_active
@@ -8,30 +8,41 @@ from saleday.functions.clock import business_day
 from saleday.functions.logic import holds
 from saleday.functions.measures import MONEY_SUM, money_total, multiple_of, only_where, or_zero
 from saleday.operators.joins import lookup
+from saleday.operators.partitions import tasks_for
 from saleday.operators.rows import stack
 from saleday.plans.warehouse.current_lines import current_lines
-from saleday.sources.schemas import VARIANT
+from saleday.sources.schemas import ORDER_LINE, VARIANT
 from saleday.sources.scratch import materialize
 from saleday.sources.tables import Source, Tables
 
 BASE_DAYS = 28
 
+_ROWS_PER_TASK = 1_000_000
+
+
+def _dealt_by(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows partitioned by key, in more tasks rather than larger ones as they grow."""
+    return rows.repartition(tasks_for(rows.sparkSession, rows.count(), _ROWS_PER_TASK), *key)
+
 
 def _variant_days(tables: Tables) -> DataFrame:
-    """Per variant and `day`: its status, stock and gmv_usd, and all variants' platform_usd."""
-    lines, day = current_lines(tables["order_item_fact"]), business_day().alias("day")
+    """Per variant and `day`: its status, stock and gmv_usd, and all variants' platform_usd.
+
+    Days are numbered from 1970, as range windows need them, so that one sort serves all steps.
+    """
+    lines = current_lines(_dealt_by(tables["order_item_fact"], ORDER_LINE))
+    day = F.unix_date(business_day()).alias("day")
     sales = materialize(lines.groupBy(*VARIANT, day).agg(money_total("gmv_usd").alias("gmv_usd")))
     platform = sales.groupBy("day").agg(money_total("gmv_usd").alias("platform_usd"))
 
     def states(table: str, authority: int) -> DataFrame:
         state = F.struct(F.lit(authority).alias("authority"), "model_status", "model_stock")
-        snapshots = tables[table].withColumnRenamed("grass_date", "day")
+        snapshots = tables[table].withColumn("day", F.unix_date("grass_date"))
         return snapshots.select(*VARIANT, "day", state.alias("state"))
 
     # One shuffle serves this grouping and all windows; a variant has at most three rows a day.
     merged = (
-        stack(states("model_history", 0), states("model_dim", 1), sales)
-        .repartition(*VARIANT)
+        _dealt_by(stack(states("model_history", 0), states("model_dim", 1), sales), VARIANT)
         .groupBy(*VARIANT, "day")
         .agg(F.max("state").alias("state"), money_total("gmv_usd").alias("gmv_usd"))
         .select(*VARIANT, "day", "state.*", "gmv_usd")
@@ -45,23 +56,32 @@ def stockout_lost_sales(spark: SparkSession, data_dir: Source) -> DataFrame:
     The variant's share of all sales on its stocked days of the four weeks before is applied to all
     sales during the spell. Stock is counted at the close, so the spell's first day lost nothing.
     """
-    in_order = Window.partitionBy(*VARIANT).orderBy(F.unix_date("day"))
-    before, morrow = in_order.rangeBetween(-BASE_DAYS, -1), in_order.rangeBetween(1, 1)
+    in_order = Window.partitionBy(*VARIANT).orderBy("day")
+    morrow = in_order.rangeBetween(1, 1)
+
+    def over_base(total: Column) -> Column:
+        """A difference of running totals; a sliding frame would be summed anew for every row."""
+        until_eve, until_base = (
+            or_zero(total.over(in_order.rangeBetween(Window.unboundedPreceding, -1 - days)))
+            for days in (0, BASE_DAYS)
+        )
+        return until_eve - until_base
+
     is_stocked = is_active() & (F.col("model_stock") > 0)
     base = F.struct(
-        F.count_if(is_stocked).over(before).cast("int").alias("days"),
-        or_zero(F.sum(only_where("gmv_usd", is_stocked)).over(before)).cast(MONEY_SUM).alias("usd"),
-        F.sum(only_where("platform_usd", is_stocked)).over(before).alias("platform_usd"),
+        over_base(F.count_if(is_stocked)).cast("int").alias("days"),
+        over_base(F.sum(only_where("gmv_usd", is_stocked))).cast(MONEY_SUM).alias("usd"),
+        over_base(F.sum(only_where("platform_usd", is_stocked))).alias("platform_usd"),
     )
     return (
         _variant_days(Tables(spark, data_dir))
         .withColumns({"base": base, "is_restocked": holds(F.max("model_stock").over(morrow) > 0)})
         .where(is_active() & (F.col("model_stock") <= 0))
-        .withColumn("spell", F.date_sub("day", F.row_number().over(in_order)))
+        .withColumn("spell", F.col("day") - F.row_number().over(in_order))
         .groupBy(*VARIANT, "spell")
         .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
+            F.date_from_unix_date(F.min("day")).alias("first_day"),
+            F.date_from_unix_date(F.max("day")).alias("last_day"),
             F.max_by("is_restocked", "day").alias("is_restocked"),
             F.min_by("base", "day").alias("base"),
             (F.sum("platform_usd") - F.min_by("platform_usd", "day")).alias("missed_usd"),

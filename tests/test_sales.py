@@ -41,6 +41,16 @@ def test_a_stockout_loses_its_share_of_the_days_after_the_first(spark, make_tabl
     )
 
 
+def test_a_longer_stock_history_gets_more_tasks_not_larger_ones(spark, make_tables, monkeypatch):
+    monkeypatch.setattr("saleday.plans.history.stock._ROWS_PER_TASK", 100, raising=False)
+    days = [date(2024, 9, day) for day in range(1, 31)]
+    history = [(1, item, 1, 100, 0, 1, 30 - day.day, day) for item in range(100) for day in days]
+    spells = stockout_lost_sales(spark, make_tables(model_history=history))
+    assert spells.rdd.getNumPartitions() >= len(history) / 100
+    expected = [(item, 1, days[-1], days[-1], False, 28, 0, None) for item in range(100)]
+    assert_same_rows(spells, expected)
+
+
 def test_elasticity_comes_only_from_series_whose_price_moved(spark, make_tables):
     eve = {"grass_date": date(2024, 10, 29)}
     catalogue = [variant(1), variant(1, model_price=50, **eve), variant(2), variant(2, **eve)]
