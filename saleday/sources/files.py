@@ -15,6 +15,12 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_GZIP_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 250_000,
+}
+
 # Holds the text of a line that does not fit the schema.
 UNPARSED_COLUMN = "unparsed_line"
 
@@ -35,9 +41,14 @@ def read_csv(
     return (reader.option("basePath", base_path) if base_path else reader).csv(paths)
 
 
-def write_json(rows: DataFrame, path: str) -> None:
-    """Write JSON lines to a new folder, keeping the microseconds that Spark would cut off."""
-    rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
+def write_json(rows: DataFrame, path: str, *, compressed: bool = False) -> None:
+    """Write JSON lines to a new folder, keeping the microseconds that Spark would cut off.
+
+    Every line repeats the column names, so `compressed` (gzip) files are several times smaller.
+    A reader cannot split such a file, so the rows then go to as many short files as they need.
+    """
+    writer = rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    (writer.options(**_GZIP_OPTIONS) if compressed else writer).json(path)
 
 
 def landing_stream(
@@ -49,7 +60,7 @@ def landing_stream(
 ) -> DataFrame:
     """The rows of an input table as their files land in a folder, with the declared schema.
 
-    JSON lines get the extra column `UNPARSED_COLUMN`.
+    JSON lines, plain or gzipped, get the extra column `UNPARSED_COLUMN`.
     """
     reader = spark.readStream.format(file_format).option("maxFilesPerTrigger", files_per_batch)
     schema = SCHEMAS[table]

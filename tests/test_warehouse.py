@@ -17,7 +17,7 @@ from saleday.plans.warehouse.current_lines import (
 from saleday.plans.warehouse.daily_sales import daily_sales_table, variant_daily_sales_incremental
 from saleday.plans.warehouse.ingest import OrderLineLoader
 from saleday.plans.warehouse.price_history import catalogue_price_history, price_history_table
-from saleday.sources.files import landing_stream
+from saleday.sources.files import landing_stream, write_json
 from saleday.sources.tables import Tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.marketplace import DDAY, MIDMONTH, awkward_tables, line
@@ -63,6 +63,22 @@ def test_ingest_sorts_every_line_once(spark, make_tables, tmp_path, stopped_at):
     assert sum(row.lines for row in loader.result().collect()) == 3 + len(broken) + 1
 
 
+def test_compressed_json_lines_are_small_and_load_unchanged(spark, awkward_dir, tmp_path):
+    def size(folder: str) -> int:
+        return sum(file.stat().st_size for file in tmp_path.glob(f"{folder}/part-*"))
+
+    tables = Tables(spark, awkward_dir)
+    orders = tables["order_item_fact"]
+    write_json(orders, f"{tmp_path}/plain")
+    write_json(orders, f"{tmp_path}/landing", compressed=True)
+    assert 4 * size("landing") < size("plain")
+
+    loader = OrderLineLoader(tables, f"{tmp_path}/out")
+    loader.catch_up(landing_stream(spark, "order_item_fact", tmp_path / "landing", "json"))
+    accepted = loader.accepted.read().select(orders.columns)
+    assert_same_rows(accepted.union(loader.quarantine.read().select(orders.columns)), orders)
+
+
 def test_only_a_later_delivery_replaces_a_line_even_across_days(spark, make_tables, tmp_path):
     def orders(*rows):
         return Tables(spark, make_tables(order_item_fact=list(rows)))["order_item_fact"]
